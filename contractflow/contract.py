@@ -94,6 +94,7 @@ class Contract:
     staging_schema: str | None = STAGING_SCHEMA
     final_schema: str | None = FINAL_SCHEMA
     truncate_before_load: bool = True
+    merge_procedure: str | None = None
     csv_file: str | None = None
 
     @property

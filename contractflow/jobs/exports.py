@@ -34,8 +34,7 @@ def weather_csv_append(
     with warehouse.run_log(WEATHER, first_load) as log:
         export_csv(warehouse, WEATHER, deliveries.where(early), log, index_by=["row_id"])
     with warehouse.run_log(WEATHER, run_time) as log:
-        export = export_csv(warehouse, WEATHER, deliveries.where(f"NOT {early}"), log, append=True, index_by=["row_id"])
-    return export.read()
+        return export_csv(warehouse, WEATHER, deliveries.where(f"NOT {early}"), log, append=True, index_by=["row_id"])
 
 
 def export_by_year(warehouse: Warehouse, name: str, facts: DataFrame, log: RunLog) -> DataFrame:

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from contractflow.contract import Contract, ContractError
+from contractflow.jobs.database import load_database
 from contractflow.jobs.fetch import Service, as_responses, land_answers
 from contractflow.jobs.fx import run_fx
+from contractflow.jobs.load import load_table
 from contractflow.jobs.weather import run_weather
 from contractflow.plans.parameters import parameter_problems
 from contractflow.plans.requests import weather_requests
-from contractflow.sinks.table import Table
+from contractflow.sinks.database import Database
 from contractflow.sinks.warehouse import Warehouse
 from contractflow.sources.answers import OK
 from contractflow.sources.registry import Registry
@@ -21,10 +24,17 @@ class FetchError(RuntimeError):
 
 
 def run_contract(
-    warehouse: Warehouse, contract: Contract, run_time: datetime, service: Service | None = None, offline: bool = False
-) -> Table:
+    warehouse: Warehouse,
+    contract: Contract,
+    run_time: datetime,
+    service: Service | None = None,
+    offline: bool = False,
+    database: Database | None = None,
+) -> DataFrame:
     """Run a weather or rate contract and return its final table or export. Rate contracts can run ``offline``.
 
+    With a ``database`` the staging and final tables are there instead of in the warehouse folder.
+
     If any request fails, nothing is delivered, so that an outage cannot replace an export with part of one. Run it
     again with the same ``run_time`` to repeat just the failed requests.
     """
@@ -32,8 +42,9 @@ def run_contract(
         raise ContractError(f"contract {contract.name!r} of kind {contract.kind!r} cannot be run this way")
     registry = Registry.of(warehouse.spark, contract)
     _refuse_problems(contract, registry, run_time)
+    load = partial(load_database, database=database) if database else load_table
     if offline:
-        return run_fx(warehouse, contract, registry.contracts, None, run_time, offline=True)
+        return run_fx(warehouse, contract, registry.contracts, None, run_time, offline=True, load=load)
 
     with warehouse.run_log(f"{contract.name} fetch", run_time) as log:
         landed = land_answers(warehouse, registry, run_time, service or Service(), contract.name)
@@ -43,8 +54,8 @@ def run_contract(
             raise FetchError(f"{failed} of {sent} requests of contract {contract.name!r} failed")
     responses = as_responses(landed, contract.kind)
     if contract.kind == "weather":
-        return run_weather(warehouse, contract, responses, run_time)
-    return run_fx(warehouse, contract, registry.contracts, responses, run_time)
+        return run_weather(warehouse, contract, responses, run_time, load=load)
+    return run_fx(warehouse, contract, registry.contracts, responses, run_time, load=load)
 
 
 def _refuse_problems(contract: Contract, registry: Registry, run_time: datetime) -> None:

@@ -10,12 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from contractflow.contract import FX, Contract
 from contractflow.functions.lineage import SOURCE_LABEL, unique_row_id
 from contractflow.functions.text import literal
-from contractflow.jobs.load import as_deliveries, load_table, write_csv
+from contractflow.jobs.load import Loader, as_deliveries, load_table, write_csv
 from contractflow.operators.conform import conform
 from contractflow.reports.facts import current_rows
 from contractflow.runtime import RUN_TIME, checkpoint_and_measure, side_by_side
-from contractflow.sinks.audit import RunLog
-from contractflow.sinks.table import Table
 from contractflow.sinks.warehouse import Warehouse
 from contractflow.sources import fx
 from contractflow.sources.answers import unusable, without_usable_bodies
@@ -36,30 +34,35 @@ def run_fx(
     responses: DataFrame | None,
     run_time: datetime,
     offline: bool = False,
-) -> Table:
+    load: Loader = load_table,
+) -> DataFrame:
     """Deliver the rates of ``feeds`` to the contract's medium, and return the export or the final table.
 
     With ``offline`` the rates are placeholders for each feed's currencies and days, and no ``responses`` are read.
     """
+
+    def deliver(rates: DataFrame, lead: list[str]) -> DataFrame:
+        if contract.exports_csv:
+            return write_csv(warehouse, contract, _export_layout(rates, contract, run_time, lead), log)
+        return load(warehouse, contract, rates.selectExpr("*", f"{SOURCE_LABEL} AS source"), log)
+
     with warehouse.run_log(contract, run_time) as log:
         if offline:
-            return _deliver(warehouse, contract, fx.placeholder_rates(feeds), log, lead=["contract_id"])
+            return deliver(fx.placeholder_rates(feeds), lead=["contract_id"])
         known = responses.join(feeds.select(*_FEED_SETTINGS), "contract_id")
         parsed, (answers,) = checkpoint_and_measure(without_usable_bodies(fx.parse(known)), "count(*)")
         log.step("RESPONSES READ", answers)
         failed = unusable(parsed).select(*responses.columns, "reason")
-        target, set_aside = side_by_side(
+        delivered, set_aside = side_by_side(
             warehouse.spark,
-            lambda: _deliver(warehouse, contract, fx_rows(parsed), log, lead=[]),
-            lambda: warehouse.quarantine(f"{contract.name}_responses", failed, run_time.isoformat()),
+            lambda: deliver(fx_rows(parsed), lead=[]),
+            lambda: warehouse.quarantine(f"{contract.name}_responses", failed, log.label),
         )
         log.set_aside("RESPONSES QUARANTINED", set_aside)
-        return target
+        return delivered
 
 
-def _deliver(warehouse: Warehouse, contract: Contract, rates: DataFrame, log: RunLog, lead: list[str]) -> Table:
-    if not contract.exports_csv:
-        return load_table(warehouse, contract, rates.selectExpr("*", f"{SOURCE_LABEL} AS source"), log)
+def _export_layout(rates: DataFrame, contract: Contract, run_time: datetime, lead: list[str]) -> DataFrame:
     # The export keeps the service's own period text, which for other frequencies is no date ("2025-Q1").
     fields = [
         replace(field, data_type="string") if field.name == "date" and ("date", "string") in rates.dtypes else field
@@ -67,10 +70,10 @@ def _deliver(warehouse: Warehouse, contract: Contract, rates: DataFrame, log: Ru
     ]
     lineage = [
         "source_system AS source",
-        f"{unique_row_id(contract.name, log.run_time)} AS source_id",
-        f"{literal(log.run_time)} AS load_dts",
+        f"{unique_row_id(contract.name, run_time)} AS source_id",
+        f"{literal(run_time)} AS load_dts",
     ]
-    return write_csv(warehouse, contract, conform(rates, fields, lead, lineage), log)
+    return conform(rates, fields, lead, lineage)
 
 
 def fx_to_csv(
@@ -84,7 +87,7 @@ def fx_to_csv(
     """Export the landed rates that each feed lists, stamped with lineage, and return the export as read back."""
     feeds = read_table(spark, data_dir, "feed_contracts")
     responses = None if offline else read_distinct(spark, data_dir, "fx_responses")
-    return run_fx(Warehouse(spark, root), replace(contract, medium="CSV"), feeds, responses, run_time, offline).read()
+    return run_fx(Warehouse(spark, root), replace(contract, medium="CSV"), feeds, responses, run_time, offline)
 
 
 def fx_offline_to_csv(
@@ -103,7 +106,7 @@ def fx_to_warehouse(
     warehouse.sources().create(adopt=table_path(data_dir, "source_systems"))
     feeds, responses = read_table(spark, data_dir, "feed_contracts"), read_distinct(spark, data_dir, "fx_responses")
     final = run_fx(warehouse, replace(contract, medium="DB"), feeds, responses, run_time)
-    return current_rows(final.read(), contract.keys, warehouse.sources().read())
+    return current_rows(final, contract.keys, warehouse.sources().read())
 
 
 def fx_response_quarantine(

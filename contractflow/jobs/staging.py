@@ -6,19 +6,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from contractflow.contract import WEATHER, Contract, Field
+from contractflow.contract import WEATHER, Contract
 from contractflow.functions.lineage import SOURCE_LABEL
 from contractflow.functions.text import first_that_applies, literal
-from contractflow.jobs.load import check_layout
 from contractflow.operators.conform import conform
 from contractflow.operators.validate import batch_violations, row_rules, split_valid, valid_typed
-from contractflow.runtime import RUN_TIME, as_struct, checkpoint_lookup, side_by_side
+from contractflow.runtime import RUN_TIME, checkpoint_lookup, side_by_side
 from contractflow.sinks.audit import UNKNOWN
-from contractflow.sinks.database import Database
 from contractflow.sinks.warehouse import Warehouse
-from contractflow.sources.registry import with_source_label
 from contractflow.sources.tables import read_distinct, read_table
 
 RELOADED = "coalesce(truncate_before_load, true) AS reloaded"
@@ -86,37 +82,6 @@ def staging_reload(
     return staging.table.read().select("row_id", "contract_id", "batch_id", *WEATHER.schema.names, "source")
 
 
-def staging_database_load(
-    spark: SparkSession,
-    data_dir: str,
-    run_time: datetime = RUN_TIME,
-    root: str | None = None,
-    database: Database | None = None,
-) -> DataFrame:
-    """Replace the content of a relational database's staging table with the typed deliveries, and read it back."""
-    warehouse, database = Warehouse(spark, root), database or Database.configured(spark)
-    feeds = read_table(spark, data_dir, "feed_contracts")
-    fields = [*WEATHER.core, Field("source", "string", "staging_only", nullable=False)]
-    layout = StructType([*as_struct("row_id bigint NOT NULL"), *(field.struct_field() for field in fields)])
-    target = WEATHER.staging_schema, WEATHER.table
-
-    def checked(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return split_valid(with_source_label(deliveries, feeds, "inner"), fields, utf16=True)
-
-    accepted, _ = checked(read_distinct(spark, data_dir, "weather_raw"))
-    _, rejected = checked(read_table(spark, data_dir, "weather_raw"))
-    with warehouse.run_log(WEATHER, run_time) as log:
-        check_layout(".".join(target), database.ensure_table(*target, layout), layout)
-        inserted, set_aside = side_by_side(
-            spark,
-            lambda: database.reload(*target, conform(accepted, fields, lead=["row_id"])),
-            lambda: warehouse.quarantine("weather_raw", rejected.distinct(), run_time.isoformat()),
-        )
-        log.set_aside("ROWS REJECTED", set_aside)
-        log.step("STAGING LOADED", inserted)
-    return database.read(*target, split_by="row_id").select(*layout.names)
-
-
 def constraint_check(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, root: str | None = None
 ) -> DataFrame:

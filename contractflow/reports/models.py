@@ -158,11 +158,13 @@ def _least_squares(rows: DataFrame, inputs: Sequence[str], target: str) -> list[
 
 def city_climate_clusters(spark: SparkSession, data_dir: str, groups: int = CLIMATE_GROUPS) -> DataFrame:
     """Group cities by their mean temperature, precipitation and wind with k-means, to compare like with like."""
+    # Rounding keeps standardisation from blowing up the noise of summation into a difference between cities.
+    means = [F.expr(f"round(avg({source}), 11) AS {name}") for name, source in _CLIMATE.items()]
     profiles = checkpoint(
         daily_weather(spark, data_dir)
         .dropna(subset=list(_CLIMATE.values()))
         .groupBy("city")
-        .agg(F.expr("count(*) AS days"), *(F.expr(f"avg({source}) AS {name}") for name, source in _CLIMATE.items()))
+        .agg(F.expr("count(*) AS days"), *means)
         .where(f"days >= {FEWEST_COMPLETE_DAYS}")
         .drop("days")
     )
@@ -176,7 +178,8 @@ def city_climate_clusters(spark: SparkSession, data_dir: str, groups: int = CLIM
         return profiles.selectExpr("*", "0 AS cluster")
 
     points = profiles.select(_vector(axes).alias("features"))
-    centres = [centre.tolist() for centre in KMeans(k=groups, maxIter=100, tol=0.01, seed=_SEED).fit(points).clusterCenters()]
+    model = KMeans(k=groups, maxIter=100, tol=0.01, seed=_SEED).fit(points)
+    centres = [centre.tolist() for centre in model.clusterCenters()]
     # Seeding works on a sample, which can hold too few different points. The farthest points make up for that.
     while len(centres) < groups:
         farthest = f"max(struct(array_min({_distances(axes, centres)}), array({', '.join(axes)})))"

@@ -1,3 +1,5 @@
-SELECT city, date, weather_code,
-       CASE WHEN isfinite(COLUMNS('_(max|min|mean|sum|duration)$')) THEN COLUMNS('_(max|min|mean|sum|duration)$') END
-FROM ({{current_weather}})
+SELECT city, date, {{weather_variables}}
+FROM (SELECT city, date, weather_code, sunrise, sunset,
+             CASE WHEN isfinite(COLUMNS('_(max|min|mean|sum|duration)$'))
+                  THEN COLUMNS('_(max|min|mean|sum|duration)$') END
+      FROM ({{current_weather}}))

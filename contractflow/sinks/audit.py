@@ -67,6 +67,11 @@ class RunLog:
         self.logs, self.contract_name, self.source_system, self.run_time = logs, contract_name, source_system, run_time
         self._lines: dict[str, list[tuple]] = defaultdict(list)
 
+    @property
+    def label(self) -> str:
+        """What this run's writes are labelled with, so that repeating the run doesn't repeat their rows."""
+        return f"{self.contract_name} {self.run_time.isoformat()}"
+
     def __enter__(self) -> RunLog:
         self.step("JOB START")
         return self

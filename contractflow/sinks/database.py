@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -72,6 +72,23 @@ class Database:
                 counts.append(runner.getUpdateCount())
             return counts
 
+    def call(self, procedure: str, argument: str) -> None:
+        """Run a stored procedure, given by its quoted name, that takes one text argument."""
+        with self._transaction() as connection:
+            call = connection.prepareCall(f"{{call {procedure}(?)}}")
+            call.setString(1, argument)
+            call.execute()
+
+    def insert_row(self, table: str, **values: str | int | None) -> None:
+        """Add one row to a quoted table. Values are bound as parameters; those that are None are left to default."""
+        given = {name: value for name, value in values.items() if value is not None}
+        names, marks = ", ".join(map(identifier, given)), ", ".join("?" * len(given))
+        with self._transaction() as connection:
+            insert = connection.prepareStatement(f"INSERT INTO {table} ({names}) VALUES ({marks})")
+            for place, value in enumerate(given.values(), 1):
+                insert.setObject(place, value)
+            insert.executeUpdate()
+
     def query(self, statement: str) -> DataFrame:
         return self._reader().option("query", statement).load()
 
@@ -89,13 +106,16 @@ class Database:
         return StructType([StructField(c.name, c.dataType, nullable[c.name]) for c in self.read(schema, table).schema])
 
     def create_statement(self, schema: str, table: str, layout: StructType, identity: str | None = None) -> str:
-        types = _SQL_SERVER_TYPES if self.url.startswith("jdbc:sqlserver") else _STANDARD_TYPES
+        types = _SQL_SERVER_TYPES if self._is_sql_server else _STANDARD_TYPES
 
         def definition(column: StructField) -> str:
-            rule = "" if column.nullable else " NOT NULL"
+            name, kind = identifier(column.name), column.dataType.simpleString()
             if column.name == identity:
-                rule = f" {types['identity']} PRIMARY KEY"
-            return f"{identifier(column.name)} {types[column.dataType.simpleString()]}{rule}"
+                return f"{name} {types[kind]} {types['identity']} PRIMARY KEY"
+            if column.nullable and kind == "string" and self.url.startswith("jdbc:derby"):
+                # Spark sends null text to Derby as a CLOB, which a VARCHAR column refuses.
+                return f"{name} CLOB({MAX_TEXT_LENGTH})"
+            return f"{name} {types[kind]}{'' if column.nullable else ' NOT NULL'}"
 
         return f"CREATE TABLE {identifier(schema, table)} ({', '.join(map(definition, layout))})"
 
@@ -137,6 +157,22 @@ class Database:
             self.execute(f"DROP TABLE {identifier(schema, work)}")
         return sent
 
+    def merge(self, target: str, source: str, keys: Sequence[str], values: Mapping[str, str]) -> int:
+        """Upsert one quoted table into another in one transaction, and return the number of rows affected.
+
+        ``values`` maps the target's other columns to SQL expressions, in which the source is ``staged``. Inserts are
+        a statement of their own, because Derby's MERGE fails when it has to fill an identity column.
+        """
+        columns = {**{key: f"staged.{identifier(key)}" for key in keys}, **values}
+        same_key = " AND ".join(f"stored.{identifier(key)} = {columns[key]}" for key in keys)
+        changes = ", ".join(f"{identifier(name)} = {value}" for name, value in values.items())
+        update = f"MERGE INTO {target} stored USING {source} staged ON {same_key} WHEN MATCHED THEN UPDATE SET {changes}"
+        insert = (
+            f"INSERT INTO {target} ({', '.join(map(identifier, columns))}) SELECT {', '.join(columns.values())} "
+            f"FROM {source} staged LEFT JOIN {target} stored ON {same_key} WHERE stored.{identifier(keys[0])} IS NULL"
+        )
+        return sum(self.execute(update + (";" if self._is_sql_server else ""), insert))
+
     def read(self, schema: str, table: str, split_by: str | None = None) -> DataFrame:
         """A table's rows. ``split_by`` names an integer column whose range is shared out over the connections."""
         name = identifier(schema, table)
@@ -148,6 +184,10 @@ class Database:
                 reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self.connections)
         return reader.load()
 
+    @property
+    def _is_sql_server(self) -> bool:
+        return self.url.startswith("jdbc:sqlserver")
+
     def _reader(self) -> DataFrameReader:
         options = {"fetchsize": self.batch_rows, "preferTimestampNTZ": True, **self.properties}
         return self.spark.read.format("jdbc").options(url=self.url, **options)
@@ -168,7 +208,8 @@ class Database:
             yield connection
             connection.commit()
         except BaseException:
-            connection.rollback()
+            if not connection.isClosed():
+                connection.rollback()
             raise
         finally:
             connection.close()
