@@ -10,8 +10,6 @@ from contractflow.contract import SPARK_TYPES
 from contractflow.functions.text import literals
 
 _NUMBER = r"^ *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
-# Nearly every cell looks like this. It cannot overflow, so it is parsed once instead of twice.
-_SHORT_NUMBER = r"^-?[0-9]{1,18}+(?:\.[0-9]++)?\z"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _DATE = rf"^ *{_DAY} *\z"
 _DATETIME = rf"^ *{_DAY}T[0-9]{{2}}:[0-9]{{2}}(?::[0-9]{{2}})? *\z"
@@ -23,14 +21,17 @@ def is_finite(number: str) -> str:
 
 
 def finite(number: str) -> str:
-    return f"CASE WHEN {is_finite(number)} THEN {number} END"
+    """Null instead of NaN or an infinity.
+
+    The remainder after dividing by infinity is the number itself if it is finite, and NaN otherwise. Unlike a test
+    this names ``number`` once, so a cast in it runs once and the generated code stays small enough to be compiled.
+    """
+    return f"nanvl({number} % double('inf'), NULL)"
 
 
 def as_float(text: str) -> str:
     """A finite decimal number, with optional sign and exponent."""
-    number = f"try_cast({text} AS double)"
-    fits = f"{text} RLIKE r'{_SHORT_NUMBER}' OR ({text} RLIKE r'{_NUMBER}' AND {is_finite(number)})"
-    return f"CASE WHEN {fits} THEN {number} END"
+    return f"if({text} RLIKE r'{_NUMBER}', {finite(f'double({text})')}, NULL)"
 
 
 def as_int(text: str) -> str:

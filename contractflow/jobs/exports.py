@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 from contractflow.contract import FINAL_SCHEMA, WEATHER
 from contractflow.functions.text import literal
 from contractflow.jobs.load import export_csv
-from contractflow.operators.conform import stack
+from contractflow.operators.conform import conform, stack
 from contractflow.runtime import RUN_TIME, side_by_side
 from contractflow.sinks.audit import RunLog
 from contractflow.sinks.warehouse import Warehouse
-from contractflow.sources.tables import read_distinct, read_table
+from contractflow.sources.tables import read_table
 
+DELIVERIES = replace(WEATHER, csv_file="exports/weather_deliveries.csv")
 FIRST_LOAD_TIME = datetime(2025, 12, 1)
 EXPORTED_TABLES = ("weather_facts", "fx_facts")
 
@@ -29,18 +31,19 @@ def weather_csv_append(
     root: str | None = None,
 ) -> DataFrame:
     """Export what had arrived by ``first_load``, append the rest with its own row numbers, and read both back."""
-    warehouse, deliveries = Warehouse(spark, root), read_distinct(spark, data_dir, "weather_raw")
-    early = f"received_at < {literal(first_load)}"
-    with warehouse.run_log(WEATHER, first_load) as log:
-        export_csv(warehouse, WEATHER, deliveries.where(early), log, index_by=["row_id"])
-    with warehouse.run_log(WEATHER, run_time) as log:
-        return export_csv(warehouse, WEATHER, deliveries.where(f"NOT {early}"), log, append=True, index_by=["row_id"])
+    warehouse, delivered = Warehouse(spark, root), read_table(spark, data_dir, "weather_raw")
+    deliveries = conform(delivered, WEATHER.core, trail=["row_id", "received_at"]).distinct()
+    early = F.expr(f"received_at < {literal(first_load)}")
+    with warehouse.run_log(DELIVERIES, first_load) as log:
+        export_csv(warehouse, DELIVERIES, deliveries.where(early), log, index_by=["row_id"])
+    with warehouse.run_log(DELIVERIES, run_time) as log:
+        return export_csv(warehouse, DELIVERIES, deliveries.where(~early), log, append=True, index_by=["row_id"])
 
 
 def export_by_year(warehouse: Warehouse, name: str, facts: DataFrame, log: RunLog) -> DataFrame:
     """Export a final table with one folder per year, and describe each year's export as it reads back."""
-    export = warehouse.export(f"exports/{name}", facts.schema, partition="year(date)")
-    log.processed(warehouse.root, FINAL_SCHEMA, name, export.overwrite(facts))
+    export = warehouse.new_export(f"exports/{name}", facts.schema, partition="year(date)")
+    log.processed(warehouse.root, FINAL_SCHEMA, name, export.append(facts))
     return (
         export.read()
         .groupBy(F.expr("year(date) AS year"))
@@ -63,15 +66,12 @@ def load_manifest(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, root: str | None = None
 ) -> DataFrame:
     """Export both final tables as CSV by year, and record a manifest of what each export really holds."""
-    warehouse, run = Warehouse(spark, root), run_time.isoformat()
+    warehouse = Warehouse(spark, root)
     with warehouse.run_log("yearly export", run_time) as log:
         exports = [
             partial(export_by_year, warehouse, name, read_table(spark, data_dir, name), log) for name in EXPORTED_TABLES
         ]
-        described = stack(*side_by_side(spark, *exports))
-        table = warehouse.table("exports/manifest", described.schema)
-        table.append(described, run)
-        manifest = table.read(label=run)
+        manifest = warehouse.record("exports/manifest", stack(*side_by_side(spark, *exports)), log.label)
         runs = manifest.selectExpr("dump_dts AS run_dts", "row_count AS rows_fetched", "file AS file_written")
         side_by_side(
             spark,

@@ -15,7 +15,7 @@ from contractflow.sinks.warehouse import Warehouse
 from contractflow.sources.answers import OK
 from contractflow.sources.fetch import ANSWER_COLUMNS, fetch, replay
 from contractflow.sources.registry import Registry
-from contractflow.sources.tables import SCHEMAS, read_distinct
+from contractflow.sources.tables import SCHEMAS, read_responses
 from contractflow.sources.transport import FetchPolicy, HttpTransport, Transport
 from contractflow.sources.weather import REQUEST_COLUMNS
 
@@ -87,7 +87,6 @@ def api_fetch_live(
 
 def api_fetch_replay(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the fetch and its retries against the recorded weather answers, and land one answer per request."""
-    answers = replay(read_distinct(spark, data_dir, "weather_responses"), REQUEST_COLUMNS)
-    landing = Warehouse(spark, root).table("landing/weather_replay", answers.schema)
-    landing.overwrite(answers)
-    return landing.read().selectExpr(*REQUEST_COLUMNS, "calls", "response_id", *_OUTCOME)
+    answers = replay(read_responses(spark, data_dir, "weather"), REQUEST_COLUMNS)
+    landed = Warehouse(spark, root).record("landing/weather_replay", answers, "replay")
+    return landed.selectExpr(*REQUEST_COLUMNS, "calls", "response_id", *_OUTCOME)

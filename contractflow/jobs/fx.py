@@ -14,10 +14,11 @@ from contractflow.jobs.load import Loader, as_deliveries, load_table, write_csv
 from contractflow.operators.conform import conform
 from contractflow.reports.facts import current_rows
 from contractflow.runtime import RUN_TIME, checkpoint_and_measure, side_by_side
+from contractflow.sinks.audit import run_label
 from contractflow.sinks.warehouse import Warehouse
 from contractflow.sources import fx
 from contractflow.sources.answers import unusable, without_usable_bodies
-from contractflow.sources.tables import read_distinct, read_table, table_path
+from contractflow.sources.tables import read_responses, read_table, table_path
 
 _FEED_SETTINGS = ("contract_id", "contract_name", "source_system", "base_currency", "currencies")
 
@@ -86,7 +87,7 @@ def fx_to_csv(
 ) -> DataFrame:
     """Export the landed rates that each feed lists, stamped with lineage, and return the export as read back."""
     feeds = read_table(spark, data_dir, "feed_contracts")
-    responses = None if offline else read_distinct(spark, data_dir, "fx_responses")
+    responses = None if offline else read_responses(spark, data_dir, "fx")
     return run_fx(Warehouse(spark, root), replace(contract, medium="CSV"), feeds, responses, run_time, offline)
 
 
@@ -104,7 +105,7 @@ def fx_to_warehouse(
     warehouse = Warehouse(spark, root)
     warehouse.final(contract).create(adopt=table_path(data_dir, "fx_facts"))
     warehouse.sources().create(adopt=table_path(data_dir, "source_systems"))
-    feeds, responses = read_table(spark, data_dir, "feed_contracts"), read_distinct(spark, data_dir, "fx_responses")
+    feeds, responses = read_table(spark, data_dir, "feed_contracts"), read_responses(spark, data_dir, "fx")
     final = run_fx(warehouse, replace(contract, medium="DB"), feeds, responses, run_time)
     return current_rows(final, contract.keys, warehouse.sources().read())
 
@@ -113,8 +114,6 @@ def fx_response_quarantine(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, root: str | None = None
 ) -> DataFrame:
     """Set aside every rate answer that holds no observations, with its untouched body and the reason."""
-    warehouse, run = Warehouse(spark, root), run_time.isoformat()
-    failed = unusable(fx.parse(read_table(spark, data_dir, "fx_responses"))).distinct()
-    warehouse.quarantine("fx_responses", failed, run)
-    held = warehouse.read("quarantine/fx_responses", run)
+    failed = unusable(fx.parse(read_responses(spark, data_dir, "fx", keep_copies=True))).distinct()
+    held = Warehouse(spark, root).record("quarantine/fx_responses", failed, run_label(FX.name, run_time))
     return held.select("response_id", "contract_id", "fetched_at", "http_status", "reason")

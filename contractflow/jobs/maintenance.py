@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from contractflow.contract import WEATHER
 from contractflow.operators.conform import stack
+from contractflow.operators.lookup import as_lookup, checkpoint_lookup
 from contractflow.operators.merge import register_sources, source_ids
 from contractflow.operators.numbering import number_rows
 from contractflow.operators.validate import valid_typed
-from contractflow.runtime import RUN_TIME, checkpoint_lookup
+from contractflow.runtime import RUN_TIME
 from contractflow.sinks.table import Table
 from contractflow.sinks.warehouse import Warehouse
 from contractflow.sources.tables import read_table, table_path
@@ -30,7 +31,7 @@ def source_resolve(
     before = source_ids(dimension.read()).withColumnRenamed("source_id", "stored_source_id")
     register_sources(dimension, feeds, run_time)
     resolved = source_ids(dimension.read()).join(before, "source_system", "left")
-    return feeds.join(resolved, "source_system").selectExpr(
+    return feeds.join(as_lookup(resolved), "source_system").selectExpr(
         "contract_id", "source_system", "stored_source_id", "stored_source_id IS NULL AS is_new", "source_id"
     )
 

@@ -29,7 +29,7 @@ from contractflow.sinks.warehouse import Warehouse
 from contractflow.sources import fx, weather
 from contractflow.sources.answers import unusable, without_usable_bodies
 from contractflow.sources.registry import MEDIUM
-from contractflow.sources.tables import read_distinct, read_table
+from contractflow.sources.tables import read_responses, read_table
 
 _COUNTS = ["responses_used", "responses_failed", "rows_fetched"]
 _OUTCOMES = (
@@ -53,13 +53,13 @@ _KINDS = (
         replace(WEATHER, table="weather_feeds", csv_file="exports/weather_feeds.csv"),
         weather.parse,
         partial(weather_rows, contract=WEATHER),
-        "array_size(daily['time'])",
+        weather.DAY_COUNT,
     ),
     _Kind(
         replace(FX, table="fx_feeds", csv_file="exports/fx_feeds.csv"),
         fx.parse,
         fx_rows,
-        "array_size(filter(observations, o -> array_contains(currencies, o.seriesKey.CURRENCY)))",
+        fx.ALLOWED_COUNT,
     ),
 )
 
@@ -93,7 +93,7 @@ def _frozen_routes(warehouse: Warehouse, contracts: DataFrame, run: str) -> Data
         f"{DELIVERY_OUTCOME} AS outcome",
         f"{MEDIUM} AS medium",
     )
-    table = warehouse.table("runs/routes", routes.schema)
+    table = warehouse.table("runs/routes", routes.schema.toNullable())
     if not table.has(run):
         table.append(routes, run)
     return table.read(label=run)
@@ -116,7 +116,7 @@ def _deliver(
     side_by_side(
         warehouse.spark,
         lambda: staging.load(typed, feeds.where("medium = 'DB' AND reloaded"), run),
-        lambda: warehouse.export(layout.csv_file, exported.schema).overwrite(exported, label=run),
+        lambda: warehouse.new_export(layout.csv_file, exported.schema).append(exported),
         lambda: warehouse.quarantine(f"{layout.table}_rows", rejected, run),
         lambda: warehouse.quarantine(f"{layout.table}_responses", failed, run),
     )
@@ -144,5 +144,5 @@ def nightly_contract_run(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, root: str | None = None
 ) -> DataFrame:
     """Run every registered feed, send its rows to staging or to CSV by its medium, and report each outcome."""
-    responses = {kind: read_distinct(spark, data_dir, f"{kind}_responses") for kind in ("weather", "fx")}
+    responses = {kind: read_responses(spark, data_dir, kind) for kind in ("weather", "fx")}
     return run_all(Warehouse(spark, root), read_table(spark, data_dir, "feed_contracts"), responses, run_time)

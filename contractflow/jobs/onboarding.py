@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contractflow.contract import CORE_ROLES, MAX_TEXT_LENGTH, SPARK_TYPES, ContractError
+from contractflow.contract import CORE_ROLES, FX, MAX_TEXT_LENGTH, SPARK_TYPES, ContractError
 from contractflow.functions.casts import typed_slots
 from contractflow.functions.dates import month_number
 from contractflow.functions.text import first_that_applies, literal, literals, quoted
@@ -28,11 +28,13 @@ from contractflow.sinks.warehouse import Warehouse
 from contractflow.sources import fx, weather
 from contractflow.sources.answers import usable
 from contractflow.sources.registry import Registry, declared_columns
-from contractflow.sources.tables import read_distinct
+from contractflow.sources.tables import read_responses
 
 _FIELDS = "array<struct<name: string, base_type: string, is_key: boolean, required: boolean>>"
 _CELL = "struct<int_value: int, float_value: double, time_value: timestamp_ntz, text_value: string>"
-_RECORD = f"contract_id bigint NOT NULL, key_month int NOT NULL, business_key string NOT NULL, cells map<string, {_CELL}>"
+_RECORD = (
+    f"contract_id bigint NOT NULL, key_month int NOT NULL, business_key string NOT NULL, cells map<string, {_CELL}>"
+)
 _RECORD_KEY = ["contract_id", "key_month", "business_key"]
 _SLOT_OF = {
     "int": "int_value",
@@ -107,10 +109,8 @@ def _delivered_texts(feeds: DataFrame, responses: Mapping[str, DataFrame]) -> Da
     days = usable(weather.parse(answers("weather"))).selectExpr(
         "*", f"posexplode(transform(daily['time'], (day, i) -> transform(fields, f -> {cell}))) AS (day_index, texts)"
     )
-    rates = fx_rows(fx.parse(answers("fx"))).selectExpr(
-        "*",
-        f"transform(fields, f -> CASE f.name {named('date', 'currency', 'base_currency', 'exchange_rate')} END) AS texts",
-    )
+    member = f"CASE f.name {named(*FX.schema.names)} END"
+    rates = fx_rows(fx.parse(answers("fx"))).selectExpr("*", f"transform(fields, f -> {member}) AS texts")
     columns = ["contract_id", "fields", "texts", *ARRIVAL_ORDER]
     return stack(as_deliveries(days, "day_index").select(*columns), rates.select(*columns))
 
@@ -203,5 +203,5 @@ def generic_contract_load(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, root: str | None = None
 ) -> DataFrame:
     """Onboard every feed from its contract alone and merge its landed answers on its own business keys."""
-    responses = {kind: read_distinct(spark, data_dir, f"{kind}_responses") for kind in ("weather", "fx")}
+    responses = {kind: read_responses(spark, data_dir, kind) for kind in ("weather", "fx")}
     return load_feeds(Warehouse(spark, root), Registry.read(spark, data_dir), responses, run_time)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from contractflow.runtime import RUN_TIME, side_by_side
 from contractflow.sinks.warehouse import Warehouse
 from contractflow.sources.tables import read_table, table_path
 
+WEATHER_BY_RUN = replace(WEATHER, table="weather_by_run")
 RUN_BOUNDARIES = (datetime(2025, 12, 1), datetime(2026, 1, 1))
 
 _LINEAGE = "load_dts timestamp_ntz NOT NULL, source_id bigint, times_merged int, last_run int"
@@ -87,14 +89,14 @@ def weather_load_restart(
 ) -> DataFrame:
     """A recovery drill: merge the deliveries in three runs, break off the second after staging, and start again."""
     warehouse, deliveries = Warehouse(spark, root), read_table(spark, data_dir, "weather_raw")
-    interrupted = SuccessiveRuns(warehouse, WEATHER, deliveries, RUN_BOUNDARIES)
+    interrupted = SuccessiveRuns(warehouse, WEATHER_BY_RUN, deliveries, RUN_BOUNDARIES)
     interrupted.final.create(adopt=table_path(data_dir, "weather_facts"))
     if interrupted.last_finished == 0:
         interrupted.stage_next()
         interrupted.merge_next(run_time)
         interrupted.stage_next()
 
-    restarted = SuccessiveRuns(warehouse, WEATHER, deliveries, RUN_BOUNDARIES)
+    restarted = SuccessiveRuns(warehouse, WEATHER_BY_RUN, deliveries, RUN_BOUNDARIES)
     restarted.resume(run_time)
     current = latest(restarted.final.read().drop("load_dts", "source_id"), WEATHER.keys, ["id"])
     return current.fillna(0, ["times_merged", "last_run"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,12 @@ from contractflow.contract import WEATHER, Contract
 from contractflow.functions.lineage import SOURCE_LABEL
 from contractflow.functions.text import first_that_applies, literal
 from contractflow.operators.conform import conform
-from contractflow.operators.validate import batch_violations, row_rules, split_valid, valid_typed
-from contractflow.runtime import RUN_TIME, checkpoint_lookup, side_by_side
+from contractflow.operators.lookup import checkpoint_lookup
+from contractflow.operators.validate import batch_violations, row_rules, split_valid
+from contractflow.runtime import RUN_TIME, side_by_side
 from contractflow.sinks.audit import UNKNOWN
 from contractflow.sinks.warehouse import Warehouse
-from contractflow.sources.tables import read_distinct, read_table
+from contractflow.sources.tables import read_table
 
 RELOADED = "coalesce(truncate_before_load, true) AS reloaded"
 
@@ -65,19 +67,14 @@ def staging_reload(
         "contract_id", f"{SOURCE_LABEL} AS source", RELOADED
     )
     feeds, _ = checkpoint_lookup(settings.join(last_batches, "contract_id"))
-    remaining = (
-        read_distinct(spark, data_dir, "weather_raw")
-        .drop("source")
-        .join(feeds, "contract_id")
-        .where("NOT reloaded OR batch_id = last_batch")
-    )
-    typed = valid_typed(remaining, WEATHER.core, ["source", "contract_id", "reloaded", "batch_id", "row_id"])
-    _, rejected = split_valid(deliveries.join(feeds, "contract_id", "left_semi"), WEATHER.core)
-    staging = SharedStaging(warehouse, WEATHER, "batch_id bigint, row_id bigint")
+    accepted, rejected = split_valid(deliveries, WEATHER.core)
+    remaining = accepted.drop("source").join(feeds, "contract_id").where("NOT reloaded OR batch_id = last_batch")
+    typed = conform(remaining, WEATHER.core, trail=["source", "contract_id", "reloaded", "batch_id", "row_id"])
+    staging = SharedStaging(warehouse, replace(WEATHER, table="weather_batches"), "batch_id bigint, row_id bigint")
     side_by_side(
         spark,
-        lambda: staging.load(typed, feeds.where("reloaded"), run),
-        lambda: warehouse.quarantine("weather_raw", rejected.distinct(), run),
+        lambda: staging.load(typed.dropDuplicates(["row_id"]), feeds.where("reloaded"), run),
+        lambda: warehouse.quarantine("weather_batches", rejected.distinct().join(feeds, "contract_id", "semi"), run),
     )
     return staging.table.read().select("row_id", "contract_id", "batch_id", *WEATHER.schema.names, "source")
 
@@ -87,15 +84,16 @@ def constraint_check(
 ) -> DataFrame:
     """The gate before staging: count each batch's violations, stage the flawless batches and refuse the rest whole."""
     warehouse, run = Warehouse(spark, root), run_time.isoformat()
-    deliveries = read_distinct(spark, data_dir, "weather_raw")
-    violations = batch_violations(deliveries, WEATHER, "batch_id")
-    verdicts = warehouse.table("checks/weather_batches", violations.schema)
-    verdicts.append(violations, run)
-    accepted = deliveries.join(verdicts.read(label=run).where("accepted"), "batch_id", "left_semi")
+    deliveries = read_table(spark, data_dir, "weather_raw")
+    checked = deliveries.select("row_id", "batch_id", "source", *WEATHER.keys).distinct()
+    verdicts = warehouse.record("checks/weather_batches", batch_violations(checked, WEATHER, "batch_id"), run)
+    accepted = deliveries.join(verdicts.where("accepted"), "batch_id", "left_semi")
     lineage = [f"coalesce(source, {literal(WEATHER.label)}) AS source", "contract_id", "batch_id", "row_id"]
-    staging = warehouse.staging(WEATHER, "contract_id bigint, batch_id bigint, row_id bigint")
-    staging.append(conform(accepted, WEATHER.core, trail=lineage), run)
-    return verdicts.read(label=run)
+    staging = warehouse.staging(
+        replace(WEATHER, table="weather_checked"), "contract_id bigint, batch_id bigint, row_id bigint"
+    )
+    staging.append(conform(accepted, WEATHER.core, trail=lineage).dropDuplicates(["row_id"]), run)
+    return verdicts
 
 
 def audit_step_log(

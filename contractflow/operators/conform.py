@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from contractflow.contract import SPARK_TYPES, Contract, Field
 from contractflow.functions.casts import as_type, finite, has_fraction
 from contractflow.functions.text import all_that_apply, literal, quoted
-from contractflow.runtime import checkpoint_lookup
+from contractflow.operators.lookup import as_lookup
 
 # A CSV export starts with those of these columns that it has.
 EXPORT_LEAD = ("date", "city", "dts")
@@ -56,9 +56,15 @@ def conform(rows: DataFrame, fields: Sequence[Field], lead: Sequence[str] = (),
     return rows.selectExpr(*lead, *casts, *trail)
 
 
-def align_staging(rows: DataFrame, contract: Contract) -> DataFrame:
-    """The staging layout for rows that all belong to one contract."""
-    return conform(rows, contract.core, lead=[f"{literal(contract.label)} AS source"])
+def align_staging(rows: DataFrame, contract: Contract, lead: Sequence[str] = ()) -> DataFrame:
+    """The staging layout: ``source``, which is the contract's label unless the rows have one, then its columns."""
+    source = "source" if "source" in rows.columns else f"{literal(contract.label)} AS source"
+    return conform(rows, contract.core, lead=[*lead, source])
+
+
+def align_final(rows: DataFrame, contract: Contract, run_time: datetime, lead: Sequence[str] = ()) -> DataFrame:
+    """The final layout: ``load_dts``, then the contract's columns."""
+    return conform(rows, contract.core, lead=[*lead, f"{literal(run_time)} AS load_dts"])
 
 
 def align_export(rows: DataFrame, contract: Contract, run_time: datetime, lead: Sequence[str] = ()) -> DataFrame:
@@ -100,7 +106,7 @@ def backfill_source(rows: DataFrame, labels: DataFrame, batch: str) -> DataFrame
     A batch with some labels keeps its nulls: there they are a fault to be seen, not a column that was never sent.
     """
     batches = rows.groupBy(batch).agg(F.expr("count(source) = 0 AS _unlabelled"))
-    unlabelled, _ = checkpoint_lookup(batches.where("_unlabelled"))
+    unlabelled = as_lookup(batches.where("_unlabelled"))
     filled = {"source": F.expr("if(_unlabelled, _label, source)"), "backfilled": F.expr("_unlabelled IS NOT NULL")}
     return (
         rows.join(unlabelled, batch, "left")

@@ -19,7 +19,7 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     grouped = rows.groupBy(*map(quoted, keys))
     if len(order) == 1:
         # Column by column, fixed-width values stay in Spark's hash aggregate and unused ones are pruned.
-        winners = grouped.agg(*(F.expr(f"max_by({quoted(name)}, {listed(order)}) AS {quoted(name)}") for name in others))
+        winners = grouped.agg(*(F.expr(f"max_by({name}, {listed(order)}) AS {name}") for name in map(quoted, others)))
     else:
         winner = F.expr(f"max_by(struct({listed(others)}), struct({listed(order)})) AS _winner")
         winners = grouped.agg(winner).selectExpr(*map(quoted, keys), "_winner.*")

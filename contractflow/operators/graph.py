@@ -31,7 +31,12 @@ def _downhill(edges: DataFrame) -> DataFrame:
 
 
 def _with_lowest(links: DataFrame) -> DataFrame:
-    return links.join(links.groupBy("node").agg(F.expr("least(node, min(root)) AS lowest")), "node")
+    """Add the lowest of each node and its neighbours.
+
+    The rebalance makes the join shuffle both of its sides, without which Spark cannot split a hub over several tasks.
+    """
+    lowest = links.groupBy("node").agg(F.expr("least(node, min(root)) AS lowest"))
+    return links.join(lowest.hint("rebalance"), "node")
 
 
 def _only_stars(links: DataFrame) -> bool:

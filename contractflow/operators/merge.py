@@ -58,8 +58,8 @@ def merge_into(
     """Merge staged rows into a table with an ``id`` column, all or nothing.
 
     Each key's last staged row by ``order`` overwrites the key's stored rows, nulls included, or is inserted under
-    the next free id. Stored ids never change and nothing is deleted. Only the partitions that staged rows fall in
-    are read and rewritten, so the partition expression must depend on ``keys`` alone.
+    the next free id. Stored ids, and columns that aren't staged, never change; nothing is deleted. Only the
+    partitions that staged rows fall in are read and rewritten, so the partition must depend on ``keys`` alone.
 
     ``update_if`` and the column expressions in ``on_update`` can refer to ``stored.<column>`` and
     ``staged.<column>``. ``properties`` are committed together with the rows.
@@ -75,7 +75,7 @@ def merge_into(
 
     def merged(name: str) -> str:
         column = quoted(name)
-        if name == "id" or name in keys:
+        if name == "id" or name in keys or name not in staged.columns:
             return f"stored.{column}"
         value = (on_update or {}).get(name, f"staged.{column}")
         return f"if(staged._known AND ({update_if}), {value}, stored.{column}) AS {column}"
@@ -85,7 +85,7 @@ def merge_into(
         stored.alias("stored")
         .join(changes.where("_known").alias("staged"), same_key, "left")
         .selectExpr(*map(merged, table.schema.names))
-        .unionByName(changes.where("_known IS NULL").selectExpr(*map(quoted, table.schema.names)))
+        .unionByName(changes.where("_known IS NULL"), allowMissingColumns=True)
     )
     return MergeResult(inserted, table.overwrite(rows, touched, highest_id=last_id + inserted, **properties))
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contractflow.functions.text import listed
-from contractflow.runtime import checkpoint, checkpoint_lookup
+from contractflow.runtime import checkpoint, local_frame
 
 HEAVY_ROWS = 50_000
 
@@ -33,14 +33,19 @@ def _scan(
     within: Callable[[DataFrame, list[str]], DataFrame],
     across: Callable[[DataFrame, list[str]], DataFrame],
 ) -> DataFrame:
-    """Apply ``within`` to light groups and to the slices of heavy ones, then let ``across`` join up the slices."""
-    keys, identity = list(keys), [*keys, *order]
-    heavy, any_heavy = checkpoint_lookup(rows.groupBy(*keys).count().where(f"count > {heavy_rows}").select(*keys))
-    light = rows.join(heavy, keys, "left_anti") if any_heavy else rows
-    scanned = within(light.repartition(*keys).dropDuplicates(identity), keys)
-    if not any_heavy:
+    """Apply ``within`` to light groups and to the slices of heavy ones, then let ``across`` join up the slices.
+
+    Only the largest few groups per shuffle partition can exceed a task's fair share, so only those count as heavy.
+    That bounds the heavy keys and the slice summaries by the number of partitions, and both can be broadcast.
+    """
+    spark, keys, identity = rows.sparkSession, list(keys), [*keys, *order]
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(*keys).count().where(f"count > {heavy_rows}")
+    largest = sizes.orderBy(F.desc("count")).select(*keys).take(4 * slices)
+    heavy = F.broadcast(local_frame(spark, largest, rows.select(*keys).schema))
+    scanned = within(rows.join(heavy, keys, "left_anti").repartition(*keys).dropDuplicates(identity), keys)
+    if not largest:
         return scanned
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cut = rows.join(heavy, keys, "left_semi").dropDuplicates(identity).repartitionByRange(slices, *identity)
     # Range bounds differ from one action to the next, so the slices are fixed before they are used twice.
     sliced = checkpoint(within(cut.selectExpr("*", "spark_partition_id() AS _slice"), [*keys, "_slice"]))
@@ -60,7 +65,7 @@ def fill_forward(
         earlier = _over(keys, ["_slice"], "UNBOUNDED PRECEDING AND 1 PRECEDING")
         ends = frame.groupBy(*slices).agg(F.expr(f"max_by({column}, struct({listed(order)})) AS _end"))
         carried = ends.selectExpr(*slices, f"last(_end, true) {earlier} AS _carried")
-        return frame.join(checkpoint_lookup(carried)[0], slices).withColumn(column, F.coalesce(column, "_carried"))
+        return frame.join(F.broadcast(carried), slices).withColumn(column, F.coalesce(column, "_carried"))
 
     return _scan(rows, keys, order, heavy_rows, within, across)
 
@@ -78,7 +83,7 @@ def with_previous(
         tail = f"max_by(array_append(previous, {column}), struct({listed(order)})) AS _tail"
         earlier = f"flatten(collect_list(_tail) {_over(keys, ['_slice'], before)})"
         carried = frame.groupBy(*slices).agg(F.expr(tail)).selectExpr(*slices, f"{last(earlier)} AS _carried")
-        joined = frame.join(checkpoint_lookup(carried)[0], slices)
+        joined = frame.join(F.broadcast(carried), slices)
         return joined.withColumn("previous", F.expr(last("concat(_carried, previous)")))
 
     def last(values: str) -> str:
@@ -135,7 +140,7 @@ def versions(
             F.expr("min(valid_from) AS valid_from"),
             F.expr("max_by(_until, _slice) AS valid_to"),
         )
-        shifts, _ = checkpoint_lookup(edges.where("version = 1").selectExpr(*slices, "_overall - 1 AS _shift"))
+        shifts = F.broadcast(edges.where("version = 1").selectExpr(*slices, "_overall - 1 AS _shift"))
         between = runs.where(f"NOT ({at_edge})").join(shifts, slices).withColumn("version", F.expr("version + _shift"))
         return joined_up.unionByName(between.select(*joined_up.columns))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from contractflow.functions.text import blank, first_that_applies, literal, literals
 from contractflow.operators.daily import gaps
+from contractflow.operators.lookup import as_lookup
 from contractflow.runtime import RUN_TIME
 from contractflow.sinks.warehouse import Warehouse
 from contractflow.sources.registry import VALUE_ROLES, Registry
@@ -62,11 +63,12 @@ def weather_requests(registry: Registry, run_time: datetime) -> tuple[DataFrame,
             "empty_window": "end_date < start_date",
         }
     )
-    windows = _weather_windows(registry.contracts, run_time)
-    judged = registry.locations.join(windows, "contract_id").selectExpr("*", f"{reason} AS reason")
+    feeds = _weather_windows(registry.contracts, run_time).join(
+        _requested_variables(registry.columns), "contract_id", "left"
+    )
+    judged = registry.locations.join(as_lookup(feeds), "contract_id").selectExpr("*", f"{reason} AS reason")
     planned = (
         judged.where("reason IS NULL")
-        .join(_requested_variables(registry.columns), "contract_id", "left")
         .fillna({"daily": ""})
         .select("location_id", "contract_id", "city", "url", *WEATHER_PARAMETERS)
     )
@@ -124,7 +126,7 @@ def weather_backfill_plan(spark: SparkSession, data_dir: str, run_time: datetime
     return (
         cities.distinct()
         .join(windows, "contract_id")
-        .join(gaps(read_table(spark, data_dir, "weather_facts"), cities, ["city"]), "city")
+        .join(as_lookup(gaps(read_table(spark, data_dir, "weather_facts"), cities, ["city"])), "city")
         .selectExpr(
             "contract_id",
             "city",

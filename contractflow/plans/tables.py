@@ -76,7 +76,9 @@ def missing_tables(registry: Registry, catalog: DataFrame) -> DataFrame:
 def drift(registry: Registry, catalog: DataFrame) -> DataFrame:
     """Each declared column that its target table lacks or defines otherwise. Extra table columns pass."""
     tables = catalog.select(*_TABLE).distinct().selectExpr("*", "true AS table_found")
-    found = catalog.selectExpr(*_TABLE, "column_name", "lower(data_type) AS found_type", "is_nullable AS found_nullable")
+    found = catalog.selectExpr(
+        *_TABLE, "column_name", "lower(data_type) AS found_type", "is_nullable AS found_nullable"
+    )
     finding = (
         "CASE WHEN table_found IS NULL THEN 'missing_table' "
         "WHEN found_type IS NULL THEN 'missing_column' "

@@ -1 +1 @@
-"""Read-only reports on deliveries, final tables and run logs."""
+"""Typed views of deliveries and answers, and reports on them, on the final tables and on the run log."""

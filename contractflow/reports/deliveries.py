@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from contractflow.contract import WEATHER
 from contractflow.functions.text import literal, quoted
 from contractflow.operators.conform import (
+    align_final,
+    align_staging,
     backfill_source,
     conform,
     empty_failed_columns,
@@ -18,13 +20,14 @@ from contractflow.operators.conform import (
     typed_values,
 )
 from contractflow.operators.dedupe import latest
+from contractflow.operators.lookup import checkpoint_lookup
 from contractflow.operators.sequences import versions
 from contractflow.operators.validate import valid_typed
-from contractflow.runtime import RUN_TIME, checkpoint_lookup
+from contractflow.runtime import RUN_TIME
 from contractflow.sinks.warehouse import Warehouse
 from contractflow.sources import weather
 from contractflow.sources.registry import source_labels, with_source_label
-from contractflow.sources.tables import read_distinct, read_table
+from contractflow.sources.tables import read_responses, read_table
 
 DELIVERY_ORDER = ("received_at", "row_id")
 
@@ -33,7 +36,7 @@ def weather_align_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring every delivered row into the staging layout: its contract's label, then the typed contract columns."""
     feeds = read_table(spark, data_dir, "feed_contracts")
     labelled = with_source_label(read_table(spark, data_dir, "weather_raw"), feeds)
-    return conform(labelled, WEATHER.core, lead=["row_id", "source"])
+    return align_staging(labelled, WEATHER, lead=["row_id"])
 
 
 def weather_align_final(
@@ -50,7 +53,7 @@ def weather_align_final(
         "batch_id",
     )
     Warehouse(spark, root).logs.append("steps", lines)
-    typed = conform(deliveries, WEATHER.core, lead=["row_id", "batch_id", f"{literal(run_time)} AS load_dts"])
+    typed = align_final(deliveries, WEATHER, run_time, lead=["row_id", "batch_id"])
     return empty_failed_columns(typed, failures, WEATHER.core, "batch_id").selectExpr(
         "* EXCEPT (failed_columns)", "failed_columns IS NOT NULL AS code_cast_failed"
     )
@@ -65,7 +68,7 @@ def source_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack flattened answers and flat deliveries by column name into one typed weather set, keeping duplicates."""
-    parsed = weather.parse(read_table(spark, data_dir, "weather_responses"))
+    parsed = weather.parse(read_responses(spark, data_dir, "weather", keep_copies=True))
     answered = weather.flatten(parsed, [*WEATHER.values, "station_note"])
     stacked = stack(
         read_table(spark, data_dir, "weather_raw").selectExpr("'raw' AS origin", "row_id AS origin_id", "*"),
@@ -82,13 +85,15 @@ def cast_loss_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows are first counted by their pattern of nulls and lost texts. Most share one pattern, so only few rows are
     left to be turned into one row per column.
     """
-    deliveries = read_distinct(spark, data_dir, "weather_raw")
+    deliveries = read_table(spark, data_dir, "weather_raw")
     casts = typed_values(deliveries, [field for field in WEATHER.core if field.base_type != "string"])
-    patterns = deliveries.selectExpr(
+    judged = deliveries.selectExpr(
+        "row_id",
         "contract_id",
         *(f"{name} IS NULL AS no_{name}" for name in casts),
         *(f"CASE WHEN {cast} IS NULL THEN {name} END AS lost_{name}" for name, cast in casts.items()),
     )
+    patterns = judged.distinct().drop("row_id")
     cells = ", ".join(f"{literal(name)}, no_{name}, lost_{name}" for name in casts)
     return (
         patterns.groupBy(*patterns.columns)

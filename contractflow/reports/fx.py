@@ -11,8 +11,8 @@ from contractflow.functions.casts import finite
 from contractflow.functions.text import literal, literals
 from contractflow.operators.daily import by_date, carry_forward
 from contractflow.operators.graph import follow_chains
+from contractflow.operators.lookup import as_lookup
 from contractflow.reports.facts import daily_rates
-from contractflow.runtime import checkpoint_lookup
 from contractflow.sources.registry import LISTED_CURRENCIES
 from contractflow.sources.tables import read_table
 
@@ -66,7 +66,7 @@ def fx_convert_events(
     quoted = daily_rates(spark, data_dir).where(
         f"base_currency = {literal(HOME_CURRENCY)} AND currency IN ({literals(currencies)})"
     )
-    by_day, _ = checkpoint_lookup(
+    by_day = as_lookup(
         carry_forward(quoted, ["currency"], OLDEST_RATE_DAYS).selectExpr(
             "day AS event_date", "currency", "date AS rate_date", "exchange_rate"
         )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contractflow.functions.geo import HAS_POINT, point
+from contractflow.operators.lookup import as_lookup
 from contractflow.operators.spatial import clusters_within, nearest_within
 from contractflow.reports.facts import daily_weather
 from contractflow.runtime import checkpoint
@@ -30,7 +31,7 @@ def location_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame
     alone = locations.where(f"({HAS_POINT}) IS NOT TRUE").selectExpr(
         "location_id", "location_id AS site_id", "1L AS site_size", "1L AS site_contracts"
     )
-    return clustered.join(sites, "cluster").select(*alone.columns).unionByName(alone)
+    return clustered.join(as_lookup(sites), "cluster").select(*alone.columns).unionByName(alone)
 
 
 def weather_neighbour_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,8 +98,8 @@ def weather_code_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
         f"array({', '.join(_clipped(feature, 1e6) for feature in _CODE_FEATURES)}) AS measures",
     )
     # The tree draws its candidate thresholds by row position. A fixed layout makes it depend on the rows alone.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = days.where("row_kind IS NULL").repartition(partitions, "city", "date").sortWithinPartitions("city", "date")
+    partitions, key = int(spark.conf.get("spark.sql.shuffle.partitions")), ["city", "date"]
+    laid_out = days.where("row_kind IS NULL").repartition(partitions, *key).sortWithinPartitions(*key)
     training, (examples,) = checkpoint_and_measure(laid_out.select("actual_code", "measures"), "count(*)")
     asked = days.where("row_kind IS NOT NULL")
     if not examples:
@@ -142,7 +142,8 @@ def temperature_next_day_forecast(spark: SparkSession, data_dir: str, start: dat
         .where("actual IS NOT NULL AND previous IS NOT NULL")
         .withColumns({pull: F.expr(_clipped(f"{pull} - previous", _LARGEST_MOVE)) for pull in pulls})
     )
-    weights = _least_squares(days.where(f"date < {literal(start)}"), pulls, _clipped("actual - previous", _LARGEST_MOVE))
+    past = days.where(f"date < {literal(start)}")
+    weights = _least_squares(past, pulls, _clipped("actual - previous", _LARGEST_MOVE))
     move = " + ".join(f"{weight!r}D * {pull}" for weight, pull in zip(weights, pulls, strict=True))
     return days.where(f"date >= {literal(start)}").selectExpr(
         "city", "date", "actual", "previous", f"previous + ({move}) AS forecast"

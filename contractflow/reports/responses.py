@@ -13,12 +13,12 @@ from contractflow.operators.conform import conform, stack
 from contractflow.sources import fx, weather
 from contractflow.sources.answers import usable
 from contractflow.sources.registry import LISTED_CURRENCIES, VALUE_ROLES, declared_columns
-from contractflow.sources.tables import read_distinct, read_table
+from contractflow.sources.tables import read_responses, read_table
 
 
 def weather_with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed daily rows for each location, straight from the landed answers, with their week and weekend flag."""
-    days = weather.flatten(weather.parse(read_distinct(spark, data_dir, "weather_responses")), WEATHER.values)
+    days = weather.flatten(weather.parse(read_responses(spark, data_dir, "weather")), WEATHER.values)
     lead = ["response_id", "day_index", "city", "latitude", "longitude"]
     typed = conform(days, [field for field in WEATHER.core if field.name not in lead], lead)
     return typed.selectExpr("*", *calendar_columns("date", "week", "iso_week", "is_weekend", "atr_week"))
@@ -29,7 +29,7 @@ def contract_driven_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     declared = declared_columns(read_table(spark, data_dir, "contract_columns"), VALUE_ROLES)
     cells = f"if(base_type = 'string', {weather.cells_as_written('column_name')}, {weather.cells('column_name')})"
     return (
-        usable(weather.parse(read_distinct(spark, data_dir, "weather_responses")))
+        usable(weather.parse(read_responses(spark, data_dir, "weather")))
         .join(declared, "contract_id")
         .selectExpr("response_id", "column_name", "base_type", f"posexplode({cells}) AS (day_index, cell)")
         .selectExpr(
@@ -45,7 +45,7 @@ def contract_driven_conform(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the weather requests that never got a usable answer, so that the next run repeats only those."""
     return (
-        weather.parse(read_table(spark, data_dir, "weather_responses"))
+        weather.parse(read_responses(spark, data_dir, "weather", keep_copies=True))
         .selectExpr(*weather.REQUEST_COLUMNS, "response_id", "fetched_at", "http_status", "reason IS NULL AS usable")
         .distinct()
         .groupBy(*weather.REQUEST_COLUMNS)
@@ -75,18 +75,16 @@ def payload_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         "'extra', array_except(sent, coalesce(declared, array())))) AS (finding, names)"
     )
     return (
-        usable(weather.parse(read_table(spark, data_dir, "weather_responses")))
+        usable(weather.parse(read_responses(spark, data_dir, "weather", keep_copies=True)))
         .selectExpr("response_id", "contract_id", "fetched_at", f"array_except(map_keys(daily), {ignored}) AS sent")
         .distinct()
+        .groupBy("contract_id", "sent")
+        .agg(F.expr("count(*) AS answers"), F.expr("min(fetched_at) AS first"), F.expr("max(fetched_at) AS last"))
         .join(declared, "contract_id", "left")
-        .selectExpr("contract_id", "fetched_at", findings)
+        .selectExpr("*", findings)
         .selectExpr("*", "explode(names) AS column_name")
         .groupBy("contract_id", "column_name", "finding")
-        .agg(
-            F.expr("count(*) AS responses"),
-            F.expr("min(fetched_at) AS first_seen"),
-            F.expr("max(fetched_at) AS last_seen"),
-        )
+        .agg(F.expr("sum(answers) AS responses"), F.expr("min(first) AS first_seen"), F.expr("max(last) AS last_seen"))
     )
 
 
@@ -94,7 +92,7 @@ def fx_allowlist_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per contract the currencies that its list keeps, those it drops, and listed ones that never arrived."""
     feeds = read_table(spark, data_dir, "feed_contracts")
     observed = (
-        fx.flatten(fx.parse(read_distinct(spark, data_dir, "fx_responses")))
+        fx.flatten(fx.parse(read_responses(spark, data_dir, "fx")))
         .groupBy("response_id", "contract_id", "currency")
         .count()
         .join(feeds, "contract_id", "left_semi")

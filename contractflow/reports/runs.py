@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from contractflow.functions.dates import seconds_between
 from contractflow.functions.text import first_that_applies, literal
 from contractflow.operators.conform import stack
+from contractflow.operators.lookup import as_lookup
 from contractflow.operators.sequences import fill_forward, with_previous
 from contractflow.plans.requests import last_complete_day
 from contractflow.runtime import RUN_TIME
@@ -63,11 +64,12 @@ def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_signatures(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """Group warnings and errors by their first line without its numbers, and give each source's most frequent."""
+    signature = "regexp_replace(substring_index(step, chr(10), 1), '[0-9]+', '#') AS signature"
     place = "row_number() OVER (PARTITION BY source_system ORDER BY line_count DESC, signature) AS place"
     return (
         read_table(spark, data_dir, "run_logs")
         .where("upper(level) IN ('WARN', 'ERROR')")
-        .groupBy("source_system", F.expr("regexp_replace(substring_index(step, chr(10), 1), '[0-9]+', '#') AS signature"))
+        .groupBy("source_system", F.expr(signature))
         .agg(
             F.expr("count(*) AS line_count"),
             F.expr("count(DISTINCT contract_name) AS contracts"),
@@ -123,7 +125,7 @@ def feed_freshness(spark: SparkSession, data_dir: str, run_time: datetime = RUN_
 
     def with_last_date(wanted: DataFrame, table: str, series: str) -> DataFrame:
         facts = read_table(spark, data_dir, table).groupBy(F.expr(f"{series} AS series"))
-        return wanted.join(facts.agg(F.expr("max(date) AS last_date")), "series", "left")
+        return wanted.join(as_lookup(facts.agg(F.expr("max(date) AS last_date"))), "series", "left")
 
     currencies = dated.where("feed_kind = 'fx'").selectExpr("*", f"explode({LISTED_CURRENCIES}) AS series")
     start = "greatest(date_start, date_add(last_date, 1))"

@@ -9,6 +9,7 @@ WITH wanted AS (
     FROM (SELECT *, unnest(list_distinct(currencies)) AS series FROM feed_contracts WHERE feed_kind = 'fx'))
 SELECT contract_id, series, due_date, last_date,
        CASE WHEN last_date IS NOT NULL THEN greatest(due_date - last_date, 0)::INT END AS lag_days,
-       CASE WHEN greatest(date_start, last_date + 1) <= due_date THEN greatest(date_start, last_date + 1) END AS next_start
+       CASE WHEN greatest(date_start, last_date + 1) <= due_date
+           THEN greatest(date_start, last_date + 1) END AS next_start
 FROM wanted
 WHERE date_start IS NOT NULL AND date_end IS NOT NULL

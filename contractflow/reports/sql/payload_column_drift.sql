@@ -1,4 +1,5 @@
-WITH answers AS (SELECT DISTINCT response_id, contract_id, fetched_at, daily FROM ({{weather_answers}}) WHERE reason IS NULL),
+WITH answers AS (SELECT DISTINCT response_id, contract_id, fetched_at, daily
+      FROM ({{weather_answers}}) WHERE reason IS NULL),
 sent AS (SELECT response_id, contract_id, fetched_at, unnest(json_keys(daily)) AS column_name FROM answers),
 declared AS (
     SELECT response_id, contract_id, fetched_at, column_name

@@ -9,7 +9,8 @@ SELECT min(log_id) FILTER (WHERE step = 'JOB START') AS start_log_id, contract_n
        count(*) FILTER (WHERE upper(level) = 'WARN') AS warnings,
        count(*) FILTER (WHERE upper(level) = 'ERROR') AS errors,
        (sum(row_count) FILTER (WHERE step = 'STAGING LOADED'))::BIGINT AS rows_staged,
-       CASE WHEN bool_or(step = 'JOB END') THEN 'finished' WHEN errors > 0 THEN 'failed' ELSE 'unfinished' END AS outcome
+       CASE WHEN bool_or(step = 'JOB END') THEN 'finished' WHEN errors > 0 THEN 'failed'
+           ELSE 'unfinished' END AS outcome
 FROM lines
 WHERE run > 0
 GROUP BY contract_name, run

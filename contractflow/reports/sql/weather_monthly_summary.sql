@@ -1,5 +1,6 @@
 SELECT city, atr_month, count(*)::INT AS days, (day(last_day(min(date))) - count(*))::INT AS missing_days,
-       avg(temperature_2m_mean) AS mean_temperature, min(temperature_2m_min) AS lowest, max(temperature_2m_max) AS highest,
+       avg(temperature_2m_mean) AS mean_temperature, min(temperature_2m_min) AS lowest,
+       max(temperature_2m_max) AS highest,
        first(date ORDER BY temperature_2m_max DESC, date) FILTER (WHERE temperature_2m_max IS NOT NULL) AS hottest_date,
        sum(precipitation_sum) AS precipitation,
        sum(precipitation_sum) FILTER (WHERE isodow(date) >= 6) AS weekend_precipitation,

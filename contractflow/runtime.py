@@ -19,8 +19,6 @@ from pyspark.sql.types import StructType
 # Jobs never read the clock, so that a run can be repeated. This is the run time of callers that pass none.
 RUN_TIME = datetime(2026, 1, 15, 12)
 
-BROADCAST_BYTES = 32 * 1024 * 1024
-
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -75,18 +73,6 @@ def checkpoint_and_measure(rows: DataFrame, *measures: str) -> tuple[DataFrame,
     return saved, list(observation.get.values())
 
 
-def checkpoint_lookup(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint the lookup side of a join and return it with its number of rows.
-
-    Spark cannot know the size of an aggregate beforehand and would shuffle the large side too. Here the size is
-    measured: a result within ``BROADCAST_BYTES`` is marked for broadcast, a larger one takes a shuffle join.
-    """
-    saved, (count, size) = checkpoint_and_measure(
-        rows, "count(*)", f"coalesce(sum(octet_length(to_json(struct(*))) + {8 * len(rows.columns)}), 0)"
-    )
-    return (F.broadcast(saved) if size <= BROADCAST_BYTES else saved), count
-
-
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once. All of them end before the first error, if any, is raised."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

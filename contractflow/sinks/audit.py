@@ -34,6 +34,11 @@ LAYOUTS = {
 _LEVELS = {"INFO": logging.INFO, "WARN": logging.WARNING, "ERROR": logging.ERROR}
 
 
+def run_label(job_name: str, run_time: datetime) -> str:
+    """What the writes of a run are labelled with, so that repeating the run doesn't repeat their rows."""
+    return f"{job_name} {run_time.isoformat()}"
+
+
 class AuditLogs:
     """The logs named in ``LAYOUTS``. Each append has a folder of its own, so any number of jobs can log at once."""
 
@@ -65,13 +70,9 @@ class RunLog:
 
     def __init__(self, logs: AuditLogs, contract_name: str, source_system: str, run_time: datetime) -> None:
         self.logs, self.contract_name, self.source_system, self.run_time = logs, contract_name, source_system, run_time
+        self.label = run_label(contract_name, run_time)
         self._lines: dict[str, list[tuple]] = defaultdict(list)
 
-    @property
-    def label(self) -> str:
-        """What this run's writes are labelled with, so that repeating the run doesn't repeat their rows."""
-        return f"{self.contract_name} {self.run_time.isoformat()}"
-
     def __enter__(self) -> RunLog:
         self.step("JOB START")
         return self

@@ -61,7 +61,8 @@ class Database:
             raise RuntimeError(f"set {URL_SETTING}: executors cannot share an embedded database")
         folder = urlsplit(scratch_folder(spark, "derby")).path
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
-        return cls(spark, f"jdbc:derby:{folder};create=true")
+        # Derby inserts into one page at a time, so more connections would only wait for each other.
+        return cls(spark, f"jdbc:derby:{folder};create=true", connections=3)
 
     def execute(self, *statements: str) -> list[int]:
         """Run statements in one transaction and return how many rows each changed."""
@@ -166,12 +167,15 @@ class Database:
         columns = {**{key: f"staged.{identifier(key)}" for key in keys}, **values}
         same_key = " AND ".join(f"stored.{identifier(key)} = {columns[key]}" for key in keys)
         changes = ", ".join(f"{identifier(name)} = {value}" for name, value in values.items())
-        update = f"MERGE INTO {target} stored USING {source} staged ON {same_key} WHEN MATCHED THEN UPDATE SET {changes}"
+        update = (
+            f"MERGE INTO {target} stored USING {source} staged ON {same_key} "
+            f"WHEN MATCHED THEN UPDATE SET {changes}{';' if self._is_sql_server else ''}"
+        )
         insert = (
             f"INSERT INTO {target} ({', '.join(map(identifier, columns))}) SELECT {', '.join(columns.values())} "
             f"FROM {source} staged LEFT JOIN {target} stored ON {same_key} WHERE stored.{identifier(keys[0])} IS NULL"
         )
-        return sum(self.execute(update + (";" if self._is_sql_server else ""), insert))
+        return sum(self.execute(update, insert))
 
     def read(self, schema: str, table: str, split_by: str | None = None) -> DataFrame:
         """A table's rows. ``split_by`` names an integer column whose range is shared out over the connections."""
@@ -181,7 +185,9 @@ class Database:
             column = identifier(split_by)
             low, high = self.query(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {name}").first()
             if low is not None:
-                reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self.connections)
+                reader.options(
+                    partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self.connections
+                )
         return reader.load()
 
     @property

@@ -16,14 +16,13 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A file with line breaks inside values can't be split among readers, so no file may grow large.
+_ROWS_PER_FILE = 1_000_000
 
 
 class CsvExport(Table):
     """A table stored as CSV files, each with a header. A failed export leaves the previous one in place."""
 
-    # A file with line breaks inside values can't be split among readers, so no file may grow large.
-    rows_per_file = 1_000_000
-
     def _scan(self, folders: list[str]) -> DataFrame:
         return self.spark.read.csv(folders, self.schema, multiLine=True, mode="FAILFAST", **_DIALECT)
 
@@ -36,4 +35,4 @@ class CsvExport(Table):
             for column in rows.schema
         ]
         writer = rows.selectExpr(*as_text).write.partitionBy(*partition_by)
-        writer.option("maxRecordsPerFile", self.rows_per_file).csv(folder, emptyValue="", **_DIALECT)
+        writer.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(folder, emptyValue="", **_DIALECT)

@@ -29,6 +29,18 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer committed to the table first."""
 
 
+def check_layout(name: str, found: StructType, wanted: StructType) -> None:
+    """Raise unless a table has every wanted column with its type and nullability. Further columns pass."""
+    for column in wanted:
+        if column.name not in found.names:
+            raise ContractError(f"{name} lacks the column {column.name!r}")
+        stored = found[column.name]
+        if stored.simpleString() != column.simpleString():
+            raise ContractError(f"{name} has {stored.simpleString()}, the contract wants {column.simpleString()}")
+        if stored.nullable != column.nullable:
+            raise ContractError(f"{name} and the contract disagree on whether {column.name!r} can be null")
+
+
 @dataclass(frozen=True)
 class _Folder:
     name: str
@@ -49,14 +61,14 @@ class _Commit:
 class Table:
     """One table, as of the moment it was opened plus the writes made through this object.
 
+    An existing table is checked against ``schema`` and never altered: it keeps its partitioning and any further
+    columns, which new rows leave null.
+
     ``partition`` is an integer expression with few distinct values, such as the month. Partitions can be read and
-    replaced on their own. An existing table keeps the partitioning that it was created with. With ``rebalance``
-    rows are shuffled by partition before they are written, which gives few files and still splits a hot partition.
+    replaced on their own. With ``rebalance`` rows are shuffled by partition before they are written, which gives few
+    files and still splits a hot partition.
     """
 
-    # The most rows that one file may hold; 0 is no limit.
-    rows_per_file = 0
-
     def __init__(
         self,
         spark: SparkSession,
@@ -65,30 +77,33 @@ class Table:
         partition: str | None = None,
         rebalance: bool = False,
     ) -> None:
-        self.spark, self.path, self.schema, self._rebalance = spark, path, as_struct(schema), rebalance
-        self._files = Files(spark, path)
+        self.spark, self.path, self._rebalance = spark, path, rebalance
+        self._files, self._wanted = Files(spark, path), as_struct(schema)
         self.version = self._newest_version()
-        self._commit = self._load(self.version) if self.version else _Commit(self.schema.jsonValue(), partition)
-        self.partition = self._commit.partition
+        self._commit = self._load(self.version) if self.version else _Commit(self._wanted.jsonValue(), partition)
+        self.schema, self.partition = StructType.fromJson(self._commit.schema), self._commit.partition
+        check_layout(path, self.schema, self._wanted)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Table:
-        """An existing table, with the definition that it was created with."""
+        """An existing table, whatever its columns."""
         table = cls(spark, path, StructType())
         if not table.exists:
             raise FileNotFoundError(f"there is no table at {path}")
-        table.schema = table.stored_schema
+        return table
+
+    @classmethod
+    def replacing(cls, spark: SparkSession, path: str, schema: StructType, partition: str | None = None) -> Table:
+        """A table with a fresh definition. Its first write takes the place of whatever table is at ``path``."""
+        table = cls(spark, path, StructType())
+        table._commit, table._wanted = _Commit(schema.jsonValue(), partition), schema
+        table.schema, table.partition = schema, partition
         return table
 
     @property
     def exists(self) -> bool:
         return self.version > 0
 
-    @property
-    def stored_schema(self) -> StructType:
-        """The definition that the table was created with, including which columns are not null."""
-        return StructType.fromJson(self._commit.schema)
-
     @property
     def properties(self) -> dict[str, Any]:
         """Notes that writers committed together with their rows, such as the last finished run."""
@@ -164,7 +179,7 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _save(self, rows: DataFrame, folder: str, partition_by: list[str]) -> None:
-        rows.write.option("maxRecordsPerFile", self.rows_per_file).parquet(folder, partitionBy=partition_by)
+        rows.write.parquet(folder, partitionBy=partition_by)
 
     def _adopted_rows(self, partitions: Collection[int] | None) -> DataFrame | None:
         rewritten = self._commit.rewritten
@@ -179,7 +194,9 @@ class Table:
 
     def _write(self, rows: DataFrame, label: str | None) -> tuple[list[_Folder], int]:
         """Write a new folder that is not yet part of the table, and check it against the definition."""
-        rows = rows.selectExpr(*map(quoted, self.schema.names))
+        unfilled = set(self.schema.names) - {*rows.columns, *self._wanted.names}
+        left_null = {name: F.lit(None).cast(self.schema[name].dataType) for name in unfilled}
+        rows = (rows.withColumns(left_null) if left_null else rows).selectExpr(*map(quoted, self.schema.names))
         if rows.schema.simpleString() != self.schema.simpleString():
             raise ContractError(f"{self.path} takes {self.schema.simpleString()}, not {rows.schema.simpleString()}")
         incomplete = [f"{quoted(column.name)} IS NULL" for column in self.schema if not column.nullable]

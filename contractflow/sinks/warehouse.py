@@ -38,8 +38,13 @@ class Warehouse:
     def table(self, name: str, schema: StructType | str, partition: str | None = None) -> Table:
         return Table(self.spark, self.path(name), schema, partition)
 
-    def export(self, name: str, schema: StructType | str, partition: str | None = None) -> CsvExport:
-        return CsvExport(self.spark, self.path(name), schema, partition)
+    def export(self, name: str, schema: StructType | str) -> Table:
+        """The CSV export of that name, to add to."""
+        return CsvExport(self.spark, self.path(name), as_struct(schema).toNullable())
+
+    def new_export(self, name: str, schema: StructType, partition: str | None = None) -> Table:
+        """A CSV export that takes the place of the one of that name as soon as it is written."""
+        return CsvExport.replacing(self.spark, self.path(name), schema.toNullable(), partition)
 
     def staging(self, contract: Contract, lineage: str, partition: str | None = None) -> Table:
         """A contract's staging table: its core columns, the source label and the job's ``lineage`` columns."""
@@ -62,14 +67,23 @@ class Warehouse:
     def calendar(self) -> Table:
         return self.table(f"{FINAL_SCHEMA}/calendar_days", SCHEMAS["calendar_days"])
 
+    def record(self, name: str, rows: DataFrame, label: str) -> DataFrame:
+        """Add rows to a table that takes its layout from them, once per ``label``, and return them as stored."""
+        table = self.table(name, rows.schema.toNullable())
+        table.append(rows, label)
+        return table.read(label=label)
+
     def quarantine(self, name: str, rows: DataFrame, label: str) -> int:
         """Set rows aside and return their number. Repeating a load with the same label doesn't repeat its rows."""
-        return self.table(f"quarantine/{name}", rows.schema).append(rows, label)
+        return self.table(f"quarantine/{name}", rows.schema.toNullable()).append(rows, label)
 
     def read(self, name: str, label: str | None = None) -> DataFrame:
-        """Any Parquet table of the warehouse by its path, such as ``quarantine/weather_responses``."""
+        """Any table of the warehouse by its path, such as ``quarantine/weather_responses``."""
         return Table.open(self.spark, self.path(name)).read(label=label)
 
+    def read_export(self, name: str) -> DataFrame:
+        return CsvExport.open(self.spark, self.path(name)).read()
+
     def run_log(self, job: Contract | str, run_time: datetime) -> RunLog:
         """The log of one run of a contract, or of a job that serves no single contract."""
         if isinstance(job, Contract):

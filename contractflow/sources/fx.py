@@ -10,6 +10,7 @@ from contractflow.sources.registry import LISTED_CURRENCIES
 
 # The service's names for an observation's currency, day and rate.
 _OBSERVATION = "struct<seriesKey: struct<CURRENCY: string>, obsDimension: string, obsValue: string>"
+ALLOWED_COUNT = "array_size(filter(observations, o -> array_contains(currencies, o.seriesKey.CURRENCY)))"
 
 # Offline, a rate starts here on the contract's first day and rises by the step each day.
 _PLACEHOLDER_START, _PLACEHOLDER_STEP = 0.8, 0.001

@@ -57,11 +57,8 @@ SCHEMAS = {
     ),
 }
 
-# Tables that can hold the same row more than once, and the column that tells such copies from different rows.
-ROW_IDENTITY = {"weather_responses": "response_id", "fx_responses": "response_id", "weather_raw": "row_id"}
-
-# Spark reads a single file within these sizes in very few tasks, although casting its rows is worth sharing out.
-_ONE_TASK_BYTES = range(256 * 1024, 32 * 1024 * 1024)
+# Spark reads a single file within these sizes in very few tasks, although parsing its bodies is worth sharing out.
+_ONE_TASK_BYTES = range(256 * 1024, 16 * 1024 * 1024)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -74,12 +71,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_distinct(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows may have landed more than once, each row once.
+def read_responses(spark: SparkSession, data_dir: str, kind: str, keep_copies: bool = False) -> DataFrame:
+    """The landed answers of the weather or fx service, each once unless ``keep_copies`` is set.
 
-    Copies collapse within each task before the shuffle, and only the columns that the caller uses are shuffled.
+    Copies collapse within each task before the shuffle. A caller that needs little of each answer does better to
+    keep them and to drop them after parsing, so that the bodies are never shuffled.
     """
+    name = f"{kind}_responses"
     rows, path = read_table(spark, data_dir, name), table_path(data_dir, name)
     if (Files(spark, path).file_size(path) or 0) in _ONE_TASK_BYTES:
-        rows = rows.repartition(spark.sparkContext.defaultParallelism, ROW_IDENTITY[name])
-    return rows.dropDuplicates([ROW_IDENTITY[name]])
+        rows = rows.repartition(spark.sparkContext.defaultParallelism, "response_id")
+    return rows if keep_copies else rows.dropDuplicates(["response_id"])

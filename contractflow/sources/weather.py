@@ -16,10 +16,10 @@ from contractflow.sources.answers import COMMON_FAULTS, from_json, strict_body,
 REQUEST_COLUMNS = ("contract_id", "city", "start_date", "end_date")
 # Columns that come from the request or from the time axis, and never from a variable of that name.
 CONTEXT_COLUMNS = ("city", "latitude", "longitude", "date")
+DAY_COUNT = "array_size(daily['time'])"
 
 _BODY = "struct<daily: map<string, array<string>>>"
-_DAYS = "array_size(daily['time'])"
-_RECTANGULAR = f"{_DAYS} IS NOT NULL AND forall(map_values(daily), cells -> array_size(cells) <=> {_DAYS})"
+_RECTANGULAR = f"{DAY_COUNT} IS NOT NULL AND forall(map_values(daily), cells -> array_size(cells) <=> {DAY_COUNT})"
 _FAULTS = {
     **COMMON_FAULTS,
     "no_daily": f"{from_json('body', 'daily map<string, string>')}.daily IS NULL",
@@ -43,13 +43,13 @@ def flatten(parsed: DataFrame, names: Sequence[str]) -> DataFrame:
     variables = [name for name in names if name not in CONTEXT_COLUMNS]
     arrays = ", ".join(f"coalesce(daily[{literal(name)}], array())" for name in ["time", *variables])
     day = ", ".join(f"{quoted(name)}: string" for name in ["date", *variables])
-    days = f"posexplode(CAST(arrays_zip({arrays}) AS array<struct<{day}>>)) AS (day_index, _day)"
-    return usable(parsed).selectExpr("* EXCEPT (body, daily)", days).selectExpr("* EXCEPT (_day)", "_day.*")
+    days = f"inline(CAST(arrays_zip(sequence(0, {DAY_COUNT} - 1), {arrays}) AS array<struct<day_index: int, {day}>>))"
+    return usable(parsed).where(f"{DAY_COUNT} > 0").selectExpr("* EXCEPT (body, daily)", days)
 
 
 def cells(name: str) -> str:
     """The cells of the variable whose name is in the column ``name``; all null if the answer lacks it."""
-    return f"coalesce(daily[{name}], array_repeat(CAST(NULL AS string), {_DAYS}))"
+    return f"coalesce(daily[{name}], array_repeat(CAST(NULL AS string), {DAY_COUNT}))"
 
 
 def cells_as_written(name: str) -> str:

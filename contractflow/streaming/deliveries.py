@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +20,8 @@ from contractflow.sources.registry import source_labels
 from contractflow.sources.tables import SCHEMAS, read_table, table_path
 from contractflow.streaming.runner import INCREMENTS, replay_table, start
 
+LIVE_WEATHER = replace(WEATHER, table="weather_live")
+
 _NEWER = "stored.row_id IS NULL OR struct(staged.load_dts, staged.row_id) > struct(stored.load_dts, stored.row_id)"
 
 
@@ -48,7 +52,9 @@ def keep_current(
 def sorted_tables(warehouse: Warehouse) -> dict[str, Table]:
     """The two tables that ``sort_deliveries`` appends to."""
     return {
-        "staging": warehouse.staging(WEATHER, "contract_id bigint, batch_id bigint, row_id bigint, lost_cells int"),
+        "staging": warehouse.staging(
+            LIVE_WEATHER, "contract_id bigint, batch_id bigint, row_id bigint, lost_cells int"
+        ),
         "quarantine": warehouse.table(
             "quarantine/weather_stream", f"{SCHEMAS['weather_raw']}, reason string, lost_cells int"
         ),
@@ -83,9 +89,10 @@ def stream_weather_upsert(
 ) -> DataFrame:
     """Keep the final weather table current from a stream of deliveries; a late old row never overwrites a newer."""
     warehouse = Warehouse(spark, root)
-    streamed_final(warehouse, WEATHER).create(adopt=table_path(data_dir, "weather_facts"))
-    keep_current(warehouse, WEATHER, replay_table(warehouse, data_dir, "weather_raw", increments)).awaitTermination()
-    return latest(streamed_final(warehouse, WEATHER).read().drop("source_id"), WEATHER.keys, ["id"])
+    streamed_final(warehouse, LIVE_WEATHER).create(adopt=table_path(data_dir, "weather_facts"))
+    deliveries = replay_table(warehouse, data_dir, "weather_raw", increments)
+    keep_current(warehouse, LIVE_WEATHER, deliveries).awaitTermination()
+    return latest(streamed_final(warehouse, LIVE_WEATHER).read().drop("source_id"), WEATHER.keys, ["id"])
 
 
 def stream_conform_quarantine(
@@ -95,6 +102,8 @@ def stream_conform_quarantine(
     warehouse = Warehouse(spark, root)
     deliveries = replay_table(warehouse, data_dir, "weather_raw", increments)
     sort_deliveries(warehouse, deliveries, read_table(spark, data_dir, "feed_contracts")).awaitTermination()
-    both = [table.read().selectExpr("*", f"'{name}' AS destination") for name, table in sorted_tables(warehouse).items()]
-    columns = ["row_id", "batch_id", "destination", "reason", "lost_cells"]
-    return stack(*(rows.drop(*WEATHER.schema.names) for rows in both)).select(*columns)
+    sorted_rows = [
+        table.read().drop(*WEATHER.schema.names).selectExpr("*", f"'{name}' AS destination")
+        for name, table in sorted_tables(warehouse).items()
+    ]
+    return stack(*sorted_rows).select("row_id", "batch_id", "destination", "reason", "lost_cells")

@@ -62,14 +62,15 @@ def watch_runs(warehouse: Warehouse, lines: DataFrame, every: str | None = None)
     ends = warehouse.table(
         "monitor/run_ends", "ended string, slot bigint, first_end timestamp_ntz, last_end timestamp_ntz"
     )
-    own_slot = time_slot("started_at", RUN_LIMIT_SECONDS)
+    end_slot, own_slot = (time_slot(time, RUN_LIMIT_SECONDS) for time in ("execution_date", "started_at"))
+    answers = (f"slot = {own_slot} AND last_end >= started_at", f"slot = {own_slot} + 1 AND first_end <= deadline")
 
     def update(rows: DataFrame, label: str) -> None:
         if open_runs.has(label):
             return
         slots = (
             rows.where("step = 'JOB END'")
-            .groupBy(F.expr("contract_name AS ended"), F.expr(f"{time_slot('execution_date', RUN_LIMIT_SECONDS)} AS slot"))
+            .groupBy(F.expr("contract_name AS ended"), F.expr(f"{end_slot} AS slot"))
             .agg(F.expr("min(execution_date) AS first_end"), F.expr("max(execution_date) AS last_end"))
         )
         ends.append(slots, label)
@@ -80,12 +81,14 @@ def watch_runs(warehouse: Warehouse, lines: DataFrame, every: str | None = None)
             f"execution_date + INTERVAL {RUN_LIMIT_SECONDS} SECONDS AS deadline",
         )
         waiting, known_ends = open_runs.read().unionByName(started), ends.read()
-        for answers in (f"slot = {own_slot} AND last_end >= started_at", f"slot = {own_slot} + 1 AND first_end <= deadline"):
-            waiting = waiting.join(known_ends, F.expr(f"ended = contract_name AND {answers}"), "left_anti")
+        for answer in answers:
+            waiting = waiting.join(known_ends, F.expr(f"ended = contract_name AND {answer}"), "left_anti")
         open_runs.overwrite(waiting, label=label)
 
-    marks = lines.where("contract_name IS NOT NULL AND step IN ('JOB START', 'JOB END')")
-    return start(warehouse, "run_timeouts", marks.select("log_id", "contract_name", "execution_date", "step"), update, every)
+    marks = lines.select("log_id", "contract_name", "execution_date", "step").where(
+        "contract_name IS NOT NULL AND step IN ('JOB START', 'JOB END')"
+    )
+    return start(warehouse, "run_timeouts", marks, update, every)
 
 
 def overdue_runs(warehouse: Warehouse, now: datetime | None = None) -> DataFrame:

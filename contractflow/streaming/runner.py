@@ -10,6 +10,7 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from contractflow.runtime import local_frame
@@ -17,6 +18,7 @@ from contractflow.sinks.warehouse import Warehouse
 from contractflow.sources.tables import SCHEMAS, read_table, table_path
 
 INCREMENTS = 2
+_ROWS_PER_TASK = 30_000
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_increment: int = 1000) -> DataFrame:
@@ -27,18 +29,21 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_increment
 def replay_table(warehouse: Warehouse, data_dir: str, name: str, increments: int = INCREMENTS) -> DataFrame:
     """A stored table as a stream of several increments, to bring a new stream up to date with its history.
 
-    A table of many files is streamed where it lies. One with too few is first cut into more, in its own order.
+    A table of many files is streamed where it lies. One with too few is first cut into more, each of them a stretch
+    of its rows, so that an increment also has several files for tasks to share.
     """
     spark, folder = warehouse.spark, table_path(data_dir, name)
     stored = read_table(spark, data_dir, name)
     files = len(stored.inputFiles())
     if files < increments:
-        pieces = warehouse.table(f"landing/replay/{name}", stored.schema)
-        if not pieces.exists:
-            pieces.rows_per_file = max(math.ceil(stored.count() / increments), 1)
-            pieces.append(stored)
-        folder, files = pieces.folders()[0], len(pieces.read().inputFiles())
-    return read_stream(spark, folder, name, max(files // increments, 1))
+        landing = warehouse.table(f"landing/replay/{name}", stored.schema)
+        if not landing.exists:
+            size = max(stored.count(), 1)
+            tasks = min(math.ceil(size / increments / _ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+            pieces = increments * tasks
+            landing.append(stored.repartitionById(pieces, F.expr(f"int(_metadata.row_index * {pieces} DIV {size})")))
+        folder, files = landing.folders()[0], len(landing.read().inputFiles())
+    return read_stream(spark, folder, name, max(math.ceil(files / increments), 1))
 
 
 def start(

@@ -1,4 +1,5 @@
-SELECT row_id, batch_id, CASE WHEN reason IS NULL THEN 'staging' ELSE 'quarantine' END AS destination, reason, lost_cells
+SELECT row_id, batch_id, CASE WHEN reason IS NULL THEN 'staging' ELSE 'quarantine' END AS destination, reason,
+       lost_cells
 FROM (SELECT *, CASE WHEN contract_id NOT IN (SELECT contract_id FROM feed_contracts) THEN 'unknown_contract'
                      WHEN city IS NULL THEN 'null_city'
                      WHEN length(city) > 255 THEN 'long_city'

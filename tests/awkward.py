@@ -35,12 +35,26 @@ DAY_TEXTS = [*map(str, DAYS * 3), None, "", " 2025-12-01 ", "2025-02-30", "2025-
 MEASURES = [*[0.0] * 6, 0.5, 1.0, 1.5, 1.5, -0.0, -3.0, 21.25, 90000.0, None, math.nan, math.inf, -math.inf]
 MOMENTS = [datetime(2025, 3, 30, 1, 50), datetime(2025, 11, 30, 23, 50), datetime(2025, 12, 31, 23, 50)]
 BROKEN_BODIES = [
-    *(None, "", "null", "3", "[]", '[{"daily": {"time": []}}]', "{}", '{"daily": {"time": []}} x', "<html>", '{"daily": {'),
-    *('{"daily": null}', '{"daily": [1]}', '{"daily": "{}"}', '{"Daily": {"time": []}}', '{"daily": {}}', "{'data': 1}"),
-    *('{"daily": {"time": "2025-12-01"}}', '{"daily": {"time": null}}', '{"daily": {"time": [], "unit": "mm"}}'),
-    *('{"daily": {"time": ["2025-12-01"], "rain_sum": []}}', '{"daily": {"rain_sum": null, "time": []}}', "{}{}"),
-    *('{"data": {}}', '{"data": []}', '{"data": {"observations": {}}}', '{"data": {"observations": null}}'),
+    *(None, "", "null", "3", "[]", "{}", "{}{}", "<html>", "{'data': 1}"),
+    '[{"daily": {"time": []}}]',
+    '{"daily": {"time": []}} x',
+    '{"daily": {',
+    '{"daily": null}',
+    '{"daily": [1]}',
+    '{"daily": "{}"}',
+    '{"Daily": {"time": []}}',
+    '{"daily": {}}',
+    '{"daily": {"time": "2025-12-01"}}',
+    '{"daily": {"time": null}}',
+    '{"daily": {"time": [], "unit": "mm"}}',
+    '{"daily": {"time": ["2025-12-01"], "rain_sum": []}}',
+    '{"daily": {"rain_sum": null, "time": []}}',
+    '{"data": {}}',
+    '{"data": []}',
+    '{"data": {"observations": {}}}',
+    '{"data": {"observations": null}}',
 ]
+JSON_TOKENS = ["1.50", "-2", "1E2", "0.1e1", "true", "null", "12345678901234567890"]
 SYSTEMS = ["Alpha", "alpha", "Beta", "Gamma | Ltd", ""]
 
 
@@ -62,7 +76,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         return pick(CODES if name == "weather_code" else TIMES if name.startswith("sun") else NUMBERS)
 
     def json_cell(name: str) -> str:
-        return pick([json.dumps(cell(name)), pick(["1.50", "-2", "1E2", "0.1e1", "true", "null", "12345678901234567890"])])
+        return pick([json.dumps(cell(name)), pick(JSON_TOKENS)])
 
     def weather_body() -> str:
         size = pick([0, 1, 2, 4])
@@ -173,6 +187,16 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         }
         for number in range(1200)
     ]
+    weather_facts += [
+        {
+            **pick(weather_facts),
+            "id": 3 * number + 6,
+            "city": "Steady",
+            "date": date(2023, 12, 1) + timedelta(number),
+            "precipitation_sum": pick([0.0, 0.99] * 10 + MEASURES),
+        }
+        for number in random.sample(range(520), 500)
+    ]
     fx_facts = [
         {
             "id": 2 * number + 1,
@@ -198,8 +222,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         }
         for number in range(700)
     ]
-    years = (1582, 1900, 2000, 2011, 2020, 2024, 2028)
-    edges = [None, *(datetime(y, m, d, 23, 59) for y in years for m, d in ((1, 1), (2, 28), (10, 10), (12, 30), (12, 31)))]
+    years, days = (1582, 1900, 2000, 2011, 2020, 2024, 2028), ((1, 1), (2, 28), (10, 10), (12, 30), (12, 31))
+    edges = [None, *(datetime(year, *day, 23, 59) for year in years for day in days)]
+    sources, calendar = {4: "Alpha", 1: "Alpha", 2: "Beta"}, sorted({some_day() for _ in range(30)})
     return {
         "feed_contracts": contracts,
         "feed_locations": locations,
@@ -222,8 +247,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "weather_facts": weather_facts,
         "fx_facts": fx_facts,
         "run_logs": logs,
-        "source_systems": [{"source_id": n, "source_system": name} for n, name in ((4, "Alpha"), (1, "Alpha"), (2, "Beta"))],
-        "calendar_days": [{"date_id": day, "year": pick([None, day.year])} for day in sorted({some_day() for _ in range(30)})],
+        "source_systems": [{"source_id": n, "source_system": name} for n, name in sources.items()],
+        "calendar_days": [{"date_id": day, "year": pick([None, day.year])} for day in calendar],
         "orders": [{"o_orderkey": number, "o_orderdate": time} for number, time in enumerate(edges)],
         "lineitem": [{"l_orderkey": 1, "l_quantity": pick(MEASURES), "l_shipdate": pick(edges)} for _ in range(90)],
         "events": [

@@ -59,7 +59,8 @@ def test_maintenance_writes_all_columns_and_a_second_run_changes_no_value(spark,
 
 def test_extension_logs_each_range(spark, warehouse, small_dir):
     calendar.calendar_extend(spark, small_dir, root=warehouse.root)
-    assert rows_of(warehouse.logs.read("calendar_merges")) == [(2014, 2017, 1461, RUN_TIME), (2025, 2028, 1461, RUN_TIME)]
+    merges = warehouse.logs.read("calendar_merges")
+    assert rows_of(merges) == [(2014, 2017, 1461, RUN_TIME), (2025, 2028, 1461, RUN_TIME)]
 
 
 def test_a_calendar_that_reaches_both_ends_is_left_alone(spark, warehouse, tmp_path):

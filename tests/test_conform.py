@@ -42,7 +42,10 @@ def cast_all(spark, texts, type_name):
         ),
         (
             "datetime",
-            {"2025-03-30T02:30": datetime(2025, 3, 30, 2, 30), "2025-10-26T02:30:59 ": datetime(2025, 10, 26, 2, 30, 59)},
+            {
+                "2025-03-30T02:30": datetime(2025, 3, 30, 2, 30),
+                "2025-10-26T02:30:59 ": datetime(2025, 10, 26, 2, 30, 59),
+            },
             ["2025-03-30", "2025-03-30 02:30", "2025-03-30T24:00", "2025-03-30T02:30:60", "2025-03-30T02:30Z"],
         ),
     ],
@@ -72,7 +75,7 @@ def test_literals_and_names_can_hold_anything(spark):
 
 def test_typed_input_is_conformed_and_absent_columns_are_typed_nulls(spark):
     rows = spark.range(1).selectExpr("double('inf') a", "2.5D b", "3.0D c", "5 d", "TIMESTAMP_NTZ '2025-01-02 03:04' e")
-    fields = [Field(*spec) for spec in zip("abcdef", ["float", "int", "int", "string", "date", "datetime"], strict=True)]
+    fields = list(map(Field, "abcdef", ["float", "int", "int", "string", "date", "datetime"]))
     typed = conform(rows, fields)
     assert rows_of(typed) == [(None, None, 3, "5", date(2025, 1, 2), None)]
     assert typed.dtypes[-1] == ("f", "timestamp_ntz")

@@ -16,6 +16,7 @@ from tests.tables import rows_of
 from tests.test_contract import example
 from tests.test_merge import LATER, SALES
 
+OPENED = datetime(2025, 3, 30, 2, 30)
 DETAILED = replace(SALES, source_system="O'Till", fields=(*SALES.fields, Field("note"), Field("opened", "datetime")))
 
 
@@ -35,9 +36,10 @@ def test_rows_are_merged_inside_the_database(warehouse, database):
     first = load(warehouse, database, [("a", "1", None, 0), ("b", "2", "old", 1), (None, "3", None, 2)])
     second = load(warehouse, database, [("b", "9", None, 0), ("b", None, "né", 1), ("c", "3", None, 2)], run_time=LATER)
     assert second["a"] == first["a"] and second["c"].ID == 3
-    assert tuple(second["b"]) == (first["b"].ID, "b", date(2025, 1, 1), None, "né", datetime(2025, 3, 30, 2, 30), LATER, 1)
+    assert tuple(second["b"]) == (first["b"].ID, "b", date(2025, 1, 1), None, "né", OPENED, LATER, 1)
     assert rows_of(database.read("dbo", SOURCE_TABLE)) == [(1, "O'Till", None, RUN_TIME)]
-    assert rows_of(database.read("dbo", LOG_TABLE), "LogID", "RowCount", "ExecutionDate") == [(1, 2, RUN_TIME), (2, 2, LATER)]
+    loads = database.read("dbo", LOG_TABLE)
+    assert rows_of(loads, "LogID", "RowCount", "ExecutionDate") == [(1, 2, RUN_TIME), (2, 2, LATER)]
 
 
 def test_a_merge_that_outgrows_the_database_buffers_keeps_every_value(warehouse, database):
@@ -45,7 +47,7 @@ def test_a_merge_that_outgrows_the_database_buffers_keeps_every_value(warehouse,
     second = load(warehouse, database, [(f"shop {n}", str(n), f"note {n}", 0) for n in range(400)], run_time=LATER)
     assert all(second[shop].ID == row.ID for shop, row in first.items())
     for n in range(400):
-        assert second[f"shop {n}"][2:] == (date(2025, 1, 1), n, f"note {n}", datetime(2025, 3, 30, 2, 30), LATER, 1)
+        assert second[f"shop {n}"][2:] == (date(2025, 1, 1), n, f"note {n}", OPENED, LATER, 1)
 
 
 def test_a_contract_can_name_its_own_merge_procedure(request, spark, warehouse, database):

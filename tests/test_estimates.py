@@ -100,7 +100,8 @@ def test_imputed_codes_beat_the_most_frequent_one_and_never_see_the_test_rows(sp
 @pytest.mark.parametrize("code", [None, -7])
 def test_imputation_with_one_or_no_training_row(spark, tmp_path, code):
     days = [{"city": "A", "date": date(2025, 1, 1), "weather_code": code}, {"city": "A", "date": date(2025, 1, 5)}]
-    assert rows_of(models.weather_code_imputation(spark, with_weather(tmp_path, days)))[-1][2:] == ("missing", None, code)
+    predicted = models.weather_code_imputation(spark, with_weather(tmp_path, days))
+    assert rows_of(predicted)[-1][2:] == ("missing", None, code)
 
 
 def test_forecast_beats_yesterday_and_never_looks_ahead(spark, medium_dir, tmp_path):
@@ -113,7 +114,8 @@ def test_forecast_beats_yesterday_and_never_looks_ahead(spark, medium_dir, tmp_p
 
     cut, absurd = date(2025, 12, 8), {"temperature_2m_mean": 1e308, "temperature_2m_max": -1e308}
     spoiled = [{**row, **absurd} if row["date"] >= cut else row for row in stored_weather(medium_dir)]
-    again = {row[:2]: row[4] for row in rows_of(models.temperature_next_day_forecast(spark, with_weather(tmp_path, spoiled)))}
+    repeated = models.temperature_next_day_forecast(spark, with_weather(tmp_path, spoiled))
+    again = {row[:2]: row[4] for row in rows_of(repeated)}
     assert all(again[row[:2]] == pytest.approx(row[4], abs=1e-9) for row in forecasts if row[1] <= cut)
     assert all(map(math.isfinite, again.values()))
 

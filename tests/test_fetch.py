@@ -42,7 +42,8 @@ def weather_service(call_log, down_for=()):
 
 
 @pytest.mark.parametrize(
-    ("statuses", "calls"), [([200, 500], 1), ([404, 200], 1), ([None, 429, 200], 3), ([500, 599, 503, 200], 3), ([500], 1)]
+    ("statuses", "calls"),
+    [([200, 500], 1), ([404, 200], 1), ([None, 429, 200], 3), ([500, 599, 503, 200], 3), ([500], 1)],
 )
 def test_only_passing_faults_are_retried_and_only_so_often(statuses, calls):
     caller = Caller(lambda _, made: Answer(statuses[made]) if made < len(statuses) else None, EAGER)
@@ -129,11 +130,13 @@ def test_a_faulty_contract_is_refused_before_any_call(warehouse, tmp_path):
 
 def test_a_rate_contract_runs_live_and_offline(warehouse):
     def answer(request, calls_made):
-        observations = [{"seriesKey": {"CURRENCY": c}, "obsDimension": "2025-Q1", "obsValue": 1.5} for c in ("USD", "JPY")]
+        quote = {"obsDimension": "2025-Q1", "obsValue": 1.5}
+        observations = [{"seriesKey": {"CURRENCY": code}, **quote} for code in ("USD", "JPY")]
         return Answer(200, json.dumps({"data": {"observations": observations}}))
 
     contract = example("fx_daily")
     live = run_contract(warehouse, contract, RUN_TIME, Service(answer, EAGER))
     assert rows_of(live.drop("source_id")) == [("2025-Q1", "USD", "EUR", 1.5, "Example Rates", RUN_TIME)]
     offline = rows_of(run_contract(warehouse, contract, RUN_TIME, offline=True), "date", "currency", "exchange_rate")
-    assert (len(offline), offline[0], offline[-1]) == (62, (date(2025, 1, 1), "GBP", 0.8), (date(2025, 1, 31), "USD", 0.83))
+    assert len(offline) == 62
+    assert (offline[0], offline[-1]) == ((date(2025, 1, 1), "GBP", 0.8), (date(2025, 1, 31), "USD", 0.83))

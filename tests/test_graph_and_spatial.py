@@ -46,8 +46,8 @@ def crowds(seed, spread):
 
 
 def placed(spark, places):
-    rows = local_frame(spark, [(n, *place) for n, place in enumerate(places)], "id int, latitude double, longitude double")
-    return rows.selectExpr("id", f"{point('latitude', 'longitude')} AS point")
+    rows = local_frame(spark, [(n, *place) for n, place in enumerate(places)], "id int, lat double, lon double")
+    return rows.selectExpr("id", f"{point('lat', 'lon')} AS point")
 
 
 def test_components_of_a_long_shuffled_path_a_star_and_a_ring(spark):
@@ -59,7 +59,7 @@ def test_components_of_a_long_shuffled_path_a_star_and_a_ring(spark):
 
 def test_chains_resolve_break_or_run_in_circles(spark):
     long_chain = [(1, n, n - 1, 2.0) for n in range(1, 41)]
-    others = [(2, 2, 1, 2.0), (2, 3, 2, 2.0), (2, 5, 5, 1.0), (2, 6, 7, 1.0), (2, 7, 8, 1.0), (2, 8, 6, 1.0), (2, 9, 6, 1.0)]
+    others = [(2, node, base, 2.0) for node, base in ((2, 1), (3, 2), (5, 5), (6, 7), (7, 8), (8, 6), (9, 6))]
     steps = local_frame(spark, long_chain + others, "day int, node int, next int, factor double")
     assert rows_of(follow_chains(steps, ["day"], "next = 0")) == [
         *((1, n, "resolved", n, 2.0**n) for n in range(1, 41)),
@@ -84,7 +84,7 @@ def test_nearest_equals_that_of_all_pairs(spark, sparse):
     places = [(-60.0, 0.0), *crowds(seed=sparse, spread=1.2)]
     expected = {}
     for seeker in range(0, len(places), 3):
-        offers = [(distance_km(places[seeker], place), n) for n, place in enumerate(places) if n % 3 and n % 2 == seeker % 2]
+        offers = [(distance_km(places[seeker], places[n]), n) for n in range(seeker % 2, len(places), 2) if n % 3]
         if min(offers)[0] <= 50:
             expected[seeker] = min(offers)
     rows = placed(spark, places).selectExpr("*", "id % 2 AS day")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 from dataclasses import replace
 from datetime import date
@@ -9,12 +10,12 @@ from datetime import date
 import pytest
 
 from contractflow import WEATHER, ContractError, statements
+from contractflow.catalog import entry_points
 from contractflow.jobs import exports, fx, maintenance, nightly, onboarding, restart, staging, weather
 from contractflow.plans.requests import weather_request_plan
 from contractflow.plans.tables import schema_drift
 from contractflow.reports.deliveries import weather_align_final
 from contractflow.runtime import RUN_TIME
-from contractflow.sinks.export import CsvExport
 from contractflow.sinks.table import Table
 from contractflow.sources.registry import Registry
 from contractflow.sources.tables import read_table
@@ -59,7 +60,8 @@ def test_warehouse_loads_keep_stored_ids_and_can_be_repeated(spark, warehouse, a
 
 
 @pytest.mark.parametrize(
-    ("job", "file"), [(weather.weather_to_csv, "weather.csv"), (fx.fx_to_csv, "fx.csv"), (fx.fx_offline_to_csv, "fx.csv")]
+    ("job", "file"),
+    [(weather.weather_to_csv, "weather.csv"), (fx.fx_to_csv, "fx.csv"), (fx.fx_offline_to_csv, "fx.csv")],
 )
 def test_exports_replace_the_earlier_one_and_are_logged(spark, warehouse, awkward_dir, job, file):
     count = job(spark, awkward_dir, root=warehouse.root).count()
@@ -76,18 +78,19 @@ def test_quarantine_holds_untouched_bodies(spark, warehouse, awkward_dir):
 
 
 def test_a_stopped_merge_leaves_the_final_table_and_a_restart_completes_it(spark, warehouse, awkward_dir, monkeypatch):
-    runs = restart.SuccessiveRuns(warehouse, WEATHER, read_table(spark, awkward_dir, "weather_raw"), restart.RUN_BOUNDARIES)
+    deliveries = read_table(spark, awkward_dir, "weather_raw")
+    runs = restart.SuccessiveRuns(warehouse, restart.WEATHER_BY_RUN, deliveries, restart.RUN_BOUNDARIES)
     runs.final.create(adopt=f"{awkward_dir}/weather_facts.parquet")
     with pytest.raises(RuntimeError, match="not been staged"):
         runs.merge_next(RUN_TIME)
     runs.stage_next()
     runs.merge_next(RUN_TIME)
-    after_first = warehouse.read("dbo/weather_facts").toArrow()
+    after_first = warehouse.read("dbo/weather_by_run").toArrow()
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        stop_before_commit(patch, "dbo/weather_facts")
+        stop_before_commit(patch, "dbo/weather_by_run")
         runs.resume(RUN_TIME)
-    assert_same_rows(warehouse.read("dbo/weather_facts").toArrow(), after_first)
+    assert_same_rows(warehouse.read("dbo/weather_by_run").toArrow(), after_first)
 
     for _ in range(2):
         result = restart.weather_load_restart(spark, awkward_dir, root=warehouse.root)
@@ -104,10 +107,11 @@ def test_a_restarted_night_delivers_no_contract_twice(spark, warehouse, awkward_
 
     delivered = []
     for kind in ("weather", "fx"):
-        export = CsvExport.open(spark, warehouse.path(f"exports/{kind}_feeds.csv")).read()
+        export = warehouse.read_export(f"exports/{kind}_feeds.csv")
         for rows in (export, warehouse.read(f"stg/{kind}_feeds"), warehouse.read(f"quarantine/{kind}_feeds_rows")):
             delivered += rows_of(rows, "contract_id")
-    assert sorted(delivered) == [(feed,) for feed, n in rows_of(report, "contract_id", "rows_fetched") for _ in range(n)]
+    fetched = rows_of(report, "contract_id", "rows_fetched")
+    assert sorted(delivered) == [(feed,) for feed, count in fetched for _ in range(count)]
     assert warehouse.logs.read("steps").count() == 3 * report.count()
 
 
@@ -129,7 +133,7 @@ def test_reloading_one_contract_leaves_the_others_staged(spark, warehouse, tmp_p
 
 def test_only_accepted_batches_reach_staging(spark, warehouse, small_dir):
     verdicts = staging.constraint_check(spark, small_dir, root=warehouse.root)
-    staged = warehouse.read("stg/weather_facts").groupBy("batch_id").count()
+    staged = warehouse.read("stg/weather_checked").groupBy("batch_id").count()
     assert rows_of(staged) == rows_of(verdicts.where("accepted"), "batch_id", "row_count")
     assert 0 < staged.count() < verdicts.count()
 
@@ -153,12 +157,12 @@ def test_compaction_loses_no_row_and_compacting_again_removes_none(spark, wareho
 
 def test_yearly_exports_hold_every_value_and_are_logged(spark, warehouse, awkward_dir):
     manifest = rows_of(exports.load_manifest(spark, awkward_dir, root=warehouse.root), "file", "row_count")
-    exported = CsvExport.open(spark, warehouse.path("exports/weather_facts")).read().fillna({"city": ""})
+    exported = warehouse.read_export("exports/weather_facts").fillna({"city": ""})
     assert_same_rows(exported.toArrow(), read_table(spark, awkward_dir, "weather_facts").toArrow())
     assert rows_of(warehouse.logs.read("exports"), "file", "rows") == manifest
     assert rows_of(warehouse.logs.read("runs"), "file_written", "rows_fetched") == manifest
     processed = rows_of(warehouse.logs.read("processing"), "target_table", "row_count")
-    assert processed == [("fx_facts", 900), ("weather_facts", 1200)]
+    assert processed == [("fx_facts", 900), ("weather_facts", 1700)]
 
 
 def test_refused_locations_and_failed_casts_are_recorded(spark, warehouse, awkward_dir):
@@ -187,7 +191,7 @@ def test_feeds_are_onboarded_by_their_own_columns_and_keys(spark, warehouse, tmp
     def load(run_time, **daily):
         data_dir = write_tables(
             tmp_path / str(run_time.day),
-            feed_contracts=[{"contract_id": feed, "feed_kind": "weather", "table_name": f"t{feed}"} for feed in layouts],
+            feed_contracts=[dict(contract_id=feed, feed_kind="weather", table_name=f"t{feed}") for feed in layouts],
             contract_columns=[
                 dict(contract_id=feed, ordinal=n, column_name=name, column_role=role, data_type=kind, is_nullable=True)
                 for feed, columns in layouts.items()
@@ -225,3 +229,10 @@ def test_an_onboarded_feed_equals_the_same_feed_loaded_alone(spark, warehouse, s
     responses = read_table(spark, small_dir, "weather_responses").where(f"contract_id = {feed}")
     alone = weather.run_weather(warehouse, contract, responses, RUN_TIME).drop("id", "source_id")
     assert_same_rows(onboarding.read_feed(warehouse, feed).drop("id").toArrow(), alone.toArrow())
+
+
+def test_all_jobs_can_share_one_warehouse(spark, warehouse, empty_dir):
+    for job in entry_points().values():
+        if "root" in inspect.signature(job).parameters:
+            job(spark, empty_dir, root=warehouse.root)
+    assert warehouse.logs.read("steps").where("level = 'ERROR'").isEmpty()

@@ -65,6 +65,13 @@ def test_staging_can_pile_up_and_a_key_needs_no_date(warehouse):
     assert warehouse.read("stg/sales").count() == 2
 
 
+def test_a_column_that_the_contract_no_longer_has_keeps_its_values(warehouse):
+    load(warehouse, [("a", "2025-01-01", "1")])
+    narrowed = replace(SALES, fields=SALES.key_fields)
+    final = load(warehouse, [("a", "2025-01-01", "7"), ("b", "2025-01-01", "8")], narrowed, LATER)
+    assert [final[shop][3:5] for shop in "ab"] == [(1.0, LATER), (None, LATER)]
+
+
 @pytest.mark.parametrize(
     ("changed", "message"),
     [

@@ -28,7 +28,8 @@ def series(spark, size, values):
         rows.append((key, number // 50, number, rows[-1][3] if keep else random.choice(values)))
     records = [row for rows in groups.values() for row in rows]
     records += random.sample(records, size // 4)
-    return groups.values(), local_frame(spark, random.sample(records, len(records)), "key string, time int, id int, v int")
+    random.shuffle(records)
+    return groups.values(), local_frame(spark, records, "key string, time int, id int, v int")
 
 
 def test_fill_forward(spark, size, heavy_rows):

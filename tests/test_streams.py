@@ -20,7 +20,7 @@ NOON = datetime(2025, 1, 1, 12)
 @pytest.mark.parametrize(
     ("stream", "table_name"),
     [
-        (deliveries.stream_weather_upsert, "dbo/weather_facts"),
+        (deliveries.stream_weather_upsert, "dbo/weather_live"),
         (deliveries.stream_conform_quarantine, "quarantine/weather_stream"),
         (responses.stream_fx_ingest, "fx_observations"),
         (responses.stream_fetch_outages, "failed_calls"),
