@@ -15,6 +15,7 @@ from contractflow.jobs.load import export_csv
 from contractflow.operators.conform import conform, stack
 from contractflow.runtime import RUN_TIME, side_by_side
 from contractflow.sinks.audit import RunLog
+from contractflow.sinks.table import Partitioning
 from contractflow.sinks.warehouse import Warehouse
 from contractflow.sources.tables import read_table
 
@@ -42,7 +43,7 @@ def weather_csv_append(
 
 def export_by_year(warehouse: Warehouse, name: str, facts: DataFrame, log: RunLog) -> DataFrame:
     """Export a final table with one folder per year, and describe each year's export as it reads back."""
-    export = warehouse.new_export(f"exports/{name}", facts.schema, partition="year(date)")
+    export = warehouse.new_export(f"exports/{name}", facts.schema, Partitioning("year(date)"))
     log.processed(warehouse.root, FINAL_SCHEMA, name, export.append(facts))
     return (
         export.read()

@@ -23,7 +23,7 @@ from contractflow.jobs.load import ARRIVAL_COLUMNS, ARRIVAL_ORDER, as_deliveries
 from contractflow.operators.conform import stack
 from contractflow.operators.merge import merge_into
 from contractflow.runtime import RUN_TIME, checkpoint, side_by_side
-from contractflow.sinks.table import Table
+from contractflow.sinks.table import Partitioning, Table
 from contractflow.sinks.warehouse import Warehouse
 from contractflow.sources import fx, weather
 from contractflow.sources.answers import usable
@@ -57,7 +57,7 @@ class FeedTables:
         return cls(
             warehouse.table("feeds/definitions", f"contract_id bigint, fields {_FIELDS}"),
             warehouse.table("feeds/staging", f"{_RECORD}, {ARRIVAL_COLUMNS}"),
-            Table(warehouse.spark, warehouse.path("feeds/final"), final, "key_month", rebalance=True),
+            warehouse.table("feeds/final", final, Partitioning("key_month", rebalance=True)),
         )
 
 

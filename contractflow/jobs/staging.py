@@ -16,6 +16,7 @@ from contractflow.operators.lookup import checkpoint_lookup
 from contractflow.operators.validate import batch_violations, row_rules, split_valid
 from contractflow.runtime import RUN_TIME, side_by_side
 from contractflow.sinks.audit import UNKNOWN
+from contractflow.sinks.table import Partitioning
 from contractflow.sinks.warehouse import Warehouse
 from contractflow.sources.tables import read_table
 
@@ -31,7 +32,7 @@ class SharedStaging:
 
     def __init__(self, warehouse: Warehouse, contract: Contract, lineage: str) -> None:
         lineage = f"contract_id bigint NOT NULL, reloaded boolean NOT NULL, {lineage}"
-        self.table = warehouse.staging(contract, lineage, partition="CAST(reloaded AS int)")
+        self.table = warehouse.staging(contract, lineage, Partitioning("CAST(reloaded AS int)"))
 
     def load(self, rows: DataFrame, emptied: DataFrame, label: str) -> int:
         """Remove the rows of the contracts in ``emptied`` and add ``rows``, in one commit and once per ``label``.

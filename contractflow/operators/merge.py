@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contractflow.functions.text import literal, quoted
+from contractflow.operators.conform import stack
 from contractflow.operators.dedupe import latest
 from contractflow.operators.numbering import number_rows, number_where
 from contractflow.runtime import side_by_side
@@ -32,11 +33,11 @@ def not_yet_in(table: Table, rows: DataFrame, key: str, low: int | None, high: i
     return rows.join(table.read().where(f"{key} BETWEEN {low} AND {high}").select(key).distinct(), key, "left_anti")
 
 
-def highest_id(table: Table, column: str = "id") -> int:
+def highest_id(table: Table) -> int:
     """The highest id in use, or 0. Writers commit it with their rows, so only adopted data is ever scanned."""
     if "highest_id" in table.properties:
         return table.properties["highest_id"]
-    return table.read().selectExpr(f"coalesce(max({column}), 0)").first()[0]
+    return table.read().selectExpr("coalesce(max(id), 0)").first()[0]
 
 
 @dataclass(frozen=True)
@@ -95,12 +96,16 @@ def source_ids(sources: DataFrame) -> DataFrame:
     return sources.groupBy("source_system").agg(F.expr("min(source_id) AS source_id"))
 
 
-def register_sources(dimension: Table, systems: DataFrame, run_time: datetime) -> int:
-    """Add the names in ``systems.source_system`` that the dimension lacks, and return how many there were."""
+def register_sources(dimension: Table, systems: DataFrame, run_time: datetime, facts: DataFrame | None = None) -> int:
+    """Add the names in ``systems.source_system`` that the dimension lacks, and return how many there were.
+
+    New ids also lie above any that ``facts`` refer to, so that rows of an unknown source don't pass to a new one.
+    """
     unknown = systems.select("source_system").distinct().join(dimension.read(), "source_system", "left_anti")
-    last_id = highest_id(dimension, "source_id")
-    numbered, added = number_rows(unknown, "source_id", last_id + 1, ["source_system"])
+    numbered, added = number_rows(unknown, "place", 1, ["source_system"])
     if added:
-        rows = numbered.selectExpr("*", "CAST(NULL AS string) AS description", f"{literal(run_time)} AS created_date")
-        dimension.append(rows, highest_id=last_id + added)
+        in_use = stack(*(rows.select("source_id") for rows in (dimension.read(), facts) if rows is not None))
+        last_id = in_use.selectExpr("coalesce(max(source_id), 0)").first()[0]
+        stamps = ["CAST(NULL AS string) AS description", f"{literal(run_time)} AS created_date"]
+        dimension.append(numbered.selectExpr(f"{last_id} + place AS source_id", "source_system", *stamps))
     return added

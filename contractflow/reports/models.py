@@ -13,10 +13,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contractflow.contract import WEATHER
 from contractflow.functions.text import literal
 from contractflow.operators.daily import by_date
 from contractflow.reports.facts import daily_weather
 from contractflow.runtime import checkpoint, checkpoint_and_measure
+from contractflow.sources.tables import read_table
 
 DAYS_PER_YEAR = 365.25
 # Days of the month divisible by this are held out to test the weather-code model.
@@ -26,6 +28,7 @@ CLIMATE_GROUPS = 5
 FEWEST_COMPLETE_DAYS = 14
 
 _SEED = 1
+_ROWS_PER_TASK = 20_000
 
 # Where a measure is missing its relatives stand in. Failing that, a value below any real one gets its own branch.
 _CODE_FEATURES = (
@@ -98,8 +101,9 @@ def weather_code_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
         f"array({', '.join(_clipped(feature, 1e6) for feature in _CODE_FEATURES)}) AS measures",
     )
     # The tree draws its candidate thresholds by row position. A fixed layout makes it depend on the rows alone.
-    partitions, key = int(spark.conf.get("spark.sql.shuffle.partitions")), ["city", "date"]
-    laid_out = days.where("row_kind IS NULL").repartition(partitions, *key).sortWithinPartitions(*key)
+    wanted = read_table(spark, data_dir, "weather_facts").count() // _ROWS_PER_TASK + 1
+    partitions = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    laid_out = days.where("row_kind IS NULL").repartition(partitions, *WEATHER.keys).sortWithinPartitions(*WEATHER.keys)
     training, (examples,) = checkpoint_and_measure(laid_out.select("actual_code", "measures"), "count(*)")
     asked = days.where("row_kind IS NOT NULL")
     if not examples:
@@ -154,7 +158,8 @@ def _least_squares(rows: DataFrame, inputs: Sequence[str], target: str) -> list[
     """Weights from the normal equations, which Spark sums. A slight ridge makes them 0 where nothing is known."""
     sums = rows.selectExpr(*(f"coalesce(sum({x} * {y}), 0)" for x in inputs for y in [*inputs, target])).first()
     system = np.array(sums).reshape(len(inputs), len(inputs) + 1)
-    return np.linalg.solve(system[:, :-1] + np.eye(len(inputs)), system[:, -1]).tolist()
+    # Rounding hides the order in which tasks happened to add up their sums.
+    return np.linalg.solve(system[:, :-1] + np.eye(len(inputs)), system[:, -1]).round(6).tolist()
 
 
 def city_climate_clusters(spark: SparkSession, data_dir: str, groups: int = CLIMATE_GROUPS) -> DataFrame:

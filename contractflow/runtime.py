@@ -19,9 +19,13 @@ from pyspark.sql.types import StructType
 # Jobs never read the clock, so that a run can be repeated. This is the run time of callers that pass none.
 RUN_TIME = datetime(2026, 1, 15, 12)
 
+UTC_JVM = "-Duser.timezone=UTC"
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.driver.defaultJavaOptions": UTC_JVM,
+    "spark.executor.defaultJavaOptions": UTC_JVM,
     # Split a hot join key over several tasks even where that costs an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

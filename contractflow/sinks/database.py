@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from contractflow.contract import MAX_TEXT_LENGTH
-from contractflow.runtime import checkpoint_and_measure, runs_in_one_process, scratch_folder
+from contractflow.runtime import UTC_JVM, checkpoint_and_measure, runs_in_one_process, scratch_folder
 
 URL_SETTING = "spark.contractflow.jdbc.url"
 
@@ -51,14 +51,26 @@ class Database:
     connections: int = 8
     batch_rows: int = 10_000
 
+    def __post_init__(self) -> None:
+        # JDBC takes wall-clock times through the JVM's own zone, which shifts them unless it is UTC.
+        zones = self.spark._jvm.java.util.TimeZone
+        if not zones.getDefault().hasSameRules(zones.getTimeZone("UTC")):
+            raise RuntimeError(f"start Spark's JVMs with {UTC_JVM}, or times would shift in the database")
+
     @classmethod
     def configured(cls, spark: SparkSession) -> Database:
-        """The database named by ``URL_SETTING``. Local mode falls back on a new embedded Derby database."""
+        """The database named by ``URL_SETTING``. Local mode falls back on an embedded one."""
         url = spark.conf.get(URL_SETTING, None)
-        if url:
-            return cls(spark, url)
+        return cls(spark, url) if url else cls.embedded(spark)
+
+    @classmethod
+    def embedded(cls, spark: SparkSession) -> Database:
+        """A new Derby database inside Spark's own process, which is put on UTC for it. The session keeps its zone."""
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {URL_SETTING}: executors cannot share an embedded database")
+        zones = spark._jvm.java.util.TimeZone
+        spark.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+        zones.setDefault(zones.getTimeZone("UTC"))
         folder = urlsplit(scratch_folder(spark, "derby")).path
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
         # Derby inserts into one page at a time, so more connections would only wait for each other.

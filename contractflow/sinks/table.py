@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from contractflow.contract import ContractError
+from contractflow.functions.dates import month_number
 from contractflow.functions.text import quoted
 from contractflow.runtime import as_struct, local_frame
 from contractflow.sinks.files import Files
@@ -41,6 +42,31 @@ def check_layout(name: str, found: StructType, wanted: StructType) -> None:
             raise ContractError(f"{name} and the contract disagree on whether {column.name!r} can be null")
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """Cuts a table into parts that can be read and replaced alone, by an integer ``expression`` with few values.
+
+    With ``rebalance`` rows are shuffled by partition before they are written, which gives few files and still splits
+    a hot partition over many tasks.
+    """
+
+    expression: str
+    rebalance: bool = False
+    month_of: str | None = None
+
+    @classmethod
+    def by_month(cls, column: str) -> Partitioning:
+        return cls(month_number(quoted(column)), rebalance=True, month_of=quoted(column))
+
+    def among(self, partitions: Collection[int]) -> str:
+        """The condition for a row to be in these partitions. Months add a date range, by which a scan can skip."""
+        condition = f"({self.expression}) IN ({', '.join(map(str, sorted(partitions)))})"
+        if self.month_of:
+            first, last = (f"make_date({end // 100}, {end % 100}, 1)" for end in (min(partitions), max(partitions)))
+            condition += f" AND {self.month_of} >= {first} AND {self.month_of} < add_months({last}, 1)"
+        return f"({condition})"
+
+
 @dataclass(frozen=True)
 class _Folder:
     name: str
@@ -51,7 +77,7 @@ class _Folder:
 @dataclass(frozen=True)
 class _Commit:
     schema: dict[str, Any]
-    partition: str | None
+    partitioning: Partitioning | None
     folders: list[_Folder] = field(default_factory=list)
     adopted: str | None = None
     rewritten: list[int] = field(default_factory=list)
@@ -63,25 +89,15 @@ class Table:
 
     An existing table is checked against ``schema`` and never altered: it keeps its partitioning and any further
     columns, which new rows leave null.
-
-    ``partition`` is an integer expression with few distinct values, such as the month. Partitions can be read and
-    replaced on their own. With ``rebalance`` rows are shuffled by partition before they are written, which gives few
-    files and still splits a hot partition.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        partition: str | None = None,
-        rebalance: bool = False,
+        self, spark: SparkSession, path: str, schema: StructType | str, partitioning: Partitioning | None = None
     ) -> None:
-        self.spark, self.path, self._rebalance = spark, path, rebalance
+        self.spark, self.path = spark, path
         self._files, self._wanted = Files(spark, path), as_struct(schema)
         self.version = self._newest_version()
-        self._commit = self._load(self.version) if self.version else _Commit(self._wanted.jsonValue(), partition)
-        self.schema, self.partition = StructType.fromJson(self._commit.schema), self._commit.partition
+        self._commit = self._load(self.version) if self.version else _Commit(self._wanted.jsonValue(), partitioning)
         check_layout(path, self.schema, self._wanted)
 
     @classmethod
@@ -93,13 +109,22 @@ class Table:
         return table
 
     @classmethod
-    def replacing(cls, spark: SparkSession, path: str, schema: StructType, partition: str | None = None) -> Table:
+    def replacing(
+        cls, spark: SparkSession, path: str, schema: StructType, partitioning: Partitioning | None = None
+    ) -> Table:
         """A table with a fresh definition. Its first write takes the place of whatever table is at ``path``."""
         table = cls(spark, path, StructType())
-        table._commit, table._wanted = _Commit(schema.jsonValue(), partition), schema
-        table.schema, table.partition = schema, partition
+        table._commit, table._wanted = _Commit(schema.jsonValue(), partitioning), schema
         return table
 
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._commit.schema)
+
+    @property
+    def partitioning(self) -> Partitioning | None:
+        return self._commit.partitioning
+
     @property
     def exists(self) -> bool:
         return self.version > 0
@@ -147,9 +172,9 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[int] | None:
         """The partitions that ``rows`` fall in; None if the table has no partitions."""
-        if not self.partition:
+        if not self.partitioning:
             return None
-        return sorted(rows.selectExpr(f"collect_set({self.partition})").first()[0])
+        return sorted(rows.selectExpr(f"collect_set({self.partitioning.expression})").first()[0])
 
     def append(self, rows: DataFrame, label: str | None = None, **properties: Any) -> int:
         """Add rows and return their number.
@@ -182,15 +207,13 @@ class Table:
         rows.write.parquet(folder, partitionBy=partition_by)
 
     def _adopted_rows(self, partitions: Collection[int] | None) -> DataFrame | None:
+        """The adopted rows of those partitions that have not been rewritten since."""
         rewritten = self._commit.rewritten
         if partitions is None:
             rows = self._scan([self._commit.adopted])
-            return rows.where(f"NOT {self._within(rewritten)}") if rewritten else rows
-        wanted = sorted(set(partitions) - set(rewritten))
-        return self._scan([self._commit.adopted]).where(self._within(wanted)) if wanted else None
-
-    def _within(self, partitions: list[int]) -> str:
-        return f"({self.partition}) IN ({', '.join(map(str, partitions))})"
+            return rows.where(f"NOT {self.partitioning.among(rewritten)}") if rewritten else rows
+        wanted = set(partitions) - set(rewritten)
+        return self._scan([self._commit.adopted]).where(self.partitioning.among(wanted)) if wanted else None
 
     def _write(self, rows: DataFrame, label: str | None) -> tuple[list[_Folder], int]:
         """Write a new folder that is not yet part of the table, and check it against the definition."""
@@ -201,17 +224,17 @@ class Table:
             raise ContractError(f"{self.path} takes {self.schema.simpleString()}, not {rows.schema.simpleString()}")
         incomplete = [f"{quoted(column.name)} IS NULL" for column in self.schema if not column.nullable]
         measures = ["count(*) AS rows", f"count_if({' OR '.join(incomplete) or 'false'}) AS incomplete"]
-        if self.partition:
-            rows = rows.selectExpr("*", f"{self.partition} AS {_PART}")
-            rows = rows.hint("rebalance", _PART) if self._rebalance else rows
+        if self.partitioning:
+            rows = rows.selectExpr("*", f"{self.partitioning.expression} AS {_PART}")
+            rows = rows.hint("rebalance", _PART) if self.partitioning.rebalance else rows
             measures.append(f"to_json(collect_set({_PART})) AS partitions")
         name, observation = f"data-{uuid.uuid4().hex}", Observation()
         observed = rows.observe(observation, *map(F.expr, measures))
-        self._save(observed, f"{self.path}/{name}", [_PART] if self.partition else [])
+        self._save(observed, f"{self.path}/{name}", [_PART] if self.partitioning else [])
         seen = observation.get
         if seen["incomplete"]:
             raise ContractError(f"{seen['incomplete']} rows have a null in a not-null column of {self.path}")
-        if not self.partition:
+        if not self.partitioning:
             return [_Folder(name, None, label)], seen["rows"]
         partitions = sorted(json.loads(seen["partitions"]))
         return [_Folder(f"{name}/{_PART}={number}", number, label) for number in partitions], seen["rows"]
@@ -231,7 +254,9 @@ class Table:
 
     def _load(self, version: int) -> _Commit:
         stored = json.loads(self._files.read_text(self._commit_file(version)))
-        return _Commit(**{**stored, "folders": [_Folder(**folder) for folder in stored["folders"]]})
+        stored["folders"] = [_Folder(**folder) for folder in stored["folders"]]
+        stored["partitioning"] = stored["partitioning"] and Partitioning(**stored["partitioning"])
+        return _Commit(**stored)
 
     def _publish(self, commit: _Commit, properties: dict[str, Any] | None = None) -> None:
         commit = replace(commit, properties={**commit.properties, **(properties or {})})

@@ -10,12 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from contractflow.contract import FINAL_SCHEMA, Contract, ContractError
-from contractflow.functions.dates import month_number
-from contractflow.functions.text import quoted
 from contractflow.runtime import as_struct, scratch_folder
 from contractflow.sinks.audit import UNKNOWN, AuditLogs, RunLog
 from contractflow.sinks.export import CsvExport
-from contractflow.sinks.table import Table
+from contractflow.sinks.table import Partitioning, Table
 from contractflow.sources.tables import SCHEMAS
 
 FINAL_LINEAGE = "load_dts timestamp_ntz NOT NULL, source_id bigint NOT NULL"
@@ -35,31 +33,30 @@ class Warehouse:
             raise ContractError(f"{name!r} must be a path inside the warehouse")
         return f"{self.root}/{name}"
 
-    def table(self, name: str, schema: StructType | str, partition: str | None = None) -> Table:
-        return Table(self.spark, self.path(name), schema, partition)
+    def table(self, name: str, schema: StructType | str, partitioning: Partitioning | None = None) -> Table:
+        return Table(self.spark, self.path(name), schema, partitioning)
 
     def export(self, name: str, schema: StructType | str) -> Table:
         """The CSV export of that name, to add to."""
         return CsvExport(self.spark, self.path(name), as_struct(schema).toNullable())
 
-    def new_export(self, name: str, schema: StructType, partition: str | None = None) -> Table:
+    def new_export(self, name: str, schema: StructType, partitioning: Partitioning | None = None) -> Table:
         """A CSV export that takes the place of the one of that name as soon as it is written."""
-        return CsvExport.replacing(self.spark, self.path(name), schema.toNullable(), partition)
+        return CsvExport.replacing(self.spark, self.path(name), schema.toNullable(), partitioning)
 
-    def staging(self, contract: Contract, lineage: str, partition: str | None = None) -> Table:
+    def staging(self, contract: Contract, lineage: str, partitioning: Partitioning | None = None) -> Table:
         """A contract's staging table: its core columns, the source label and the job's ``lineage`` columns."""
         contract.require("staging_schema", "table")
         schema = _layout(contract, [*contract.schema, *as_struct(f"source string NOT NULL, {lineage}")])
-        return self.table(f"{contract.staging_schema.lower()}/{contract.table}", schema, partition)
+        return self.table(f"{contract.staging_schema.lower()}/{contract.table}", schema, partitioning)
 
     def final(self, contract: Contract, lineage: str = FINAL_LINEAGE) -> Table:
         """A contract's final table: an id, its core columns and lineage. A date in the key partitions it by month."""
         contract.require("final_schema", "table", "keys")
         schema = _layout(contract, [*as_struct("id bigint NOT NULL"), *contract.schema, *as_struct(lineage)])
         days = [field.name for field in contract.key_fields if field.base_type in ("date", "datetime")]
-        partition = month_number(quoted(days[0])) if days else None
-        path = self.path(f"{contract.final_schema.lower()}/{contract.table}")
-        return Table(self.spark, path, schema, partition, rebalance=True)
+        partitioning = Partitioning.by_month(days[0]) if days else None
+        return self.table(f"{contract.final_schema.lower()}/{contract.table}", schema, partitioning)
 
     def sources(self) -> Table:
         return self.table(f"{FINAL_SCHEMA}/source_systems", SCHEMAS["source_systems"])

@@ -183,7 +183,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             "weather_code": pick([None, 1, 3, 3]),
             **pick([{}, *[{"sunrise": moment(), "sunset": moment(), **{name: pick(MEASURES) for name in floats}}] * 9]),
             "load_dts": moment(),
-            "source_id": pick([1, 2, 9, -1]),
+            "source_id": pick([1, 2, 5, -1]),
         }
         for number in range(1200)
     ]
@@ -205,7 +205,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             "base_currency": "EUR" if currency == "USD" else pick(["EUR", *CURRENCIES]),
             "exchange_rate": pick([random.uniform(0.9, 1.2)] * 25 + [0.0, -1.0, None, math.nan, math.inf]),
             "load_dts": moment(),
-            "source_id": pick([1, 4, 9]),
+            "source_id": pick([1, 4, 6]),
         }
         for number, currency in enumerate(random.choices(CURRENCIES, k=900))
     ]

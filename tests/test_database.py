@@ -108,6 +108,20 @@ def test_a_contract_runs_into_the_database(warehouse, database):
         assert rows_of(final, "ID", "load_dts") == [(number, run_time) for number in range(1, 63)]
 
 
+def test_times_never_shift_with_the_zone_of_the_jvm(request, spark):
+    zones = spark._jvm.java.util.TimeZone
+    request.addfinalizer(lambda: zones.setDefault(zones.getTimeZone("UTC")))
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    with pytest.raises(RuntimeError, match="times would shift"):
+        Database(spark, "jdbc:sqlserver://db.example")
+
+    database, times = Database.embedded(spark), [(datetime(2025, 3, 9, 2, 30),), (datetime(2025, 11, 2, 5, 30),)]
+    rows = local_frame(spark, times, "at timestamp_ntz")
+    database.ensure_table("stg", "t", rows.schema)
+    database.reload("stg", "t", rows)
+    assert rows_of(database.read("stg", "t")) == times
+
+
 def test_sql_server_gets_its_own_types(spark):
     layout = as_struct("ID int NOT NULL, city string NOT NULL, rain double, sunrise timestamp_ntz")
     assert Database(spark, "jdbc:sqlserver://db.example").create_statement("dbo", "t", layout, "ID") == (

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from contractflow import WEATHER
 from contractflow.catalog import entry_points
 from contractflow.operators.lookup import as_lookup
 from contractflow.reports import calendar, deliveries, responses, runs, weather
@@ -45,6 +46,12 @@ def test_only_the_columns_in_use_are_read(spark, small_dir, plan):
     assert "ReadSchema: struct<id:bigint,city:string,date:date,temperature_2m_mean:double>" in text
 
 
+def test_a_merge_lets_the_scan_of_adopted_data_skip_other_months(warehouse, small_dir, plan):
+    final = warehouse.final(WEATHER).create(adopt=f"{small_dir}/weather_facts.parquet")
+    text = plan(final.read([202511, 202512]), "formatted")
+    assert "GreaterThanOrEqual(date,2025-11-01), LessThan(date,2026-01-01)" in text
+
+
 def test_a_usable_body_is_parsed_once(spark, small_dir, plan):
     text = plan(responses.weather_with_calendar(spark, small_dir))
     assert text.count("StructField(daily,MapType(StringType,ArrayType") == 1

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from contractflow import WEATHER, ContractError, Field, Warehouse
 from contractflow.runtime import RUN_TIME, local_frame
-from contractflow.sinks.table import ConcurrentWriteError
+from contractflow.sinks.table import ConcurrentWriteError, Partitioning
 from tests.tables import rows_of
 
 
@@ -51,7 +51,7 @@ def test_adopted_data_is_read_in_place_and_replaced_partition_by_partition(spark
     base = tmp_path / "base"
     spark.range(0, 30, 5).write.parquet(str(base))
     files = {path: path.stat().st_mtime_ns for path in base.iterdir()}
-    table = warehouse.table("t", "id bigint", partition="int(id / 10)").create(adopt=str(base))
+    table = warehouse.table("t", "id bigint", Partitioning("int(id / 10)")).create(adopt=str(base))
     assert table.partitions_of(spark.range(9, 11)) == [0, 1]
     table.overwrite(spark.range(11, 13), partitions=[1])
     table.append(spark.range(21, 22))
