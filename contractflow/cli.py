@@ -70,8 +70,8 @@ def _run_feed(arguments: argparse.Namespace) -> DataFrame:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
-        for name, function in sorted(entry_points().items()):
-            print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(function).splitlines()[0] for name, function in entry_points().items()}
+        print("\n".join(f"{name}: {purpose}" for name, purpose in sorted(purposes.items())))
         return
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -32,13 +32,14 @@ class ContractError(ValueError):
 
 @dataclass(frozen=True)
 class Field:
-    """One declared column."""
+    """One declared column. Dates and times that aren't ISO text give their ``pattern``, such as ``dd.MM.yyyy``."""
 
     name: str
     data_type: str = "string"
     role: str = "measure"
     nullable: bool = True
     description: str | None = None
+    pattern: str | None = None
 
     def __post_init__(self) -> None:
         if self.role not in CORE_ROLES + LAYER_ROLES:

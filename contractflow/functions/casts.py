@@ -7,7 +7,7 @@ cast is guarded by a pattern. Outer spaces are ignored.
 from __future__ import annotations
 
 from contractflow.contract import SPARK_TYPES
-from contractflow.functions.text import literals
+from contractflow.functions.text import literal, literals
 
 _NUMBER = r"^ *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -55,11 +55,19 @@ def as_datetime(text: str) -> str:
     return f"CASE WHEN {text} RLIKE r'{_DATETIME}' THEN try_cast({text} AS timestamp_ntz) END"
 
 
+def by_pattern(text: str, pattern: str) -> str:
+    """A wall-clock time written in a Spark datetime pattern. It is read as UTC, in which no hour is ever skipped."""
+    instant = f"try_to_timestamp(concat(trim({text}), ' Z'), {literal(pattern + ' X')})"
+    return f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_micros({instant}) * INTERVAL 1 MICROSECOND"
+
+
 _CASTS = {"int": as_int, "float": as_float, "date": as_date, "datetime": as_datetime}
 
 
-def as_type(text: str, type_name: str) -> str:
+def as_type(text: str, type_name: str, pattern: str | None = None) -> str:
     """The cast for one of a contract's base types."""
+    if pattern and type_name in ("date", "datetime"):
+        return f"CAST({by_pattern(text, pattern)} AS {SPARK_TYPES[type_name].simpleString()})"
     return _CASTS[type_name](text) if type_name in _CASTS else text
 
 

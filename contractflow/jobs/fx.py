@@ -12,7 +12,8 @@ from contractflow.functions.lineage import SOURCE_LABEL, unique_row_id
 from contractflow.functions.text import literal
 from contractflow.jobs.load import Loader, as_deliveries, load_table, write_csv
 from contractflow.operators.conform import conform
-from contractflow.reports.facts import current_rows
+from contractflow.operators.dedupe import current
+from contractflow.operators.merge import with_source_system
 from contractflow.runtime import RUN_TIME, checkpoint_and_measure, side_by_side
 from contractflow.sinks.audit import run_label
 from contractflow.sinks.warehouse import Warehouse
@@ -107,7 +108,7 @@ def fx_to_warehouse(
     warehouse.sources().create(adopt=table_path(data_dir, "source_systems"))
     feeds, responses = read_table(spark, data_dir, "feed_contracts"), read_responses(spark, data_dir, "fx")
     final = run_fx(warehouse, replace(contract, medium="DB"), feeds, responses, run_time)
-    return current_rows(final, contract.keys, warehouse.sources().read())
+    return with_source_system(current(final, contract.keys), warehouse.sources().read())
 
 
 def fx_response_quarantine(

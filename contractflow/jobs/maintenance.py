@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from contractflow.contract import WEATHER
 from contractflow.operators.conform import stack
-from contractflow.operators.lookup import as_lookup, checkpoint_lookup
+from contractflow.operators.dedupe import split_shadowed
+from contractflow.operators.lookup import as_lookup
 from contractflow.operators.merge import register_sources, source_ids
 from contractflow.operators.numbering import number_rows
 from contractflow.operators.validate import valid_typed
@@ -72,12 +73,10 @@ def compact(table: Table, removed: Table, keys: Sequence[str]) -> DataFrame:
 
     They are saved before the table is rewritten, so a stop in between loses nothing.
     """
-    rows, label = table.read(), f"version {table.version}"
-    copies = rows.groupBy(*keys).agg(F.expr("count(*) AS copies"), F.expr("max(id) AS kept_id"))
-    repeated, _ = checkpoint_lookup(copies.where("copies > 1").drop("copies"))
-    judged = rows.join(repeated, list(keys), "left")
-    removed.append(judged.where("id < kept_id"), label)
-    table.overwrite(judged.where("kept_id IS NULL OR id = kept_id"))
+    label = f"version {table.version}"
+    kept, shadowed = split_shadowed(table.read(), keys)
+    removed.append(shadowed, label)
+    table.overwrite(kept)
     return removed.read(label=label)
 
 

@@ -95,24 +95,35 @@ def define_feeds(definitions: Table, registry: Registry) -> DataFrame:
     return feeds.drop("defined")
 
 
-def _delivered_texts(feeds: DataFrame, responses: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per delivered record, with ``texts``: its cells in the order of its feed's ``fields``."""
+def _weather_texts(answers: DataFrame) -> DataFrame:
+    """Each field's cells are looked up once per answer, and then read off day by day."""
+    from_request = " ".join(
+        f"WHEN '{name}' THEN array_repeat(CAST({name} AS string), {weather.DAY_COUNT})"
+        for name in ("city", "latitude", "longitude")
+    )
+    series = f"CASE f.name WHEN 'date' THEN daily['time'] {from_request} ELSE daily[f.name] END"
+    by_day = "transform(daily['time'], (day, i) -> transform(series, cells -> cells[i]))"
+    days = (
+        usable(weather.parse(answers))
+        .selectExpr("*", f"transform(fields, f -> {series}) AS series")
+        .selectExpr("*", f"posexplode({by_day}) AS (day_index, texts)")
+    )
+    return as_deliveries(days, "day_index")
 
-    def answers(kind: str) -> DataFrame:
-        ready = feeds.where(f"status = 'loaded' AND feed_kind = '{kind}'")
-        return responses[kind].join(ready.select("contract_id", "fields", "base_currency", "currencies"), "contract_id")
 
-    def named(*columns: str) -> str:
-        return " ".join(f"WHEN '{column}' THEN CAST({column} AS string)" for column in columns)
+def _fx_texts(answers: DataFrame) -> DataFrame:
+    members = " ".join(f"WHEN '{name}' THEN {name}" for name in FX.schema.names)
+    return fx_rows(fx.parse(answers)).selectExpr("*", f"transform(fields, f -> CASE f.name {members} END) AS texts")
 
-    cell = f"CASE f.name WHEN 'date' THEN day {named('city', 'latitude', 'longitude')} ELSE daily[f.name][i] END"
-    days = usable(weather.parse(answers("weather"))).selectExpr(
-        "*", f"posexplode(transform(daily['time'], (day, i) -> transform(fields, f -> {cell}))) AS (day_index, texts)"
-    )
-    member = f"CASE f.name {named(*FX.schema.names)} END"
-    rates = fx_rows(fx.parse(answers("fx"))).selectExpr("*", f"transform(fields, f -> {member}) AS texts")
-    columns = ["contract_id", "fields", "texts", *ARRIVAL_ORDER]
-    return stack(as_deliveries(days, "day_index").select(*columns), rates.select(*columns))
+
+def _delivered_texts(feeds: DataFrame, responses: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per delivered record, with ``texts``: its cells in the order of its feed's ``fields``."""
+    records = []
+    for kind, with_texts in (("weather", _weather_texts), ("fx", _fx_texts)):
+        ready = feeds.where(f"status = 'loaded' AND feed_kind = '{kind}'")
+        texts = with_texts(responses[kind].join(ready, "contract_id"))
+        records.append(texts.select("contract_id", "fields", "texts", *ARRIVAL_ORDER))
+    return stack(*records)
 
 
 def _typed_records(delivered: DataFrame) -> DataFrame:

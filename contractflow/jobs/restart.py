@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from contractflow.contract import WEATHER, Contract
 from contractflow.functions.text import literal
 from contractflow.operators.conform import conform
-from contractflow.operators.dedupe import latest
+from contractflow.operators.dedupe import current
 from contractflow.operators.merge import merge_into
 from contractflow.operators.validate import split_valid
 from contractflow.runtime import RUN_TIME, side_by_side
@@ -98,5 +98,5 @@ def weather_load_restart(
 
     restarted = SuccessiveRuns(warehouse, WEATHER_BY_RUN, deliveries, RUN_BOUNDARIES)
     restarted.resume(run_time)
-    current = latest(restarted.final.read().drop("load_dts", "source_id"), WEATHER.keys, ["id"])
-    return current.fillna(0, ["times_merged", "last_run"])
+    final = current(restarted.final.read(), WEATHER.keys)
+    return final.drop("load_dts", "source_id").fillna(0, ["times_merged", "last_run"])

@@ -42,7 +42,8 @@ def typed_values(rows: DataFrame, fields: Sequence[Field]) -> dict[str, str]:
             return finite(name) if field.base_type == "float" else name
         if wanted in temporal and (found in temporal or found.typeName() == "timestamp"):
             return f"CAST({name} AS {wanted.simpleString()})"
-        return as_type(name if found == SPARK_TYPES["string"] else f"CAST({name} AS string)", field.base_type)
+        text = name if found == SPARK_TYPES["string"] else f"CAST({name} AS string)"
+        return as_type(text, field.base_type, field.pattern)
 
     return {field.name: typed(field) for field in fields}
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contractflow.functions.text import listed, quoted
+from contractflow.operators.lookup import checkpoint_lookup
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -24,3 +25,20 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
         winner = F.expr(f"max_by(struct({listed(others)}), struct({listed(order)})) AS _winner")
         winners = grouped.agg(winner).selectExpr(*map(quoted, keys), "_winner.*")
     return winners.selectExpr(*map(quoted, rows.columns))
+
+
+def split_shadowed(facts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of a final table that have their key's highest ``id``, and the others.
+
+    Few keys of a final table repeat. Finding those shuffles only keys and ids, and the wide rows stay where they are.
+    """
+    copies = facts.groupBy(*map(quoted, keys)).agg(F.expr("count(*) AS _copies"), F.expr("max(id) AS _highest"))
+    repeated, _ = checkpoint_lookup(copies.where("_copies > 1").drop("_copies"))
+    judged, columns = facts.join(repeated, list(keys), "left"), list(map(quoted, facts.columns))
+    shadowed = F.expr("coalesce(id < _highest, false)")
+    return judged.where(~shadowed).selectExpr(*columns), judged.where(shadowed).selectExpr(*columns)
+
+
+def current(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row with the highest ``id``."""
+    return split_shadowed(facts, keys)[0]

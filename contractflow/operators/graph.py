@@ -56,13 +56,14 @@ def follow_chains(steps: DataFrame, scope: Sequence[str], goal: str) -> DataFram
     any open chain has an end, the shortest such chain settles in the next pass. So when a pass settles nothing,
     all chains that are still open run into circles.
     """
-    identity, is_open = [*scope, "node"], "status IS NULL"
+    identity, pointer, is_open = [*scope, "node"], [*scope, "next"], "status IS NULL"
     first = steps.selectExpr(*identity, "next", "factor", "1L AS hops", f"if({goal}, 'resolved', NULL) AS status")
     chains, (still_open,) = checkpoint_and_measure(first, f"count_if({is_open})")
     newest, progressed = chains, True
     while still_open and progressed:
+        reached = as_lookup(newest.where(is_open).select(*pointer).distinct())
         onward = chains.selectExpr(*scope, "node AS next", "struct(next, factor, hops, status) AS onward")
-        spliced = newest.where(is_open).join(onward, [*scope, "next"], "left")
+        spliced = newest.where(is_open).join(onward.join(reached, pointer, "left_semi"), pointer, "left")
         newest, (still_open, progressed) = checkpoint_and_measure(
             spliced.selectExpr(
                 *identity,

@@ -96,6 +96,11 @@ def source_ids(sources: DataFrame) -> DataFrame:
     return sources.groupBy("source_system").agg(F.expr("min(source_id) AS source_id"))
 
 
+def with_source_system(facts: DataFrame, sources: DataFrame) -> DataFrame:
+    """Replace ``source_id`` with the system's name, which is null for an unknown id."""
+    return facts.join(sources.select("source_id", "source_system"), "source_id", "left").drop("source_id")
+
+
 def register_sources(dimension: Table, systems: DataFrame, run_time: datetime, facts: DataFrame | None = None) -> int:
     """Add the names in ``systems.source_system`` that the dimension lacks, and return how many there were.
 

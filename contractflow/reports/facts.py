@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,12 +28,6 @@ _IMPLAUSIBLE = {
 }
 
 
-def current_rows(facts: DataFrame, keys: Sequence[str], sources: DataFrame) -> DataFrame:
-    """The highest-id row of each business key, with its source system by name."""
-    named = latest(facts, keys, ["id"]).join(sources.select("source_id", "source_system"), "source_id", "left")
-    return named.drop("source_id")
-
-
 def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per city and date: the stored row with the highest id, in which only finite values count."""
     return conform(latest(read_table(spark, data_dir, "weather_facts"), WEATHER.keys, ["id"]), WEATHER.core)

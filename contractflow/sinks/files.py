@@ -25,6 +25,11 @@ class Files:
         status = self._system.getFileStatus(self._path(path))
         return status.getLen() if status.isFile() else None
 
+    def subfolders(self, path: str) -> list[str]:
+        """The names of the folders in ``path``, without hidden ones such as a committer's work folder."""
+        names = [item.getPath().getName() for item in self._system.listStatus(self._path(path)) if item.isDirectory()]
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -215,29 +215,33 @@ class Table:
         wanted = set(partitions) - set(rewritten)
         return self._scan([self._commit.adopted]).where(self.partitioning.among(wanted)) if wanted else None
 
-    def _write(self, rows: DataFrame, label: str | None) -> tuple[list[_Folder], int]:
-        """Write a new folder that is not yet part of the table, and check it against the definition."""
+    def _in_layout(self, rows: DataFrame) -> DataFrame:
+        """The table's columns, taken from ``rows`` by name."""
         unfilled = set(self.schema.names) - {*rows.columns, *self._wanted.names}
-        left_null = {name: F.lit(None).cast(self.schema[name].dataType) for name in unfilled}
-        rows = (rows.withColumns(left_null) if left_null else rows).selectExpr(*map(quoted, self.schema.names))
+        if unfilled:
+            rows = rows.withColumns({name: F.lit(None).cast(self.schema[name].dataType) for name in unfilled})
+        rows = rows.selectExpr(*map(quoted, self.schema.names))
         if rows.schema.simpleString() != self.schema.simpleString():
             raise ContractError(f"{self.path} takes {self.schema.simpleString()}, not {rows.schema.simpleString()}")
-        incomplete = [f"{quoted(column.name)} IS NULL" for column in self.schema if not column.nullable]
-        measures = ["count(*) AS rows", f"count_if({' OR '.join(incomplete) or 'false'}) AS incomplete"]
+        return rows
+
+    def _write(self, rows: DataFrame, label: str | None) -> tuple[list[_Folder], int]:
+        """Write a new folder that is not yet part of the table. Parquet doesn't enforce not-null, so this does."""
+        rows, name = self._in_layout(rows), f"v{self.version + 1}-{uuid.uuid4().hex}"
         if self.partitioning:
             rows = rows.selectExpr("*", f"{self.partitioning.expression} AS {_PART}")
             rows = rows.hint("rebalance", _PART) if self.partitioning.rebalance else rows
-            measures.append(f"to_json(collect_set({_PART})) AS partitions")
-        name, observation = f"data-{uuid.uuid4().hex}", Observation()
-        observed = rows.observe(observation, *map(F.expr, measures))
-        self._save(observed, f"{self.path}/{name}", [_PART] if self.partitioning else [])
-        seen = observation.get
-        if seen["incomplete"]:
-            raise ContractError(f"{seen['incomplete']} rows have a null in a not-null column of {self.path}")
+        lacking = " OR ".join(f"{quoted(column.name)} IS NULL" for column in self.schema if not column.nullable)
+        seen = Observation()
+        rows = rows.observe(seen, F.expr("count(*) AS rows"), F.expr(f"count_if({lacking or 'false'}) AS incomplete"))
+        self._save(rows, f"{self.path}/{name}", [_PART] if self.partitioning else [])
+        count, incomplete = seen.get.values()
+        if incomplete:
+            raise ContractError(f"{incomplete} rows have a null in a not-null column of {self.path}")
         if not self.partitioning:
-            return [_Folder(name, None, label)], seen["rows"]
-        partitions = sorted(json.loads(seen["partitions"]))
-        return [_Folder(f"{name}/{_PART}={number}", number, label) for number in partitions], seen["rows"]
+            return [_Folder(name, None, label)], count
+        parts = self._files.subfolders(f"{self.path}/{name}")
+        return [_Folder(f"{name}/{part}", int(part.removeprefix(f"{_PART}=")), label) for part in parts], count
 
     def _commit_file(self, version: int) -> str:
         return f"{self.path}/_commits/{version:010d}.json"

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from contractflow.contract import WEATHER, Contract
 from contractflow.functions.text import first_that_applies, quoted
 from contractflow.operators.conform import conform, stack
-from contractflow.operators.dedupe import latest
+from contractflow.operators.dedupe import current
 from contractflow.operators.merge import merge_into
 from contractflow.operators.validate import row_rules, split_valid
 from contractflow.runtime import side_by_side
@@ -92,7 +92,7 @@ def stream_weather_upsert(
     streamed_final(warehouse, LIVE_WEATHER).create(adopt=table_path(data_dir, "weather_facts"))
     deliveries = replay_table(warehouse, data_dir, "weather_raw", increments)
     keep_current(warehouse, LIVE_WEATHER, deliveries).awaitTermination()
-    return latest(streamed_final(warehouse, LIVE_WEATHER).read().drop("source_id"), WEATHER.keys, ["id"])
+    return current(streamed_final(warehouse, LIVE_WEATHER).read(), WEATHER.keys).drop("source_id")
 
 
 def stream_conform_quarantine(

@@ -66,6 +66,12 @@ def test_float_cast_agrees_with_python(spark, texts):
     assert cast_all(spark, texts, "float") == [expected(text) for text in texts]
 
 
+def test_dates_and_times_can_declare_their_own_pattern(spark):
+    fields = [Field("day", "date", pattern="dd.MM.yyyy"), Field("at", "datetime", pattern="M/d/yyyy H:mm")]
+    rows = local_frame(spark, [(" 30.03.2025", "3/30/2025 2:30"), ("30.02.2025", "noon")], "day string, at string")
+    assert rows_of(conform(rows, fields)) == [(None, None), (date(2025, 3, 30), datetime(2025, 3, 30, 2, 30))]
+
+
 def test_literals_and_names_can_hold_anything(spark):
     odd = "it's a `b`.c \\ ${env:HOME}"
     assert spark.range(1).selectExpr(literal(odd)).first()[0] == odd

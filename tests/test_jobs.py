@@ -151,7 +151,7 @@ def test_compaction_loses_no_row_and_compacting_again_removes_none(spark, wareho
     maintenance.fact_compaction(spark, awkward_dir, warehouse.root)
     kept, removed = warehouse.read("dbo/weather_facts"), warehouse.read("removed/weather_facts")
     assert_same_rows(kept.union(removed).toArrow(), read_table(spark, awkward_dir, "weather_facts").toArrow())
-    assert warehouse.final(WEATHER).read([202402]).count() == kept.where("date < '2024-03-01'").count()
+    assert warehouse.final(WEATHER).read([202402]).count() == kept.where("last_day(date) = '2024-02-29'").count()
     assert maintenance.fact_compaction(spark, awkward_dir, warehouse.root).where("rows_removed > 0").isEmpty()
 
 
