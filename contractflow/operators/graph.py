@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contractflow.runtime import checkpoint, checkpoint_and_measure
+from contractflow.runtime import checkpoint, store, store_and_measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,12 +16,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots themselves have no row. This is the alternating star algorithm (Kiveris et al., "Connected Components in
     MapReduce and Beyond", 2014), written with aggregates and joins so that no node's neighbours are ever gathered.
     """
-    links = checkpoint(_downhill(edges))
+    links = store(_downhill(edges))
     while not _only_stars(links):
         both_ways = links.selectExpr("stack(2, node, root, root, node) AS (node, root)")
         large_star = _with_lowest(both_ways).where("root > node").selectExpr("root AS node", "lowest AS root")
         small_star = _with_lowest(large_star.distinct()).selectExpr("explode(array(node, root))", "lowest")
-        links = checkpoint(_downhill(small_star))
+        links = store(_downhill(small_star))
     return links
 
 
@@ -54,29 +54,29 @@ def follow_chains(steps: DataFrame, scope: Sequence[str], goal: str) -> DataFram
 
     Each pass splices an open chain onto the chain of the node that it has reached, which doubles its reach. While
     any open chain has an end, the shortest such chain settles in the next pass. So when a pass settles nothing,
-    all chains that are still open run into circles.
+    all chains that are still open run into circles. Nodes that reach the goal in one step sit the passes out.
     """
-    identity, pointer, is_open = [*scope, "node"], [*scope, "next"], "status IS NULL"
-    first = steps.selectExpr(*identity, "next", "factor", "1L AS hops", f"if({goal}, 'resolved', NULL) AS status")
-    chains, (still_open,) = checkpoint_and_measure(first, f"count_if({is_open})")
-    newest, progressed = chains, True
-    while still_open and progressed:
-        reached = as_lookup(newest.where(is_open).select(*pointer).distinct())
-        onward = chains.selectExpr(*scope, "node AS next", "struct(next, factor, hops, status) AS onward")
-        spliced = newest.where(is_open).join(onward.join(reached, pointer, "left_semi"), pointer, "left")
-        newest, (still_open, progressed) = checkpoint_and_measure(
-            spliced.selectExpr(
-                *identity,
-                "onward.next AS next",
-                "factor * onward.factor AS factor",
-                "hops + onward.hops AS hops",
-                "if(onward IS NULL, 'broken', onward.status) AS status",
-            ),
-            f"count_if({is_open})",
-            "count(status)",
+    identity, pointer = [*scope, "node"], [*scope, "next"]
+    first = checkpoint(
+        steps.selectExpr(*identity, "next", "factor", "1L AS hops", f"if({goal}, 'resolved', NULL) AS status")
+    )
+    direct, chains = first.where("status IS NOT NULL"), first.where("status IS NULL")
+    ends = store(direct.join(chains.selectExpr(*scope, "next AS node").distinct(), identity, "left_semi"))
+    was_open, still_open = None, -1
+    while still_open not in (0, was_open):
+        onward = chains.unionByName(ends).selectExpr(
+            *scope, "node AS next", "struct(next, factor, hops, status) AS onward"
+        )
+        spliced = chains.join(onward, pointer, "left").selectExpr(
+            *identity,
+            "if(status IS NULL, onward.next, next) AS next",
+            "if(status IS NULL, factor * onward.factor, factor) AS factor",
+            "if(status IS NULL, hops + onward.hops, hops) AS hops",
+            "coalesce(status, if(onward IS NULL, 'broken', onward.status)) AS status",
         )
-        chains = chains.where(f"NOT {is_open}").unionByName(newest)
-    return chains.selectExpr(
+        was_open = still_open
+        chains, (still_open,) = store_and_measure(spliced, "count_if(status IS NULL)")
+    return chains.unionByName(direct).selectExpr(
         *identity,
         "coalesce(status, 'circular') AS status",
         "CAST(if(status = 'resolved', hops, NULL) AS int) AS hops",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from contractflow.functions.geo import EARTH_RADIUS_KM, great_circle_km
 from contractflow.operators.conform import stack
 from contractflow.operators.graph import connected_components
-from contractflow.runtime import checkpoint, checkpoint_and_measure
+from contractflow.runtime import store, store_and_measure
 
 SPARSE_POINTS = 64
 
@@ -71,7 +71,7 @@ def nearest_within(
     spots = offers.selectExpr("*", f"{_cube('point', side)} AS parent")
     found = []
     while True:
-        spots = checkpoint(
+        spots = store(
             spots.join(probes.select(*on, "parent").distinct(), [*on, "parent"], "left_semi")
             .groupBy(*on, "parent", "point")
             .agg(F.expr("min(offer) AS offer"))
@@ -79,7 +79,7 @@ def nearest_within(
         )
         nearest_sample = f"min({great_circle_km('origin', 'box.sample')}) OVER (PARTITION BY {', '.join(on)}, origin)"
         crowded = f"box.size > {sparse}" if side > _SLACK_KM else "false"
-        visits, (any_crowded,) = checkpoint_and_measure(
+        visits, (any_crowded,) = store_and_measure(
             probes.join(_boxes(spots, [*on, "parent", "cube"]), [*on, "parent"])
             .withColumn("reach", F.expr(f"least(reach, {nearest_sample})"))
             .where(f"{_gap_km('origin', 'origin', 'box')} <= reach")
@@ -109,7 +109,7 @@ def clusters_within(rows: DataFrame, radius_km: float, sparse: int = SPARSE_POIN
     chord = 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM))
     side = (chord - _SLACK_KM) / math.sqrt(3)
     placed = rows.selectExpr("*", f"{_cube('point', side)} AS node")
-    spots = checkpoint(placed.select("node", "point").distinct())
+    spots = store(placed.select("node", "point").distinct())
     roots = connected_components(_linked_cliques(spots, side, radius_km, sparse))
     return placed.join(roots, "node", "left").selectExpr(*rows.columns, "coalesce(root, node) AS cluster")
 
@@ -131,7 +131,7 @@ def _linked_cliques(spots: DataFrame, side: float, radius_km: float, sparse: int
     while True:
         linked = f"{great_circle_km('box_a.sample', 'box_b.sample')} <= {radius_km}"
         crowded = f"box_a.size > {sparse**2} / box_b.size" if side > _SLACK_KM else "false"
-        judged, (any_crowded,) = checkpoint_and_measure(
+        judged, (any_crowded,) = store_and_measure(
             pairs.where(f"{_gap_km('box_a.low', 'box_a.high', 'box_b')} <= {radius_km}").selectExpr(
                 *ends, "cube_a", "cube_b", f"{linked} AS linked", f"{crowded} AS crowded"
             ),

@@ -69,11 +69,33 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, whose real size Spark then knows.
+
+    Loops need this. A checkpoint inherits Spark's size estimate, which each pass's joins multiply until merely
+    computing the estimate takes longer than the work.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "pass")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def checkpoint_and_measure(rows: DataFrame, *measures: str) -> tuple[DataFrame, list[Any]]:
     """Checkpoint ``rows`` and evaluate the aggregates in ``measures`` during the same pass."""
+    return _measured(checkpoint, rows, measures)
+
+
+def store_and_measure(rows: DataFrame, *measures: str) -> tuple[DataFrame, list[Any]]:
+    return _measured(store, rows, measures)
+
+
+def _measured(
+    save: Callable[[DataFrame], DataFrame], rows: DataFrame, measures: Sequence[str]
+) -> tuple[DataFrame, list[Any]]:
     observation = Observation()
     named = [F.expr(measure).alias(f"m{number}") for number, measure in enumerate(measures)]
-    saved = checkpoint(rows.observe(observation, *named))
+    saved = save(rows.observe(observation, *named))
     return saved, list(observation.get.values())
 
 

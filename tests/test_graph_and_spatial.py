@@ -57,6 +57,11 @@ def test_components_of_a_long_shuffled_path_a_star_and_a_ring(spark):
     assert rows_of(connected_components(local_frame(spark, edges, "a int, b int"))) == sorted(expected)
 
 
+def test_a_path_that_takes_many_passes_is_one_component(spark):
+    path = spark.range(20_000).selectExpr("id", "id + 1")
+    assert rows_of(connected_components(path).groupBy("root").count()) == [(0, 20_000)]
+
+
 def test_chains_resolve_break_or_run_in_circles(spark):
     long_chain = [(1, n, n - 1, 2.0) for n in range(1, 41)]
     others = [(2, node, base, 2.0) for node, base in ((2, 1), (3, 2), (5, 5), (6, 7), (7, 8), (8, 6), (9, 6))]
