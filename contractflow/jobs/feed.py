@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from contractflow.contract import Contract, ContractError
-from contractflow.jobs.database import load_database
+from contractflow.jobs.database import load_database, publish_calendar
 from contractflow.jobs.fetch import Service, as_responses, land_answers
 from contractflow.jobs.fx import run_fx
 from contractflow.jobs.load import load_table
@@ -55,9 +55,12 @@ def run_contract(
         if failed:
             raise FetchError(f"{failed} of {sent} requests of contract {contract.name!r} failed")
     responses = as_responses(landed, contract.kind)
-    if contract.kind == "weather":
-        return run_weather(warehouse, contract, responses, run_time, load=load)
-    return run_fx(warehouse, contract, registry.contracts, responses, run_time, load=load)
+    if contract.kind == "fx":
+        return run_fx(warehouse, contract, registry.contracts, responses, run_time, load=load)
+    delivered = run_weather(warehouse, contract, responses, run_time, load=load)
+    if database and not contract.exports_csv:
+        publish_calendar(warehouse, database)
+    return delivered
 
 
 def _refuse_problems(contract: Contract, registry: Registry, run_time: datetime) -> None:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from contractflow.runtime import RUN_TIME, checkpoint, side_by_side
 from contractflow.sinks.table import Partitioning, Table
 from contractflow.sinks.warehouse import Warehouse
 from contractflow.sources import fx, weather
-from contractflow.sources.answers import usable
+from contractflow.sources.answers import unusable, usable, without_usable_bodies
 from contractflow.sources.registry import Registry, declared_columns
 from contractflow.sources.tables import read_responses
 
@@ -36,6 +37,7 @@ _RECORD = (
     f"contract_id bigint NOT NULL, key_month int NOT NULL, business_key string NOT NULL, cells map<string, {_CELL}>"
 )
 _RECORD_KEY = ["contract_id", "key_month", "business_key"]
+_PARSERS = {"weather": weather.parse, "fx": fx.parse}
 _SLOT_OF = {
     "int": "int_value",
     "float": "float_value",
@@ -95,7 +97,7 @@ def define_feeds(definitions: Table, registry: Registry) -> DataFrame:
     return feeds.drop("defined")
 
 
-def _weather_texts(answers: DataFrame) -> DataFrame:
+def _weather_texts(parsed: DataFrame) -> DataFrame:
     """Each field's cells are looked up once per answer, and then read off day by day."""
     from_request = " ".join(
         f"WHEN '{name}' THEN array_repeat(CAST({name} AS string), {weather.DAY_COUNT})"
@@ -104,30 +106,23 @@ def _weather_texts(answers: DataFrame) -> DataFrame:
     series = f"CASE f.name WHEN 'date' THEN daily['time'] {from_request} ELSE daily[f.name] END"
     by_day = "transform(daily['time'], (day, i) -> transform(series, cells -> cells[i]))"
     days = (
-        usable(weather.parse(answers))
+        usable(parsed)
         .selectExpr("*", f"transform(fields, f -> {series}) AS series")
         .selectExpr("*", f"posexplode({by_day}) AS (day_index, texts)")
     )
     return as_deliveries(days, "day_index")
 
 
-def _fx_texts(answers: DataFrame) -> DataFrame:
+def _fx_texts(parsed: DataFrame) -> DataFrame:
     members = " ".join(f"WHEN '{name}' THEN {name}" for name in FX.schema.names)
-    return fx_rows(fx.parse(answers)).selectExpr("*", f"transform(fields, f -> CASE f.name {members} END) AS texts")
-
-
-def _delivered_texts(feeds: DataFrame, responses: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per delivered record, with ``texts``: its cells in the order of its feed's ``fields``."""
-    records = []
-    for kind, with_texts in (("weather", _weather_texts), ("fx", _fx_texts)):
-        ready = feeds.where(f"status = 'loaded' AND feed_kind = '{kind}'")
-        texts = with_texts(responses[kind].join(ready, "contract_id"))
-        records.append(texts.select("contract_id", "fields", "texts", *ARRIVAL_ORDER))
-    return stack(*records)
+    return fx_rows(parsed).selectExpr("*", f"transform(fields, f -> CASE f.name {members} END) AS texts")
 
 
 def _typed_records(delivered: DataFrame) -> DataFrame:
-    """Type and validate each record by its feed's fields. A record with a ``reason`` keeps its delivered text."""
+    """Type and validate the ``texts`` of each row by its feed's ``fields``. With a ``reason`` it keeps its text.
+
+    Only the columns in use go on, or every day of an answer would carry the whole answer along.
+    """
     slots = ", ".join(f"{cast} AS {slot}" for slot, cast in typed_slots("text", "f.base_type").items())
     empty = " AND ".join(f"cell.{slot} IS NULL" for slot in dict.fromkeys(_SLOT_OF.values()))
     fault = (
@@ -135,7 +130,8 @@ def _typed_records(delivered: DataFrame) -> DataFrame:
         f"WHEN length(cell.text_value) > {MAX_TEXT_LENGTH} THEN concat('too long for ', f.name) END"
     )
     return (
-        delivered.selectExpr("*", f"zip_with(fields, texts, (f, text) -> struct({slots})) AS typed")
+        delivered.select("contract_id", "fields", "texts", *ARRIVAL_ORDER)
+        .selectExpr("*", f"zip_with(fields, texts, (f, text) -> struct({slots})) AS typed")
         .selectExpr(
             "*",
             "filter(typed, (cell, i) -> fields[i].is_key) AS key",
@@ -153,45 +149,60 @@ def _typed_records(delivered: DataFrame) -> DataFrame:
     )
 
 
+def _parse_once(feeds: DataFrame, responses: DataFrame, kind: str) -> DataFrame:
+    ready = feeds.where(f"status = 'loaded' AND feed_kind = '{kind}'")
+    answers = responses.join(ready.select("contract_id", "fields", "base_currency", "currencies"), "contract_id")
+    return checkpoint(without_usable_bodies(_PARSERS[kind](answers)))
+
+
 def load_feeds(
     warehouse: Warehouse, registry: Registry, responses: Mapping[str, DataFrame], run_time: datetime
 ) -> DataFrame:
     """Define, type, validate, stage and merge all feeds, and return one line of results per contract."""
-    tables, run = FeedTables.open(warehouse), run_time.isoformat()
+    spark, tables = warehouse.spark, FeedTables.open(warehouse)
     with warehouse.run_log("all feeds", run_time) as log:
         feeds = define_feeds(tables.definitions, registry)
-        records = checkpoint(_typed_records(_delivered_texts(feeds, responses)))
+        days, rates = side_by_side(spark, *(partial(_parse_once, feeds, responses[kind], kind) for kind in _PARSERS))
+        failed = unusable(stack(days, rates)).select("contract_id", "response_id", "http_status", "body", "reason")
+        records = checkpoint(stack(_typed_records(_weather_texts(days)), _typed_records(_fx_texts(rates))))
         rejected = records.where("reason IS NOT NULL").select("contract_id", *ARRIVAL_ORDER, "delivered", "reason")
-        staged_rows, rejected_rows = side_by_side(
-            warehouse.spark,
+        staged_rows, rejected_rows, failed_answers = side_by_side(
+            spark,
             lambda: tables.staging.overwrite(records.where("reason IS NULL")),
-            lambda: warehouse.quarantine("feed_rows", rejected, run),
+            lambda: warehouse.quarantine("feed_rows", rejected, log.label),
+            lambda: warehouse.quarantine("feed_responses", failed, log.label),
         )
+        log.set_aside("RESPONSES QUARANTINED", failed_answers)
         log.set_aside("ROWS REJECTED", rejected_rows)
         log.step("STAGING LOADED", staged_rows)
         staged = tables.staging.read().selectExpr("*", f"{literal(run_time)} AS load_dts")
         log.step("MERGE DONE", merge_into(tables.final, staged, _RECORD_KEY, ARRIVAL_ORDER).rows_written)
+    return _report(
+        feeds,
+        responses_failed=warehouse.read("quarantine/feed_responses", log.label),
+        rows_rejected=warehouse.read("quarantine/feed_rows", log.label),
+        rows_staged=tables.staging.read(),
+        final_rows=tables.final.read(),
+    )
+
 
-    places = {
-        "rows_rejected": warehouse.read("quarantine/feed_rows", run),
-        "rows_staged": tables.staging.read(),
-        "final_rows": tables.final.read(),
-    }
+def _report(feeds: DataFrame, **written: DataFrame) -> DataFrame:
+    """Each feed's status and definition, and how many rows it has in each of the ``written`` tables."""
     counts = (
-        stack(*(rows.selectExpr("contract_id", f"true AS {name}") for name, rows in places.items()))
+        stack(*(rows.selectExpr("contract_id", f"true AS {name}") for name, rows in written.items()))
         .groupBy("contract_id")
-        .agg(*(F.expr(f"count({name}) AS {name}") for name in places))
+        .agg(*(F.expr(f"count({name}) AS {name}") for name in written))
     )
     return (
         feeds.join(counts, "contract_id", "left")
-        .fillna(0, list(places))
+        .fillna(0, list(written))
         .selectExpr(
             "contract_id",
             "table_name",
             "status",
             "coalesce(array_join(filter(fields, f -> f.is_key).name, ','), '') AS business_keys",
             "coalesce(array_size(fields), 0) AS column_count",
-            *places,
+            *written,
         )
     )
 

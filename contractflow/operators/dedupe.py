@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contractflow.functions.text import listed, quoted
-from contractflow.operators.lookup import checkpoint_lookup
+from contractflow.operators.lookup import as_lookup
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -33,7 +33,7 @@ def split_shadowed(facts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Da
     Few keys of a final table repeat. Finding those shuffles only keys and ids, and the wide rows stay where they are.
     """
     copies = facts.groupBy(*map(quoted, keys)).agg(F.expr("count(*) AS _copies"), F.expr("max(id) AS _highest"))
-    repeated, _ = checkpoint_lookup(copies.where("_copies > 1").drop("_copies"))
+    repeated = as_lookup(copies.where("_copies > 1").drop("_copies"))
     judged, columns = facts.join(repeated, list(keys), "left"), list(map(quoted, facts.columns))
     shadowed = F.expr("coalesce(id < _highest, false)")
     return judged.where(~shadowed).selectExpr(*columns), judged.where(shadowed).selectExpr(*columns)

@@ -117,7 +117,7 @@ def fx_rate_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
         f"OVER (PARTITION BY {', '.join(SERIES)} ORDER BY date "
         f"ROWS BETWEEN {VOLATILITY_RETURNS} PRECEDING AND 1 PRECEDING)"
     )
-    move = f"ln(exchange_rate / lag(exchange_rate) {by_date(SERIES)})"
+    move = f"ln(exchange_rate) - ln(lag(exchange_rate) {by_date(SERIES)})"
     return (
         daily_rates(spark, data_dir)
         .selectExpr("currency", "date", "base_currency", f"{move} AS log_return")

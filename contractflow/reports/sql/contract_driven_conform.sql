@@ -14,4 +14,5 @@ tokens AS (
                '"([^"\\]|\\.)*"|[^,\s]+')) AS token
     FROM (SELECT DISTINCT * FROM ({{weather_answers}}) WHERE reason IS NULL) JOIN declared USING (contract_id)),
 cells AS (SELECT *, CASE WHEN token LIKE '"%' THEN token ->> '$' ELSE nullif(token, 'null') END AS text FROM tokens)
-{{declared_cells}}
+SELECT response_id, day_index, column_name, base_type, int_value, float_value, time_value, text_value
+FROM ({{declared_cells}})

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
-from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from contractflow.contract import MAX_TEXT_LENGTH
 from contractflow.runtime import UTC_JVM, checkpoint_and_measure, runs_in_one_process, scratch_folder
+from contractflow.sinks.files import Files
 
 URL_SETTING = "spark.contractflow.jdbc.url"
 
@@ -23,6 +24,7 @@ _STANDARD_TYPES = {
     "int": "INT",
     "bigint": "BIGINT",
     "double": "DOUBLE PRECISION",
+    "boolean": "BOOLEAN",
     "date": "DATE",
     "timestamp_ntz": "TIMESTAMP",
     "identity": "GENERATED ALWAYS AS IDENTITY",
@@ -31,6 +33,7 @@ _SQL_SERVER_TYPES = {
     **_STANDARD_TYPES,
     "string": f"NVARCHAR({MAX_TEXT_LENGTH})",
     "double": "FLOAT",
+    "boolean": "BIT",
     "timestamp_ntz": "DATETIME",
     "identity": "IDENTITY(1,1)",
 }
@@ -71,7 +74,9 @@ class Database:
         zones = spark._jvm.java.util.TimeZone
         spark.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
         zones.setDefault(zones.getTimeZone("UTC"))
-        folder = urlsplit(scratch_folder(spark, "derby")).path
+        place = scratch_folder(spark, "derby")
+        scheme, _, path = Files(spark, place).absolute(place).partition(":")
+        folder = path if scheme == "file" else f"{tempfile.mkdtemp(prefix='contractflow-')}/derby"
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
         # Derby inserts into one page at a time, so more connections would only wait for each other.
         return cls(spark, f"jdbc:derby:{folder};create=true", connections=3)

@@ -1,4 +1,4 @@
-SELECT response_id, day_index, column_name, base_type,
+SELECT *,
        CASE WHEN base_type = 'int' AND number = floor(number) THEN try_cast(number AS INTEGER) END AS int_value,
        CASE WHEN base_type = 'float' AND isfinite(number) THEN number END AS float_value,
        CASE WHEN base_type = 'date' AND regexp_full_match(text, ' *\d{4}-\d\d-\d\d *')

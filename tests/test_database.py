@@ -14,6 +14,7 @@ from contractflow.runtime import RUN_TIME, as_struct, local_frame
 from contractflow.sinks.database import Database
 from tests.tables import rows_of
 from tests.test_contract import example
+from tests.test_fetch import weather_service
 from tests.test_merge import LATER, SALES
 
 OPENED = datetime(2025, 3, 30, 2, 30)
@@ -108,6 +109,12 @@ def test_a_contract_runs_into_the_database(warehouse, database):
         assert rows_of(final, "ID", "load_dts") == [(number, run_time) for number in range(1, 63)]
 
 
+def test_a_weather_contract_brings_the_calendar_along(warehouse, database, tmp_path):
+    service = weather_service(tmp_path / "calls")
+    assert run_contract(warehouse, example("weather_ports"), RUN_TIME, service, database=database).count() == 4
+    assert rows_of(database.read("dbo", "calendar_days")) == rows_of(warehouse.calendar().read()) != []
+
+
 def test_times_never_shift_with_the_zone_of_the_jvm(request, spark):
     zones = spark._jvm.java.util.TimeZone
     request.addfinalizer(lambda: zones.setDefault(zones.getTimeZone("UTC")))

@@ -207,9 +207,9 @@ def test_feeds_are_onboarded_by_their_own_columns_and_keys(spark, warehouse, tmp
 
     days = ["2025-01-01", "2025-01-02", "2025-02-01"]
     assert load(RUN_TIME, time=days, station=[7, "7.0", "x"], depth=[1, 2, "deep"]) == [
-        (1, "loaded", "station", 3, 1, 2, 1),
-        (2, "loaded", "date", 3, 0, 3, 3),
-        (3, "no_business_key", "", 1, 0, 0, 0),
+        (1, "loaded", "station", 3, 0, 1, 2, 1),
+        (2, "loaded", "date", 3, 0, 0, 3, 3),
+        (3, "no_business_key", "", 1, 0, 0, 0, 0),
     ]
     (first,) = rows_of(onboarding.read_feed(warehouse, 1))
     assert first[1:] == (7, "A", 2.0, RUN_TIME)

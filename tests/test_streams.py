@@ -63,6 +63,25 @@ def test_an_alert_waits_for_its_deadline_and_a_late_end_withdraws_it(spark, ware
     assert rows_of(logs.overdue_runs(warehouse), "contract_name") == [("b",)]
 
 
+def test_a_running_stream_takes_new_files_and_a_late_old_row_overwrites_nothing(spark, warehouse, tmp_path):
+    def land(row_id, hours, rain):
+        row = dict(row_id=row_id, received_at=NOON + timedelta(hours=hours), city="A", date="2025-01-01", rain_sum=rain)
+        write_file(tmp_path / "upload", "weather_raw", [row])
+        (tmp_path / "upload").rename(landing / f"{row_id}.parquet")
+        query.processAllAvailable()
+        return rows_of(warehouse.read("dbo/weather_live"), "id", "row_id", "rain_sum")
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    stream = read_stream(spark, str(landing), "weather_raw")
+    query = deliveries.keep_current(warehouse, deliveries.LIVE_WEATHER, stream, every="200 milliseconds")
+    try:
+        assert land(1, hours=0, rain="1") == land(2, hours=-1, rain="2") == [(1, 1, 1.0)]
+        assert land(3, hours=0, rain=None) == [(1, 3, None)]
+    finally:
+        query.stop()
+
+
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, warehouse, tmp_path):
     for number in range(4):
         line = {"log_id": number, "execution_date": NOON - timedelta(minutes=20 * number), "level": "warn", "step": "x"}
