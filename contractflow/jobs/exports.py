@@ -31,7 +31,11 @@ def weather_csv_append(
     run_time: datetime = RUN_TIME,
     root: str | None = None,
 ) -> DataFrame:
-    """Export what had arrived by ``first_load``, append the rest with its own row numbers, and read both back."""
+    """Grow one CSV export by two loads, and return all of it as it reads back.
+
+    What had arrived before ``first_load`` starts the export and the rest is added to it. Each load has its own
+    ``dts`` and numbers its rows from 0 by ``row_id``, so the two together identify a row.
+    """
     warehouse, delivered = Warehouse(spark, root), read_table(spark, data_dir, "weather_raw")
     deliveries = conform(delivered, WEATHER.core, trail=["row_id", "received_at"]).distinct()
     early = F.expr(f"received_at < {literal(first_load)}")
@@ -66,7 +70,11 @@ def export_by_year(warehouse: Warehouse, name: str, facts: DataFrame, log: RunLo
 def load_manifest(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, root: str | None = None
 ) -> DataFrame:
-    """Export both final tables as CSV by year, and record a manifest of what each export really holds."""
+    """Archive both final tables as one CSV export per year, and return the manifest of those exports.
+
+    Counts and date ranges are taken from the written files, not from the tables, so the manifest proves that nothing
+    was lost on the way. They also go to the run and export logs.
+    """
     warehouse = Warehouse(spark, root)
     with warehouse.run_log("yearly export", run_time) as log:
         exports = [

@@ -80,13 +80,21 @@ def api_fetch_live(
     root: str | None = None,
     service: Service | None = None,
 ) -> DataFrame:
-    """Call the services for every registered feed, at a bounded rate, and report how each request fared."""
+    """Call the services for every registered feed, and return how each request fared.
+
+    The answers land in the warehouse, where the loads can read them as often as they need. ``service`` sets the
+    timeouts, the retries and the rate of calls.
+    """
     landed = land_answers(Warehouse(spark, root), Registry.read(spark, data_dir), run_time, service or Service())
     return landed.selectExpr("feed_kind", "request_id", "contract_id", "city", "url", "calls", *_OUTCOME)
 
 
 def api_fetch_replay(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Run the fetch and its retries against the recorded weather answers, and land one answer per request."""
+    """Show what the retry policy makes of the recorded weather answers, without any network.
+
+    Returns one row per request with the number of calls and the last answer. Timeouts, throttling and server errors
+    are retried; a status of 200 is a success, whatever the body holds.
+    """
     answers = replay(read_responses(spark, data_dir, "weather"), REQUEST_COLUMNS)
     landed = Warehouse(spark, root).record("landing/weather_replay", answers, "replay")
     return landed.selectExpr(*REQUEST_COLUMNS, "calls", "response_id", *_OUTCOME)

@@ -86,7 +86,11 @@ def fx_to_csv(
     root: str | None = None,
     offline: bool = False,
 ) -> DataFrame:
-    """Export the landed rates that each feed lists, stamped with lineage, and return the export as read back."""
+    """Export every landed observation of a currency that its feed lists, and return the export as it reads back.
+
+    This is a record of what arrived, so repeats and odd dates stay. Each row gets its feed's base currency and source
+    system, the run time and an id of its own.
+    """
     feeds = read_table(spark, data_dir, "feed_contracts")
     responses = None if offline else read_responses(spark, data_dir, "fx")
     return run_fx(Warehouse(spark, root), replace(contract, medium="CSV"), feeds, responses, run_time, offline)
@@ -95,14 +99,21 @@ def fx_to_csv(
 def fx_offline_to_csv(
     spark: SparkSession, data_dir: str, contract: Contract = FX, run_time: datetime = RUN_TIME, root: str | None = None
 ) -> DataFrame:
-    """Run the rate export without the service, on placeholder rates for every feed, currency and day."""
+    """Run the rate export on placeholder rates, to try out its consumers without the service.
+
+    Each rate feed yields a row for every listed currency and every day of its window, weekends included.
+    """
     return fx_to_csv(spark, data_dir, contract, run_time, root, offline=True)
 
 
 def fx_to_warehouse(
     spark: SparkSession, data_dir: str, contract: Contract = FX, run_time: datetime = RUN_TIME, root: str | None = None
 ) -> DataFrame:
-    """Merge the landed rates that each feed lists, through staging, into the final rate table."""
+    """Bring the final rate table up to date with the landed answers, and return its current rows.
+
+    For each day and listed currency the most recently fetched observation counts, even if it has no rate.
+    Observations without a real date or a base currency go to quarantine.
+    """
     warehouse = Warehouse(spark, root)
     warehouse.final(contract).create(adopt=table_path(data_dir, "fx_facts"))
     warehouse.sources().create(adopt=table_path(data_dir, "source_systems"))
@@ -114,7 +125,10 @@ def fx_to_warehouse(
 def fx_response_quarantine(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, root: str | None = None
 ) -> DataFrame:
-    """Set aside every rate answer that holds no observations, with its untouched body and the reason."""
+    """Keep the rate answers that hold no observations for inspection, and return them with the reason.
+
+    The quarantine table has their bodies exactly as they landed.
+    """
     failed = unusable(fx.parse(read_responses(spark, data_dir, "fx", keep_copies=True))).distinct()
     held = Warehouse(spark, root).record("quarantine/fx_responses", failed, run_label(FX.name, run_time))
     return held.select("response_id", "contract_id", "fetched_at", "http_status", "reason")

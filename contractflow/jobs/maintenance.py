@@ -26,7 +26,11 @@ ID_COLUMNS = {"source_systems": "source_id", "weather_facts": "id", "fx_facts":
 def source_resolve(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, root: str | None = None
 ) -> DataFrame:
-    """Resolve each feed to its id in the source dimension, registering the systems that are seen for the first time."""
+    """Return each feed with the id of its source system, adding new systems to the dimension first.
+
+    Names must match exactly. New ones continue after the highest stored id, and stored rows never change, so facts
+    that refer to them stay valid.
+    """
     dimension = Warehouse(spark, root).sources().create(adopt=table_path(data_dir, "source_systems"))
     feeds = read_table(spark, data_dir, "feed_contracts").select("contract_id", "source_system")
     before = source_ids(dimension.read()).withColumnRenamed("source_id", "stored_source_id")
@@ -38,7 +42,11 @@ def source_resolve(
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give gap-free, reproducible ids, by date and then city, to the delivered keys that the final table lacks."""
+    """Reserve ids for the delivered cities and days that the final table doesn't hold yet.
+
+    They continue after the highest stored id in order of date and city, so the same input gives the same ids on any
+    cluster.
+    """
     facts = read_table(spark, data_dir, "weather_facts")
     delivered = valid_typed(read_table(spark, data_dir, "weather_raw"), WEATHER.key_fields)
     # One aggregate over both sides does the work of two distincts and an anti join.
@@ -54,7 +62,10 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def id_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the highest id in use and the next free one for the source dimension and both final tables."""
+    """Return the size, the highest id and the next free id of each table that has ids.
+
+    An empty table reports 1 for both, the id that its first row will get.
+    """
     return stack(
         *(
             read_table(spark, data_dir, name).selectExpr(
@@ -81,7 +92,11 @@ def compact(table: Table, removed: Table, keys: Sequence[str]) -> DataFrame:
 
 
 def fact_compaction(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Rewrite the final weather table by month and without repeated business keys, and sum up each month."""
+    """Lay the final weather table out by month and move its outdated duplicates to a side table.
+
+    Afterwards a merge needs to read only the months that it changes. Returns one row per month, counted from what was
+    written.
+    """
     warehouse = Warehouse(spark, root)
     final = warehouse.final(WEATHER).create(adopt=table_path(data_dir, "weather_facts"))
     removed = compact(final, warehouse.table(f"removed/{WEATHER.table}", final.schema), WEATHER.keys)

@@ -143,6 +143,10 @@ def _log_lines(report: DataFrame, run_time: datetime) -> DataFrame:
 def nightly_contract_run(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, root: str | None = None
 ) -> DataFrame:
-    """Run every registered feed, send its rows to staging or to CSV by its medium, and report each outcome."""
+    """Deliver the landed answers of all registered feeds, and return one line of results per contract.
+
+    A contract's medium decides between staging and CSV. One without a usable kind, medium or target is reported as
+    such and delivers nothing.
+    """
     responses = {kind: read_responses(spark, data_dir, kind) for kind in ("weather", "fx")}
     return run_all(Warehouse(spark, root), read_table(spark, data_dir, "feed_contracts"), responses, run_time)

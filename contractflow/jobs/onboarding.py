@@ -224,6 +224,10 @@ def read_feed(warehouse: Warehouse, contract_id: int) -> DataFrame:
 def generic_contract_load(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, root: str | None = None
 ) -> DataFrame:
-    """Onboard every feed from its contract alone and merge its landed answers on its own business keys."""
+    """Load all feeds from nothing but their declarations, and return one line of results per contract.
+
+    The line has the feed's status and business keys, and how many answers failed, how many rows were rejected and
+    staged, and how many its final table now holds.
+    """
     responses = {kind: read_responses(spark, data_dir, kind) for kind in ("weather", "fx")}
     return load_feeds(Warehouse(spark, root), Registry.read(spark, data_dir), responses, run_time)

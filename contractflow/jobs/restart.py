@@ -87,7 +87,11 @@ class SuccessiveRuns:
 def weather_load_restart(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, root: str | None = None
 ) -> DataFrame:
-    """A recovery drill: merge the deliveries in three runs, break off the second after staging, and start again."""
+    """Rehearse a recovery: merge the deliveries in three runs, breaking off the second after staging.
+
+    Returns the current rows of the final table. ``times_merged`` and ``last_run`` show that each run took effect
+    exactly once; they are 0 for rows that no run touched.
+    """
     warehouse, deliveries = Warehouse(spark, root), read_table(spark, data_dir, "weather_raw")
     interrupted = SuccessiveRuns(warehouse, WEATHER_BY_RUN, deliveries, RUN_BOUNDARIES)
     interrupted.final.create(adopt=table_path(data_dir, "weather_facts"))

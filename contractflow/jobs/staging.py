@@ -52,9 +52,10 @@ class SharedStaging:
 def staging_reload(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, root: str | None = None
 ) -> DataFrame:
-    """Stage all batches by each contract's setting: empty its rows before every load, or keep appending.
+    """Stage the delivered batches by each contract's ``truncate_before_load``, and return what staging then holds.
 
-    Batches that a later one would wipe out again are never written.
+    A contract that empties staging keeps only the batch that began to arrive last, so its earlier ones are never
+    written. Other contracts keep all of theirs. Invalid rows go to quarantine.
     """
     warehouse, run = Warehouse(spark, root), run_time.isoformat()
     deliveries = read_table(spark, data_dir, "weather_raw")
@@ -83,7 +84,11 @@ def staging_reload(
 def constraint_check(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, root: str | None = None
 ) -> DataFrame:
-    """The gate before staging: count each batch's violations, stage the flawless batches and refuse the rest whole."""
+    """Admit only flawless batches to staging, and return each batch's violations and verdict.
+
+    A database would roll a whole insert back for one null key, overlong text or repeated key. Counting all faults
+    beforehand tells the sender everything at once.
+    """
     warehouse, run = Warehouse(spark, root), run_time.isoformat()
     deliveries = read_table(spark, data_dir, "weather_raw")
     checked = deliveries.select("row_id", "batch_id", "source", *WEATHER.keys).distinct()
@@ -100,7 +105,11 @@ def constraint_check(
 def audit_step_log(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, root: str | None = None
 ) -> DataFrame:
-    """Append to the step log how many rows each batch had received, rejected and staged, and return those lines."""
+    """Log for each batch and contract how many rows came in, were rejected and could be staged.
+
+    Any rejection is a warning, and a batch with nothing left to stage is an error. Returns the new lines as they read
+    back from the step log.
+    """
     deliveries = read_table(spark, data_dir, "weather_raw")
     reason = first_that_applies(row_rules(deliveries, WEATHER.core))
     steps = (

@@ -50,5 +50,9 @@ def parameter_problems(registry: Registry) -> DataFrame:
 
 
 def contract_parameter_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every contract that would fail for a missing or wrong parameter."""
+    """List what is wrong with each contract, so that its owner can fix it before a run fails on it.
+
+    A contract has one row per problem with its dates, target, address, locations or currencies, and none if it is
+    sound.
+    """
     return parameter_problems(Registry.read(spark, data_dir))

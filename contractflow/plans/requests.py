@@ -99,26 +99,37 @@ def fx_requests(contracts: DataFrame, service: str = RATE_SERVICE) -> DataFrame:
 def weather_request_plan(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, root: str | None = None
 ) -> DataFrame:
-    """Plan one weather request per location, ending five days before the run; refused locations go to quarantine."""
+    """Return the request that each location of a weather contract needs in this run.
+
+    It asks for the contract's variables over the contract's window, cut off where the archive is not yet complete.
+    Locations that get no request go to quarantine with the reason.
+    """
     planned, refused = weather_requests(Registry.read(spark, data_dir), run_time)
     Warehouse(spark, root).quarantine("locations", refused, run_time.isoformat())
     return planned
 
 
 def weather_request_refusals(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """List the locations of weather contracts for which no request can be planned, with the reason."""
+    """List the locations of weather contracts that get no request in this run, with the reason.
+
+    Their cities would otherwise just go missing from the facts.
+    """
     return weather_requests(Registry.read(spark, data_dir), run_time)[1]
 
 
 def fx_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan one request per rate contract, covering all currencies against its base."""
+    """Return the series key and the address that each rate contract with a base and a sound window will call.
+
+    One call brings all currencies against the base, however many the contract lists.
+    """
     return fx_requests(read_table(spark, data_dir, "feed_contracts"))
 
 
 def weather_backfill_plan(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Turn the days that a contract wants and the final table lacks into the fewest date ranges.
+    """Return the date ranges that each weather contract still has to fetch for each of its cities.
 
-    A city's gaps are found once and clipped to each contract's window; no window is expanded into days.
+    Each range is as long as it can be, so it takes the fewest requests. A city's gaps are found once and clipped to
+    each contract's window; no window is expanded into days.
     """
     registry = Registry.read(spark, data_dir)
     cities = registry.locations.where("city IS NOT NULL").select("contract_id", "city")

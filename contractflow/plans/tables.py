@@ -108,12 +108,19 @@ def refuse_drift(findings: DataFrame) -> None:
 
 
 def table_provision_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the full layout of every staging and final table that the database still lacks."""
+    """Return the columns, in order and with their SQL types, of the tables that have yet to be created.
+
+    Final tables get an id and lineage columns around the declared ones, staging tables a source label.
+    """
     return missing_tables(Registry.read(spark, data_dir), read_table(spark, data_dir, "catalog_columns"))
 
 
 def schema_drift(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Report missing columns, wrong types and wrong nullability for all contracts; if ``strict``, raise on any."""
+    """List the declared columns that the database's tables lack or define differently.
+
+    Tables are never altered to fit, so each finding is a load that would fail. With ``strict`` any finding raises a
+    ``ContractError``.
+    """
     findings = drift(Registry.read(spark, data_dir), read_table(spark, data_dir, "catalog_columns"))
     if strict:
         refuse_drift(findings)

@@ -26,7 +26,10 @@ _LABELS = ["atr_month", "atr_week", "atr_week_iso"]
 
 
 def calendar_enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every order its date's parts, names, period bounds and report formats, without a join or a shuffle."""
+    """Give every order the calendar attributes of its date.
+
+    They are computed in place, which needs no join and also works for dates that the calendar table lacks.
+    """
     orders = read_table(spark, data_dir, "orders").selectExpr("o_orderkey", "CAST(o_orderdate AS date) AS ordered")
     return orders.selectExpr("o_orderkey", *calendar_columns("ordered", *_DATE_ATTRIBUTES))
 
@@ -42,7 +45,10 @@ def _shipping_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_week_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give week numbers and week bounds of the shipping dates under each possible first day of the week."""
+    """Show for each shipping date how its week would be counted if weeks began on each of the seven days.
+
+    This reveals which figures move before a reporting convention is changed. The ISO week and the weekend never do.
+    """
     return (
         _shipping_days(spark, data_dir)
         .selectExpr("ship_date", f"explode(sequence({MONDAY}, {SUNDAY})) AS week_start", "line_count")
@@ -51,7 +57,10 @@ def calendar_week_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_label_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the line items by the calendar's month, week and ISO week labels."""
+    """Sum up the line items under each of the three labels that reports group by.
+
+    The kinds of label each cover all lines, so their totals agree.
+    """
     days = _shipping_days(spark, data_dir)
     return (
         days.selectExpr("*", *calendar_columns("ship_date", *_LABELS))
@@ -68,7 +77,10 @@ def calendar_label_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_coverage(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Report per year whether the stored calendar covers the wanted years and the facts, inner gaps included."""
+    """Show per year which days the stored calendar lacks and how many facts fall on them.
+
+    The check before a load looks only at the first and last year; this also finds the holes in between.
+    """
     start, end = wanted_years(run_time)
     dates = stack(
         read_table(spark, data_dir, "calendar_days").selectExpr("date_id AS date", "true AS stored"),
@@ -99,7 +111,10 @@ def calendar_coverage(spark: SparkSession, data_dir: str, run_time: datetime = R
 
 
 def calendar_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per calendar attribute the stored days on which it is wrong, and the facts that reports get wrong by it."""
+    """Show per calendar attribute on how many stored days it is null or wrong, and how many facts fall on those.
+
+    It tells whether a recomputation would change anyone's report.
+    """
     facts = stack(*(read_table(spark, data_dir, name).select("date") for name in ("weather_facts", "fx_facts")))
     attributes = calendar_attributes("date_id")
     checks = ", ".join(f"'{name}', {name} IS NULL, NOT ({name} <=> ({right}))" for name, right in attributes.items())

@@ -33,7 +33,10 @@ DELIVERY_ORDER = ("received_at", "row_id")
 
 
 def weather_align_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring every delivered row into the staging layout: its contract's label, then the typed contract columns."""
+    """Show every delivered row as staging would hold it, typed and under its contract's label.
+
+    Nothing is dropped yet, so invalid and repeated rows can be inspected. Rows of unknown contracts have no label.
+    """
     feeds = read_table(spark, data_dir, "feed_contracts")
     labelled = with_source_label(read_table(spark, data_dir, "weather_raw"), feeds)
     return align_staging(labelled, WEATHER, lead=["row_id"])
@@ -42,7 +45,11 @@ def weather_align_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_align_final(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, root: str | None = None
 ) -> DataFrame:
-    """Bring every delivered row into the final layout, where a failed cast empties and logs a batch's whole column."""
+    """Show every delivered row in the final layout, under the strict rule for integer columns.
+
+    One fractional weather code discredits the codes of its whole batch: they become null, the rows are flagged and
+    the batch is logged.
+    """
     deliveries = read_table(spark, data_dir, "weather_raw")
     failures, _ = checkpoint_lookup(failed_casts(deliveries, WEATHER.core, "batch_id"))
     lines = failures.selectExpr("batch_id", "explode(failed_columns) AS name").selectExpr(
@@ -60,14 +67,21 @@ def weather_align_final(
 
 
 def source_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label the batches that arrived without any source, and leave partly labelled batches as they are."""
+    """Return each delivered row's source after labelling the batches that came without any.
+
+    Staging requires a source, and some senders never fill it in.
+    """
     deliveries = read_table(spark, data_dir, "weather_raw")
     labels = source_labels(read_table(spark, data_dir, "feed_contracts"))
     return backfill_source(deliveries, labels, "batch_id").select("row_id", "batch_id", "source", "backfilled")
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack flattened answers and flat deliveries by column name into one typed weather set, keeping duplicates."""
+    """Put the days of the landed answers and the flat deliveries into one typed table.
+
+    Columns are matched by name, and those that only one side has are null on the other. Nothing is merged; ``origin``
+    and ``origin_id`` lead back to the input.
+    """
     parsed = weather.parse(read_responses(spark, data_dir, "weather", keep_copies=True))
     answered = weather.flatten(parsed, [*WEATHER.values, "station_note"])
     stacked = stack(
@@ -80,10 +94,10 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_loss_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per contract and column the delivered values that the lenient casts turn into null.
+    """Show per contract and column how many cells came as null, were typed, or were lost to the casts.
 
-    Rows are first counted by their pattern of nulls and lost texts. Most share one pattern, so only few rows are
-    left to be turned into one row per column.
+    Lenient casts hide a changed format; the most frequent lost text gives it away. Rows are first counted by their
+    pattern of nulls and losses. Most share one, so few are left to be turned into a row per column.
     """
     deliveries = read_table(spark, data_dir, "weather_raw")
     casts = typed_values(deliveries, [field for field in WEATHER.core if field.base_type != "string"])
@@ -112,7 +126,10 @@ def cast_loss_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the delivered rows per city of each batch, per batch and in total."""
+    """Count everything that was delivered, per city of each batch, per batch and in total.
+
+    Repeated and invalid rows count too, so the figures can be held against the sender's.
+    """
     per_city = (
         read_table(spark, data_dir, "weather_raw")
         .groupBy("batch_id", "city")
@@ -135,7 +152,11 @@ def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview a merge: whether each delivered key would be inserted, updated or unchanged, and in which columns."""
+    """Do a dry run of merging the deliveries into the final table.
+
+    Returns each valid delivered city and day with its winning row, the stored row that it would meet, and the
+    variables in which the two differ.
+    """
     delivered = valid_typed(read_table(spark, data_dir, "weather_raw"), WEATHER.core, DELIVERY_ORDER)
     stored = latest(read_table(spark, data_dir, "weather_facts"), WEATHER.keys, ["id"])
     differing = ", ".join(
@@ -157,6 +178,10 @@ def weather_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep what merges overwrite: every version of each city's day, with the period in which it was current."""
+    """Return every version that the deliveries gave of each city's day, and from when to when it held.
+
+    The final table keeps only the last one, so this is the place to explain why an old report differs. A delivery
+    that changes no value prolongs the version.
+    """
     delivered = valid_typed(read_table(spark, data_dir, "weather_raw"), WEATHER.core, DELIVERY_ORDER)
     return versions(delivered, WEATHER.keys, DELIVERY_ORDER, WEATHER.values)

@@ -40,7 +40,11 @@ def daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stored weather rows that have the right types but cannot be physically right, rule by rule."""
+    """List each stored weather row once for every rule of physics that it breaks.
+
+    Such rows, with a minimum above the maximum for example, pass all type checks. Values that are null or not finite
+    break no rule.
+    """
     return (
         conform(read_table(spark, data_dir, "weather_facts"), WEATHER.core, lead=["id"])
         .where(" OR ".join(_IMPLAUSIBLE.values()))
@@ -49,7 +53,10 @@ def weather_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find cities that differ as stored but would collide in a database that ignores case and trailing spaces."""
+    """List the groups of city spellings that differ only in case or trailing spaces.
+
+    Many databases take those for one key, so moving the table there would collide on the days that two of them share.
+    """
     days = (
         read_table(spark, data_dir, "weather_facts")
         .groupBy("city", "date")
@@ -72,9 +79,11 @@ def city_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit both final tables for references that resolve to nothing and for business keys stored more than once.
+    """List what the final tables refer to in vain, and the series that hold a day twice.
 
-    Facts are counted per referenced value before any join, so a join sees each value once however hot it is.
+    Nothing enforces these keys in Parquet. Each unknown source, uncovered date, unlisted series or repeating series
+    comes with its number of rows and an id to start looking at. Facts are counted per value before any join, so a
+    join sees each value once however hot it is.
     """
     facts = stack(
         *(

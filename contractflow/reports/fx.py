@@ -26,7 +26,10 @@ JUMP_LOG_RETURN = 0.1
 
 
 def fx_daily_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn working-day rates into a rate for every calendar day by carrying the last one forward."""
+    """Give each series a rate on every day between its first and last quote, weekends included.
+
+    A day without a quote takes the last one, and says how old that is and whether a quote was due.
+    """
     return carry_forward(daily_rates(spark, data_dir), SERIES).selectExpr(
         *SERIES,
         "day AS date",
@@ -38,7 +41,10 @@ def fx_daily_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fx_period_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the opening, closing, average and extreme rates of each series per month, quarter and year."""
+    """Sum up each series per month, quarter and year, for closing the books.
+
+    Only quoted days count, so weekends don't weigh on the average.
+    """
     return (
         daily_rates(spark, data_dir)
         .selectExpr("*", "explode(array('month', 'quarter', 'year')) AS period_kind")
@@ -58,10 +64,10 @@ def fx_period_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def fx_convert_events(
     spark: SparkSession, data_dir: str, currencies: Sequence[str] = REPORTING_CURRENCIES
 ) -> DataFrame:
-    """Convert the events' amounts into the reporting currencies at the latest rate that is at most a week old.
+    """Express each event's amount in the reporting currencies, at the last rate known on its day.
 
-    Rates are laid out by day first. The as-of join is then a lookup in a few rows per calendar day, and the events
-    are not shuffled.
+    A rate older than a week is not used. Rates are laid out by day first, so the as-of join becomes a lookup in a few
+    rows per calendar day and the events are not shuffled.
     """
     quoted = daily_rates(spark, data_dir).where(
         f"base_currency = {literal(HOME_CURRENCY)} AND currency IN ({literals(currencies)})"
@@ -87,7 +93,7 @@ def fx_convert_events(
 
 
 def fx_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive daily rates between the currencies that a contract lists together, through their common base.
+    """Quote the currencies of each contract's list against each other, on the days that they share a base.
 
     Pairs come from the lists, each once, and look up their two rates. The rates of a day are never paired blindly.
     """
@@ -112,7 +118,10 @@ def fx_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fx_rate_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each rate's move from the previous quote and its recent volatility, and flag suspicious jumps."""
+    """Flag the quotes that moved by more than about a tenth, which is more often a slipped decimal than news.
+
+    Each quote comes with its log return and, for comparison, the volatility of the twenty returns before it.
+    """
     recent = (
         f"OVER (PARTITION BY {', '.join(SERIES)} ORDER BY date "
         f"ROWS BETWEEN {VOLATILITY_RETURNS} PRECEDING AND 1 PRECEDING)"
@@ -130,7 +139,11 @@ def fx_rate_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fx_base_chain_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Express every stored rate against EUR by following that day's chain of base currencies, however long."""
+    """Convert rates that are quoted against other currencies into rates against the home currency.
+
+    Each rate is multiplied along that day's chain of bases. A chain that ends nowhere is reported as broken, and one
+    that returns to itself as circular.
+    """
     steps = daily_rates(spark, data_dir).selectExpr(
         "date", "currency AS node", "base_currency AS next", "exchange_rate AS factor"
     )

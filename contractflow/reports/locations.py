@@ -19,7 +19,11 @@ _POINT = f"{point('latitude', 'longitude')} AS point"
 
 
 def location_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the locations of all contracts that are in effect the same site, so that each site is fetched once."""
+    """Assign every location to a site: the locations that are linked by steps of at most a kilometre.
+
+    Contracts list one place under many names and slightly different coordinates, and one request could serve them
+    all. A location without valid coordinates is a site by itself.
+    """
     locations = read_table(spark, data_dir, "feed_locations")
     placed = locations.where(HAS_POINT).selectExpr("location_id", "contract_id", _POINT)
     clustered = clusters_within(placed, SAME_SITE_KM)
@@ -35,7 +39,11 @@ def location_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def weather_neighbour_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill each missing daily temperature from the nearest other city that reported on the same day."""
+    """Offer a stand-in for each stored day without a mean temperature: that of the nearest city which has one.
+
+    Cities more than 50 km away don't qualify, so some days get no offer. A city lies where it was first listed with
+    valid coordinates.
+    """
     points = (
         read_table(spark, data_dir, "feed_locations")
         .where(HAS_POINT)

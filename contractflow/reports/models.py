@@ -185,8 +185,9 @@ def city_climate_clusters(spark: SparkSession, data_dir: str, groups: int = CLIM
 
     points = profiles.select(_vector(axes).alias("features"))
     model = KMeans(k=groups, maxIter=100, tol=0.01, seed=_SEED).fit(points)
-    centres = [centre.tolist() for centre in model.clusterCenters()]
-    # Seeding works on a sample, which can hold too few different points. The farthest points make up for that.
+    found = zip(model.clusterCenters(), model.summary.clusterSizes, strict=False)
+    centres = [centre.tolist() for centre, size in found if size]
+    # Seeding works on a sample and clusters can run empty. The farthest points make up for missing centres.
     while len(centres) < groups:
         farthest = f"max(struct(array_min({_distances(axes, centres)}), array({', '.join(axes)})))"
         distance, place = profiles.selectExpr(farthest).first()[0]

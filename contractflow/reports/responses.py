@@ -17,7 +17,10 @@ from contractflow.sources.tables import read_responses, read_table
 
 
 def weather_with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed daily rows for each location, straight from the landed answers, with their week and weekend flag."""
+    """Turn the usable weather answers into typed rows per day, ready to be grouped by week or weekend.
+
+    This looks at what has landed without loading it, so days that several answers hold appear once for each.
+    """
     days = weather.flatten(weather.parse(read_responses(spark, data_dir, "weather")), WEATHER.values)
     lead = ["response_id", "day_index", "city", "latitude", "longitude"]
     typed = conform(days, [field for field in WEATHER.core if field.name not in lead], lead)
@@ -25,7 +28,11 @@ def weather_with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contract_driven_conform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type every delivered cell by its own contract's declaration, for all contracts at once, one row per cell."""
+    """Return one row per answered day and declared variable, typed as that answer's own contract declares it.
+
+    Contracts differ in their columns and types, so no single wide table could hold them all. The value is in the
+    column for its type.
+    """
     declared = declared_columns(read_table(spark, data_dir, "contract_columns"), VALUE_ROLES)
     cells = f"if(base_type = 'string', {weather.cells_as_written('column_name')}, {weather.cells('column_name')})"
     return (
@@ -43,7 +50,10 @@ def contract_driven_conform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the weather requests that never got a usable answer, so that the next run repeats only those."""
+    """List the weather requests for which every attempt failed or brought an unusable body.
+
+    The number of attempts and the last status help to tell an outage from a request that will never work.
+    """
     return (
         weather.parse(read_responses(spark, data_dir, "weather", keep_copies=True))
         .selectExpr(*weather.REQUEST_COLUMNS, "response_id", "fetched_at", "http_status", "reason IS NULL AS usable")
@@ -62,7 +72,11 @@ def fetch_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per contract the declared variables that the service left out and the undeclared ones that it sent."""
+    """List per contract the variables on which the service's answers and the declaration disagree.
+
+    Loads fill missing variables with nulls and drop extra ones without complaint, so this is where a renamed variable
+    shows, and since when.
+    """
     ignored = f"array({literals(['time', *weather.CONTEXT_COLUMNS])})"
     declared = (
         read_table(spark, data_dir, "contract_columns")
@@ -89,7 +103,10 @@ def payload_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fx_allowlist_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per contract the currencies that its list keeps, those it drops, and listed ones that never arrived."""
+    """Compare each contract's list of currencies with what its answers held.
+
+    A currency is kept, dropped, or never delivered; the last usually means a misspelled code.
+    """
     feeds = read_table(spark, data_dir, "feed_contracts")
     observed = (
         fx.flatten(fx.parse(read_responses(spark, data_dir, "fx")))

@@ -35,7 +35,10 @@ USUAL_LOADS, FEWEST_LOADS = 7, 3
 
 
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild each feed's runs from a log without run ids: a run lasts from one start line to the next."""
+    """Return each run of each feed with its duration, its warnings and errors, and how it ended.
+
+    The log has no run ids, so a run is taken to last from one start line of its contract to the next.
+    """
     lines = (
         read_table(spark, data_dir, "run_logs")
         .where("contract_name IS NOT NULL")
@@ -63,7 +66,11 @@ def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_signatures(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
-    """Group warnings and errors by their first line without its numbers, and give each source's most frequent."""
+    """Return the kinds of warning and error that each source system causes most often.
+
+    Messages are reduced to their first line with all numbers masked, so that the same fault counts as one however its
+    details vary.
+    """
     signature = "regexp_replace(substring_index(step, chr(10), 1), '[0-9]+', '#') AS signature"
     place = "row_number() OVER (PARTITION BY source_system ORDER BY line_count DESC, signature) AS place"
     return (
@@ -83,7 +90,10 @@ def error_signatures(spark: SparkSession, data_dir: str, top: int = 5) -> DataFr
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check per feed and day that the row counts which the runs logged match the rows that arrived."""
+    """Compare per contract name and day the rows that runs claim to have received with those that are there.
+
+    A day that only one side knows is listed too, since a lost load leaves no rows to compare.
+    """
     logged = (
         read_table(spark, data_dir, "run_logs")
         .where("step = 'BATCH RECEIVED' AND contract_name IS NOT NULL")
@@ -115,7 +125,10 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_freshness(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Show how far each contracted city or currency lags behind, and where its next load should start."""
+    """Show for each contract's cities or currencies how many days the final table is behind what is due.
+
+    ``next_start`` is where an incremental load should begin, and null if there is nothing to fetch.
+    """
     registry = Registry.read(spark, data_dir)
     reachable = f"if(feed_kind = 'weather', {literal(last_complete_day(run_time))}, {literal(run_time.date())})"
     dated = registry.contracts.where("date_start IS NOT NULL AND date_end IS NOT NULL").selectExpr(
@@ -143,7 +156,10 @@ def feed_freshness(spark: SparkSession, data_dir: str, run_time: datetime = RUN_
 
 
 def row_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the loads that staged under half or over twice the median of their feed's last seven loads."""
+    """Compare the size of each load with the median of its feed's seven loads before.
+
+    Under half of that is low and over twice is high. A feed's first three loads have no history yet.
+    """
     columns = ["log_id", "contract_name", "execution_date", "row_count"]
     loads = (
         read_table(spark, data_dir, "run_logs")

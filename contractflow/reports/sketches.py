@@ -26,7 +26,10 @@ _DISTINCT_PRECISION = 14
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the main measures of each source with approximate percentiles, to notice shifts and unit errors."""
+    """Estimate percentiles of the main measures for each source.
+
+    A source that reports in other units stands out against the rest. Each estimate is a value that really occurs.
+    """
     shares = f"array({', '.join(str(pct / 100) for pct in PERCENTILES)})"
     profiles = [
         f"struct(count({finite(name)}) AS value_count, "
@@ -44,7 +47,10 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the different cities and business keys delivered per month and overall, to size merges."""
+    """Estimate how many different cities and keys were delivered, per month of arrival and overall.
+
+    The keys give the size of a merge, and their distance from the row count shows how much is fetched again.
+    """
     deliveries = read_table(spark, data_dir, "weather_raw")
     monthly = (
         conform(deliveries, WEATHER.key_fields, trail=["trunc(CAST(received_at AS date), 'month') AS month"])
@@ -69,7 +75,7 @@ def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_cities(spark: SparkSession, data_dir: str, percent: int = 1) -> DataFrame:
-    """Find the cities with at least ``percent`` of all deliveries, without counting every city.
+    """Find the cities that make up at least one percent of all deliveries, and so skew any work by city.
 
     A frequent-items sketch names at most ``200 / percent`` candidates, among them every hot city. A second pass
     counts only those and lumps the rest together, so both passes end in a few hundred rows at any scale.

@@ -17,7 +17,10 @@ SHORTEST_SPELL_DAYS = 5
 
 
 def weather_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the daily weather up to each city's months."""
+    """Sum up each city's months: temperatures, precipitation and the most common weather.
+
+    ``missing_days`` says how far a month's totals can be trusted.
+    """
     hottest = "min(if(temperature_2m_max IS NULL, NULL, struct(-temperature_2m_max, date))).date"
     return (
         daily_weather(spark, data_dir)
@@ -43,7 +46,10 @@ def weather_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_rolling_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each city's day its trailing 7-day and 30-day measures and the change from a year earlier."""
+    """Put each city's day in context: its last 7 and 30 days, and the same day a year before.
+
+    Periods are counted in calendar days, so a gap in the data thins them out instead of stretching them.
+    """
     week, month = trailing_days(CITY, 7), trailing_days(CITY, 30)
     same_day = "OVER (PARTITION BY city, month(date), day(date) ORDER BY date)"
     change = f"temperature_2m_mean - lag(temperature_2m_mean) {same_day}"
@@ -66,7 +72,10 @@ def weather_rolling_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each day's temperature against its city's normal for that month, to spot extreme days and bad loads."""
+    """Show how far each day's temperature lies from what is normal for its city in that month of the year.
+
+    A large score is extreme weather or a bad load. There is none where the normal rests on too few or all equal days.
+    """
     season = "(temperature_2m_mean) OVER (PARTITION BY city, month)"
     scorable = f"reference_days >= {FEWEST_DAYS_FOR_SCORE} AND spread > 0"
     return (
@@ -83,7 +92,10 @@ def weather_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every city's spells of five or more dry days in a row."""
+    """List the stretches of at least five days in which a city had under a millimetre of precipitation a day.
+
+    A day about which nothing is known ends a spell, so none is longer than the data can prove.
+    """
     dry = daily_weather(spark, data_dir).where(f"precipitation_sum >= 0 AND precipitation_sum < {DRY_BELOW_MM}")
     return (
         with_streak(dry, CITY)
@@ -100,7 +112,11 @@ def weather_dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_gap_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each city's temperature on a gap-free daily calendar, drawing a straight line across every hole."""
+    """Give each city a temperature for every day of its history, for uses that cannot cope with gaps.
+
+    Days between two observed ones lie on the straight line between them and say how wide the gap was. Nothing is
+    extrapolated.
+    """
     stored = (
         daily_weather(spark, data_dir)
         .selectExpr("city", "date", "temperature_2m_mean AS value")

@@ -87,7 +87,10 @@ def sort_deliveries(
 def stream_weather_upsert(
     spark: SparkSession, data_dir: str, root: str | None = None, increments: int = INCREMENTS
 ) -> DataFrame:
-    """Keep the final weather table current from a stream of deliveries; a late old row never overwrites a newer."""
+    """Replay the deliveries as a stream into the final table, and return its current rows.
+
+    Each row remembers its delivery, so the most recently received one wins even if it is streamed first.
+    """
     warehouse = Warehouse(spark, root)
     streamed_final(warehouse, LIVE_WEATHER).create(adopt=table_path(data_dir, "weather_facts"))
     deliveries = replay_table(warehouse, data_dir, "weather_raw", increments)
@@ -98,7 +101,10 @@ def stream_weather_upsert(
 def stream_conform_quarantine(
     spark: SparkSession, data_dir: str, root: str | None = None, increments: int = INCREMENTS
 ) -> DataFrame:
-    """Type and validate deliveries as they arrive, and report whether each went to staging or to quarantine."""
+    """Replay the deliveries as a stream into staging and quarantine, and return where each row went.
+
+    ``lost_cells`` counts the values that the casts turned into null, which alone don't reject a row.
+    """
     warehouse = Warehouse(spark, root)
     deliveries = replay_table(warehouse, data_dir, "weather_raw", increments)
     sort_deliveries(warehouse, deliveries, read_table(spark, data_dir, "feed_contracts")).awaitTermination()

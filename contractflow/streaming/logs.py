@@ -100,7 +100,10 @@ def overdue_runs(warehouse: Warehouse, now: datetime | None = None) -> DataFrame
 def stream_log_windows(
     spark: SparkSession, data_dir: str, root: str | None = None, increments: int = INCREMENTS
 ) -> DataFrame:
-    """Monitor the run log: lines, warnings, errors and staged rows per source system over a sliding hour."""
+    """Replay the run log as a stream, and return each source system's totals per hour, every half hour.
+
+    Overlapping windows keep a burst of errors from being split in two at the full hour.
+    """
     warehouse = Warehouse(spark, root)
     count_windows(warehouse, replay_table(warehouse, data_dir, "run_logs", increments)).awaitTermination()
     return window_totals(warehouse)
@@ -109,7 +112,10 @@ def stream_log_windows(
 def stream_run_timeouts(
     spark: SparkSession, data_dir: str, root: str | None = None, increments: int = INCREMENTS
 ) -> DataFrame:
-    """Raise an alert from the live log for every run that starts and doesn't end within an hour."""
+    """Replay the run log as a stream, and return the starts that no end of their contract followed within an hour.
+
+    A run that hangs logs no error, so only the missing end reveals it.
+    """
     warehouse = Warehouse(spark, root)
     watch_runs(warehouse, replay_table(warehouse, data_dir, "run_logs", increments)).awaitTermination()
     return overdue_runs(warehouse)

@@ -125,7 +125,10 @@ def _join_up(spans: DataFrame) -> DataFrame:
 def stream_fx_ingest(
     spark: SparkSession, data_dir: str, root: str | None = None, increments: int = INCREMENTS
 ) -> DataFrame:
-    """Flatten rate answers as they land and append each allowed observation exactly once."""
+    """Replay the rate answers as a stream, and return the table of allowed observations that it appends to.
+
+    An answer that lands twice is ingested once. Revised observations from different answers all stay.
+    """
     warehouse = Warehouse(spark, root)
     responses = replay_table(warehouse, data_dir, "fx_responses", increments)
     ingest_rates(warehouse, responses, read_table(spark, data_dir, "feed_contracts")).awaitTermination()
@@ -135,7 +138,11 @@ def stream_fx_ingest(
 def stream_fetch_outages(
     spark: SparkSession, data_dir: str, root: str | None = None, increments: int = INCREMENTS
 ) -> DataFrame:
-    """Group failed weather calls into outages per source system as the answers land."""
+    """Replay the weather answers as a stream, and return each source system's outages.
+
+    Failed calls belong to one outage as long as no more than ten minutes lie between them, whatever succeeds
+    meanwhile.
+    """
     warehouse = Warehouse(spark, root)
     responses = replay_table(warehouse, data_dir, "weather_responses", increments)
     track_outages(warehouse, responses, read_table(spark, data_dir, "feed_contracts")).awaitTermination()
