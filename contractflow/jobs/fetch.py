@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contractflow.operators.conform import stack
 from contractflow.operators.dedupe import latest
+from contractflow.operators.numbering import number_where
 from contractflow.plans.requests import RATE_SERVICE, fx_requests, weather_requests, with_query_string
 from contractflow.runtime import RUN_TIME, as_struct
 from contractflow.sinks.warehouse import Warehouse
@@ -28,11 +30,12 @@ _OUTCOME = (
 
 @dataclass(frozen=True)
 class Service:
-    """How to reach the services."""
+    """How to reach the services, and after how much calling the answers so far are made safe."""
 
     transport: Transport = HttpTransport()
     policy: FetchPolicy = FetchPolicy()
     rate_url: str = RATE_SERVICE
+    seconds_per_landing: float = 900
 
 
 def planned_requests(registry: Registry, run_time: datetime, rate_url: str = RATE_SERVICE) -> DataFrame:
@@ -57,13 +60,18 @@ def land_answers(
 ) -> DataFrame:
     """Send the requests of a run, land the answers in ``landing/<name>`` and return each request with its answer.
 
-    An address that many contracts ask for is called once. Repeating a run calls only what has not succeeded yet.
+    An address that many contracts ask for is called once. A long fetch lands its answers in waves, and repeating a
+    run calls only what has not succeeded yet, so a failure costs at most one wave of a rationed service's calls.
     """
     requests = planned_requests(registry, run_time, service.rate_url)
     landing = warehouse.table(f"landing/{name}/{run_time:%Y%m%dT%H%M%S}", f"url string, {ANSWER_COLUMNS}, attempt int")
     succeeded = landing.read().where(f"http_status = {OK}")
-    pending = requests.select("url").distinct().join(succeeded, "url", "left_anti")
-    landing.append(fetch(pending, service.transport, service.policy).selectExpr("*", f"{landing.version} AS attempt"))
+    unanswered = requests.select("url").distinct().join(succeeded, "url", "left_anti")
+    pending, count = number_where(unanswered, "place", 0, "true")
+    wave = math.ceil(service.policy.calls_per_second * service.seconds_per_landing)
+    for first in range(0, count, wave):
+        urls = pending.where(f"place >= {first} AND place < {first + wave}").select("url")
+        landing.append(fetch(urls, service.transport, service.policy).selectExpr("*", f"{landing.version} AS attempt"))
     return requests.join(latest(landing.read(), ["url"], ["attempt"]).drop("attempt"), "url")
 
 

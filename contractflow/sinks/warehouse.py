@@ -71,8 +71,11 @@ class Warehouse:
         return table.read(label=label)
 
     def quarantine(self, name: str, rows: DataFrame, label: str) -> int:
-        """Set rows aside and return their number. Repeating a load with the same label doesn't repeat its rows."""
-        return self.table(f"quarantine/{name}", rows.schema.toNullable()).append(rows, label)
+        """Set rows aside and return their number. Repeating a load with the same label doesn't repeat its rows.
+
+        They are gathered first, because every task finds a few and would otherwise write a tiny file for them.
+        """
+        return self.table(f"quarantine/{name}", rows.schema.toNullable()).append(rows.hint("rebalance"), label)
 
     def read(self, name: str, label: str | None = None) -> DataFrame:
         """Any table of the warehouse by its path, such as ``quarantine/weather_responses``."""

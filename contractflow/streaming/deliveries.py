@@ -78,7 +78,7 @@ def sort_deliveries(
         side_by_side(
             warehouse.spark,
             lambda: tables["staging"].append(judged.where("reason IS NULL"), label),
-            lambda: tables["quarantine"].append(rejected, label),
+            lambda: tables["quarantine"].append(rejected.hint("rebalance"), label),
         )
 
     return start(warehouse, "weather_conform", deliveries, sort, every)

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from contractflow import cli
+from contractflow.catalog import entry_points
 from tests.tables import rows_of
 from tests.test_contract import EXAMPLES
 
@@ -16,7 +17,9 @@ def shared_session(spark, monkeypatch):
 
 def test_list_gives_each_purpose(capsys):
     cli.main(["list"])
-    assert "weather_dry_spells: Find every city's spells" in capsys.readouterr().out
+    purposes = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert set(purposes) == set(entry_points()) and "weather_to_warehouse" in purposes
+    assert all(purpose.endswith(".") for purpose in purposes.values())
 
 
 def test_run_passes_on_the_run_time_and_saves_the_result(spark, small_dir, tmp_path):

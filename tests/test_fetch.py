@@ -99,6 +99,21 @@ def test_an_address_is_called_once_for_all_contracts_and_readers(spark, warehous
     assert len(calls.read_text().splitlines()) == 2
 
 
+def test_a_fetch_that_breaks_off_keeps_the_waves_that_had_landed(spark, warehouse, tmp_path):
+    registry, calls = Registry.of(spark, example("weather_ports")), tmp_path / "calls"
+    sound = replace(weather_service(calls), seconds_per_landing=1e-9)
+
+    def answer_only_once(request, calls_made):
+        if calls.exists():
+            raise MemoryError("stopped by the test")
+        return sound.transport(request, calls_made)
+
+    with pytest.raises(Exception, match="stopped by the test"):
+        land_answers(warehouse, registry, RUN_TIME, replace(sound, transport=answer_only_once))
+    assert rows_of(land_answers(warehouse, registry, RUN_TIME, sound), "http_status") == [(200,), (200,)]
+    assert len(calls.read_text().splitlines()) == 2
+
+
 def test_all_registered_feeds_are_fetched(spark, small_dir, tmp_path):
     report = api_fetch_live(spark, small_dir, service=weather_service(tmp_path / "calls"))
     planned = planned_requests(Registry.read(spark, small_dir), RUN_TIME)
