@@ -9,8 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from contractflow.functions.text import listed
+from contractflow.operators.lookup import as_lookup
 
 
 def by_date(series: Sequence[str]) -> str:
@@ -40,17 +42,20 @@ def with_streak(rows: DataFrame, series: Sequence[str]) -> DataFrame:
     return rows.selectExpr("*", f"unix_date(date) - row_number() {by_date(series)} AS streak")
 
 
-def gaps(dates: DataFrame, wanted: DataFrame, series: Sequence[str]) -> DataFrame:
-    """The longest ranges ``gap_start`` to ``gap_end`` in which a ``wanted`` series has no date. Null is an open end.
+def missing_ranges(windows: DataFrame, stored: DataFrame, series: str) -> DataFrame:
+    """Cut each window ``start_date`` to ``end_date`` down to the longest ranges in which its series has no ``date``.
 
-    Every series gets a row with a null date, which sorts first and opens the gap before its first date. A series
-    without dates is then simply one gap with two open ends. ``dates`` may repeat.
+    The gaps of a series are found once, however many windows ask for it, and no window is expanded into days. Every
+    wanted series gets a null date, which sorts first and so opens the gap before its first stored one. A series
+    without dates is then simply one gap with two open ends. ``stored`` may repeat dates.
     """
-    origins = wanted.selectExpr(*series, "CAST(NULL AS date) AS date")
-    return (
-        dates.select(*series, "date")
-        .unionByName(origins)
+    gaps = (
+        stored.select(series, "date")
+        .unionByName(windows.selectExpr(series, "CAST(NULL AS date) AS date"))
         .distinct()
-        .selectExpr(*series, "date_add(date, 1) AS gap_start", f"date_sub(lead(date) {by_date(series)}, 1) AS gap_end")
-        .where("coalesce(gap_start <= gap_end, true)")
+        .selectExpr(series, "date_add(date, 1) AS _from", f"date_sub(lead(date) {by_date([series])}, 1) AS _to")
+        .where("coalesce(_from <= _to, true)")
     )
+    clipped = {"start_date": F.expr("greatest(start_date, _from)"), "end_date": F.expr("least(end_date, _to)")}
+    overlaps = windows.join(as_lookup(gaps), series).withColumns(clipped).where("start_date <= end_date")
+    return overlaps.select(*windows.columns)

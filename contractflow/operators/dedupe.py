@@ -30,7 +30,7 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 def split_shadowed(facts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows of a final table that have their key's highest ``id``, and the others.
 
-    Few keys of a final table repeat. Finding those shuffles only keys and ids, and the wide rows stay where they are.
+    Few keys of a final table repeat, so only those are looked up.
     """
     copies = facts.groupBy(*map(quoted, keys)).agg(F.expr("count(*) AS _copies"), F.expr("max(id) AS _highest"))
     repeated = as_lookup(copies.where("_copies > 1").drop("_copies"))
@@ -40,5 +40,5 @@ def split_shadowed(facts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Da
 
 
 def current(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's row with the highest ``id``."""
-    return split_shadowed(facts, keys)[0]
+    """The row of each key that counts in a final table: the one with the highest ``id``."""
+    return latest(facts, keys, ["id"])

@@ -7,12 +7,13 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contractflow.functions.dates import is_weekend
 from contractflow.functions.text import blank, first_that_applies, literal, literals
-from contractflow.operators.daily import gaps
+from contractflow.operators.daily import missing_ranges
 from contractflow.operators.lookup import as_lookup
 from contractflow.runtime import RUN_TIME
 from contractflow.sinks.warehouse import Warehouse
-from contractflow.sources.registry import VALUE_ROLES, Registry
+from contractflow.sources.registry import LISTED_CURRENCIES, VALUE_ROLES, Registry
 from contractflow.sources.tables import read_table
 from contractflow.sources.weather import CONTEXT_COLUMNS
 
@@ -128,22 +129,40 @@ def fx_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_backfill_plan(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Return the date ranges that each weather contract still has to fetch for each of its cities.
 
-    Each range is as long as it can be, so it takes the fewest requests. A city's gaps are found once and clipped to
-    each contract's window; no window is expanded into days.
+    Each range is as long as it can be, so that closing all gaps takes the fewest requests.
     """
     registry = Registry.read(spark, data_dir)
-    cities = registry.locations.where("city IS NOT NULL").select("contract_id", "city")
-    windows = _weather_windows(registry.contracts, run_time).where("start_date <= end_date")
+    cities = registry.locations.where("city IS NOT NULL").select("contract_id", "city").distinct()
+    windows = _weather_windows(registry.contracts, run_time).where("start_date <= end_date").drop("url")
+    missing = missing_ranges(cities.join(windows, "contract_id"), read_table(spark, data_dir, "weather_facts"), "city")
+    return missing.selectExpr("*", "datediff(end_date, start_date) + 1 AS days")
+
+
+def fx_backfill_plan(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Return the ranges of working days, up to the run, for which a contract's currency has no stored rate.
+
+    Rates are not quoted on weekends, so a weekend is no gap and doesn't split one either.
+    """
+    windows = (
+        read_table(spark, data_dir, "feed_contracts")
+        .where("feed_kind = 'fx' AND date_start <= date_end")
+        .selectExpr(
+            "contract_id",
+            f"explode({LISTED_CURRENCIES}) AS currency",
+            "date_start AS start_date",
+            f"least(date_end, {literal(run_time.date())}) AS end_date",
+        )
+    )
+    quoted_days = read_table(spark, data_dir, "fx_facts").where(f"NOT {is_weekend('date')}")
+    weekends = "(datediff(end_date, start_date) + weekday(start_date)) DIV 7"
     return (
-        cities.distinct()
-        .join(windows, "contract_id")
-        .join(as_lookup(gaps(read_table(spark, data_dir, "weather_facts"), cities, ["city"])), "city")
+        missing_ranges(windows, quoted_days, "currency")
         .selectExpr(
             "contract_id",
-            "city",
-            "greatest(start_date, gap_start) AS start_date",
-            "least(end_date, gap_end) AS end_date",
+            "currency",
+            f"if({is_weekend('start_date')}, next_day(start_date, 'Monday'), start_date) AS start_date",
+            "date_sub(end_date, greatest(weekday(end_date) - 4, 0)) AS end_date",
         )
         .where("start_date <= end_date")
-        .selectExpr("*", "datediff(end_date, start_date) + 1 AS days")
+        .selectExpr("*", f"int(datediff(end_date, start_date) + 1 - 2 * ({weekends})) AS working_days")
     )

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contractflow.contract import WEATHER
-from contractflow.functions.casts import typed_slots
+from contractflow.contract import FX, WEATHER
+from contractflow.functions.casts import as_date, typed_slots
 from contractflow.functions.dates import calendar_columns
 from contractflow.functions.text import literals
 from contractflow.operators.conform import conform, stack
+from contractflow.operators.sequences import versions
+from contractflow.operators.validate import valid_typed
+from contractflow.runtime import checkpoint
 from contractflow.sources import fx, weather
 from contractflow.sources.answers import usable
 from contractflow.sources.registry import LISTED_CURRENCIES, VALUE_ROLES, declared_columns
@@ -125,3 +128,38 @@ def fx_allowlist_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("count(response_id) AS responses"),
         )
     )
+
+
+def weather_answer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the usable weather answers whose days are not exactly those that were asked for.
+
+    Such an answer loads without complaint and still leaves holes, or overwrites days that it had no business with.
+    """
+    asked = "d BETWEEN start_date AND end_date"
+    return (
+        usable(weather.parse(read_responses(spark, data_dir, "weather", keep_copies=True)))
+        .selectExpr("response_id", *weather.REQUEST_COLUMNS, f"transform(daily['time'], t -> {as_date('t')}) AS days")
+        .selectExpr("*", f"filter(days, d -> {asked}) AS inside")
+        .selectExpr(
+            "response_id",
+            *weather.REQUEST_COLUMNS,
+            "greatest(datediff(end_date, start_date) + 1, 0) - array_size(array_distinct(inside)) AS missing_days",
+            "array_size(inside) - array_size(array_distinct(inside)) AS repeated_days",
+            f"array_size(filter(days, d -> NOT {asked})) AS unasked_days",
+            "array_size(filter(days, d -> d IS NULL)) AS unreadable_days",
+        )
+        .where("missing_days + repeated_days + unasked_days + unreadable_days > 0")
+        .distinct()
+    )
+
+
+def fx_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return every version that the rate answers gave of a listed currency's day, and from when to when it held.
+
+    Amounts converted before a revision used the rate of their time, which the final table no longer shows.
+    """
+    feeds = read_table(spark, data_dir, "feed_contracts").select("contract_id", "base_currency", "currencies")
+    observed = fx.allowed(fx.flatten(fx.parse(read_responses(spark, data_dir, "fx").join(feeds, "contract_id"))))
+    order = ["fetched_at", "response_id", "obs_index"]
+    # Versioning reads its input more than once, and the bodies should be parsed only once.
+    return versions(checkpoint(valid_typed(observed, FX.core, order)), FX.keys, order, FX.values)

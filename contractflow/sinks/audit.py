@@ -15,6 +15,7 @@ from contractflow.runtime import as_struct, local_frame, side_by_side
 from contractflow.sinks.files import Files
 
 logger = logging.getLogger("contractflow")
+logger.addHandler(logging.NullHandler())
 
 UNKNOWN = "N/A"
 

@@ -15,14 +15,14 @@ from contractflow import FX, WEATHER
 
 CITIES = [
     *["Hot"] * 8,
-    *("hot", "Hot ", " Hot", "HOT  ", "", "Åre", "Åre", "ÅRE", 'a,"b"', "two\nlines", "cr\r\nlf", "back\\slash"),
-    *("#1", "null", "x" * 255, "x" * 256, "\U0001f327" * 200, "Ａ", "\U00010000"),
+    *("hot", "Hot ", " Hot", "HOT  ", "", "Åre", "A\u030are", "ÅRE", 'a,"b"', "two\nlines", "cr\r\nlf", "back\\slash"),
+    *("#1", "null", "x" * 255, "x" * 256, "\U0001f327" * 200, "\uff21", "\U00010000"),
 ]
 CURRENCIES = ["USD", "USD", "GBP", "EUR", "usd", "AAA", "BBB", "CCC", "DDD", "", "Z" * 256]
 NUMBERS = [
     *["1.5"] * 12,
     *(None, "", " ", " 2.5 ", "+3.2", ".5", "7.", "1e1", "1.50", "-0.0", "0", "1e999", "-1E-999", "NaN", "inf", "1d"),
-    *("0x1F", "12,5", "−2", "٣", ".", "1e", "1.5\n", "9" * 400),
+    *("0x1F", "12,5", "−2", "\u0663", ".", "1e", "1.5\n", "9" * 400),
 ]
 CODES = [*["3"] * 40, None, "3.0", " 61 ", "1e1", "2147483647", "-2147483648", "2147483648", "x", "2.5", "1e999"]
 TIMES = [
@@ -217,7 +217,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             "level": pick(["INFO", "WARN", "warn", "ERROR", "Error", "WARN "]),
             "contract_name": pick([None, "shared", "shared", "", f"feed {random.randrange(6)}"]),
             "source_system": pick([None, *SYSTEMS]),
-            "step": pick([*steps, f"Row {number} of 7\r\nat 3", f"Code ٣{number}"]),
+            "step": pick([*steps, f"Row {number} of 7\r\nat 3", f"Code \u0663{number}"]),
             "row_count": pick([None, 0, 1, 2, 4, 5, 10, -3]),
         }
         for number in range(700)

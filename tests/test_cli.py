@@ -6,8 +6,8 @@ import pytest
 
 from contractflow import cli
 from contractflow.catalog import entry_points
+from tests.feeds import EXAMPLES
 from tests.tables import rows_of
-from tests.test_contract import EXAMPLES
 
 
 @pytest.fixture(autouse=True)

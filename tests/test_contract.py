@@ -1,20 +1,13 @@
 from __future__ import annotations
 
-import json
 from dataclasses import replace
 from datetime import date
-from pathlib import Path
 
 import pytest
 
 from contractflow import WEATHER, Contract, ContractError, Field
 from contractflow.sources.registry import Registry
-
-EXAMPLES = Path(__file__).parent.parent / "examples"
-
-
-def example(name: str) -> Contract:
-    return Contract.from_dict(json.loads((EXAMPLES / f"{name}.json").read_text()))
+from tests.feeds import example
 
 
 def test_core_is_keys_then_attributes_then_measures_and_the_first_of_a_name_counts():

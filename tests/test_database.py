@@ -12,10 +12,8 @@ from contractflow.jobs.database import LOG_TABLE, SOURCE_TABLE, load_database, p
 from contractflow.jobs.feed import run_contract
 from contractflow.runtime import RUN_TIME, as_struct, local_frame
 from contractflow.sinks.database import Database
+from tests.feeds import LATER, SALES, example, weather_service
 from tests.tables import rows_of
-from tests.test_contract import example
-from tests.test_fetch import weather_service
-from tests.test_merge import LATER, SALES
 
 OPENED = datetime(2025, 3, 30, 2, 30)
 DETAILED = replace(SALES, source_system="O'Till", fields=(*SALES.fields, Field("note"), Field("opened", "datetime")))

@@ -10,7 +10,6 @@ import urllib.request
 import urllib.response
 from dataclasses import replace
 from datetime import date, datetime
-from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 
@@ -20,25 +19,8 @@ from contractflow.jobs.fetch import Service, api_fetch_live, land_answers, plann
 from contractflow.runtime import RUN_TIME
 from contractflow.sources.registry import Registry
 from contractflow.sources.transport import Answer, Caller, FetchPolicy, HttpTransport
+from tests.feeds import EAGER, example, weather_service
 from tests.tables import rows_of
-from tests.test_contract import example
-
-EAGER = FetchPolicy(backoff_seconds=0, connections=2, calls_per_second=10_000)
-
-
-def weather_service(call_log, down_for=()):
-    """Answers with the first and last day asked for, and notes each call in a file."""
-
-    def answer(request, calls_made):
-        with open(call_log, "a") as log:
-            log.write(request["url"] + "\n")
-        asked = dict(parse_qsl(urlsplit(request["url"]).query))
-        if asked.get("timezone") in down_for:
-            return Answer(503, "resting")
-        days = [asked.get("start_date"), asked.get("end_date")]
-        return Answer(200, json.dumps({"daily": {"time": days, "temperature_2m_mean": [asked.get("latitude"), "n/a"]}}))
-
-    return Service(answer, EAGER)
 
 
 @pytest.mark.parametrize(

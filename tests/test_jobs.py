@@ -20,8 +20,8 @@ from contractflow.sinks.table import Table
 from contractflow.sources.registry import Registry
 from contractflow.sources.tables import read_table
 from tests.compare import assert_matches_statement, assert_same_rows, run_sql
+from tests.feeds import LATER
 from tests.tables import rows_of, write_tables
-from tests.test_merge import LATER
 
 
 def logged(warehouse):

@@ -1,23 +1,17 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 
 import pytest
 
-from contractflow import Contract, ContractError, Field
+from contractflow import ContractError, Field
 from contractflow.jobs.load import load_table
 from contractflow.operators.numbering import number_rows, number_where
 from contractflow.runtime import RUN_TIME, local_frame
+from tests.feeds import LATER, SALES
 from tests.tables import rows_of, session_settings
 
-SALES = Contract(
-    name="sales",
-    source_system="Till",
-    table="sales",
-    fields=(Field("shop", role="business_key"), Field("day", "date", "business_key"), Field("net amount", "float")),
-)
-LATER = RUN_TIME + timedelta(days=1)
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 

@@ -80,7 +80,7 @@ def test_contracts_cannot_leave_the_warehouse_or_shadow_its_columns(warehouse):
 
 @settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(st.text(' ,"\\\n\r\t#a\'é\U0001f327', max_size=6), min_size=30, max_size=100))
-@example(["", " ", '"', '""', "a\r", "\r\n", "text", "null", "\\N", "﻿a", "a\x00b"])
+@example(["", " ", '"', '""', "a\r", "\r\n", "text", "null", "\\N", "\ufeffa", "a\x00b"])
 def test_any_text_survives_a_csv_export(spark, texts):
     export = Warehouse(spark).export("e.csv", "text string, place int, again string")
     export.overwrite(local_frame(spark, [(text, place, text) for place, text in enumerate(texts)], export.schema))
