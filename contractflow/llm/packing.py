@@ -2,7 +2,8 @@
 
 Only documents that exceed the capacity are cut (Ding et al., "Fewer Truncations Improve Language Modeling", 2024).
 The pieces are dealt at random into lots of equal size, so a large source or cluster is spread over all of them, and
-each lot is packed by itself, longest piece first.
+each lot is packed by itself. Its largest cluster goes first, since each of those pieces needs another bin anyway.
+The other pieces follow, longest first.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,6 +94,8 @@ class Shelf:
 
 def _pack_lot(lot: pa.Table, rules: PackingRules) -> pa.Table:
     lot = lot.sort_by([("length", "descending"), ("number", "ascending")])
+    largest = pc.mode(lot["cluster"]).field("mode")
+    lot = lot.take(pc.sort_indices(pc.invert(pc.is_in(lot["cluster"], largest))))
     lengths, sources, clusters = (lot[name].to_pylist() for name in ("length", "source", "cluster"))
     source_bit = {source: 1 << bit for bit, source in enumerate(dict.fromkeys(sources))}
     cluster_bit = {cluster: 1 << bit for bit, cluster in enumerate(dict.fromkeys(clusters))} | {None: 0}

@@ -64,7 +64,7 @@ def test_odd_rows(spark):
     sized = [(1, "a", None, 1), (2, "a", 0, 2), (3, "a", -5, 3), (None, None, 4, None), (5, "a", 3, 5), (5, "a", 3, 5)]
     rows = tally(packed(local_frame(spark, sized, SIZED), PackingRules(10)), "doc_id", "length", "bin_id", "bin_offset")
     unplaced = [(n, 0, None, None) for n in (1, 2, 3)]
-    assert rows == Counter([*unplaced, (None, 4, 0, 0), (5, 3, 0, 4), (5, 3, 1, 0)])
+    assert rows == Counter([*unplaced, (5, 3, 0, 0), (5, 3, 1, 0), (None, 4, 0, 3)])
     assert not packed(local_frame(spark, [], SIZED), PackingRules()).collect()
 
 
