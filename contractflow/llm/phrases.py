@@ -69,8 +69,10 @@ def classify_windows(texts: DataFrame, length: int) -> DataFrame:
         docs = pa.StructArray.from_arrays([runs["id"], runs["variant"]], fields=list(DOC_ARROW_TYPE))
         return pa.table({"doc": docs} | {name: runs[name].astype(np.int32) for name in ("state", "start", "windows")})
 
+    # A task that is run again must cut the same blocks, in whatever order its rows arrive.
     return (
-        texts.mapInArrow(parse, parcel_schema(*_PHRASE.names))
+        texts.sortWithinPartitions("doc")
+        .mapInArrow(parse, parcel_schema(*_PHRASE.names))
         .groupBy("address")
         .applyInArrow(settle, parcel_schema(*_RUN.names))
         .groupBy("address")

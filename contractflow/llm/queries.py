@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from contractflow.llm import backoff, exact_dedup, jaccard, packing, quality, sharding, substring_dedup, urls
 from contractflow.llm.corpus import TEXT
-from contractflow.llm.scratch import save
 from contractflow.llm.tokenization import PieceCodec
 from contractflow.sources.tables import read_table
 
@@ -46,7 +45,7 @@ def mixture_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     ``size`` counts a text's bytes and one separator. Adding a shard cuts all anew, so there is no ``grown_shard``.
     """
     measures = f"octet_length({TEXT}) + 1L AS size", f"crc32({TEXT}) AS text_crc32"
-    manifest = save(read_table(spark, data_dir, "documents").selectExpr("doc_id", "source", *measures))
+    manifest = read_table(spark, data_dir, "documents").selectExpr("doc_id", "source", *measures)
     return sharding.assign_shards(manifest, SHARDS).selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard", "source"
     )

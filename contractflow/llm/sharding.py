@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contractflow.functions.text import quoted
-from contractflow.llm.scratch import lookup
+from contractflow.llm.scratch import lookup, save
 from contractflow.operators.numbering import number_rows
 
 
@@ -31,7 +31,7 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0, stratum: str = "s
         F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")).alias("draw"),
         F.monotonically_increasing_id().alias("tie"),
     )
-    shuffled, total = number_rows(drawn, "number", 0, ["stratum", "draw", "tie"])
+    shuffled, total = number_rows(save(drawn), "number", 0, ["stratum", "draw", "tie"])
     strata = shuffled.groupBy("stratum").agg(F.expr("min(number) AS first"), F.expr("count(*) AS size"))
     phase = f"(pmod(stratum, {2**30}) + 0.5D) / {2**30}"
     fractions = shuffled.join(lookup(strata, 32), "stratum").selectExpr(

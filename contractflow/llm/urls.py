@@ -48,7 +48,7 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def mentions_spam(html: Column, terms: Sequence[str] = SPAM_TERMS) -> Column:
-    """A noisy label for pages that nobody has reviewed: whether any term occurs as a word. Null without content."""
+    """A noisy label for pages that have no other: whether any term occurs as a word. Null without content."""
     return html.rlike(rf"(?i)(?<![a-z0-9])(?:{'|'.join(map(re.escape, terms))})(?![a-z0-9])")
 
 
