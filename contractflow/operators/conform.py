@@ -29,6 +29,11 @@ def project(rows: DataFrame, contract: Contract) -> DataFrame:
     return rows.selectExpr(*(quoted(name) for name in rows.columns if name in declared))
 
 
+def projected_names(arrived: str, declared: str) -> str:
+    """``project`` where each row has its own arrays of ``arrived`` and ``declared`` column names."""
+    return f"filter({arrived}, name -> array_contains({declared}, name))"
+
+
 def typed_values(rows: DataFrame, fields: Sequence[Field]) -> dict[str, str]:
     """For each field, the expression that yields its declared type from ``rows``."""
     arrived = {column.name: column.dataType for column in rows.schema}

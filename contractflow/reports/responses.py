@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contractflow.contract import FX, WEATHER
+from contractflow.contract import CORE_ROLES, FX, WEATHER
 from contractflow.functions.casts import as_date, typed_slots
 from contractflow.functions.dates import calendar_columns
 from contractflow.functions.text import literals
-from contractflow.operators.conform import conform, stack
+from contractflow.operators.conform import conform, projected_names, stack
+from contractflow.operators.lookup import as_lookup
 from contractflow.operators.sequences import versions
 from contractflow.operators.validate import valid_typed
 from contractflow.runtime import checkpoint
@@ -37,10 +38,12 @@ def contract_driven_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     column for its type.
     """
     declared = declared_columns(read_table(spark, data_dir, "contract_columns"), VALUE_ROLES)
+    layouts = declared.groupBy("contract_id").agg(F.expr("collect_list(struct(column_name, base_type)) AS fields"))
+    answers = usable(weather.parse(read_responses(spark, data_dir, "weather"))).join(as_lookup(layouts), "contract_id")
     cells = f"if(base_type = 'string', {weather.cells_as_written('column_name')}, {weather.cells('column_name')})"
     return (
-        usable(weather.parse(read_responses(spark, data_dir, "weather")))
-        .join(declared, "contract_id")
+        weather.with_verbatim(answers, "array_contains(fields.base_type, 'string')")
+        .selectExpr("response_id", "daily", "verbatim", "inline(fields)")
         .selectExpr("response_id", "column_name", "base_type", f"posexplode({cells}) AS (day_index, cell)")
         .selectExpr(
             "response_id",
@@ -52,6 +55,43 @@ def contract_driven_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def contract_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the cells of each usable weather answer that its contract declares, untyped and in their own order.
+
+    An answer's columns are its variables as written, with ``time`` called ``date``, and then the request's city and
+    coordinates, which take the place of variables so named. Nothing is cast and nothing absent is added, so this
+    shows what a load is given before it changes anything.
+    """
+    declared = (
+        read_table(spark, data_dir, "contract_columns")
+        .where(f"column_role IN ({literals(CORE_ROLES)})")
+        .groupBy("contract_id")
+        .agg(F.expr("collect_set(column_name) AS names"))
+        .selectExpr("contract_id", "array_remove(names, 'time') AS names")
+        .selectExpr("contract_id", "if(array_contains(names, 'date'), array_append(names, 'time'), names) AS names")
+    )
+    from_request = {"city": ("NULL", "city"), "latitude": ("latitude", "NULL"), "longitude": ("longitude", "NULL")}
+    arrived = f"array_union(map_keys(daily), array({literals(from_request)}))"
+    repeated = " ".join(
+        f"WHEN '{name}' THEN array_repeat(struct({number} AS number_value, {text} AS text_value), {weather.DAY_COUNT})"
+        for name, (number, text) in from_request.items()
+    )
+    cells = f"CASE member {repeated} ELSE {weather.cells_by_kind('member')} END"
+    answers = usable(weather.parse(read_responses(spark, data_dir, "weather"))).join(as_lookup(declared), "contract_id")
+    return (
+        weather.with_verbatim(answers)
+        .selectExpr("*", f"posexplode({projected_names(arrived, 'names')}) AS (place, member)")
+        .selectExpr("response_id", "place", "member", f"posexplode({cells}) AS (day_index, cell)")
+        .selectExpr(
+            "response_id",
+            "day_index",
+            "place + 1 AS ordinal",
+            "if(member = 'time', 'date', member) AS column_name",
+            "cell.*",
+        )
+    )
+
+
 def fetch_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the weather requests for which every attempt failed or brought an unusable body.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame
 
 from contractflow.functions.text import literal
@@ -11,8 +13,10 @@ OK = 200
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 )
-# from_json stops at the end of the first value. Inside an envelope, anything after the body is a syntax error too.
-_ENVELOPE = """concat('{"bodies":[', body, '],"closed":true}')"""
+# from_json stops at the end of the first value. So the body goes into an array, whose second element must be a seal.
+# The name of both is a secret, which keeps a body from closing the array and opening another.
+_SEAL = f"seal{secrets.token_hex(8)}"
+_ENVELOPE = f"""concat('{{"{_SEAL}":[', body, ',{{"{_SEAL}":""}}]}}')"""
 
 
 def from_json(text: str, schema: str) -> str:
@@ -20,10 +24,11 @@ def from_json(text: str, schema: str) -> str:
 
 
 def strict_body(schema: str) -> str:
-    """The ``body`` column as ``schema``; null unless it is exactly one JSON value that fits the schema throughout."""
-    envelope = from_json(_ENVELOPE, f"bodies array<{schema}>, closed boolean, corrupt string")
-    sound = "e.corrupt IS NULL AND e.closed AND array_size(e.bodies) = 1"
-    return f"transform(array({envelope}), e -> CASE WHEN {sound} THEN e.bodies[0] END)[0]"
+    """The ``body`` column as ``schema``; null unless it is exactly one JSON object that fits the schema throughout."""
+    element = schema.replace("struct<", f"struct<{_SEAL}: string, ", 1) if schema.startswith("struct<") else schema
+    envelope = from_json(_ENVELOPE, f"{_SEAL} array<{element}>, corrupt string")
+    sound = f"e.corrupt IS NULL AND get(e.{_SEAL}, 1)['{_SEAL}'] IS NOT NULL"
+    return f"transform(array({envelope}), e -> CASE WHEN {sound} THEN e.{_SEAL}[0] END)[0]"
 
 
 # Why any answer can be unusable, in order of precedence.

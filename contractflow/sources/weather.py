@@ -25,8 +25,12 @@ _FAULTS = {
     "no_daily": f"{from_json('body', 'daily map<string, string>')}.daily IS NULL",
     "no_time": f"{from_json('body', 'daily struct<time: array<string>>')}.daily.time IS NULL",
 }
-# Everything up to the next number outside a JSON string, and that number.
-_BARE_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+# Everything up to the next number, or the next bracket, outside a JSON string, and that number or bracket.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+_UP_TO_BRACKET = rf'\G(?:{_STRING}|[^"\[\]{{}}]++)*+[\[\]{{}}]'
+# Cells lie within this many brackets: those of the body, of daily and of their array.
+_CELL_DEPTH = 3
 
 
 def parse(responses: DataFrame) -> DataFrame:
@@ -52,8 +56,44 @@ def cells(name: str) -> str:
     return f"coalesce(daily[{name}], array_repeat(CAST(NULL AS string), {DAY_COUNT}))"
 
 
+def verbatim_daily() -> str:
+    """``daily`` again, but each number, array and object among the cells is a # and its own text in the body.
+
+    The JSON parser turns ``1.50`` into ``1.5`` and ``[1, 2]`` into ``[1,2]``. So the body is walked from bracket to
+    bracket, and such cells are turned into strings before it is parsed.
+    """
+    escaped = r"""regexp_replace(part, r'["\\]', r'\\$0')"""
+    for letter in "nrt":
+        escaped = rf"replace({escaped}, '\{letter}', r'\{letter}')"
+    numbers_quoted = f"""regexp_replace(left(part, length(part) - 1), r'{_UP_TO_NUMBER}', '$1"#$2"')"""
+    opens = "right(part, 1) IN ('[', '{')"
+    within_cell = f"""concat({escaped}, if(walk.depth = {_CELL_DEPTH + 1} AND NOT {opens}, '"', ''))"""
+    outside = f"""concat({numbers_quoted}, if(walk.depth = {_CELL_DEPTH} AND {opens}, '"#', ''), right(part, 1))"""
+    step = (
+        f"named_struct('depth', walk.depth + if({opens}, 1, -1), "
+        f"'text', concat(walk.text, if(walk.depth > {_CELL_DEPTH}, {within_cell}, {outside})))"
+    )
+    parts = f"regexp_extract_all(body, r'{_UP_TO_BRACKET}', 0)"
+    rewritten = f"aggregate({parts}, named_struct('depth', 0, 'text', ''), (walk, part) -> {step}).text"
+    return f"{from_json(rewritten, _BODY)}.daily"
+
+
+def with_verbatim(parsed: DataFrame, needed: str = "true") -> DataFrame:
+    """Add ``verbatim``, once per answer and only where it is ``needed``. See ``verbatim_daily``."""
+    return with_parsed(parsed, "verbatim", f"CASE WHEN daily IS NOT NULL AND {needed} THEN {verbatim_daily()} END")
+
+
 def cells_as_written(name: str) -> str:
-    """Like ``cells``, but numbers keep their spelling, where the JSON parser turns ``1.50`` into ``1.5``."""
-    numbers_quoted = f"""regexp_replace(body, r'{_BARE_NUMBER}', '$1"$2"')"""
-    written = f"coalesce({from_json(numbers_quoted, _BODY)}.daily[{name}], array())"
-    return f"zip_with({cells(name)}, {written}, (cell, text) -> if(left(cell, 1) IN ('[', '{{'), cell, text))"
+    """Like ``cells``, but all that are no strings keep their spelling. Needs ``with_verbatim``."""
+    spelled = "(cell, text) -> if(cell = text, cell, substr(text, 2))"
+    return f"zip_with({cells(name)}, coalesce(verbatim[{name}], array()), {spelled})"
+
+
+def cells_by_kind(name: str) -> str:
+    """A delivered variable's cells: numbers as ``number_value``, all others as written. Needs ``with_verbatim``."""
+    is_number = "cell != text AND left(cell, 1) NOT IN ('[', '{')"
+    return (
+        f"zip_with(daily[{name}], verbatim[{name}], (cell, text) -> named_struct("
+        f"'number_value', CASE WHEN {is_number} THEN double(substr(text, 2)) END, "
+        f"'text_value', CASE WHEN cell = text THEN cell WHEN NOT ({is_number}) THEN substr(text, 2) END))"
+    )

@@ -17,6 +17,9 @@ def test_each_unusable_weather_answer_gets_its_reason(spark):
         '{"daily": {"time": ["2025': "bad_json",
         '{"daily": {"time": []}} trailing': "bad_json",
         '{"daily": {"time": []}}, {}': "bad_json",
+        '{"daily":{"time":["2025-01-01"]}}],"x":[1': "bad_json",
+        '{"daily": {"time": []}}, {}], "x": [1': "bad_json",
+        '{"daily": {"time": []}}]}': "bad_json",
         '{"daily": {"time": [NaN]}}': "bad_json",
         '[{"daily": {"time": []}}]': "bad_json",
         '{"daily": "{}"}': "no_daily",
@@ -40,10 +43,12 @@ def test_flatten_fills_absent_variables_and_drops_undeclared_ones(spark):
     assert rows_of(days) == [(200, 0, "2025-03-29", "x", None), (200, 1, None, "2.5", None)]
 
 
-def test_cells_as_written_keep_the_spelling_of_numbers(spark):
-    body = r'{"v2": -1, "daily": {"time": [1, 2, 3, 4, 5, 6], "t2m": [1.50, -1E2, "say \"7\" 8", true, null, [1]]}}'
-    written = weather.parse(answers(spark, body)).selectExpr(weather.cells_as_written("'t2m'")).first()[0]
-    assert written == ["1.50", "-1E2", 'say "7" 8', "true", None, "[1]"]
+def test_cells_as_written_keep_their_spelling(spark):
+    raw = ["1.50", "-1E2", "true", "[1.50, 2]", '{"a": 1e1}', '[ {"]": [[ ], "\\"\\u00e9 \\\\"]},\r\n\t-0 ]']
+    cells = ", ".join([*raw, r'"say \"7\" [8"', '"#1"', "null"])
+    body = '{"v2": [[[[-1]]]], "daily": {"time": [1, 2, 3, 4, 5, 6, 7, 8, 9], "t2m": [' + cells + "]}} "
+    parsed = weather.with_verbatim(weather.parse(answers(spark, body)))
+    assert parsed.selectExpr(weather.cells_as_written("'t2m'")).first()[0] == [*raw, 'say "7" [8', "#1", None]
 
 
 def test_a_misshapen_observation_costs_only_itself(spark):
