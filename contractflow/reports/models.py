@@ -8,7 +8,7 @@ from datetime import date
 import numpy as np
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import Bucketizer, IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,10 @@ CLIMATE_GROUPS = 5
 FEWEST_COMPLETE_DAYS = 14
 
 _SEED = 1
-_ROWS_PER_TASK = 20_000
+_BINS = 64
+# Spark samples rows to find a tree's thresholds once there are more than the square of its bin limit. This limit has
+# the largest square that Spark can hold; the measures come binned, so it costs nothing.
+_BIN_LIMIT = 46_340
 
 # Where a measure is missing its relatives stand in. Failing that, a value below any real one gets its own branch.
 _CODE_FEATURES = (
@@ -87,34 +90,46 @@ def temperature_seasonal_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _quantile_bins(training: DataFrame, names: Sequence[str]) -> Bucketizer:
+    """Cuts columns of few distinct values at their exact quantiles, which depend on the training values alone."""
+    values = training.selectExpr(f"posexplode(array({', '.join(names)})) AS (column, value)")
+    counted = np.array(sorted(values.groupBy("column", "value").count().collect()))
+    splits = []
+    for column in range(len(names)):
+        _, value, count = counted[counted[:, 0] == column].T
+        opens_bin = np.diff((np.cumsum(count) - count) * _BINS // count.sum()) > 0
+        splits.append([-np.inf, value[0] - 0.5, *(value[1:][opens_bin] - 0.5), np.inf])
+    return Bucketizer(splitsArray=splits, inputCols=names, outputCols=[f"{name}_bin" for name in names])
+
+
 def weather_code_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the weather code from a day's measures with a decision tree, and predict it where it is null.
 
     Every fifth day of the month is held out and predicted too, so that the result shows how far to trust it.
     """
     kind = f"CASE WHEN weather_code IS NULL THEN 'missing' WHEN day(date) % {TEST_DAY_STEP} = 0 THEN 'test' END"
+    # Levels keep the order of the measures, to about a hundredth of their size, and take a few thousand values.
+    levels = {f"level{n}": f"rint(100 * asinh(10 * {_clipped(value, 1e6)}))" for n, value in enumerate(_CODE_FEATURES)}
     days = daily_weather(spark, data_dir).selectExpr(
         "city",
         "date",
         f"{kind} AS row_kind",
         "weather_code AS actual_code",
-        f"array({', '.join(_clipped(feature, 1e6) for feature in _CODE_FEATURES)}) AS measures",
+        *(f"{level} AS {name}" for name, level in levels.items()),
     )
-    # The tree draws its candidate thresholds by row position. A fixed layout makes it depend on the rows alone.
-    wanted = read_table(spark, data_dir, "weather_facts").count() // _ROWS_PER_TASK + 1
-    partitions = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    laid_out = days.where("row_kind IS NULL").repartition(partitions, *WEATHER.keys).sortWithinPartitions(*WEATHER.keys)
-    training, (examples,) = checkpoint_and_measure(laid_out.select("actual_code", "measures"), "count(*)")
+    known = days.where("row_kind IS NULL").select("actual_code", *levels)
+    training, (examples,) = checkpoint_and_measure(known, "count(*)")
     asked = days.where("row_kind IS NOT NULL")
     if not examples:
-        return asked.selectExpr("* EXCEPT (measures)", "CAST(NULL AS int) AS predicted_code")
+        return asked.drop(*levels).withColumn("predicted_code", F.lit(None).cast("int"))
 
-    features = array_to_vector(F.col("measures"))
+    bins = _quantile_bins(training, list(levels))
+    features = array_to_vector(F.array(*bins.getOutputCols()))
     codes = StringIndexer(inputCol="actual_code", outputCol="label").fit(training)
-    learner = DecisionTreeClassifier(maxDepth=7, maxBins=64, minInstancesPerNode=3, seed=_SEED)
-    tree = learner.fit(codes.transform(training).withColumn("features", features))
+    learner = DecisionTreeClassifier(maxDepth=7, maxBins=_BIN_LIMIT, minInstancesPerNode=3, seed=_SEED)
+    tree = learner.fit(bins.transform(codes.transform(training)).withColumn("features", features))
     decode = IndexToString(inputCol="prediction", outputCol="code", labels=list(codes.labelsArray[0]))
-    predicted = decode.transform(tree.transform(asked.withColumn("features", features)))
+    predicted = decode.transform(tree.transform(bins.transform(asked).withColumn("features", features)))
     return predicted.selectExpr("city", "date", "row_kind", "actual_code", "CAST(code AS int) AS predicted_code")
 
 

@@ -13,7 +13,7 @@ import pytest
 from contractflow.reports import models, sketches
 from contractflow.statements import statement
 from tests.compare import run_sql
-from tests.tables import rows_of, write_tables
+from tests.tables import rows_of, session_settings, write_tables
 
 any_tables = pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir", "empty_dir"])
 
@@ -93,8 +93,11 @@ def test_imputed_codes_beat_the_most_frequent_one_and_never_see_the_test_rows(sp
 
     facts = stored_weather(medium_dir)
     spoiled = [{**row, "weather_code": 99} if row["date"].day % 5 == 0 else row for row in reversed(facts)]
-    again = models.weather_code_imputation(spark, with_weather(tmp_path, spoiled))
-    assert rows_of(again, "city", "date", "predicted_code") == [(*row[:2], row[4]) for row in predicted]
+    more_tests = [{**facts[0], "id": -1 - n, "city": f"added {n}", "date": date(2025, 1, 5)} for n in range(20_000)]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        again = models.weather_code_imputation(spark, with_weather(tmp_path, spoiled + more_tests))
+    unchanged = rows_of(again.where("city NOT LIKE 'added %'"), "city", "date", "predicted_code")
+    assert unchanged == [(*row[:2], row[4]) for row in predicted]
 
 
 @pytest.mark.parametrize("code", [None, -7])
