@@ -23,6 +23,7 @@ REPORTING_CURRENCIES = ("USD", "GBP")
 OLDEST_RATE_DAYS = 7
 VOLATILITY_RETURNS = 20
 JUMP_LOG_RETURN = 0.1
+PAIRING_BLOCK = 128
 
 
 def fx_daily_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,20 +93,39 @@ def fx_convert_events(
     )
 
 
+def _listed_pairs(contracts: DataFrame, rated: DataFrame) -> DataFrame:
+    """Each pair of ``rated`` currencies that some contract lists, once.
+
+    A list is cut into blocks, and the pairs of blocks are spread over all tasks before their currencies are paired.
+    """
+    blocks = (
+        contracts.groupBy(F.expr(f"sort_array({LISTED_CURRENCIES}) AS listed"))
+        .agg(F.expr("min(contract_id) AS list"))
+        .selectExpr("list", "array_size(listed) - 1 AS last", "posexplode(listed) AS (place, currency)")
+        .join(rated, "currency", "left_semi")
+        .groupBy("list", F.expr(f"last DIV {PAIRING_BLOCK} AS last"), F.expr(f"place DIV {PAIRING_BLOCK} AS block"))
+        .agg(F.expr("collect_list(currency) AS members"))
+    )
+    tasks, tile = int(contracts.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["list", "low", "high"]
+    firsts = blocks.selectExpr("list", "block AS low", "explode(sequence(block, last)) AS high", "members AS firsts")
+    seconds = blocks.selectExpr("list", "explode(sequence(0L, block)) AS low", "block AS high", "members AS seconds")
+    return (
+        firsts.repartition(tasks, *tile)
+        .join(seconds.repartition(tasks, *tile), tile)
+        .selectExpr("explode(firsts) AS from_currency", "seconds")
+        .selectExpr("from_currency", "explode(seconds) AS to_currency")
+        .where("from_currency < to_currency")
+        .distinct()
+    )
+
+
 def fx_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quote the currencies of each contract's list against each other, on the days that they share a base.
 
     Pairs come from the lists, each once, and look up their two rates. The rates of a day are never paired blindly.
     """
-    pairs = (
-        read_table(spark, data_dir, "feed_contracts")
-        .selectExpr(f"sort_array({LISTED_CURRENCIES}) AS listed")
-        .distinct()
-        .selectExpr("listed", "posexplode(listed) AS (place, from_currency)")
-        .selectExpr("from_currency", "explode(slice(listed, place + 2, array_size(listed))) AS to_currency")
-        .distinct()
-    )
-    rates = daily_rates(spark, data_dir)
+    rated = read_table(spark, data_dir, "fx_facts").where("exchange_rate > 0").select("currency").distinct()
+    pairs, rates = _listed_pairs(read_table(spark, data_dir, "feed_contracts"), rated), daily_rates(spark, data_dir)
 
     def leg(side: str) -> DataFrame:
         return rates.withColumnsRenamed({"currency": f"{side}_currency", "exchange_rate": f"{side}_rate"})
