@@ -95,6 +95,8 @@ class Contract:
     staging_schema: str | None = STAGING_SCHEMA
     final_schema: str | None = FINAL_SCHEMA
     truncate_before_load: bool = True
+    # Each month of a new final table is cut into this many parts by key. A load rewrites only those it touches.
+    buckets_per_month: int = 4
     merge_procedure: str | None = None
     csv_file: str | None = None
 

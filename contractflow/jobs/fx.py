@@ -10,10 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from contractflow.contract import FX, Contract
 from contractflow.functions.lineage import SOURCE_LABEL, unique_row_id
 from contractflow.functions.text import literal
-from contractflow.jobs.load import Loader, as_deliveries, load_table, write_csv
+from contractflow.jobs.load import Loader, as_deliveries, current_rows, load_table, write_csv
 from contractflow.operators.conform import conform
-from contractflow.operators.dedupe import current
-from contractflow.operators.merge import with_source_system
 from contractflow.runtime import RUN_TIME, checkpoint_and_measure, side_by_side
 from contractflow.sinks.audit import run_label
 from contractflow.sinks.warehouse import Warehouse
@@ -43,10 +41,10 @@ def run_fx(
     With ``offline`` the rates are placeholders for each feed's currencies and days, and no ``responses`` are read.
     """
 
-    def deliver(rates: DataFrame, lead: list[str]) -> DataFrame:
+    def deliver(rates: DataFrame, lead: list[str], answers: DataFrame | None = None) -> DataFrame:
         if contract.exports_csv:
             return write_csv(warehouse, contract, _export_layout(rates, contract, run_time, lead), log)
-        return load(warehouse, contract, rates.selectExpr("*", f"{SOURCE_LABEL} AS source"), log)
+        return load(warehouse, contract, rates.selectExpr("*", f"{SOURCE_LABEL} AS source"), log, answers=answers)
 
     with warehouse.run_log(contract, run_time) as log:
         if offline:
@@ -57,7 +55,7 @@ def run_fx(
         failed = unusable(parsed).select(*responses.columns, "reason")
         delivered, set_aside = side_by_side(
             warehouse.spark,
-            lambda: deliver(fx_rows(parsed), lead=[]),
+            lambda: deliver(fx_rows(parsed), lead=[], answers=parsed.where(f"{fx.ALLOWED_COUNT} > 0")),
             lambda: warehouse.quarantine(f"{contract.name}_responses", failed, log.label),
         )
         log.set_aside("RESPONSES QUARANTINED", set_aside)
@@ -118,8 +116,8 @@ def fx_to_warehouse(
     warehouse.final(contract).create(adopt=table_path(data_dir, "fx_facts"))
     warehouse.sources().create(adopt=table_path(data_dir, "source_systems"))
     feeds, responses = read_table(spark, data_dir, "feed_contracts"), read_responses(spark, data_dir, "fx")
-    final = run_fx(warehouse, replace(contract, medium="DB"), feeds, responses, run_time)
-    return with_source_system(current(final, contract.keys), warehouse.sources().read())
+    run_fx(warehouse, replace(contract, medium="DB"), feeds, responses, run_time)
+    return current_rows(warehouse, contract)
 
 
 def fx_response_quarantine(

@@ -22,6 +22,7 @@ WEATHER_BY_RUN = replace(WEATHER, table="weather_by_run")
 RUN_BOUNDARIES = (datetime(2025, 12, 1), datetime(2026, 1, 1))
 
 _LINEAGE = "load_dts timestamp_ntz NOT NULL, source_id bigint, times_merged int, last_run int"
+_RUN_COUNTERS = ["times_merged", "last_run"]
 
 
 class SuccessiveRuns:
@@ -38,6 +39,10 @@ class SuccessiveRuns:
         self.staging = warehouse.staging(contract, "received_at timestamp_ntz, row_id bigint")
         self.final = warehouse.final(contract, _LINEAGE)
 
+    def adopt(self, facts: str) -> None:
+        """Start the final table from stored facts, which no run has counted yet."""
+        self.final.create(adopt=facts, adding=_RUN_COUNTERS)
+
     @property
     def last_finished(self) -> int:
         return self.final.properties.get("last_finished_run", 0)
@@ -94,7 +99,7 @@ def weather_load_restart(
     """
     warehouse, deliveries = Warehouse(spark, root), read_table(spark, data_dir, "weather_raw")
     interrupted = SuccessiveRuns(warehouse, WEATHER_BY_RUN, deliveries, RUN_BOUNDARIES)
-    interrupted.final.create(adopt=table_path(data_dir, "weather_facts"))
+    interrupted.adopt(table_path(data_dir, "weather_facts"))
     if interrupted.last_finished == 0:
         interrupted.stage_next()
         interrupted.merge_next(run_time)
@@ -103,4 +108,4 @@ def weather_load_restart(
     restarted = SuccessiveRuns(warehouse, WEATHER_BY_RUN, deliveries, RUN_BOUNDARIES)
     restarted.resume(run_time)
     final = current(restarted.final.read(), WEATHER.keys)
-    return final.drop("load_dts", "source_id").fillna(0, ["times_merged", "last_run"])
+    return final.drop("load_dts", "source_id", *restarted.final.further_columns).fillna(0, _RUN_COUNTERS)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contractflow.functions.text import listed, quoted
-from contractflow.operators.lookup import as_lookup
+from contractflow.operators.lookup import as_lookup, checkpoint_lookup
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -27,6 +27,14 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return winners.selectExpr(*map(quoted, rows.columns))
 
 
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One of all rows with the same ``key``, which are copies. Only keys and repeated rows are shuffled."""
+    repeated, count = checkpoint_lookup(rows.groupBy(key).count().where("count > 1").select(key))
+    if not count:
+        return rows
+    return rows.join(repeated, key, "left_anti").union(rows.join(repeated, key, "left_semi").dropDuplicates([key]))
+
+
 def split_shadowed(facts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows of a final table that have their key's highest ``id``, and the others.
 

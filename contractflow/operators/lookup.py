@@ -20,10 +20,14 @@ def _broadcast_limit(table: DataFrame) -> int:
     return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's own estimate, which for a scan is the size of its files."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def as_lookup(table: DataFrame) -> DataFrame:
     """``table``, ready to be joined to. One that Spark already knows to be small is left as it is."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return table if estimate <= _broadcast_limit(table) else checkpoint_lookup(table)[0]
+    return table if estimated_bytes(table) <= _broadcast_limit(table) else checkpoint_lookup(table)[0]
 
 
 def checkpoint_lookup(table: DataFrame) -> tuple[DataFrame, int]:
@@ -32,11 +36,19 @@ def checkpoint_lookup(table: DataFrame) -> tuple[DataFrame, int]:
     It is marked for broadcast only if its measured size is within the session's limit. Beyond that it takes a
     shuffle join, in which adaptive execution splits the hot keys.
     """
+    saved, (count, size) = checkpoint_and_measure(table, "count(*)", f"coalesce(sum({row_bytes(table)}), 0)")
+    return broadcast_if_small(saved, size), count
+
+
+def row_bytes(table: DataFrame) -> str:
+    """An expression for the memory that a row of ``table`` takes."""
     variable = [
         f"coalesce(octet_length(CAST({quoted(column.name)} AS string)), 0)"
         for column in table.schema
         if isinstance(column.dataType, StringType) or not isinstance(column.dataType, AtomicType)
     ]
-    row_bytes = " + ".join([f"{8 * (len(table.columns) + 1)}L", *variable])
-    saved, (count, size) = checkpoint_and_measure(table, "count(*)", f"coalesce(sum({row_bytes}), 0)")
-    return (F.broadcast(saved) if size <= _broadcast_limit(table) else saved), count
+    return " + ".join([f"{8 * (len(table.columns) + 1)}L", *variable])
+
+
+def broadcast_if_small(table: DataFrame, measured_bytes: int) -> DataFrame:
+    return F.broadcast(table) if measured_bytes <= _broadcast_limit(table) else table

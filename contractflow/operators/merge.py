@@ -7,20 +7,31 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from contractflow.functions.text import literal, quoted
 from contractflow.operators.conform import stack
 from contractflow.operators.dedupe import latest
+from contractflow.operators.lookup import broadcast_if_small, row_bytes
 from contractflow.operators.numbering import number_rows, number_where
 from contractflow.runtime import side_by_side
-from contractflow.sinks.table import Table
+from contractflow.sinks.table import SPREAD, Table
+
+# A business key with this many stored rows is merged apart from the others.
+HOT_KEY_ROWS = 1000
 
 
 def upsert(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``fresh`` laid over ``stored``: matching rows are replaced, new ones added and the rest kept."""
-    return fresh.unionByName(stored.join(fresh, list(keys), "left_anti"))
+    """``fresh`` laid over ``stored``: matching rows are replaced, new ones added and the rest kept.
+
+    Columns that ``fresh`` lacks keep their stored values.
+    """
+    untouched = stored.join(fresh, list(keys), "left_anti")
+    further = [name for name in stored.columns if name not in fresh.columns]
+    if further:
+        fresh = fresh.join(stored.select(*map(quoted, [*keys, *further])), list(keys), "left")
+    return fresh.unionByName(untouched)
 
 
 def not_yet_in(table: Table, rows: DataFrame, key: str, low: int | None, high: int | None) -> DataFrame:
@@ -42,8 +53,10 @@ def highest_id(table: Table) -> int:
 
 @dataclass(frozen=True)
 class MergeResult:
+    """Numbers of business keys: all that were staged, and those of them that were new."""
+
+    merged: int
     inserted: int
-    rows_written: int
 
 
 def merge_into(
@@ -68,27 +81,55 @@ def merge_into(
     keys = list(keys)
     touched, last_id = side_by_side(table.spark, lambda: table.partitions_of(staged), lambda: highest_id(table))
     stored = table.read(touched)
-
-    # Two one-sided joins instead of a full outer join: Spark can split a hot key in those, or broadcast a side.
-    known = stored.selectExpr(*map(quoted, keys)).distinct().selectExpr("*", "true AS _known")
-    changes = latest(staged, keys, order).join(known, keys, "left")
-    changes, inserted = number_where(changes, "id", last_id + 1, "_known IS NULL")
+    changes, inserted, totals = _changes(stored, latest(staged, keys, order), table, keys, last_id + 1)
 
     def merged(name: str) -> str:
         column = quoted(name)
-        if name == "id" or name in keys or name not in staged.columns:
+        if name == "id" or name in keys or name not in changes.columns:
             return f"stored.{column}"
         value = (on_update or {}).get(name, f"staged.{column}")
-        return f"if(staged._known AND ({update_if}), {value}, stored.{column}) AS {column}"
-
-    same_key = F.expr(" AND ".join(f"stored.{quoted(key)} = staged.{quoted(key)}" for key in keys))
-    rows = (
-        stored.alias("stored")
-        .join(changes.where("_known").alias("staged"), same_key, "left")
-        .selectExpr(*map(merged, table.schema.names))
-        .unionByName(changes.where("_known IS NULL"), allowMissingColumns=True)
+        return f"if(staged._staged AND ({update_if}), {value}, stored.{column}) AS {column}"
+
+    def updated(rows: DataFrame, their_changes: DataFrame, how: str, spread: str) -> DataFrame:
+        same_key = F.expr(" AND ".join(f"stored.{quoted(key)} = staged.{quoted(key)}" for key in keys))
+        joined = rows.alias("stored").join(their_changes.alias("staged"), same_key, how)
+        return joined.selectExpr(*map(merged, table.schema.names), f"{spread} AS {SPREAD}")
+
+    parts = [changes.where("_stored IS NULL").selectExpr("* EXCEPT (_staged, _stored)", f"0 AS {SPREAD}")]
+    if totals["hot_bytes"]:
+        # Hot keys are few, so their rows are joined where they lie. They are then written by many tasks.
+        hot = broadcast_if_small(changes.where(f"_stored >= {HOT_KEY_ROWS}"), totals["hot_bytes"])
+        tasks = table.spark.conf.get("spark.sql.shuffle.partitions")
+        parts.append(updated(stored, hot, "inner", f"pmod(hash(stored.id), 8 * {tasks})"))
+        stored = stored.join(hot, keys, "left_anti")
+    usual = broadcast_if_small(changes.where(f"_stored < {HOT_KEY_ROWS}"), totals["usual_bytes"])
+    rows = stack(updated(stored, usual, "left", "0"), *parts)
+    table.overwrite(rows, touched, highest_id=last_id + inserted, **properties)
+    return MergeResult(totals["merged"], inserted)
+
+
+def _changes(
+    stored: DataFrame, winners: DataFrame, table: Table, keys: list[str], first_id: int
+) -> tuple[DataFrame, int, dict[str, int]]:
+    """One row per key that is ``_staged`` or hot, with its number of ``_stored`` rows, or a new ``id`` if it has none.
+
+    Both sides are reduced to one row per key before they meet. Also returns the number of new keys and some totals.
+    """
+    known = stored.groupBy(*map(quoted, keys)).agg(F.expr("count(*) AS _stored"))
+    filled = [name for name in table.schema.names if name in winners.columns and name not in table.further_columns]
+    changes = (
+        winners.selectExpr(*map(quoted, filled), "true AS _staged")
+        .join(known, keys, "full")
+        .where(f"_staged OR _stored >= {HOT_KEY_ROWS}")
+    )
+    totals = Observation()
+    changes = changes.observe(
+        totals,
+        F.expr("count(_staged) AS merged"),
+        F.expr(f"coalesce(sum(if(_stored >= {HOT_KEY_ROWS}, {row_bytes(changes)}, 0)), 0) AS hot_bytes"),
+        F.expr(f"coalesce(sum(if(_stored < {HOT_KEY_ROWS}, {row_bytes(changes)}, 0)), 0) AS usual_bytes"),
     )
-    return MergeResult(inserted, table.overwrite(rows, touched, highest_id=last_id + inserted, **properties))
+    return *number_where(changes, "id", first_id, "_stored IS NULL"), totals.get
 
 
 def source_ids(sources: DataFrame) -> DataFrame:

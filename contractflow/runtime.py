@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Jobs never read the clock, so that a run can be repeated. This is the run time of callers that pass none.
+# No result depends on the clock, so that a run can be repeated. This is the run time of callers that pass none.
 RUN_TIME = datetime(2026, 1, 15, 12)
 
 UTC_JVM = "-Duser.timezone=UTC"

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
+import threading
 import uuid
-from collections import defaultdict
-from datetime import datetime
-from functools import partial
+from collections.abc import Sequence
+from datetime import UTC, datetime
+from itertools import count
 from types import TracebackType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from contractflow.runtime import as_struct, local_frame, side_by_side
+from contractflow.functions.text import literal
+from contractflow.operators.numbering import number_where
+from contractflow.runtime import as_struct, local_frame
 from contractflow.sinks.files import Files
+from contractflow.sources.tables import SCHEMAS
 
 logger = logging.getLogger("contractflow")
 logger.addHandler(logging.NullHandler())
@@ -20,10 +27,7 @@ logger.addHandler(logging.NullHandler())
 UNKNOWN = "N/A"
 
 LAYOUTS = {
-    "steps": (
-        "execution_date timestamp_ntz, level string, contract_name string, source_system string, step string, "
-        "row_count bigint, line int, contract_id bigint, batch_id bigint"
-    ),
+    "steps": f"{SCHEMAS['run_logs']}, run string, line int, contract_id bigint, batch_id bigint",
     "runs": "run_dts timestamp_ntz, rows_fetched bigint, file_written string",
     "exports": "file string, rows bigint, dump_dts timestamp_ntz",
     "processing": (
@@ -33,6 +37,8 @@ LAYOUTS = {
     "calendar_merges": "start_year int, end_year int, row_count bigint, execution_date timestamp_ntz",
 }
 _LEVELS = {"INFO": logging.INFO, "WARN": logging.WARNING, "ERROR": logging.ERROR}
+_IDS_PER_BLOCK = 2**32
+_reserving = threading.Lock()
 
 
 def run_label(job_name: str, run_time: datetime) -> str:
@@ -40,39 +46,102 @@ def run_label(job_name: str, run_time: datetime) -> str:
     return f"{job_name} {run_time.isoformat()}"
 
 
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 class AuditLogs:
-    """The logs named in ``LAYOUTS``. Each append has a folder of its own, so any number of jobs can log at once."""
+    """The logs named in ``LAYOUTS``. Each append has files of its own, so any number of jobs can log at once.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark, self.path = spark, path
+    The step log has all columns of ``run_logs``, so the reports and monitors of runs can read it.
+    """
 
-    def append(self, name: str, lines: DataFrame) -> DataFrame:
-        """Append lines, creating the log if it is absent, and return them as stored. Absent columns are null."""
-        folder, layout = f"{self.path}/{name}/{uuid.uuid4().hex}", as_struct(LAYOUTS[name])
-        lines.to(layout).write.parquet(folder)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path, self._files = spark, path, Files(spark, path)
+
+    def append(self, name: str, lines: DataFrame, label: str | None = None) -> DataFrame:
+        """Append many lines, only once per ``label``, and return them as stored.
+
+        Steps are given their ids and, unless they have one, the present time. Other absent columns are null.
+        """
+        batch = hashlib.sha256(label.encode()).hexdigest() if label else uuid.uuid4().hex
+        folder, layout = f"{self.path}/{name}/parquet/{batch}", as_struct(LAYOUTS[name])
+        if not self._files.exists(f"{folder}/_SUCCESS"):
+            if name == "steps":
+                lines, _ = number_where(lines, "log_id", self.reserve_ids(), "true")
+                if "execution_date" not in lines.columns:
+                    lines = lines.withColumn("execution_date", F.expr(literal(_now())))
+            lines.to(layout).write.mode("append").parquet(folder)
         return self.spark.read.schema(layout).parquet(folder)
 
+    def append_line(self, name: str, values: Sequence[object]) -> None:
+        """Append a single line as a small JSON file, which takes no Spark job."""
+        line = json.dumps(dict(zip(as_struct(LAYOUTS[name]).names, values, strict=True)), default=datetime.isoformat)
+        self._files.publish_text(f"{self.path}/{name}/json/{_now():%Y%m%d}/{uuid.uuid4().hex}.json", line)
+
+    def reserve_ids(self) -> int:
+        """The first of a block of line ids that nobody else gets. Later blocks have higher ids."""
+
+        def marker(block: int) -> str:
+            return f"{self.path}/_id_blocks/{block}"
+
+        with _reserving:
+            blocks = count(self._files.last_of_series(marker) + 1)
+            return _IDS_PER_BLOCK * next(block for block in blocks if self._files.publish_text(marker(block), ""))
+
     def read(self, name: str) -> DataFrame:
-        folder = f"{self.path}/{name}"
-        if not Files(self.spark, folder).exists(folder):
-            return local_frame(self.spark, [], LAYOUTS[name])
-        return self.spark.read.schema(LAYOUTS[name]).parquet(folder, recursiveFileLookup=True)
+        lines = local_frame(self.spark, [], LAYOUTS[name])
+        for kind in ("parquet", "json"):
+            if self._files.exists(folder := f"{self.path}/{name}/{kind}"):
+                reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*.{kind}")
+                lines = lines.union(reader.load(folder, kind, LAYOUTS[name]))
+        return lines
 
     def short_steps(self) -> DataFrame:
         """The step log in its short layout."""
         return self.read("steps").selectExpr("step", "row_count", "contract_name AS contract")
 
 
+class FeedSteps:
+    """The step log of a run that serves many contracts at once. Each step writes one line for each of them.
+
+    If the run is ``resumable``, starting it again adds no line for the steps that it has logged already.
+    """
+
+    def __init__(self, logs: AuditLogs, run: str, resumable: bool = False) -> None:
+        self.logs, self.run, self.resumable = logs, run, resumable
+
+    def step(
+        self, text: str, feeds: DataFrame, row_count: str = "NULL", level: str = "'INFO'", why: str = "NULL"
+    ) -> None:
+        """Log a step of ``feeds``, rows of the registry. The other arguments are expressions over those rows."""
+        lines = feeds.selectExpr(
+            "contract_id",
+            "contract_name",
+            "source_system",
+            f"{literal(self.run)} AS run",
+            f"concat_ws(': ', {literal(text)}, {why}) AS step",
+            f"CAST({row_count} AS bigint) AS row_count",
+            f"{level} AS level",
+        )
+        self.logs.append("steps", lines, f"{self.run} {text}" if self.resumable else None)
+
+    def counted(self, text: str, feeds: DataFrame, rows: DataFrame) -> None:
+        """Log a step with the number of ``rows`` that each feed has, which may be 0."""
+        counts = rows.groupBy("contract_id").count()
+        self.step(text, feeds.join(counts, "contract_id", "left"), "coalesce(count, 0)")
+
+
 class RunLog:
-    """Collects the lines of one run and appends them when the run ends, whether it succeeds or fails.
+    """The log of one run. Each line is stored as it happens, so a killed run shows how far it came.
 
-    Lines also go to the ``contractflow`` Python logger at once.
+    Steps carry the clock time in UTC, and also go to the ``contractflow`` Python logger.
     """
 
     def __init__(self, logs: AuditLogs, contract_name: str, source_system: str, run_time: datetime) -> None:
         self.logs, self.contract_name, self.source_system, self.run_time = logs, contract_name, source_system, run_time
         self.label = run_label(contract_name, run_time)
-        self._lines: dict[str, list[tuple]] = defaultdict(list)
+        self._first_id, self._lines = logs.reserve_ids(), count()
 
     def __enter__(self) -> RunLog:
         self.step("JOB START")
@@ -83,14 +152,13 @@ class RunLog:
             self.step("JOB END")
         else:
             self.step(f"{type(error).__name__}: {error}", level="ERROR")
-        side_by_side(self.logs.spark, *(partial(self._flush, name) for name in self._lines))
 
     def step(self, text: str, row_count: int | None = None, level: str = "INFO") -> None:
         counted = "" if row_count is None else f" ({row_count} rows)"
         logger.log(_LEVELS[level], "%s: %s%s", self.contract_name, text, counted)
-        steps = self._lines["steps"]
-        steps.append(
-            (self.run_time, level, self.contract_name, self.source_system, text, row_count, len(steps), None, None)
+        line, who = next(self._lines), (self.contract_name, self.source_system)
+        self.logs.append_line(
+            "steps", (self._first_id + line, _now(), level, *who, text, row_count, self.label, line, None, None)
         )
 
     def set_aside(self, text: str, row_count: int) -> None:
@@ -100,17 +168,15 @@ class RunLog:
     def exported(self, file: str, row_count: int) -> None:
         self.step("CSV WRITTEN", row_count)
         name = file.rpartition("/")[2]
-        self._lines["runs"].append((self.run_time, row_count, name))
-        self._lines["exports"].append((name, row_count, self.run_time))
+        self.logs.append_line("runs", (self.run_time, row_count, name))
+        self.logs.append_line("exports", (name, row_count, self.run_time))
 
     def processed(self, database: str, schema: str, table: str, row_count: int, source_id: int | None = None) -> None:
-        self._lines["processing"].append(
-            (self.contract_name, self.source_system, database, schema, table, source_id, row_count, self.run_time)
+        self.logs.append_line(
+            "processing",
+            (self.contract_name, self.source_system, database, schema, table, source_id, row_count, self.run_time),
         )
 
     def calendar_merged(self, start_year: int, end_year: int, row_count: int) -> None:
         self.step(f"CALENDAR MERGED {start_year}-{end_year}", row_count)
-        self._lines["calendar_merges"].append((start_year, end_year, row_count, self.run_time))
-
-    def _flush(self, name: str) -> None:
-        self.logs.append(name, local_frame(self.logs.spark, self._lines[name], LAYOUTS[name]).coalesce(1))
+        self.logs.append_line("calendar_merges", (start_year, end_year, row_count, self.run_time))

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import DateType, TimestampNTZType
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType, TimestampNTZType
 
 from contractflow.functions.text import quoted
+from contractflow.operators.merge import upsert
+from contractflow.runtime import local_frame
 from contractflow.sinks.table import Table
 
 # RFC 4180 quoting. Outer spaces are data; null and empty text are both an empty field.
@@ -20,19 +25,58 @@ _DIALECT = {
 _ROWS_PER_FILE = 1_000_000
 
 
+def _read_csv(spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
+    return spark.read.csv(folders, schema, multiLine=True, mode="FAILFAST", recursiveFileLookup=True, **_DIALECT)
+
+
+def _write_csv(rows: DataFrame, folder: str, partition_by: list[str]) -> None:
+    # A cast writes ISO text with all fractional digits, which the CSV writer's own format would cut.
+    as_text = [
+        f"CAST({quoted(column.name)} AS string) AS {quoted(column.name)}"
+        if isinstance(column.dataType, DateType | TimestampNTZType)
+        else quoted(column.name)
+        for column in rows.schema
+    ]
+    writer = rows.selectExpr(*as_text).write.partitionBy(*partition_by)
+    writer.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(folder, emptyValue="", **_DIALECT)
+
+
 class CsvExport(Table):
     """A table stored as CSV files, each with a header. A failed export leaves the previous one in place."""
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.csv(folders, self.schema, multiLine=True, mode="FAILFAST", **_DIALECT)
+        return _read_csv(self.spark, folders, self.schema)
 
     def _save(self, rows: DataFrame, folder: str, partition_by: list[str]) -> None:
-        # A cast writes ISO text with all fractional digits, which the CSV writer's own format would cut.
-        as_text = [
-            f"CAST({quoted(column.name)} AS string) AS {quoted(column.name)}"
-            if isinstance(column.dataType, DateType | TimestampNTZType)
-            else quoted(column.name)
-            for column in rows.schema
-        ]
-        writer = rows.selectExpr(*as_text).write.partitionBy(*partition_by)
-        writer.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(folder, emptyValue="", **_DIALECT)
+        _write_csv(rows, folder, partition_by)
+
+
+class FeedExports:
+    """The exports of any number of feeds, written in one Spark job but each under its own ``data_csv_file``.
+
+    A run writes an edition, ``<edition>/file=<data_csv_file>/``. The ``index`` table then says which edition is
+    current for each feed, so a feed that takes no part in a run keeps its earlier export.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self.spark, self.path, self.schema = spark, path, schema
+        self.index = Table(spark, f"{path}/index", "contract_id bigint, file string, edition string")
+
+    def replace(self, feeds: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows``, which carry their ``contract_id``, the whole export of each of ``feeds``."""
+        # No contract may fail the others' write with a name that the file system refuses.
+        name = "right(regexp_replace(data_csv_file, '[^A-Za-z0-9./_-]', '_'), 80) AS file"
+        edition, files = uuid.uuid4().hex, feeds.selectExpr("contract_id", name)
+        named = rows.join(files, "contract_id").select(*map(quoted, self.schema.names), "file")
+        _write_csv(named.hint("rebalance", "file"), f"{self.path}/{edition}", ["file"])
+        self.index.overwrite(upsert(self.index.read(), files.withColumn("edition", F.lit(edition)), ["contract_id"]))
+
+    def read(self) -> DataFrame:
+        """The current exports of all feeds."""
+        index = self.index.read()
+        (editions,) = index.selectExpr("collect_set(edition)").first()
+        if not editions:
+            return local_frame(self.spark, [], self.schema)
+        rows = _read_csv(self.spark, [f"{self.path}/{edition}" for edition in editions], self.schema)
+        rows = rows.selectExpr("*", "split_part(_metadata.file_path, '/', -3) AS edition")
+        return rows.join(index, ["contract_id", "edition"], "left_semi").select(*map(quoted, self.schema.names))

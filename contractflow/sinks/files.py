@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -20,10 +21,15 @@ class Files:
     def absolute(self, path: str) -> str:
         return self._system.makeQualified(self._path(path)).toString()
 
-    def file_size(self, path: str) -> int | None:
-        """The size of a single file; None for a folder."""
-        status = self._system.getFileStatus(self._path(path))
-        return status.getLen() if status.isFile() else None
+    def last_of_series(self, path_of: Callable[[int], str]) -> int:
+        """The highest number in a series of files that counts from 1 without gaps, found without listing them."""
+        low, high = 0, 1
+        while self.exists(path_of(high)):
+            low, high = high, 2 * high
+        while high - low > 1:
+            middle = (low + high) // 2
+            low, high = (middle, high) if self.exists(path_of(middle)) else (low, middle)
+        return low
 
     def subfolders(self, path: str) -> list[str]:
         """The names of the folders in ``path``, without hidden ones such as a committer's work folder."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -19,12 +19,15 @@ from pyspark.sql.types import StructType
 
 from contractflow.contract import ContractError
 from contractflow.functions.dates import month_number
-from contractflow.functions.text import quoted
+from contractflow.functions.text import listed, quoted
 from contractflow.runtime import as_struct, local_frame
 from contractflow.sinks.files import Files
 
 _PART = "table_part"
 
+# Rows to be written may have this column. Within a partition, those that differ in it go to different tasks.
+SPREAD = "_spread"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed to the table first."""
@@ -47,22 +50,33 @@ class Partitioning:
     """Cuts a table into parts that can be read and replaced alone, by an integer ``expression`` with few values.
 
     With ``rebalance`` rows are shuffled by partition before they are written, which gives few files and still splits
-    a hot partition over many tasks.
+    a hot partition over many tasks. Files are ordered by the column ``sorted_by``, so that a filter on it skips most.
     """
 
     expression: str
     rebalance: bool = False
     month_of: str | None = None
+    buckets: int = 1
+    sorted_by: str | None = None
+
+    @classmethod
+    def by_month(cls, column: str, bucket_by: Sequence[str] = (), buckets: int = 1) -> Partitioning:
+        """Months, each cut into ``buckets`` by a hash of the columns in ``bucket_by``."""
+        month = month_number(quoted(column))
+        if not bucket_by or buckets == 1:
+            return cls(month, True, quoted(column))
+        return cls(f"({month}) * {buckets} + pmod(hash({listed(bucket_by)}), {buckets})", True, quoted(column), buckets)
 
     @classmethod
-    def by_month(cls, column: str) -> Partitioning:
-        return cls(month_number(quoted(column)), rebalance=True, month_of=quoted(column))
+    def by_days(cls, column: str, days: int) -> Partitioning:
+        return cls(f"int(floor(unix_date(CAST({quoted(column)} AS date)) / {days}))", rebalance=True)
 
     def among(self, partitions: Collection[int]) -> str:
         """The condition for a row to be in these partitions. Months add a date range, by which a scan can skip."""
         condition = f"({self.expression}) IN ({', '.join(map(str, sorted(partitions)))})"
         if self.month_of:
-            first, last = (f"make_date({end // 100}, {end % 100}, 1)" for end in (min(partitions), max(partitions)))
+            months = min(partitions) // self.buckets, max(partitions) // self.buckets
+            first, last = (f"make_date({month // 100}, {month % 100}, 1)" for month in months)
             condition += f" AND {self.month_of} >= {first} AND {self.month_of} < add_months({last}, 1)"
         return f"({condition})"
 
@@ -96,7 +110,7 @@ class Table:
     ) -> None:
         self.spark, self.path = spark, path
         self._files, self._wanted = Files(spark, path), as_struct(schema)
-        self.version = self._newest_version()
+        self.version = self._files.last_of_series(self._commit_file)
         self._commit = self._load(self.version) if self.version else _Commit(self._wanted.jsonValue(), partitioning)
         check_layout(path, self.schema, self._wanted)
 
@@ -134,13 +148,26 @@ class Table:
         """Notes that writers committed together with their rows, such as the last finished run."""
         return dict(self._commit.properties)
 
-    def create(self, adopt: str | None = None) -> Table:
+    @property
+    def further_columns(self) -> list[str]:
+        """The stored columns that this object was not opened with."""
+        return [name for name in self.schema.names if name not in self._wanted.names]
+
+    def create(self, adopt: str | None = None, adding: Collection[str] = ()) -> Table:
         """Create the table unless it exists.
 
-        ``adopt`` names Parquet data to start from. It is read in place and never copied or changed.
+        ``adopt`` names Parquet data to start from. It is read in place and never copied or changed. As long as it is
+        in use it must have all columns but those in ``adding``, in their types. Its further columns are kept.
         """
+        further = []
+        if adopt and (self._commit.adopted or not self.exists):
+            adopt = self._commit.adopted or Files(self.spark, adopt).absolute(adopt)
+            found = self.spark.read.parquet(adopt, mergeSchema=True).schema
+            needed = [column for column in self._wanted if column.name in found.names or column.name not in adding]
+            check_layout(adopt, found, StructType(needed).toNullable())
+            further = [column for column in found if column.name not in self._wanted.names]
         if not self.exists:
-            self._publish(replace(self._commit, adopted=adopt and Files(self.spark, adopt).absolute(adopt)))
+            self._publish(replace(self._commit, schema=StructType([*self.schema, *further]).jsonValue(), adopted=adopt))
         return self
 
     def has(self, label: str) -> bool:
@@ -179,11 +206,12 @@ class Table:
     def append(self, rows: DataFrame, label: str | None = None, **properties: Any) -> int:
         """Add rows and return their number.
 
-        They supersede the rows written earlier with the same ``label``, so a labelled write is safe to repeat.
+        They supersede the rows written earlier with the same ``label``, so a labelled write is safe to repeat. Adding
+        no rows adds no folder, unless the table would have none.
         """
         written, count = self._write(rows, label)
         kept = [folder for folder in self._commit.folders if label is None or folder.label != label]
-        self._publish(replace(self._commit, folders=kept + written), properties)
+        self._publish(replace(self._commit, folders=kept + written if count or not kept else kept), properties)
         return count
 
     def overwrite(
@@ -216,21 +244,25 @@ class Table:
         return self._scan([self._commit.adopted]).where(self.partitioning.among(wanted)) if wanted else None
 
     def _in_layout(self, rows: DataFrame) -> DataFrame:
-        """The table's columns, taken from ``rows`` by name."""
-        unfilled = set(self.schema.names) - {*rows.columns, *self._wanted.names}
+        """The table's columns, taken from ``rows`` by name, and their partition if the table has any."""
+        unfilled = set(self.further_columns) - set(rows.columns)
         if unfilled:
             rows = rows.withColumns({name: F.lit(None).cast(self.schema[name].dataType) for name in unfilled})
-        rows = rows.selectExpr(*map(quoted, self.schema.names))
-        if rows.schema.simpleString() != self.schema.simpleString():
-            raise ContractError(f"{self.path} takes {self.schema.simpleString()}, not {rows.schema.simpleString()}")
-        return rows
+        columns = list(map(quoted, self.schema.names))
+        given = rows.selectExpr(*columns)
+        if given.schema.simpleString() != self.schema.simpleString():
+            raise ContractError(f"{self.path} takes {self.schema.simpleString()}, not {given.schema.simpleString()}")
+        if not self.partitioning:
+            return given
+        rows = rows.selectExpr("*", f"{self.partitioning.expression} AS {_PART}")
+        if self.partitioning.rebalance:
+            rows = rows.hint("rebalance", _PART, *{SPREAD} & set(rows.columns))
+        rows, sorted_by = rows.selectExpr(*columns, _PART), self.partitioning.sorted_by
+        return rows.sortWithinPartitions(_PART, sorted_by) if sorted_by else rows
 
     def _write(self, rows: DataFrame, label: str | None) -> tuple[list[_Folder], int]:
         """Write a new folder that is not yet part of the table. Parquet doesn't enforce not-null, so this does."""
         rows, name = self._in_layout(rows), f"v{self.version + 1}-{uuid.uuid4().hex}"
-        if self.partitioning:
-            rows = rows.selectExpr("*", f"{self.partitioning.expression} AS {_PART}")
-            rows = rows.hint("rebalance", _PART) if self.partitioning.rebalance else rows
         lacking = " OR ".join(f"{quoted(column.name)} IS NULL" for column in self.schema if not column.nullable)
         seen = Observation()
         rows = rows.observe(seen, F.expr("count(*) AS rows"), F.expr(f"count_if({lacking or 'false'}) AS incomplete"))
@@ -246,16 +278,6 @@ class Table:
     def _commit_file(self, version: int) -> str:
         return f"{self.path}/_commits/{version:010d}.json"
 
-    def _newest_version(self) -> int:
-        """Versions have no gaps, so bisection finds the newest without listing a long history."""
-        low, high = 0, 1
-        while self._files.exists(self._commit_file(high)):
-            low, high = high, 2 * high
-        while high - low > 1:
-            middle = (low + high) // 2
-            low, high = (middle, high) if self._files.exists(self._commit_file(middle)) else (low, middle)
-        return low
-
     def _load(self, version: int) -> _Commit:
         stored = json.loads(self._files.read_text(self._commit_file(version)))
         stored["folders"] = [_Folder(**folder) for folder in stored["folders"]]

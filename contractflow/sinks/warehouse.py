@@ -12,12 +12,15 @@ from pyspark.sql.types import StructField, StructType
 from contractflow.contract import FINAL_SCHEMA, Contract, ContractError
 from contractflow.runtime import as_struct, scratch_folder
 from contractflow.sinks.audit import UNKNOWN, AuditLogs, RunLog
-from contractflow.sinks.export import CsvExport
+from contractflow.sinks.export import CsvExport, FeedExports
 from contractflow.sinks.table import Partitioning, Table
-from contractflow.sources.tables import SCHEMAS
+from contractflow.sources.tables import SCHEMAS, LayeredFolder
 
 FINAL_LINEAGE = "load_dts timestamp_ntz NOT NULL, source_id bigint NOT NULL"
 
+# The input tables that the loads carry on in the warehouse, under the same names.
+_LOADED_TABLES = ("weather_facts", "fx_facts", "source_systems", "calendar_days")
+
 
 class Warehouse:
     """A root folder on shared storage. Without ``root`` a new one is made under ``spark.checkpoint.dir``."""
@@ -44,6 +47,10 @@ class Warehouse:
         """A CSV export that takes the place of the one of that name as soon as it is written."""
         return CsvExport.replacing(self.spark, self.path(name), schema.toNullable(), partitioning)
 
+    def feed_exports(self, name: str, schema: StructType) -> FeedExports:
+        """The CSV exports of all feeds that have this layout."""
+        return FeedExports(self.spark, self.path(name), schema.toNullable())
+
     def staging(self, contract: Contract, lineage: str, partitioning: Partitioning | None = None) -> Table:
         """A contract's staging table: its core columns, the source label and the job's ``lineage`` columns."""
         contract.require("staging_schema", "table")
@@ -51,11 +58,15 @@ class Warehouse:
         return self.table(f"{contract.staging_schema.lower()}/{contract.table}", schema, partitioning)
 
     def final(self, contract: Contract, lineage: str = FINAL_LINEAGE) -> Table:
-        """A contract's final table: an id, its core columns and lineage. A date in the key partitions it by month."""
+        """A contract's final table: an id, its core columns and lineage.
+
+        A date in the key partitions it by month, and the rest of the key cuts each month into buckets.
+        """
         contract.require("final_schema", "table", "keys")
         schema = _layout(contract, [*as_struct("id bigint NOT NULL"), *contract.schema, *as_struct(lineage)])
         days = [field.name for field in contract.key_fields if field.base_type in ("date", "datetime")]
-        partitioning = Partitioning.by_month(days[0]) if days else None
+        others = [name for name in contract.keys if name not in days[:1]]
+        partitioning = Partitioning.by_month(days[0], others, contract.buckets_per_month) if days else None
         return self.table(f"{contract.final_schema.lower()}/{contract.table}", schema, partitioning)
 
     def sources(self) -> Table:
@@ -84,6 +95,23 @@ class Warehouse:
     def read_export(self, name: str) -> DataFrame:
         return CsvExport.open(self.spark, self.path(name)).read()
 
+    def over(self, data_dir: str) -> str:
+        """The data folder as the loads have left it, for reports and monitors to read.
+
+        Final tables, dimensions and the run log come from this warehouse, and everything else from the folder.
+        """
+
+        def loaded(name: str) -> DataFrame | None:
+            if name == "run_logs":
+                rows = self.logs.read("steps")
+            elif name in _LOADED_TABLES and (table := self.table(f"{FINAL_SCHEMA}/{name}", StructType())).exists:
+                rows = table.read()
+            else:
+                return None
+            return rows.select(*as_struct(SCHEMAS[name]).names)
+
+        return LayeredFolder(data_dir, loaded)
+
     def run_log(self, job: Contract | str, run_time: datetime) -> RunLog:
         """The log of one run of a contract, or of a job that serves no single contract."""
         if isinstance(job, Contract):

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from contractflow.contract import SPARK_TYPES, WEATHER
-from contractflow.sinks.files import Files
+from contractflow.operators.dedupe import without_copies
 
 _TYPED_WEATHER = ", ".join(f"{field.name} {SPARK_TYPES[field.base_type].simpleString()}" for field in WEATHER.core)
 _UNTYPED_VARIABLES = ", ".join(f"{name} string" for name in WEATHER.values)
@@ -46,6 +48,7 @@ SCHEMAS = {
         "log_id bigint, execution_date timestamp_ntz, level string, contract_name string, source_system string, "
         "step string, row_count bigint"
     ),
+    "service_answers": "answer_id bigint, url string, delay_ms int, http_status int, body string",
     "source_systems": "source_id bigint, source_system string, description string, created_date timestamp_ntz",
     "calendar_days": (
         "date_id date, day int, day_suffix string, day_name string, day_of_week int, day_of_year int, week int, "
@@ -57,8 +60,19 @@ SCHEMAS = {
     ),
 }
 
-# Spark reads a single file within these sizes in very few tasks, although parsing its bodies is worth sharing out.
-_ONE_TASK_BYTES = range(256 * 1024, 16 * 1024 * 1024)
+
+class LayeredFolder(str):
+    """The path of a data folder, some of whose tables have a newer state elsewhere. Any job accepts it as its folder.
+
+    ``newer`` gives that state for a table's name, or None.
+    """
+
+    newer: Callable[[str], DataFrame | None]
+
+    def __new__(cls, path: str, newer: Callable[[str], DataFrame | None]) -> LayeredFolder:
+        folder = super().__new__(cls, path)
+        folder.newer = newer
+        return folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -67,6 +81,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema. Business tables that have none bring their own."""
+    if isinstance(data_dir, LayeredFolder) and (rows := data_dir.newer(name)) is not None:
+        return rows
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(table_path(data_dir, name))
 
@@ -74,11 +90,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_responses(spark: SparkSession, data_dir: str, kind: str, keep_copies: bool = False) -> DataFrame:
     """The landed answers of the weather or fx service, each once unless ``keep_copies`` is set.
 
-    Copies collapse within each task before the shuffle. A caller that needs little of each answer does better to
-    keep them and to drop them after parsing, so that the bodies are never shuffled.
+    A caller that needs little of each answer does better to keep the copies and to drop them after parsing, which
+    takes a single scan.
     """
-    name = f"{kind}_responses"
-    rows, path = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if (Files(spark, path).file_size(path) or 0) in _ONE_TASK_BYTES:
-        rows = rows.repartition(spark.sparkContext.defaultParallelism, "response_id")
-    return rows if keep_copies else rows.dropDuplicates(["response_id"])
+    rows = read_table(spark, data_dir, f"{kind}_responses")
+    return rows if keep_copies else without_copies(rows, "response_id")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 from urllib.parse import parse_qsl, urlsplit
 
@@ -13,7 +13,7 @@ from contractflow.runtime import RUN_TIME
 from contractflow.sources.transport import Answer, FetchPolicy
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
-LATER = RUN_TIME + timedelta(days=1)
+EARLIER, LATER = RUN_TIME - timedelta(days=1), RUN_TIME + timedelta(days=1)
 EAGER = FetchPolicy(backoff_seconds=0, connections=2, calls_per_second=10_000)
 SALES = Contract(
     name="sales",
@@ -40,3 +40,35 @@ def weather_service(call_log, down_for=()):
         return Answer(200, json.dumps({"daily": {"time": days, "temperature_2m_mean": [asked.get("latitude"), "n/a"]}}))
 
     return Service(answer, EAGER)
+
+
+def registered(number: int, **settings) -> dict:
+    """A sound weather contract as a row of the registry."""
+    names = {"contract_name": f"feed {number}", "source_system": f"system {number}", "table_name": f"t{number}"}
+    window = {"date_start": date(2025, 1, 1), "date_end": date(2025, 1, 3)}
+    target = {"staging_schema": "stg", "final_schema": "dbo", "contract_url": f"https://feed{number}.example/"}
+    return {"contract_id": number, "feed_kind": "weather", **names, **window, **target, **settings}
+
+
+def daily_body(**rain_by_day: object) -> str:
+    """An answer with the rain of some days in January 2025, given as ``d1=0.5``."""
+    days = [f"2025-01-{int(day[1:]):02}" for day in rain_by_day]
+    return json.dumps({"daily": {"time": days, "rain_sum": list(rain_by_day.values())}})
+
+
+def landed(number: int, contract: int, body: str | None, **more) -> dict:
+    """A row of the landed answers."""
+    request = {"city": "A", "start_date": date(2025, 1, 1), "end_date": date(2025, 1, 3)}
+    answer = {"fetched_at": RUN_TIME + timedelta(seconds=number), "http_status": 200, "body": body}
+    return {"response_id": number, "contract_id": contract, **request, **answer, **more}
+
+
+def fact(number: int, day: int, **values) -> dict:
+    """A row of either final table, for a day in January 2025."""
+    series = {"city": "A", "currency": "USD", "base_currency": "EUR"}
+    return {"id": number, "date": date(2025, 1, day), "load_dts": EARLIER, "source_id": 1, **series, **values}
+
+
+def rates_body(*quotes: tuple[str, str, object]) -> str:
+    rows = [{"seriesKey": {"CURRENCY": code}, "obsDimension": day, "obsValue": rate} for code, day, rate in quotes]
+    return json.dumps({"data": {"observations": rows}})

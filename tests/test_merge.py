@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from contractflow import ContractError, Field
@@ -37,19 +40,52 @@ def test_only_chosen_rows_are_numbered(spark):
 
 def test_a_merge_updates_inserts_and_keeps_and_rewrites_only_its_months(warehouse):
     first = load(warehouse, [("a", "2025-01-01", "1"), ("b", "2025-02-01", "2"), (None, "2025-02-01", "9")])
-    january = warehouse.final(SALES).folders([202501])
+    january = warehouse.final(SALES).folders(range(4 * 202501, 4 * 202502))
     second = load(
         warehouse, [("b", "2025-02-01", None), ("c", "2025-02-01", "3")], replace(SALES, source_system="Web"), LATER
     )
     assert second["a"] == first["a"]
     assert tuple(second["b"]) == (first["b"].id, "b", date(2025, 2, 1), None, LATER, 2)
     assert tuple(second["c"]) == (3, "c", date(2025, 2, 1), 3.0, LATER, 2)
-    assert warehouse.final(SALES).folders([202501]) == january
+    assert warehouse.final(SALES).folders(range(4 * 202501, 4 * 202502)) == january != []
     assert rows_of(warehouse.read("stg/sales"), "shop", "source") == [("b", "Web | sales"), ("c", "Web | sales")]
     assert rows_of(warehouse.read("quarantine/sales_rows"), "net amount", "reason") == [("9", "null_shop")]
     assert rows_of(warehouse.sources().read()) == [(1, "Till", None, RUN_TIME), (2, "Web", None, LATER)]
 
 
+def test_a_small_load_leaves_the_other_buckets_of_its_month_unwritten(warehouse):
+    load(warehouse, [(f"shop {number}", "2025-01-01", "1") for number in range(40)])
+    before = set(warehouse.final(SALES).folders())
+    final = load(warehouse, [("shop 7", "2025-01-01", "2"), ("shop 7", "2025-01-01", "2")], run_time=LATER)
+    assert (len(before), len(before - set(warehouse.final(SALES).folders()))) == (4, 1)
+    assert sorted(row["net amount"] for row in final.values()) == [1.0] * 39 + [2.0]
+    assert rows_of(warehouse.logs.read("steps").where("step = 'MERGE DONE'"), "row_count") == [(1,), (40,)]
+
+
+@pytest.mark.parametrize("delivered", ["hot", "shop 1"])
+def test_a_key_with_a_third_of_the_stored_rows_is_spread_over_the_tasks(spark, warehouse, tmp_path, delivered):
+    stored = spark.range(24_000).selectExpr(
+        "id",
+        "if(id % 3 = 0, 'hot', concat('shop ', id)) AS shop",
+        "add_months(DATE '2025-01-01', if(id % 3 = 0 OR id = 1, 0, id % 16)) AS day",
+        "0D AS `net amount`",
+        "TIMESTAMP_NTZ '2025-01-01' AS load_dts",
+        "1L AS source_id",
+    )
+    stored.write.parquet(str(tmp_path / "stored"))
+    warehouse.final(SALES).create(adopt=str(tmp_path / "stored"))
+    everywhere = [(f"new {n}", f"{2025 + m // 12}-{m % 12 + 1:02}-01", "1") for m in range(16) for n in range(20)]
+    with session_settings(spark, MANY_TASKS):
+        load(warehouse, [(delivered, "2025-01-01", "5"), *everywhere])
+
+    rows_by_task = Counter()
+    for folder in warehouse.final(SALES).folders():
+        for file in Path(folder).glob("*.parquet"):
+            rows_by_task[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
+    assert rows_by_task.total() == 24_320 and max(rows_by_task.values()) < 1.5 * 24_320 / 8
+    assert warehouse.final(SALES).read().where("`net amount` = 5").count() == (8000 if delivered == "hot" else 1)
+
+
 def test_staging_can_pile_up_and_a_key_needs_no_date(warehouse):
     contract = replace(SALES, truncate_before_load=False, fields=(SALES.fields[0], SALES.fields[2]))
     load(warehouse, [("a", None, "1")], contract)

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 
 from contractflow import WEATHER
 from contractflow.catalog import entry_points
 from contractflow.operators.lookup import as_lookup
-from contractflow.reports import calendar, deliveries, responses, runs, weather
+from contractflow.reports import calendar, deliveries, fx, responses, runs, weather
 from contractflow.sources.fetch import replay
 from contractflow.sources.tables import read_responses
 from contractflow.sources.weather import REQUEST_COLUMNS
-from tests.tables import session_settings
+from tests.tables import session_settings, write_tables
 
 READ_ONLY = {name: job for name, job in entry_points().items() if job.__module__.split(".")[1] in ("plans", "reports")}
 # The JVM leaves methods above this many bytes to its interpreter.
@@ -48,7 +49,7 @@ def test_only_the_columns_in_use_are_read(spark, small_dir, plan):
 
 def test_a_merge_lets_the_scan_of_adopted_data_skip_other_months(warehouse, small_dir, plan):
     final = warehouse.final(WEATHER).create(adopt=f"{small_dir}/weather_facts.parquet")
-    text = plan(final.read([202511, 202512]), "formatted")
+    text = plan(final.read([4 * 202511, 4 * 202512 + 3]), "formatted")
     assert "GreaterThanOrEqual(date,2025-11-01), LessThan(date,2026-01-01)" in text
 
 
@@ -57,6 +58,23 @@ def test_a_usable_body_is_parsed_once(spark, small_dir, plan):
     assert text.count("StructField(daily,MapType(StringType,ArrayType") == 1
 
 
+def test_only_repeated_answers_are_shuffled(spark, awkward_dir, plan):
+    answers = read_responses(spark, awkward_dir, "weather")
+    unrepeated, repeated = plan(answers).split("Exchange hashpartitioning")
+    assert "LeftAnti" in unrepeated and "LeftSemi" in repeated
+    assert answers.count() == answers.select("response_id").distinct().count() == 400
+
+
+def test_a_long_currency_list_is_paired_in_several_tasks(spark, tmp_path, plan):
+    codes = [f"C{number:03}" for number in range(400)]
+    quote = {"date": date(2025, 1, 2), "base_currency": "EUR", "exchange_rate": 2.0}
+    rates = [{"id": number, "currency": code, **quote} for number, code in enumerate(codes[50:350])]
+    data_dir = write_tables(tmp_path, feed_contracts=[{"contract_id": 1, "currencies": codes}], fx_facts=rates)
+    crossed = fx.fx_cross_rates(spark, data_dir)
+    assert re.search(r"explode\(firsts[\s\S]*hashpartitioning\(list\S+ low\S+ high\S+ 8\), REPARTITION", plan(crossed))
+    assert crossed.count() == crossed.distinct().count() == 300 * 299 // 2
+
+
 @pytest.mark.parametrize("report", [responses.weather_with_calendar, deliveries.union_batches])
 def test_casts_generate_code_that_the_jvm_compiles(spark, small_dir, plan, report):
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
