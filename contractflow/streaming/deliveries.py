@@ -92,10 +92,11 @@ def stream_weather_upsert(
     Each row remembers its delivery, so the most recently received one wins even if it is streamed first.
     """
     warehouse = Warehouse(spark, root)
-    streamed_final(warehouse, LIVE_WEATHER).create(adopt=table_path(data_dir, "weather_facts"))
-    deliveries = replay_table(warehouse, data_dir, "weather_raw", increments)
+    streamed_final(warehouse, LIVE_WEATHER).create(adopt=table_path(data_dir, "weather_facts"), adding=["row_id"])
+    deliveries = replay_table(warehouse, data_dir, "weather_raw", "weather_upsert", increments)
     keep_current(warehouse, LIVE_WEATHER, deliveries).awaitTermination()
-    return current(streamed_final(warehouse, LIVE_WEATHER).read(), WEATHER.keys).drop("source_id")
+    final = streamed_final(warehouse, LIVE_WEATHER)
+    return current(final.read(), WEATHER.keys).drop("source_id", *final.further_columns)
 
 
 def stream_conform_quarantine(
@@ -106,7 +107,7 @@ def stream_conform_quarantine(
     ``lost_cells`` counts the values that the casts turned into null, which alone don't reject a row.
     """
     warehouse = Warehouse(spark, root)
-    deliveries = replay_table(warehouse, data_dir, "weather_raw", increments)
+    deliveries = replay_table(warehouse, data_dir, "weather_raw", "weather_conform", increments)
     sort_deliveries(warehouse, deliveries, read_table(spark, data_dir, "feed_contracts")).awaitTermination()
     sorted_rows = [
         table.read().drop(*WEATHER.schema.names).selectExpr("*", f"'{name}' AS destination")

@@ -10,17 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from contractflow.functions.dates import time_slot
 from contractflow.functions.text import literal
-from contractflow.operators.dedupe import latest
 from contractflow.reports.runs import LINE_FACTS, LINE_TOTALS
-from contractflow.sinks.table import Table
+from contractflow.sinks.table import Partitioning, Table
 from contractflow.sinks.warehouse import Warehouse
-from contractflow.streaming.runner import INCREMENTS, replay_table, start
+from contractflow.streaming.runner import INCREMENTS, REPLAY_DAYS_PER_PARTITION, replay_table, start
 
 WINDOW_LENGTH, WINDOW_STEP = "1 hour", "30 minutes"
 RUN_LIMIT_SECONDS = 3600
 
 
-def _window_updates(warehouse: Warehouse) -> Table:
+def _window_parts(warehouse: Warehouse) -> Table:
     return warehouse.table(
         "monitor/log_windows",
         "window_start timestamp_ntz, source_system string, line_count bigint, warnings bigint, errors bigint, "
@@ -29,44 +28,59 @@ def _window_updates(warehouse: Warehouse) -> Table:
 
 
 def count_windows(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep totals per sliding window in Spark's state, and append those that an increment has changed."""
-    totals = (
-        lines.selectExpr("execution_date", "source_system", *LINE_FACTS)
-        .groupBy(F.window("execution_date", WINDOW_LENGTH, WINDOW_STEP), "source_system")
-        .agg(*map(F.expr, LINE_TOTALS))
-        .selectExpr("window.start AS window_start", "* EXCEPT (window)")
-        .fillna(0, ["rows_staged"])
-    )
-    return start(warehouse, "log_windows", totals, _window_updates(warehouse).append, every, "update")
+    """Append what each increment adds to the sliding windows. It keeps no state and reads nothing that is older."""
+    parts = _window_parts(warehouse)
+
+    def add(rows: DataFrame, label: str) -> None:
+        windows = rows.groupBy(F.window("execution_date", WINDOW_LENGTH, WINDOW_STEP), "source_system")
+        totals = windows.agg(*map(F.expr, LINE_TOTALS)).selectExpr("window.start AS window_start", "* EXCEPT (window)")
+        parts.append(totals.fillna(0, ["rows_staged"]), label)
+
+    return start(warehouse, "log_windows", lines.selectExpr("execution_date", "source_system", *LINE_FACTS), add, every)
 
 
 def window_totals(warehouse: Warehouse) -> DataFrame:
-    """The current totals of each window. Lines are only ever added, so the update with the most is the newest."""
-    return latest(_window_updates(warehouse).read(), ["window_start", "source_system"], ["line_count"])
+    """The current totals of each window. A filter on ``window_start`` reaches the files."""
+    parts, window = _window_parts(warehouse).read(), ["window_start", "source_system"]
+    return parts.groupBy(*window).agg(*(F.sum(name).alias(name) for name in parts.columns if name not in window))
 
 
-def _open_runs(warehouse: Warehouse) -> Table:
+def _open_runs(warehouse: Warehouse, days_per_partition: int = 1) -> Table:
     return warehouse.table(
-        "monitor/open_runs", "log_id bigint, contract_name string, started_at timestamp_ntz, deadline timestamp_ntz"
+        "monitor/open_runs",
+        "log_id bigint, contract_name string, started_at timestamp_ntz, deadline timestamp_ntz",
+        Partitioning.by_days("started_at", days_per_partition),
     )
 
 
-def watch_runs(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
+def _partitions_near(table: Table, column: str, lines: DataFrame) -> list[int]:
+    """The partitions of a table, which is cut by ``column``, that reach within the limit of any line's time."""
+    limit = f"INTERVAL {RUN_LIMIT_SECONDS} SECONDS"
+    reach = f"explode(array(execution_date - {limit}, execution_date + {limit})) AS {column}"
+    return table.partitions_of(lines.selectExpr(reach))
+
+
+def watch_runs(
+    warehouse: Warehouse, lines: DataFrame, every: str | None = None, days_per_partition: int = 1
+) -> StreamingQuery:
     """Keep the starts that no end has answered within the limit. A late end withdraws its starts again.
 
     Time is cut into slots as long as the limit. A start is answered exactly if the last end of its own slot is not
     before it, or the first end of the next slot is not after its deadline. So two ends per slot are all that must
-    be remembered, and a busy contract's starts are never paired with all its ends.
+    be remembered, and a busy contract's starts are never paired with all its ends. An increment reads and rewrites
+    only the days near its own lines, however old those are.
     """
-    open_runs = _open_runs(warehouse)
+    open_runs = _open_runs(warehouse, days_per_partition)
     ends = warehouse.table(
-        "monitor/run_ends", "ended string, slot bigint, first_end timestamp_ntz, last_end timestamp_ntz"
+        "monitor/run_ends",
+        "ended string, slot bigint, first_end timestamp_ntz, last_end timestamp_ntz",
+        Partitioning.by_days("first_end", days_per_partition),
     )
     end_slot, own_slot = (time_slot(time, RUN_LIMIT_SECONDS) for time in ("execution_date", "started_at"))
     answers = (f"slot = {own_slot} AND last_end >= started_at", f"slot = {own_slot} + 1 AND first_end <= deadline")
 
     def update(rows: DataFrame, label: str) -> None:
-        if open_runs.has(label):
+        if open_runs.properties.get("increment") == label:
             return
         slots = (
             rows.where("step = 'JOB END'")
@@ -80,10 +94,12 @@ def watch_runs(warehouse: Warehouse, lines: DataFrame, every: str | None = None)
             "execution_date AS started_at",
             f"execution_date + INTERVAL {RUN_LIMIT_SECONDS} SECONDS AS deadline",
         )
-        waiting, known_ends = open_runs.read().unionByName(started), ends.read()
+        near = _partitions_near(open_runs, "started_at", rows)
+        waiting = open_runs.read(near).unionByName(started)
+        known_ends = ends.read(_partitions_near(ends, "first_end", rows))
         for answer in answers:
             waiting = waiting.join(known_ends, F.expr(f"ended = contract_name AND {answer}"), "left_anti")
-        open_runs.overwrite(waiting, label=label)
+        open_runs.overwrite(waiting, near, increment=label)
 
     marks = lines.select("log_id", "contract_name", "execution_date", "step").where(
         "contract_name IS NOT NULL AND step IN ('JOB START', 'JOB END')"
@@ -105,7 +121,8 @@ def stream_log_windows(
     Overlapping windows keep a burst of errors from being split in two at the full hour.
     """
     warehouse = Warehouse(spark, root)
-    count_windows(warehouse, replay_table(warehouse, data_dir, "run_logs", increments)).awaitTermination()
+    lines = replay_table(warehouse, data_dir, "run_logs", "log_windows", increments)
+    count_windows(warehouse, lines).awaitTermination()
     return window_totals(warehouse)
 
 
@@ -117,5 +134,6 @@ def stream_run_timeouts(
     A run that hangs logs no error, so only the missing end reveals it.
     """
     warehouse = Warehouse(spark, root)
-    watch_runs(warehouse, replay_table(warehouse, data_dir, "run_logs", increments)).awaitTermination()
+    lines = replay_table(warehouse, data_dir, "run_logs", "run_timeouts", increments)
+    watch_runs(warehouse, lines, days_per_partition=REPLAY_DAYS_PER_PARTITION).awaitTermination()
     return overdue_runs(warehouse)

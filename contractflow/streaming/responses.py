@@ -13,14 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 from contractflow.contract import FX
 from contractflow.functions.dates import time_slot
 from contractflow.operators.conform import conform
+from contractflow.operators.dedupe import without_copies
 from contractflow.operators.merge import not_yet_in
 from contractflow.runtime import checkpoint_and_measure, side_by_side
-from contractflow.sinks.table import Table
+from contractflow.sinks.table import Partitioning, Table
 from contractflow.sinks.warehouse import Warehouse
 from contractflow.sources import fx
 from contractflow.sources.answers import OK, unusable, without_usable_bodies
 from contractflow.sources.tables import SCHEMAS, read_table
-from contractflow.streaming.runner import INCREMENTS, replay_table, start
+from contractflow.streaming.runner import INCREMENTS, REPLAY_DAYS_PER_PARTITION, replay_table, start
 
 # Failures at most this far apart belong to one outage.
 OUTAGE_GAP_SECONDS = 600
@@ -46,7 +47,7 @@ def ingest_rates(
     feeds = contracts.select("contract_id", "base_currency", "currencies")
 
     def append(rows: DataFrame, label: str) -> None:
-        known = rows.dropDuplicates(["response_id"]).join(feeds, "contract_id")
+        known = without_copies(rows, "response_id").join(feeds, "contract_id")
         parsed, bounds = checkpoint_and_measure(without_usable_bodies(fx.parse(known)), *_ID_BOUNDS)
         rates = fx.allowed(fx.flatten(not_yet_in(observations, parsed, "response_id", *bounds)))
         side_by_side(
@@ -58,21 +59,39 @@ def ingest_rates(
     return start(warehouse, "fx_ingest", responses, append, every)
 
 
-def outages_table(warehouse: Warehouse) -> Table:
+def _daily_outages(warehouse: Warehouse, days_per_partition: int = 1) -> Table:
+    """The outages, cut at each midnight."""
     return warehouse.table(
         "monitor/outages",
         "source_system string, first_failure timestamp_ntz, last_failure timestamp_ntz, failures bigint, "
         "throttled bigint, timeouts bigint",
+        Partitioning.by_days("first_failure", days_per_partition),
     )
 
 
+def outages(warehouse: Warehouse) -> DataFrame:
+    """The outages of each source system. Only the pieces next to a midnight have to be joined up again."""
+    pieces, gap = _daily_outages(warehouse).read(), f"INTERVAL {OUTAGE_GAP_SECONDS} SECONDS"
+    at_midnight = F.expr(f"CAST(first_failure - {gap} AS date) != CAST(last_failure + {gap} AS date)")
+    return pieces.where(~at_midnight).unionByName(_join_up(pieces.where(at_midnight), "source_system"))
+
+
 def track_outages(
-    warehouse: Warehouse, responses: DataFrame, contracts: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    responses: DataFrame,
+    contracts: DataFrame,
+    every: str | None = None,
+    days_per_partition: int = 1,
 ) -> StreamingQuery:
-    """Keep the outages of each source system up to date. A late failure can extend an outage or join two."""
-    outages = outages_table(warehouse)
+    """Keep the outages of each source system up to date. A late failure can extend an outage or join two.
+
+    An increment reads and rewrites only the days of its own failures, however old those are.
+    """
+    pieces = _daily_outages(warehouse, days_per_partition)
     failures = warehouse.table(
-        "monitor/failed_calls", "response_id bigint, source_system string, fetched_at timestamp_ntz, http_status int"
+        "monitor/failed_calls",
+        "response_id bigint, source_system string, fetched_at timestamp_ntz, http_status int",
+        Partitioning.by_days("fetched_at", days_per_partition),
     )
     failed = responses.where(f"http_status IS DISTINCT FROM {OK}").select(
         "response_id", "contract_id", "fetched_at", "http_status"
@@ -81,9 +100,12 @@ def track_outages(
     def update(rows: DataFrame, label: str) -> None:
         if not failures.has(label):
             known = rows.distinct().join(contracts.select("contract_id", "source_system"), "contract_id")
-            failures.append(not_yet_in(failures, known, "response_id", *rows.selectExpr(*_ID_BOUNDS).first()), label)
-        if not outages.has(label):
-            outages.overwrite(_join_up(outages.read().unionByName(_bursts(failures.read(label=label)))), label=label)
+            failures.append(known.join(failures.read(failures.partitions_of(rows)), "response_id", "left_anti"), label)
+        if not pieces.has(label):
+            bursts = _bursts(failures.read(label=label))
+            days = pieces.partitions_of(bursts)
+            spans = pieces.read(days).unionByName(bursts).withColumn("day", F.col("first_failure").cast("date"))
+            pieces.overwrite(_join_up(spans, "source_system", "day"), days, label)
 
     return start(warehouse, "fetch_outages", failed, update, every)
 
@@ -106,19 +128,20 @@ def _bursts(failures: DataFrame) -> DataFrame:
     )
 
 
-def _join_up(spans: DataFrame) -> DataFrame:
-    """Merge the spans of failures that overlap or lie within the gap of each other."""
-    in_order = "PARTITION BY source_system ORDER BY first_failure, last_failure"
+def _join_up(spans: DataFrame, *group: str) -> DataFrame:
+    """Merge the spans of failures in each ``group`` that overlap or lie within the gap of each other."""
+    in_order = f"PARTITION BY {', '.join(group)} ORDER BY first_failure, last_failure"
     reached = f"max(last_failure) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
         spans.selectExpr("*", f"first_failure > {reached} + INTERVAL {OUTAGE_GAP_SECONDS} SECONDS AS opens")
         .selectExpr("*", f"count_if(opens) OVER ({in_order}) AS outage")
-        .groupBy("source_system", "outage")
+        .groupBy(*group, "outage")
         .agg(
             F.expr("min(first_failure) AS first_failure"),
             F.expr("max(last_failure) AS last_failure"),
             *(F.expr(f"sum({name}) AS {name}") for name in ("failures", "throttled", "timeouts")),
         )
+        .drop("outage")
     )
 
 
@@ -130,7 +153,7 @@ def stream_fx_ingest(
     An answer that lands twice is ingested once. Revised observations from different answers all stay.
     """
     warehouse = Warehouse(spark, root)
-    responses = replay_table(warehouse, data_dir, "fx_responses", increments)
+    responses = replay_table(warehouse, data_dir, "fx_responses", "fx_ingest", increments)
     ingest_rates(warehouse, responses, read_table(spark, data_dir, "feed_contracts")).awaitTermination()
     return observations_table(warehouse).read()
 
@@ -144,6 +167,6 @@ def stream_fetch_outages(
     meanwhile.
     """
     warehouse = Warehouse(spark, root)
-    responses = replay_table(warehouse, data_dir, "weather_responses", increments)
+    responses = replay_table(warehouse, data_dir, "weather_responses", "fetch_outages", increments)
     track_outages(warehouse, responses, read_table(spark, data_dir, "feed_contracts")).awaitTermination()
-    return outages_table(warehouse).read()
+    return outages(warehouse)

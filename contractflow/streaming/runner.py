@@ -13,37 +13,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from contractflow.runtime import local_frame
+from contractflow.operators.lookup import checkpoint_lookup, estimated_bytes
+from contractflow.runtime import checkpoint, local_frame
+from contractflow.sinks.files import Files
 from contractflow.sinks.warehouse import Warehouse
-from contractflow.sources.tables import SCHEMAS, read_table, table_path
+from contractflow.sources.tables import SCHEMAS, read_table
 
+# A replay takes at least this many increments, and no increment takes much more than this many bytes of files.
 INCREMENTS = 2
-_ROWS_PER_TASK = 30_000
+INCREMENT_BYTES = 64 << 30
+_FILE_BYTES = 64 << 20
 
+# A live monitor keeps a partition per day. A replay covers years in each increment, and takes longer ones.
+REPLAY_DAYS_PER_PARTITION = 28
 
-def read_stream(spark: SparkSession, folder: str, name: str, files_per_increment: int = 1000) -> DataFrame:
-    """The Parquet files that land in ``folder``, with the declared schema of the table ``name``."""
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_increment).parquet(folder)
 
+def read_stream(spark: SparkSession, folder: str, name: str, bytes_per_increment: int = INCREMENT_BYTES) -> DataFrame:
+    """The Parquet files that land in ``folder`` and never change, with the declared schema of the table ``name``."""
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_increment).parquet(folder)
 
-def replay_table(warehouse: Warehouse, data_dir: str, name: str, increments: int = INCREMENTS) -> DataFrame:
-    """A stored table as a stream of several increments, to bring a new stream up to date with its history.
 
-    A table of many files is streamed where it lies. One with too few is first cut into more, each of them a stretch
-    of its rows, so that an increment also has several files for tasks to share.
+def replay_table(
+    warehouse: Warehouse, data_dir: str, name: str, reader: str, increments: int = INCREMENTS
+) -> DataFrame:
+    """A stored table as a stream that gives the stream job ``reader`` each of its rows once, over all its runs.
+
+    A table's files may be rewritten or split between runs, which a file stream would miss or read twice. So the rows
+    that are new are first added to the reader's inbox, in files of bounded size, and the inbox is streamed.
     """
-    spark, folder = warehouse.spark, table_path(data_dir, name)
+    spark, inbox = warehouse.spark, warehouse.path(f"landing/inbox/{reader}")
     stored = read_table(spark, data_dir, name)
-    files = len(stored.inputFiles())
-    if files < increments:
-        landing = warehouse.table(f"landing/replay/{name}", stored.schema)
-        if not landing.exists:
-            size = max(stored.count(), 1)
-            tasks = min(math.ceil(size / increments / _ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-            pieces = increments * tasks
-            landing.append(stored.repartitionById(pieces, F.expr(f"int(_metadata.row_index * {pieces} DIV {size})")))
-        folder, files = landing.folders()[0], len(landing.read().inputFiles())
-    return read_stream(spark, folder, name, max(math.ceil(files / increments), 1))
+    key, fresh, share = stored.columns[0], stored, 1.0
+    if Files(spark, inbox).exists(inbox):
+        fresh, share = _not_yet_landed(stored, spark.read.schema(SCHEMAS[name]).parquet(inbox), key)
+    if share:
+        files = increments * math.ceil((estimated_bytes(stored) * share + 1) / increments / _FILE_BYTES)
+        in_order = fresh.withColumn("_copy", F.monotonically_increasing_id()).repartitionByRange(files, key, "_copy")
+        in_order.drop("_copy").write.mode("append").parquet(inbox)
+
+    landed = len(spark.read.schema(SCHEMAS[name]).parquet(inbox).inputFiles())
+    files_per_increment = min(math.ceil(landed / increments), math.ceil(INCREMENT_BYTES / _FILE_BYTES))
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_increment or 1).parquet(inbox)
+
+
+def _not_yet_landed(stored: DataFrame, landed: DataFrame, key: str) -> tuple[DataFrame, float]:
+    """The rows that ``stored`` has more often than ``landed``, and roughly their share of it.
+
+    Rows with the same key are copies, so the keys alone tell.
+    """
+    balance = stored.selectExpr(key, "1 AS _missing").union(landed.selectExpr(key, "-1")).groupBy(key)
+    missing, keys = checkpoint_lookup(balance.agg(F.expr("sum(_missing) AS _missing")).where("_missing > 0"))
+    if not keys:
+        return stored, 0.0
+    rows = stored.join(missing, key).dropDuplicates([key]).selectExpr("*", "explode(sequence(1, _missing)) AS _turn")
+    return checkpoint(rows.drop("_missing", "_turn")), keys / stored.count()
 
 
 def start(
@@ -52,7 +75,6 @@ def start(
     stream: DataFrame,
     handle: Callable[[DataFrame, str], object],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle`` with each increment and a label that stays the same when the increment is repeated.
 
@@ -64,6 +86,6 @@ def start(
         # A stream's own session may have adaptive execution off. The union moves the rows to the warehouse's.
         handle(local_frame(warehouse.spark, [], rows.schema).unionByName(rows), f"{name} {number}")
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_increment)
+    writer = stream.writeStream.foreachBatch(on_increment)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", warehouse.path(f"streams/{name}")).start()

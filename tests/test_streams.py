@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
+import shutil
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from contractflow.runtime import local_frame
 from contractflow.sinks.table import Table
-from contractflow.streaming import deliveries, logs, responses
+from contractflow.streaming import deliveries, logs, responses, runner
 from contractflow.streaming.runner import read_stream
 from tests.compare import assert_matches_statement
 from tests.tables import rows_of, write_file
 
 NOON = datetime(2025, 1, 1, 12)
+STREAMED_TABLES = {
+    deliveries.stream_weather_upsert: "weather_raw",
+    deliveries.stream_conform_quarantine: "weather_raw",
+    responses.stream_fx_ingest: "fx_responses",
+    responses.stream_fetch_outages: "weather_responses",
+    logs.stream_log_windows: "run_logs",
+    logs.stream_run_timeouts: "run_logs",
+}
 
 
 @pytest.mark.parametrize(
@@ -82,10 +94,86 @@ def test_a_running_stream_takes_new_files_and_a_late_old_row_overwrites_nothing(
         query.stop()
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, warehouse, tmp_path):
-    for number in range(4):
-        line = {"log_id": number, "execution_date": NOON - timedelta(minutes=20 * number), "level": "warn", "step": "x"}
-        write_file(tmp_path / "data" / "run_logs.parquet" / f"{number}.parquet", "run_logs", [line])
-    result = logs.stream_log_windows(spark, str(tmp_path / "data"), warehouse.root)
-    assert_matches_statement("stream_log_windows", result.toArrow(), tmp_path / "data")
-    assert not (Path(warehouse.root) / "landing").exists()
+def test_every_stream_takes_each_row_of_a_growing_table_once(spark, awkward_dir, tmp_path):
+    """The single file is rewritten with more rows, then becomes a folder of two, and at last stays as it is."""
+
+    def grow_and_resume(stream, name):
+        data, root = shutil.copytree(awkward_dir, tmp_path / stream.__name__), str(tmp_path / "warehouse")
+        path = data / f"{name}.parquet"
+        rows = pq.read_table(path)
+        third = rows.num_rows // 3
+        for size in (third, 2 * third):
+            pq.write_table(rows[:size][::-1], path)
+            assert_matches_statement(stream.__name__, stream(spark, str(data), root).toArrow(), data)
+        path.rename(data / "older")
+        path.mkdir()
+        (data / "older").rename(path / "0.parquet")
+        pq.write_table(rows[2 * third :], path / "1.parquet")
+        for _ in range(2):
+            assert_matches_statement(stream.__name__, stream(spark, str(data), root).toArrow(), data)
+
+    with ThreadPoolExecutor(len(STREAMED_TABLES)) as pool:
+        list(pool.map(grow_and_resume, STREAMED_TABLES, STREAMED_TABLES.values()))
+
+
+def test_increments_are_bounded_by_bytes(spark, warehouse, awkward_dir, monkeypatch):
+    fifth = Path(awkward_dir, "run_logs.parquet").stat().st_size // 5
+    monkeypatch.setattr(runner, "_FILE_BYTES", fifth)
+    monkeypatch.setattr(runner, "INCREMENT_BYTES", fifth)
+    result = logs.stream_log_windows(spark, awkward_dir, warehouse.root)
+    assert_matches_statement("stream_log_windows", result.toArrow(), awkward_dir)
+    assert len(list(Path(warehouse.root).glob("streams/*/commits/[0-9]"))) == 6
+    assert not list(Path(warehouse.root).glob("streams/*/state"))
+
+
+@pytest.fixture
+def days_touched(monkeypatch):
+    """The day numbers of the partitions that any table has read or written since the set was last cleared."""
+    days, scan, write = set(), Table._scan, Table._write
+    epoch = (NOON - datetime(1970, 1, 1)).days
+
+    def noting_scan(self, folders):
+        days.update(int(folder.rpartition("=")[2]) - epoch for folder in folders)
+        return scan(self, folders)
+
+    def noting_write(self, rows, label):
+        written, count = write(self, rows, label)
+        days.update(folder.partition - epoch for folder in written)
+        return written, count
+
+    monkeypatch.setattr(Table, "_scan", noting_scan)
+    monkeypatch.setattr(Table, "_write", noting_write)
+    return days
+
+
+def test_the_run_monitor_touches_only_nearby_days_and_a_very_late_end_counts(spark, warehouse, tmp_path, days_touched):
+    def land(step, *hours):
+        line = {"contract_name": "a", "step": step}
+        rows = [{**line, "log_id": int(hour), "execution_date": NOON + timedelta(hours=hour)} for hour in hours]
+        write_file(tmp_path / "landing" / f"{hours[0]}.parquet", "run_logs", rows)
+        days_touched.clear()
+        logs.watch_runs(warehouse, read_stream(spark, str(tmp_path / "landing"), "run_logs")).awaitTermination()
+        return set(days_touched)
+
+    assert land("JOB START", 11.75, 240, 2400) == {0, 10, 100}
+    assert land("JOB END", 2400.5) == {100}
+    assert land("JOB END", 12.25) == {0, 1}
+    assert rows_of(logs.overdue_runs(warehouse), "log_id") == [(240,)]
+
+
+def test_the_outage_monitor_touches_only_its_days_and_a_very_late_failure_counts(
+    spark, warehouse, tmp_path, days_touched
+):
+    contracts = local_frame(spark, [(1, "s")], "contract_id bigint, source_system string")
+
+    def land(*minutes):
+        rows = [{"response_id": at, "contract_id": 1, "fetched_at": NOON + timedelta(minutes=at)} for at in minutes]
+        write_file(tmp_path / "landing" / f"{minutes[0]}.parquet", "weather_responses", rows)
+        days_touched.clear()
+        stream = read_stream(spark, str(tmp_path / "landing"), "weather_responses")
+        responses.track_outages(warehouse, stream, contracts).awaitTermination()
+        return set(days_touched), [count for _, _, _, count, *_ in rows_of(responses.outages(warehouse))]
+
+    assert land(705, 725, 14_400) == ({0, 1, 10}, [1, 1, 1])
+    assert land(14_410, 14_400) == ({10}, [1, 1, 2])
+    assert land(715) == ({0}, [3, 2])
