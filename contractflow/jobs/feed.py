@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from contractflow.contract import Contract, ContractError
-from contractflow.jobs.database import load_database, publish_calendar
+from contractflow.jobs.database import load_database, merge_calendar
 from contractflow.jobs.fetch import Service, as_responses, land_answers
 from contractflow.jobs.fx import run_fx
 from contractflow.jobs.load import load_table
@@ -59,7 +59,7 @@ def run_contract(
         return run_fx(warehouse, contract, registry.contracts, responses, run_time, load=load)
     delivered = run_weather(warehouse, contract, responses, run_time, load=load)
     if database and not contract.exports_csv:
-        publish_calendar(warehouse, database)
+        merge_calendar(database, warehouse.calendar().read())
     return delivered
 
 

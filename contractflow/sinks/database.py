@@ -20,18 +20,18 @@ URL_SETTING = "spark.contractflow.jdbc.url"
 
 # Column types by Spark type: in standard SQL, and where SQL Server differs.
 _STANDARD_TYPES = {
-    "string": f"VARCHAR({MAX_TEXT_LENGTH})",
+    "string": "VARCHAR({length})",
     "int": "INT",
     "bigint": "BIGINT",
     "double": "DOUBLE PRECISION",
     "boolean": "BOOLEAN",
     "date": "DATE",
     "timestamp_ntz": "TIMESTAMP",
-    "identity": "GENERATED ALWAYS AS IDENTITY",
+    "identity": "GENERATED BY DEFAULT AS IDENTITY",
 }
 _SQL_SERVER_TYPES = {
     **_STANDARD_TYPES,
-    "string": f"NVARCHAR({MAX_TEXT_LENGTH})",
+    "string": "NVARCHAR({length})",
     "double": "FLOAT",
     "boolean": "BIT",
     "timestamp_ntz": "DATETIME",
@@ -68,12 +68,9 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
-        """A new Derby database inside Spark's own process, which is put on UTC for it. The session keeps its zone."""
+        """A new Derby database inside Spark's own process. No other process sees it."""
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {URL_SETTING}: executors cannot share an embedded database")
-        zones = spark._jvm.java.util.TimeZone
-        spark.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
-        zones.setDefault(zones.getTimeZone("UTC"))
         place = scratch_folder(spark, "derby")
         scheme, _, path = Files(spark, place).absolute(place).partition(":")
         folder = path if scheme == "file" else f"{tempfile.mkdtemp(prefix='contractflow-')}/derby"
@@ -124,28 +121,34 @@ class Database:
         return StructType([StructField(c.name, c.dataType, nullable[c.name]) for c in self.read(schema, table).schema])
 
     def create_statement(self, schema: str, table: str, layout: StructType, identity: str | None = None) -> str:
+        """A text column is as long as the ``length`` in its metadata says, or else as a contract allows."""
         types = _SQL_SERVER_TYPES if self._is_sql_server else _STANDARD_TYPES
 
         def definition(column: StructField) -> str:
             name, kind = identifier(column.name), column.dataType.simpleString()
+            length = column.metadata.get("length", MAX_TEXT_LENGTH)
             if column.name == identity:
                 return f"{name} {types[kind]} {types['identity']} PRIMARY KEY"
             if column.nullable and kind == "string" and self.url.startswith("jdbc:derby"):
                 # Spark sends null text to Derby as a CLOB, which a VARCHAR column refuses.
-                return f"{name} CLOB({MAX_TEXT_LENGTH})"
-            return f"{name} {types[kind]}{'' if column.nullable else ' NOT NULL'}"
+                return f"{name} CLOB({length})"
+            return f"{name} {types[kind].format(length=length)}{'' if column.nullable else ' NOT NULL'}"
 
         return f"CREATE TABLE {identifier(schema, table)} ({', '.join(map(definition, layout))})"
 
-    def ensure_table(self, schema: str, table: str, layout: StructType, identity: str | None = None) -> StructType:
-        """Create the schema and the table unless they exist, and return the layout that the table really has."""
+    def ensure_table(
+        self, schema: str, table: str, layout: StructType, identity: str | None = None, index: Sequence[str] = ()
+    ) -> StructType:
+        """Create the schema and the table, with an ``index``, unless they exist. Returns the table's real layout."""
         existing = self.layout(schema, table)
         if existing is not None:
             return existing
         with self._transaction() as connection:
             has_schema = connection.getMetaData().getSchemas(None, schema).next()
         create_schema = [] if has_schema else [f"CREATE SCHEMA {identifier(schema)}"]
-        self.execute(*create_schema, self.create_statement(schema, table, layout, identity))
+        indexed = f"{identifier(schema, table)} ({', '.join(map(identifier, index))})"
+        create_index = [f"CREATE INDEX {identifier(f'{table}_key')} ON {indexed}"] if index else []
+        self.execute(*create_schema, self.create_statement(schema, table, layout, identity), *create_index)
         return layout
 
     def reload(self, schema: str, table: str, rows: DataFrame) -> int:
@@ -163,26 +166,47 @@ class Database:
                 return sent
         raise RuntimeError(f"{name} doesn't hold the {sent} rows that were sent to it")
 
-    def append(self, schema: str, table: str, rows: DataFrame) -> int:
-        """Add ``rows`` in a single transaction, by way of a work table that this call creates and drops."""
+    @contextmanager
+    def work_table(self, schema: str, rows: DataFrame) -> Iterator[tuple[str, int]]:
+        """The quoted name and the size of a table of ``rows``, which this call creates and afterwards drops."""
         work = f"load_{uuid.uuid4().hex}"
-        self.execute(self.create_statement(schema, work, rows.schema.toNullable()))
+        self.execute(self.create_statement(schema, work, rows.schema))
         try:
-            sent, names = self.reload(schema, work, rows), ", ".join(map(identifier, rows.columns))
-            source = f"SELECT {names} FROM {identifier(schema, work)}"
-            self.execute(f"INSERT INTO {identifier(schema, table)} ({names}) {source}")
+            yield identifier(schema, work), self.reload(schema, work, rows)
         finally:
             self.execute(f"DROP TABLE {identifier(schema, work)}")
+
+    def append(self, schema: str, table: str, rows: DataFrame, own_ids: tuple[str, int] | None = None) -> int:
+        """Add ``rows`` in a single transaction and return their number.
+
+        If the rows bring their own ids, ``own_ids`` is the identity column and the id with which it goes on.
+        """
+        name, columns = identifier(schema, table), ", ".join(map(identifier, rows.columns))
+        with self.work_table(schema, rows) as (work, sent):
+            steps = [f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {work}"]
+            if own_ids and self._is_sql_server:
+                reseed = f"""DBCC CHECKIDENT ('{name.replace("'", "''")}', RESEED, {own_ids[1]})"""
+                steps = [f"SET IDENTITY_INSERT {name} ON", *steps, f"SET IDENTITY_INSERT {name} OFF", reseed]
+            elif own_ids:
+                steps.append(f"ALTER TABLE {name} ALTER COLUMN {identifier(own_ids[0])} RESTART WITH {own_ids[1]}")
+            self.execute(*steps)
         return sent
 
-    def merge(self, target: str, source: str, keys: Sequence[str], values: Mapping[str, str]) -> int:
+    def merge(
+        self, target: str, source: str, keys: Sequence[str], values: Mapping[str, str], text_keys: Sequence[str] = ()
+    ) -> int:
         """Upsert one quoted table into another in one transaction, and return the number of rows affected.
 
         ``values`` maps the target's other columns to SQL expressions, in which the source is ``staged``. Inserts are
-        a statement of their own, because Derby's MERGE fails when it has to fill an identity column.
+        a statement of their own, because Derby's MERGE fails when it has to fill an identity column. SQL ignores
+        trailing spaces when it compares, so ``text_keys`` must also be equally long.
         """
         columns = {**{key: f"staged.{identifier(key)}" for key in keys}, **values}
-        same_key = " AND ".join(f"stored.{identifier(key)} = {columns[key]}" for key in keys)
+        length = "DATALENGTH" if self._is_sql_server else "LENGTH"
+        same_key = " AND ".join(
+            [f"stored.{identifier(key)} = {columns[key]}" for key in keys]
+            + [f"{length}(stored.{identifier(key)}) = {length}({columns[key]})" for key in text_keys]
+        )
         changes = ", ".join(f"{identifier(name)} = {value}" for name, value in values.items())
         update = (
             f"MERGE INTO {target} stored USING {source} staged ON {same_key} "

@@ -8,12 +8,20 @@ from datetime import date, datetime
 import pytest
 
 from contractflow import ContractError, Field
-from contractflow.jobs.database import LOG_TABLE, SOURCE_TABLE, load_database, provision_database, staging_database_load
+from contractflow.jobs.database import (
+    LOG_TABLE,
+    SOURCE_TABLE,
+    load_database,
+    provision_database,
+    staging_database_load,
+    weather_to_database,
+)
 from contractflow.jobs.feed import run_contract
 from contractflow.runtime import RUN_TIME, as_struct, local_frame
 from contractflow.sinks.database import Database
-from tests.feeds import LATER, SALES, example, weather_service
-from tests.tables import rows_of
+from tests.compare import assert_matches_statement
+from tests.feeds import EARLIER, LATER, SALES, daily_body, example, fact, landed, registered, weather_service
+from tests.tables import rows_of, write_tables
 
 OPENED = datetime(2025, 3, 30, 2, 30)
 DETAILED = replace(SALES, source_system="O'Till", fields=(*SALES.fields, Field("note"), Field("opened", "datetime")))
@@ -113,13 +121,55 @@ def test_a_weather_contract_brings_the_calendar_along(warehouse, database, tmp_p
     assert rows_of(database.read("dbo", "calendar_days")) == rows_of(warehouse.calendar().read()) != []
 
 
+def test_the_whole_weather_load_runs_in_the_database(spark, warehouse, database, tmp_path):
+    long_city = "x" * 300
+    data_dir = write_tables(
+        tmp_path / "data",
+        feed_contracts=[registered(1), registered(2)],
+        source_systems=[{"source_id": 1, "source_system": "system 1"}],
+        calendar_days=[{"date_id": date(2000, 1, 1), "year": 2000}, {"date_id": date(2025, 1, 1), "day_name": "?"}],
+        weather_facts=[
+            fact(3, 1, rain_sum=1.0),
+            fact(2**40, 1, rain_sum=2.0),
+            fact(5, 1, city="A ", rain_sum=float("nan"), source_id=9),
+            fact(6, 1, city=long_city),
+        ],
+        weather_responses=[
+            landed(1, 1, daily_body(d1=7, d2=8, d32=0)),
+            landed(2, 2, daily_body(d1=None)),
+            landed(3, 2, "{"),
+        ],
+    )
+    for _ in range(2):
+        result = weather_to_database(spark, data_dir, RUN_TIME, warehouse.root, database)
+        assert rows_of(result, "id", "city", "rain_sum", "load_dts", "source_system") == [
+            (5, "A ", None, EARLIER, None),
+            (6, long_city, None, EARLIER, "system 1"),
+            (2**40, "A", None, RUN_TIME, "system 2"),
+            (2**40 + 1, "A", 8.0, RUN_TIME, "system 1"),
+        ]
+    assert rows_of(database.read("dbo", SOURCE_TABLE), "SourceID") == [(1,), (10,)]
+    assert rows_of(database.read("stg", "weather_facts"), "source") == [("system 1 | feed 1",), ("system 2 | feed 2",)]
+    processed = rows_of(database.read("dbo", LOG_TABLE), "ContractName", "SourceID", "RowCount")
+    assert processed == [("feed 1", "1", 1)] * 2 + [("feed 2", "10", 1)] * 2
+    days = dict(rows_of(database.read("dbo", "calendar_days"), "date_id", "day_name"))
+    assert (len(days), days[date(2000, 1, 1)], days[date(2025, 1, 1)]) == (5480, None, "Wednesday")
+    assert [warehouse.read(f"quarantine/weather_{name}").count() for name in ("responses", "facts_rows")] == [1, 1]
+
+
+def test_the_database_load_equals_the_warehouse_load(spark, small_dir):
+    assert_matches_statement("weather_to_warehouse", weather_to_database(spark, small_dir).toArrow(), small_dir)
+
+
 def test_times_never_shift_with_the_zone_of_the_jvm(request, spark):
     zones = spark._jvm.java.util.TimeZone
     request.addfinalizer(lambda: zones.setDefault(zones.getTimeZone("UTC")))
     zones.setDefault(zones.getTimeZone("America/New_York"))
     with pytest.raises(RuntimeError, match="times would shift"):
-        Database(spark, "jdbc:sqlserver://db.example")
+        Database.embedded(spark)
+    assert zones.getDefault().getID() == "America/New_York"
 
+    zones.setDefault(zones.getTimeZone("UTC"))
     database, times = Database.embedded(spark), [(datetime(2025, 3, 9, 2, 30),), (datetime(2025, 11, 2, 5, 30),)]
     rows = local_frame(spark, times, "at timestamp_ntz")
     database.ensure_table("stg", "t", rows.schema)
