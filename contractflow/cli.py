@@ -20,7 +20,7 @@ from contractflow.plans.requests import RATE_SERVICE
 from contractflow.runtime import build_session
 from contractflow.sinks.database import URL_SETTING, Database
 from contractflow.sinks.warehouse import Warehouse
-from contractflow.sources.transport import FetchPolicy
+from contractflow.sources.transport import TIMEOUT_SECONDS, FetchPolicy, HttpTransport
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -32,36 +32,47 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=sorted(entry_points()), metavar="name")
     job.add_argument("--data", required=True, help="folder of the input tables")
     job.add_argument("--warehouse", help="folder to write to; default: a new one under spark.checkpoint.dir")
+    job.add_argument("--loaded", action="store_true", help="read final tables and the run log from the warehouse")
+    job.add_argument("--live", action="store_true", help="call the services instead of their recorded answers")
+    job.add_argument("--rate-url", default=RATE_SERVICE, help="address of the rate service, with --live")
 
     feed = commands.add_parser("feed", help="fetch and deliver one contract, declared in a JSON file")
     feed.add_argument("contract", type=Path)
     feed.add_argument("--warehouse", required=True, help="folder to write to")
     feed.add_argument("--offline", action="store_true", help="use placeholder rates instead of the service")
-    feed.add_argument("--calls-per-second", type=float, default=FetchPolicy.calls_per_second)
 
     for command in (job, feed):
         now = datetime.now().replace(microsecond=0)
         command.add_argument("--run-time", type=datetime.fromisoformat, default=now, help="default: now")
+        command.add_argument("--calls-per-second", type=float, default=FetchPolicy.calls_per_second)
+        command.add_argument("--timeout", type=float, default=TIMEOUT_SECONDS, help="seconds to wait for an answer")
         command.add_argument("--output", help="new folder to save the result in; default: show its first rows")
     return parser
 
 
+def _live_service(arguments: argparse.Namespace, rate_url: str) -> Service:
+    return Service(HttpTransport(arguments.timeout), FetchPolicy(calls_per_second=arguments.calls_per_second), rate_url)
+
+
 def _run_job(arguments: argparse.Namespace) -> DataFrame:
-    function = entry_points()[arguments.name]
-    offered = {"run_time": arguments.run_time, "root": arguments.warehouse}
+    if arguments.loaded and not arguments.warehouse:
+        raise ContractError("--loaded needs --warehouse")
+    function, spark = entry_points()[arguments.name], build_session()
+    service = _live_service(arguments, arguments.rate_url) if arguments.live else None
+    offered = {"run_time": arguments.run_time, "root": arguments.warehouse, "service": service}
     taken = {name: value for name, value in offered.items() if name in inspect.signature(function).parameters}
-    return function(build_session(), arguments.data, **taken)
+    tables = Warehouse(spark, arguments.warehouse).over(arguments.data) if arguments.loaded else arguments.data
+    return function(spark, tables, **taken)
 
 
 def _run_feed(arguments: argparse.Namespace) -> DataFrame:
     contract = Contract.from_dict(json.loads(arguments.contract.read_text(encoding="utf-8")))
     spark = build_session()
-    policy = FetchPolicy(calls_per_second=arguments.calls_per_second)
     return run_contract(
         Warehouse(spark, arguments.warehouse),
         contract,
         arguments.run_time,
-        Service(policy=policy, rate_url=contract.url or RATE_SERVICE),
+        _live_service(arguments, contract.url or RATE_SERVICE),
         arguments.offline,
         Database.configured(spark) if spark.conf.get(URL_SETTING, None) else None,
     )

@@ -34,6 +34,22 @@ def blank(text: str) -> str:
     return f"coalesce({text}, '') = ''"
 
 
+def form_encoded(text: str) -> str:
+    """Text as a query parameter: letters, digits and ``-._~`` stay, a space is ``+`` and all else is escaped."""
+    return f"replace(replace(url_encode({text}), '*', '%2A'), '%7E', '~')"
+
+
+def plain_decimal(number: str) -> str:
+    """A double as text without an exponent, with a digit on each side of the point: ``999.0``, ``-0.0005``."""
+    text = f"CAST({number} AS string)"
+    digits, exponent = f"regexp_replace({text}, '^-|[.]|0*E.*', '')", f"int(substring_index({text}, 'E', -1))"
+    small = f"concat('0.', repeat('0', -{exponent} - 1), {digits})"
+    padded = f"rpad({digits}, greatest(length({digits}), {exponent} + 2), '0')"
+    large = f"overlay({padded} PLACING '.' FROM {exponent} + 2 FOR 0)"
+    spelled_out = f"concat(if({number} < 0, '-', ''), if({exponent} < 0, {small}, {large}))"
+    return f"CASE WHEN contains({text}, 'E') THEN {spelled_out} ELSE {text} END"
+
+
 def first_that_applies(cases: dict[str, str], otherwise: str | None = None) -> str:
     """The name of the first case whose condition holds."""
     branches = " ".join(f"WHEN {condition} THEN {literal(name)}" for name, condition in cases.items())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,13 +13,13 @@ from contractflow.operators.conform import stack
 from contractflow.operators.dedupe import latest
 from contractflow.operators.numbering import number_where
 from contractflow.plans.requests import RATE_SERVICE, fx_requests, weather_requests, with_query_string
-from contractflow.runtime import RUN_TIME, as_struct
+from contractflow.runtime import RUN_TIME, as_struct, scratch_folder
 from contractflow.sinks.warehouse import Warehouse
 from contractflow.sources.answers import OK
-from contractflow.sources.fetch import ANSWER_COLUMNS, fetch, replay
+from contractflow.sources.fetch import ANSWER_COLUMNS, fetch, replay, tapes
 from contractflow.sources.registry import Registry
-from contractflow.sources.tables import SCHEMAS, read_responses
-from contractflow.sources.transport import FetchPolicy, HttpTransport, Transport
+from contractflow.sources.tables import SCHEMAS, read_responses, read_table
+from contractflow.sources.transport import TIMEOUT_SECONDS, FetchPolicy, HttpTransport, RecordedTransport, Transport
 from contractflow.sources.weather import REQUEST_COLUMNS
 
 _OUTCOME = (
@@ -27,6 +28,9 @@ _OUTCOME = (
     "CAST(octet_length(body) AS bigint) AS body_bytes",
 )
 
+# A recording needs no time to recover and bears more calls than a live service.
+RECORDED_POLICY = FetchPolicy(backoff_seconds=0, calls_per_second=2000)
+
 
 @dataclass(frozen=True)
 class Service:
@@ -36,6 +40,14 @@ class Service:
     policy: FetchPolicy = FetchPolicy()
     rate_url: str = RATE_SERVICE
     seconds_per_landing: float = 900
+    recording: DataFrame | None = None
+
+    @classmethod
+    def recorded(
+        cls, answers: DataFrame, policy: FetchPolicy = RECORDED_POLICY, timeout_seconds: float = TIMEOUT_SECONDS
+    ) -> Service:
+        """Serve each address from its rows in ``service_answers``, without any network. Others get no answer."""
+        return cls(RecordedTransport(timeout_seconds), policy, recording=answers)
 
 
 def planned_requests(registry: Registry, run_time: datetime, rate_url: str = RATE_SERVICE) -> DataFrame:
@@ -67,14 +79,25 @@ def land_answers(
     landing = warehouse.table(f"landing/{name}/{run_time:%Y%m%dT%H%M%S}", f"url string, {ANSWER_COLUMNS}, attempt int")
     succeeded = landing.read().where(f"http_status = {OK}")
     unanswered = requests.select("url").distinct().join(succeeded, "url", "left_anti")
-    pending, count = number_where(unanswered, "place", 0, "true")
-    wave = math.ceil(service.policy.calls_per_second * service.seconds_per_landing)
-    for first in range(0, count, wave):
-        urls = pending.where(f"place >= {first} AND place < {first + wave}").select("url")
-        landing.append(fetch(urls, service.transport, service.policy).selectExpr("*", f"{landing.version} AS attempt"))
+    for wave in _waves(unanswered, service):
+        answers = fetch(wave, service.transport, service.policy, drop=["tape"])
+        landing.append(answers.selectExpr("*", f"{landing.version} AS attempt"))
     return requests.join(latest(landing.read(), ["url"], ["attempt"]).drop("attempt"), "url")
 
 
+def _waves(urls: DataFrame, service: Service) -> Iterator[DataFrame]:
+    """The addresses in portions of one landing each. Each is a folder of its own, so that reading it scans no other."""
+    spark, size = urls.sparkSession, math.ceil(service.policy.calls_per_second * service.seconds_per_landing)
+    pending, count = number_where(urls, "place", 0, "true")
+    if service.recording is not None:
+        recorded = tapes(service.recording, ["url"], ["answer_id"], service.policy.max_calls)
+        pending = pending.join(recorded, "url", "left")
+    folder = scratch_folder(spark, "waves")
+    pending.selectExpr("* EXCEPT (place)", f"place DIV {size} AS wave").write.partitionBy("wave").parquet(folder)
+    for wave in range(math.ceil(count / size)):
+        yield spark.read.schema(pending.drop("place").schema).parquet(f"{folder}/wave={wave}")
+
+
 def as_responses(landed: DataFrame, kind: str) -> DataFrame:
     """The landed answers of one kind, in the layout that the weather or rate job reads."""
     responses = landed.where(landed.feed_kind == kind).withColumnRenamed("request_id", "response_id")
@@ -88,12 +111,15 @@ def api_fetch_live(
     root: str | None = None,
     service: Service | None = None,
 ) -> DataFrame:
-    """Call the services for every registered feed, and return how each request fared.
+    """Send the requests of every registered feed, land the answers and return how each request fared.
 
-    The answers land in the warehouse, where the loads can read them as often as they need. ``service`` sets the
-    timeouts, the retries and the rate of calls.
+    ``service`` sets the connection, the timeout, the retries and the rate of calls. Without one, the calls are served
+    from the folder's ``service_answers``: an answer that took over 30 seconds is a timeout, and an address that was
+    never recorded has no calls and a null status. ``nightly_fetch_and_load`` with the same warehouse and run time
+    loads what has landed here.
     """
-    landed = land_answers(Warehouse(spark, root), Registry.read(spark, data_dir), run_time, service or Service())
+    service = service or Service.recorded(read_table(spark, data_dir, "service_answers"))
+    landed = land_answers(Warehouse(spark, root), Registry.read(spark, data_dir), run_time, service)
     return landed.selectExpr("feed_kind", "request_id", "contract_id", "city", "url", "calls", *_OUTCOME)
 
 

@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,51 +18,96 @@ from pyspark.sql import functions as F
 from contractflow.contract import FX, WEATHER, Contract
 from contractflow.functions.lineage import SOURCE_LABEL
 from contractflow.functions.text import literal
+from contractflow.jobs import calendar
+from contractflow.jobs.fetch import Service, as_responses, land_answers
 from contractflow.jobs.fx import fx_rows
-from contractflow.jobs.load import ARRIVAL_COLUMNS, ARRIVAL_ORDER
+from contractflow.jobs.load import ARRIVAL_COLUMNS, ARRIVAL_ORDER, DELIVERY, current_rows, merge_staged
 from contractflow.jobs.staging import RELOADED, SharedStaging
 from contractflow.jobs.weather import weather_rows
+from contractflow.operators.calendar import wanted_years
 from contractflow.operators.conform import align_export, conform, stack
+from contractflow.operators.lookup import checkpoint_lookup
+from contractflow.operators.merge import register_sources
 from contractflow.operators.validate import split_valid
 from contractflow.plans.parameters import DELIVERY_OUTCOME
-from contractflow.runtime import RUN_TIME, checkpoint, side_by_side
+from contractflow.runtime import RUN_TIME, checkpoint, local_frame, side_by_side
+from contractflow.sinks.audit import FeedSteps, RunLog, run_label
+from contractflow.sinks.export import FeedExports
 from contractflow.sinks.warehouse import Warehouse
 from contractflow.sources import fx, weather
 from contractflow.sources.answers import unusable, without_usable_bodies
-from contractflow.sources.registry import MEDIUM
-from contractflow.sources.tables import read_responses, read_table
+from contractflow.sources.registry import MEDIUM, Registry
+from contractflow.sources.tables import read_responses, read_table, table_path
 
 _COUNTS = ["responses_used", "responses_failed", "rows_fetched"]
 _OUTCOMES = (
     "contract_id bigint, contract_name string, source_system string, medium string, outcome string, "
     "responses_used bigint, responses_failed bigint, rows_fetched bigint"
 )
+_SETTINGS = ("medium", "source", "source_system", "reloaded", "base_currency", "currencies")
+
+# All answers of one night are equally new. Of rows with one business key, the last by these columns wins.
+_PRECEDENCE = ("contract_id", "delivery_id", "delivery_position")
 
 
 @dataclass(frozen=True)
-class _Kind:
-    """How the answers of one kind of feed turn into rows."""
+class FeedKind:
+    """How the answers of one kind of feed turn into rows, and where the rows of all such feeds go."""
 
     layout: Contract
-    parse: Callable[[DataFrame], DataFrame]
+    parser: Callable[[DataFrame], DataFrame]
     rows: Callable[[DataFrame], DataFrame]
     rows_in_answer: str
 
+    @property
+    def name(self) -> str:
+        return f"{self.layout.kind}_feeds"
 
-_KINDS = (
-    _Kind(
-        replace(WEATHER, table="weather_feeds", csv_file="exports/weather_feeds.csv"),
-        weather.parse,
-        partial(weather_rows, contract=WEATHER),
-        weather.DAY_COUNT,
-    ),
-    _Kind(
-        replace(FX, table="fx_feeds", csv_file="exports/fx_feeds.csv"),
-        fx.parse,
-        fx_rows,
-        fx.ALLOWED_COUNT,
-    ),
-)
+    def staging(self, warehouse: Warehouse) -> SharedStaging:
+        lineage = f"source_system string, {ARRIVAL_COLUMNS}"
+        return SharedStaging(warehouse, replace(self.layout, table=self.name), lineage)
+
+    def exports(self, warehouse: Warehouse) -> FeedExports:
+        no_rows = local_frame(warehouse.spark, [], "contract_id bigint")
+        layout = align_export(no_rows, self.layout, RUN_TIME, lead=["contract_id"]).schema
+        return warehouse.feed_exports(f"exports/{self.name}", layout)
+
+    def feeds(self, routes: DataFrame) -> DataFrame:
+        return routes.where(f"outcome = 'loaded' AND feed_kind = {literal(self.layout.kind)}")
+
+    def parse(self, warehouse: Warehouse, routes: DataFrame, responses: DataFrame, run: str) -> DataFrame:
+        """Parse the answers of this kind's feeds once, with their feeds' settings, and quarantine the unusable."""
+        answers = responses.join(self.feeds(routes).select("contract_id", *_SETTINGS), "contract_id")
+        parsed = checkpoint(without_usable_bodies(self.parser(answers)))
+        warehouse.quarantine(f"{self.name}_responses", unusable(parsed).select(*responses.columns, "reason"), run)
+        return parsed
+
+    def counts(self, parsed: DataFrame) -> DataFrame:
+        return parsed.groupBy("contract_id").agg(
+            F.expr("count_if(reason IS NULL) AS responses_used"),
+            F.expr("count(reason) AS responses_failed"),
+            F.expr(f"sum(if(reason IS NULL, {self.rows_in_answer}, 0)) AS rows_fetched"),
+        )
+
+    def deliver(self, warehouse: Warehouse, routes: DataFrame, parsed: DataFrame, run_time: datetime, run: str) -> None:
+        """Stage or export the rows of parsed answers, by their feeds' medium. Other feeds' rows stay as they are."""
+        feeds = self.feeds(routes)
+        accepted, rejected = split_valid(self.rows(parsed.where("medium = 'DB'")), self.layout.core)
+        lineage = ["source", "source_system", "contract_id", "reloaded", *ARRIVAL_ORDER]
+        typed = conform(accepted, self.layout.core, trail=lineage)
+        exported = align_export(self.rows(parsed.where("medium = 'CSV'")), self.layout, run_time, lead=["contract_id"])
+        side_by_side(
+            warehouse.spark,
+            lambda: self.staging(warehouse).load(typed, feeds.where("medium = 'DB' AND reloaded"), run, DELIVERY),
+            lambda: self.exports(warehouse).replace(feeds.where("medium = 'CSV'"), exported),
+            lambda: warehouse.quarantine(f"{self.name}_rows", rejected, run),
+        )
+
+
+KINDS = {
+    "weather": FeedKind(WEATHER, weather.parse, partial(weather_rows, contract=WEATHER), weather.DAY_COUNT),
+    "fx": FeedKind(FX, fx.parse, fx_rows, fx.ALLOWED_COUNT),
+}
 
 
 def run_all(
@@ -69,25 +115,70 @@ def run_all(
 ) -> DataFrame:
     """Deliver the landed ``responses`` of each feed kind to staging or CSV, and return each contract's outcome.
 
-    Every write carries the run time as its label, so starting a run again delivers nothing twice. A restart also
-    sees the contracts as they were when the run first began.
+    Every write carries the run's label, so starting a run again delivers and logs nothing twice. A restart also sees
+    the contracts as they were when the run first began. On a later night, a contract that appends to staging adds
+    only its new answers, and one that has become faulty keeps what it had.
     """
-    run, outcomes = run_time.isoformat(), warehouse.table("runs/outcomes", _OUTCOMES)
+    run, outcomes = run_label("landed answers", run_time), warehouse.table("runs/outcomes", _OUTCOMES)
     if not outcomes.has(run):
-        routes = _frozen_routes(warehouse, contracts, run)
-        deliveries = [
-            partial(_deliver, warehouse, kind, routes, responses[kind.layout.kind], run_time) for kind in _KINDS
-        ]
-        counts = stack(*side_by_side(warehouse.spark, *deliveries))
-        report = checkpoint(routes.join(counts, "contract_id", "left").fillna(0, _COUNTS))
-        warehouse.logs.append("steps", _log_lines(report, run_time))
+        routes, steps = _frozen_routes(warehouse, contracts, run), FeedSteps(warehouse.logs, run, resumable=True)
+        steps.step("JOB START", routes)
+
+        def deliver(kind: FeedKind) -> DataFrame:
+            parsed = kind.parse(warehouse, routes, responses[kind.layout.kind], run)
+            kind.deliver(warehouse, routes, parsed, run_time, run)
+            return kind.counts(parsed)
+
+        report = _report(routes, _for_each_kind(warehouse, deliver))
+        _log_fetched(steps, report)
+        steps.step("JOB END", report)
         outcomes.append(report, run)
     return outcomes.read(label=run).select("contract_id", "medium", "outcome", *_COUNTS)
 
 
+def fetch_and_load(warehouse: Warehouse, registry: Registry, service: Service, run_time: datetime) -> DataFrame:
+    """Fetch the requests of all feeds, then merge or export their rows. Returns the feeds that were delivered.
+
+    A feed with any unusable answer delivers nothing, so that an outage cannot replace an export with part of one.
+    Running again with the same time calls only what had failed, and changes no id.
+    """
+    with warehouse.run_log("night", run_time) as log:
+        routes, steps = _frozen_routes(warehouse, registry.contracts, log.label), FeedSteps(warehouse.logs, log.label)
+        steps.step("JOB START", routes)
+        _prepare(warehouse, log)
+        due = registry.contracts.join(routes.where("outcome = 'loaded'"), "contract_id", "left_semi")
+        landed = land_answers(warehouse, replace(registry, contracts=due), run_time, service)
+        landed = landed.withColumn("fetched_at", F.expr(literal(run_time)))
+
+        def parse(kind: FeedKind) -> DataFrame:
+            return kind.parse(warehouse, routes, as_responses(landed, kind.layout.kind), log.label)
+
+        parsed = dict(zip(KINDS, _for_each_kind(warehouse, parse), strict=True))
+        report = _report(routes, [kind.counts(parsed[name]) for name, kind in KINDS.items()])
+        _log_fetched(steps, report)
+        steps.step("FETCH FAILED", report.where("responses_failed > 0"), "responses_failed", "'ERROR'")
+        whole, _ = checkpoint_lookup(report.where("outcome = 'loaded' AND responses_failed = 0"))
+
+        def deliver(kind: FeedKind) -> DataFrame:
+            answers = parsed[kind.layout.kind].join(whole, "contract_id", "left_semi")
+            kind.deliver(warehouse, whole, answers, run_time, log.label)
+            tonight = kind.staging(warehouse).table.read().where(f"received_at = {literal(run_time)}")
+            return tonight.join(whole, "contract_id", "left_semi")
+
+        staged = dict(zip(KINDS, _for_each_kind(warehouse, deliver), strict=True))
+        _merge_all(warehouse, staged, whole.where("medium = 'DB'"), steps, log)
+        steps.step("CSV WRITTEN", whole.where("medium = 'CSV'"), "rows_fetched")
+        steps.step("JOB END", whole)
+    return whole
+
+
+def _for_each_kind(warehouse: Warehouse, action: Callable[[FeedKind], Any]) -> list[Any]:
+    return side_by_side(warehouse.spark, *(partial(action, kind) for kind in KINDS.values()))
+
+
 def _frozen_routes(warehouse: Warehouse, contracts: DataFrame, run: str) -> DataFrame:
     routes = contracts.selectExpr(
-        *("contract_id", "contract_name", "source_system", "feed_kind", "base_currency", "currencies"),
+        *("contract_id", "contract_name", "source_system", "feed_kind", "base_currency", "currencies", "data_csv_file"),
         f"{SOURCE_LABEL} AS source",
         RELOADED,
         f"{DELIVERY_OUTCOME} AS outcome",
@@ -99,45 +190,43 @@ def _frozen_routes(warehouse: Warehouse, contracts: DataFrame, run: str) -> Data
     return table.read(label=run)
 
 
-def _deliver(
-    warehouse: Warehouse, kind: _Kind, routes: DataFrame, responses: DataFrame, run_time: datetime
-) -> DataFrame:
-    """Write one kind's rows, which carry their ``contract_id``, and return the counts per contract."""
-    layout, run = kind.layout, run_time.isoformat()
-    feeds = routes.where(f"outcome = 'loaded' AND feed_kind = {literal(layout.kind)}")
-    settings = feeds.select("contract_id", "medium", "source", "reloaded", "base_currency", "currencies")
-    parsed = checkpoint(without_usable_bodies(kind.parse(responses.join(settings, "contract_id"))))
-
-    accepted, rejected = split_valid(kind.rows(parsed.where("medium = 'DB'")), layout.core)
-    typed = conform(accepted, layout.core, trail=["source", "contract_id", "reloaded", *ARRIVAL_ORDER])
-    exported = align_export(kind.rows(parsed.where("medium = 'CSV'")), layout, run_time, lead=["contract_id"])
-    staging = SharedStaging(warehouse, layout, ARRIVAL_COLUMNS)
-    failed = unusable(parsed).select(*responses.columns, "reason")
-    side_by_side(
-        warehouse.spark,
-        lambda: staging.load(typed, feeds.where("medium = 'DB' AND reloaded"), run),
-        lambda: warehouse.new_export(layout.csv_file, exported.schema).append(exported),
-        lambda: warehouse.quarantine(f"{layout.table}_rows", rejected, run),
-        lambda: warehouse.quarantine(f"{layout.table}_responses", failed, run),
-    )
-    return parsed.groupBy("contract_id").agg(
-        F.expr("count_if(reason IS NULL) AS responses_used"),
-        F.expr("count(reason) AS responses_failed"),
-        F.expr(f"sum(if(reason IS NULL, {kind.rows_in_answer}, 0)) AS rows_fetched"),
-    )
+def _report(routes: DataFrame, counts: list[DataFrame]) -> DataFrame:
+    return checkpoint(routes.join(stack(*counts), "contract_id", "left").fillna(0, _COUNTS))
 
 
-def _log_lines(report: DataFrame, run_time: datetime) -> DataFrame:
-    result = "if(outcome = 'loaded', 'ROWS FETCHED', concat('NOT RUN: ', outcome))"
-    level = "CASE WHEN outcome != 'loaded' THEN 'ERROR' WHEN responses_failed > 0 THEN 'WARN' ELSE 'INFO' END"
-    return report.selectExpr(
-        "contract_id",
-        "contract_name",
-        "source_system",
-        f"{literal(run_time)} AS execution_date",
-        f"stack(3, 0, 'JOB START', 'INFO', NULL, 1, {result}, {level}, rows_fetched, 2, 'JOB END', 'INFO', NULL) "
-        "AS (line, step, level, row_count)",
-    )
+def _log_fetched(steps: FeedSteps, report: DataFrame) -> None:
+    level = "if(responses_failed > 0, 'WARN', 'INFO')"
+    steps.step("ROWS FETCHED", report.where("outcome = 'loaded'"), "rows_fetched", level)
+    steps.step("NOT RUN", report.where("outcome != 'loaded'"), level="'ERROR'", why="outcome")
+
+
+def _prepare(warehouse: Warehouse, log: RunLog) -> None:
+    """Create the missing tables and check the others, which opening them does, then see to the calendar."""
+    for kind in KINDS.values():
+        warehouse.final(kind.layout).create()
+        kind.staging(warehouse).table.create()
+    warehouse.sources().create()
+    log.step("TABLES CHECKED")
+    calendar.refresh(warehouse.calendar(), wanted_years(log.run_time), log)
+
+
+def _merge_all(
+    warehouse: Warehouse, staged: Mapping[str, DataFrame], feeds: DataFrame, steps: FeedSteps, log: RunLog
+) -> None:
+    """Register the new source systems, and merge each kind's staged rows into its final table."""
+    sources, finals = warehouse.sources(), {name: warehouse.final(kind.layout) for name, kind in KINDS.items()}
+    origins = stack(*(rows.select("contract_id", "source_system") for rows in staged.values()))
+    steps.counted("STAGING LOADED", feeds, origins)
+    in_use = stack(*(final.read().select("source_id") for final in finals.values()))
+    log.step("SOURCES REGISTERED", register_sources(sources, origins, log.run_time, in_use))
+
+    def merge(kind: FeedKind) -> None:
+        name, layout = kind.layout.kind, kind.layout
+        result = merge_staged(finals[name], sources, layout, staged[name], _PRECEDENCE, log.run_time)
+        log.step("MERGE DONE", result.merged)
+        log.processed(warehouse.root, layout.final_schema, layout.table, result.merged)
+
+    _for_each_kind(warehouse, merge)
 
 
 def nightly_contract_run(
@@ -148,5 +237,36 @@ def nightly_contract_run(
     A contract's medium decides between staging and CSV. One without a usable kind, medium or target is reported as
     such and delivers nothing.
     """
-    responses = {kind: read_responses(spark, data_dir, kind) for kind in ("weather", "fx")}
+    responses = {kind: read_responses(spark, data_dir, kind) for kind in KINDS}
     return run_all(Warehouse(spark, root), read_table(spark, data_dir, "feed_contracts"), responses, run_time)
+
+
+def nightly_fetch_and_load(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    root: str | None = None,
+    service: Service | None = None,
+) -> DataFrame:
+    """Run the whole night: fetch for every feed, then stage and merge its rows or export them, by its medium.
+
+    Returns the current rows of both final tables, and this night's exports as they read back. Where feeds deliver the
+    same key, the highest contract id wins, then the highest location id. Without ``service`` the calls are served
+    from the folder's ``service_answers``.
+    """
+    warehouse = Warehouse(spark, root)
+    for kind in KINDS.values():
+        warehouse.final(kind.layout).create(adopt=table_path(data_dir, kind.layout.table))
+    warehouse.sources().create(adopt=table_path(data_dir, "source_systems"))
+    warehouse.calendar().create(adopt=table_path(data_dir, "calendar_days"))
+    service = service or Service.recorded(read_table(spark, data_dir, "service_answers"))
+    delivered = fetch_and_load(warehouse, Registry.read(spark, data_dir), service, run_time)
+
+    parts = []
+    for name, kind in KINDS.items():
+        exporting = kind.feeds(delivered).where("medium = 'CSV'").select("contract_id", "medium", "source_system")
+        exported = kind.exports(warehouse).read().withColumnRenamed("dts", "load_dts").join(exporting, "contract_id")
+        stored = current_rows(warehouse, kind.layout).withColumn("medium", F.lit("DB"))
+        parts.append(stack(stored, exported).withColumn("feed_kind", F.lit(name)))
+    identity = "feed_kind", "medium", "contract_id", "id", "city", "currency", "date"
+    return stack(*parts).select(*identity, *WEATHER.values, *FX.values, "load_dts", "source_system")

@@ -2,7 +2,8 @@
 
 A typed table per contract (``jobs.load``) takes a few Spark jobs each, which suits tens of feeds but not tens of
 thousands. Here all feeds share one staging and one final table, whose rows hold their typed cells in a map. A new
-feed therefore needs only its rows in the registry, and ``read_feed`` presents it as an ordinary table.
+feed therefore needs only its rows in the registry, and ``read_feed`` presents its staging and its final rows as
+ordinary tables, under the names that it declares.
 """
 
 from __future__ import annotations
@@ -15,29 +16,29 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contractflow.contract import CORE_ROLES, FX, MAX_TEXT_LENGTH, SPARK_TYPES, ContractError
+from contractflow.contract import CORE_ROLES, FX, MAX_TEXT_LENGTH, SPARK_TYPES, Contract, ContractError
 from contractflow.functions.casts import typed_slots
 from contractflow.functions.dates import month_number
+from contractflow.functions.lineage import SOURCE_LABEL
 from contractflow.functions.text import first_that_applies, literal, literals, quoted
 from contractflow.jobs.fx import fx_rows
-from contractflow.jobs.load import ARRIVAL_COLUMNS, ARRIVAL_ORDER, as_deliveries
+from contractflow.jobs.load import ARRIVAL_COLUMNS, ARRIVAL_ORDER, DELIVERY, as_deliveries
+from contractflow.jobs.staging import RELOADED, SharedStaging
 from contractflow.operators.conform import stack
-from contractflow.operators.merge import merge_into
+from contractflow.operators.lookup import as_lookup
+from contractflow.operators.merge import merge_into, register_sources, source_ids
 from contractflow.runtime import RUN_TIME, checkpoint, side_by_side
 from contractflow.sinks.table import Partitioning, Table
-from contractflow.sinks.warehouse import Warehouse
+from contractflow.sinks.warehouse import FINAL_LINEAGE, Warehouse
 from contractflow.sources import fx, weather
 from contractflow.sources.answers import unusable, usable, without_usable_bodies
 from contractflow.sources.registry import Registry, declared_columns
-from contractflow.sources.tables import read_responses
+from contractflow.sources.tables import SCHEMAS, read_responses
 
 _FIELDS = "array<struct<name: string, base_type: string, is_key: boolean, required: boolean>>"
 _CELL = "struct<int_value: int, float_value: double, time_value: timestamp_ntz, text_value: string>"
-_RECORD = (
-    f"contract_id bigint NOT NULL, key_month int NOT NULL, business_key string NOT NULL, cells map<string, {_CELL}>"
-)
+_RECORD = f"key_month int NOT NULL, business_key string NOT NULL, cells map<string, {_CELL}>"
 _RECORD_KEY = ["contract_id", "key_month", "business_key"]
-_PARSERS = {"weather": weather.parse, "fx": fx.parse}
 _SLOT_OF = {
     "int": "int_value",
     "float": "float_value",
@@ -45,28 +46,33 @@ _SLOT_OF = {
     "datetime": "time_value",
     "string": "text_value",
 }
+_SHARED = Contract(name="all feeds", source_system="registry", table="all_feeds", fields=())
+_LINEAGE = ("source", "source_system", "reloaded")
 
 
 @dataclass(frozen=True)
 class FeedTables:
     definitions: Table
-    staging: Table
+    staging: SharedStaging
     final: Table
+    sources: Table
 
     @classmethod
     def open(cls, warehouse: Warehouse) -> FeedTables:
-        final = f"id bigint NOT NULL, {_RECORD}, load_dts timestamp_ntz NOT NULL"
+        definition = f"contract_id bigint, staging_table string, final_table string, fields {_FIELDS}"
+        final = f"id bigint NOT NULL, contract_id bigint NOT NULL, {_RECORD}, {FINAL_LINEAGE}"
         return cls(
-            warehouse.table("feeds/definitions", f"contract_id bigint, fields {_FIELDS}"),
-            warehouse.table("feeds/staging", f"{_RECORD}, {ARRIVAL_COLUMNS}"),
-            warehouse.table("feeds/final", final, Partitioning("key_month", rebalance=True)),
+            warehouse.table("feeds/definitions", definition),
+            SharedStaging(warehouse, _SHARED, f"source_system string NOT NULL, {_RECORD}, {ARRIVAL_COLUMNS}"),
+            warehouse.table("feeds/final", final, Partitioning("key_month", rebalance=True, sorted_by="contract_id")),
+            warehouse.table("feeds/source_systems", SCHEMAS["source_systems"]),
         )
 
 
 def define_feeds(definitions: Table, registry: Registry) -> DataFrame:
-    """Define a table for each feed that has none, and return all feeds with their ``fields`` and ``status``.
+    """Define the tables of each feed that has none, and return all feeds with their ``fields`` and ``status``.
 
-    A definition is never altered: a feed whose declaration has changed since is held back as ``drifted``.
+    A definition is never altered: a feed whose columns or table names have changed since is held back as ``drifted``.
     """
     field = (
         f"struct(array_position(array({literals(CORE_ROLES)}), column_role), ordinal, "
@@ -83,16 +89,18 @@ def define_feeds(definitions: Table, registry: Registry) -> DataFrame:
             "unknown_kind": "feed_kind NOT IN ('weather', 'fx')",
             "no_table_name": "table_name IS NULL",
             "no_business_key": "fields IS NULL OR NOT array_contains(fields.is_key, true)",
-            "drifted": "defined != fields",
+            "drifted": "defined != struct(staging_table, final_table, fields)",
         },
         "loaded",
     )
-    feeds = checkpoint(
-        registry.contracts.select("contract_id", "feed_kind", "table_name", "base_currency", "currencies")
-        .join(layouts, "contract_id", "left")
-        .join(definitions.read().withColumnRenamed("fields", "defined"), "contract_id", "left")
-        .selectExpr("*", f"{status} AS status")
+    settings = registry.contracts.selectExpr(
+        *("contract_id", "feed_kind", "table_name", "base_currency", "currencies", "source_system", RELOADED),
+        f"{SOURCE_LABEL} AS source",
+        *(f"concat_ws('.', lower({layer}_schema), table_name) AS {layer}_table" for layer in ("staging", "final")),
     )
+    stored = definitions.read().selectExpr("contract_id", "struct(staging_table, final_table, fields) AS defined")
+    feeds = settings.join(layouts, "contract_id", "left").join(stored, "contract_id", "left")
+    feeds = checkpoint(feeds.selectExpr("*", f"{status} AS status"))
     definitions.append(feeds.where("status = 'loaded' AND defined IS NULL"))
     return feeds.drop("defined")
 
@@ -103,7 +111,9 @@ def _weather_texts(parsed: DataFrame) -> DataFrame:
         f"WHEN '{name}' THEN array_repeat(CAST({name} AS string), {weather.DAY_COUNT})"
         for name in ("city", "latitude", "longitude")
     )
-    series = f"CASE f.name WHEN 'date' THEN daily['time'] {from_request} ELSE daily[f.name] END"
+    member = "if(f.name = 'date', 'time', f.name)"
+    delivered = f"if(f.base_type = 'string', {weather.cells_as_written(member)}, daily[{member}])"
+    series = f"CASE f.name {from_request} ELSE {delivered} END"
     by_day = "transform(daily['time'], (day, i) -> transform(series, cells -> cells[i]))"
     days = (
         usable(parsed)
@@ -130,7 +140,7 @@ def _typed_records(delivered: DataFrame) -> DataFrame:
         f"WHEN length(cell.text_value) > {MAX_TEXT_LENGTH} THEN concat('too long for ', f.name) END"
     )
     return (
-        delivered.select("contract_id", "fields", "texts", *ARRIVAL_ORDER)
+        delivered.select("contract_id", "fields", "texts", *_LINEAGE, *ARRIVAL_ORDER)
         .selectExpr("*", f"zip_with(fields, texts, (f, text) -> struct({slots})) AS typed")
         .selectExpr(
             "*",
@@ -142,6 +152,7 @@ def _typed_records(delivered: DataFrame) -> DataFrame:
             f"coalesce({month_number('array_min(key.time_value)')}, 0) AS key_month",
             "to_json(key) AS business_key",
             "map_from_arrays(fields.name, typed) AS cells",
+            *_LINEAGE,
             *ARRIVAL_ORDER,
             "reason",
             "CASE WHEN reason IS NOT NULL THEN map_from_arrays(fields.name, texts) END AS delivered",
@@ -151,8 +162,12 @@ def _typed_records(delivered: DataFrame) -> DataFrame:
 
 def _parse_once(feeds: DataFrame, responses: DataFrame, kind: str) -> DataFrame:
     ready = feeds.where(f"status = 'loaded' AND feed_kind = '{kind}'")
-    answers = responses.join(ready.select("contract_id", "fields", "base_currency", "currencies"), "contract_id")
-    return checkpoint(without_usable_bodies(_PARSERS[kind](answers)))
+    settings = ready.select("contract_id", "fields", "base_currency", "currencies", *_LINEAGE)
+    answers = responses.join(settings, "contract_id")
+    if kind == "fx":
+        return checkpoint(without_usable_bodies(fx.parse(answers)))
+    has_text = "exists(fields, f -> f.base_type = 'string' AND f.name != 'city')"
+    return checkpoint(without_usable_bodies(weather.with_verbatim(weather.parse(answers), has_text)))
 
 
 def load_feeds(
@@ -162,26 +177,35 @@ def load_feeds(
     spark, tables = warehouse.spark, FeedTables.open(warehouse)
     with warehouse.run_log("all feeds", run_time) as log:
         feeds = define_feeds(tables.definitions, registry)
-        days, rates = side_by_side(spark, *(partial(_parse_once, feeds, responses[kind], kind) for kind in _PARSERS))
+        parsers = [partial(_parse_once, feeds, responses[kind], kind) for kind in ("weather", "fx")]
+        days, rates = side_by_side(spark, *parsers)
         failed = unusable(stack(days, rates)).select("contract_id", "response_id", "http_status", "body", "reason")
         records = checkpoint(stack(_typed_records(_weather_texts(days)), _typed_records(_fx_texts(rates))))
         rejected = records.where("reason IS NOT NULL").select("contract_id", *ARRIVAL_ORDER, "delivered", "reason")
-        staged_rows, rejected_rows, failed_answers = side_by_side(
+        ready = feeds.where("status = 'loaded'")
+        staged_rows, new_sources, rejected_rows, failed_answers = side_by_side(
             spark,
-            lambda: tables.staging.overwrite(records.where("reason IS NULL")),
+            lambda: tables.staging.load(records.where("reason IS NULL"), ready.where("reloaded"), log.label, DELIVERY),
+            lambda: register_sources(tables.sources, ready, run_time),
             lambda: warehouse.quarantine("feed_rows", rejected, log.label),
             lambda: warehouse.quarantine("feed_responses", failed, log.label),
         )
         log.set_aside("RESPONSES QUARANTINED", failed_answers)
         log.set_aside("ROWS REJECTED", rejected_rows)
         log.step("STAGING LOADED", staged_rows)
-        staged = tables.staging.read().selectExpr("*", f"{literal(run_time)} AS load_dts")
-        log.step("MERGE DONE", merge_into(tables.final, staged, _RECORD_KEY, ARRIVAL_ORDER).rows_written)
+        log.step("SOURCES REGISTERED", new_sources)
+        staged = (
+            tables.staging.table.read()
+            .join(ready, "contract_id", "left_semi")
+            .join(as_lookup(source_ids(tables.sources.read())), "source_system")
+            .selectExpr("*", f"{literal(run_time)} AS load_dts")
+        )
+        log.step("MERGE DONE", merge_into(tables.final, staged, _RECORD_KEY, ARRIVAL_ORDER).merged)
     return _report(
         feeds,
         responses_failed=warehouse.read("quarantine/feed_responses", log.label),
         rows_rejected=warehouse.read("quarantine/feed_rows", log.label),
-        rows_staged=tables.staging.read(),
+        rows_staged=tables.staging.table.read(),
         final_rows=tables.final.read(),
     )
 
@@ -207,18 +231,31 @@ def _report(feeds: DataFrame, **written: DataFrame) -> DataFrame:
     )
 
 
-def read_feed(warehouse: Warehouse, contract_id: int) -> DataFrame:
-    """A loaded feed's final table: ``id``, its declared columns in their types, and ``load_dts``."""
-    tables, mine = FeedTables.open(warehouse), f"contract_id = {int(contract_id)}"
-    definition = tables.definitions.read().where(mine).first()
-    if definition is None:
-        raise ContractError(f"contract {contract_id} has not been loaded")
+def read_feed(warehouse: Warehouse, feed: str | int) -> DataFrame:
+    """A feed's table by its declared name, such as ``dbo.ports`` or ``stg.ports``, or its final table by its id.
+
+    A final table has ``id``, the declared columns in their types, ``load_dts`` and ``source_id``. A staging table has
+    the declared columns and ``source``.
+    """
+    tables = FeedTables.open(warehouse)
+    named = f"{literal(feed)} IN (final_table, staging_table)" if isinstance(feed, str) else f"contract_id = {feed:d}"
+    found = tables.definitions.read().where(named).take(2)
+    if len(found) != 1:
+        raise ContractError(f"{feed!r} names {'several loaded feeds' if found else 'no loaded feed'}")
+    (definition,) = found
     columns = [
         f"CAST(cells[{literal(name)}].{_SLOT_OF[kind]} AS {SPARK_TYPES[kind].simpleString()}) AS {quoted(name)}"
         for name, kind, *_ in definition.fields
     ]
-    own_id = any(field.name.lower() == "id" for field in definition.fields)
-    return tables.final.read().where(mine).selectExpr("id AS row_key" if own_id else "id", *columns, "load_dts")
+    taken, mine = {field.name.lower() for field in definition.fields}, f"contract_id = {definition.contract_id}"
+
+    def lineage(*names: str) -> list[str]:
+        """Where the feed has a column of the same name, the lineage column gives way."""
+        return [f"{name} AS row_{name}" if name in taken else name for name in names]
+
+    if feed == definition.staging_table != definition.final_table:
+        return tables.staging.table.read().where(mine).selectExpr(*columns, *lineage("source"))
+    return tables.final.read().where(mine).selectExpr(*lineage("id"), *columns, *lineage("load_dts", "source_id"))
 
 
 def generic_contract_load(
@@ -227,7 +264,8 @@ def generic_contract_load(
     """Load all feeds from nothing but their declarations, and return one line of results per contract.
 
     The line has the feed's status and business keys, and how many answers failed, how many rows were rejected and
-    staged, and how many its final table now holds.
+    are in staging, and how many its final table now holds. Staging is emptied first or appended to, as each contract
+    says, and never takes an answer twice.
     """
     responses = {kind: read_responses(spark, data_dir, kind) for kind in ("weather", "fx")}
     return load_feeds(Warehouse(spark, root), Registry.read(spark, data_dir), responses, run_time)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
@@ -12,7 +13,7 @@ from contractflow.contract import WEATHER, Contract
 from contractflow.functions.lineage import SOURCE_LABEL
 from contractflow.functions.text import first_that_applies, literal
 from contractflow.operators.conform import conform
-from contractflow.operators.lookup import checkpoint_lookup
+from contractflow.operators.lookup import as_lookup, checkpoint_lookup
 from contractflow.operators.validate import batch_violations, row_rules, split_valid
 from contractflow.runtime import RUN_TIME, side_by_side
 from contractflow.sinks.audit import UNKNOWN
@@ -34,15 +35,19 @@ class SharedStaging:
         lineage = f"contract_id bigint NOT NULL, reloaded boolean NOT NULL, {lineage}"
         self.table = warehouse.staging(contract, lineage, Partitioning("CAST(reloaded AS int)"))
 
-    def load(self, rows: DataFrame, emptied: DataFrame, label: str) -> int:
-        """Remove the rows of the contracts in ``emptied`` and add ``rows``, in one commit and once per ``label``.
+    def load(self, rows: DataFrame, emptied: DataFrame, label: str, delivery: Sequence[str] = ()) -> int:
+        """Remove the rows of the contracts in ``emptied`` and add ``rows``, in one commit.
 
-        Returns the number of rows written.
+        This happens once per ``label``. Or, if the columns in ``delivery`` name what a row came in, it can be repeated
+        with more rows, and a contract's pile takes no delivery twice. Returns the number of rows written.
         """
-        if self.table.has(label):
+        if self.table.has(label) and not delivery:
             return 0
-        if not self.table.exists:
+        if not self.table.folders():
             return self.table.append(rows, label)
+        if delivery:
+            piled = self.table.read([0]).select("contract_id", "reloaded", *delivery).distinct()
+            rows = rows.join(as_lookup(piled), piled.columns, "left_anti")
         emptied = emptied.select("contract_id")
         touched = self.table.partitions_of(self.table.read().join(emptied, "contract_id", "left_semi"))
         kept = self.table.read(touched).join(emptied, "contract_id", "left_anti")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contractflow.functions.dates import is_weekend
-from contractflow.functions.text import blank, first_that_applies, literal, literals
+from contractflow.functions.text import blank, first_that_applies, form_encoded, literal, literals, plain_decimal
 from contractflow.operators.daily import missing_ranges
 from contractflow.operators.lookup import as_lookup
 from contractflow.runtime import RUN_TIME
@@ -78,7 +78,9 @@ def weather_requests(registry: Registry, run_time: datetime) -> tuple[DataFrame,
 
 def with_query_string(planned: DataFrame) -> DataFrame:
     """Complete the ``url`` of planned weather requests with their encoded parameters."""
-    pairs = ", ".join(f"concat('{name}=', url_encode(CAST({name} AS string)))" for name in WEATHER_PARAMETERS)
+    values = {name: form_encoded(f"CAST({name} AS string)") for name in WEATHER_PARAMETERS}
+    values |= {name: plain_decimal(name) for name in ("latitude", "longitude")}
+    pairs = ", ".join(f"concat('{name}=', {value})" for name, value in values.items())
     return planned.withColumn("url", F.expr(f"concat(url, if(contains(url, '?'), '&', '?'), concat_ws('&', {pairs}))"))
 
 

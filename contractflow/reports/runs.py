@@ -124,34 +124,47 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feed_freshness(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Show for each contract's cities or currencies how many days the final table is behind what is due.
-
-    ``next_start`` is where an incremental load should begin, and null if there is nothing to fetch.
-    """
-    registry = Registry.read(spark, data_dir)
+def contracted_series(registry: Registry, run_time: datetime) -> DataFrame:
+    """The cities or currencies of each contract that has both dates, with the last day that is due for them."""
     reachable = f"if(feed_kind = 'weather', {literal(last_complete_day(run_time))}, {literal(run_time.date())})"
     dated = registry.contracts.where("date_start IS NOT NULL AND date_end IS NOT NULL").selectExpr(
-        "*", f"least(date_end, {reachable}) AS due_date"
+        "contract_id", "feed_kind", "date_start", "currencies", f"least(date_end, {reachable}) AS due_date"
     )
     cities = registry.locations.where("city IS NOT NULL").selectExpr("contract_id", "city AS series").distinct()
+    currencies = dated.where("feed_kind = 'fx'").selectExpr("*", f"explode({LISTED_CURRENCIES}) AS series")
+    return stack(dated.where("feed_kind = 'weather'").join(cities, "contract_id"), currencies).drop("currencies")
 
-    def with_last_date(wanted: DataFrame, table: str, series: str) -> DataFrame:
-        facts = read_table(spark, data_dir, table).groupBy(F.expr(f"{series} AS series"))
-        return wanted.join(as_lookup(facts.agg(F.expr("max(date) AS last_date"))), "series", "left")
 
-    currencies = dated.where("feed_kind = 'fx'").selectExpr("*", f"explode({LISTED_CURRENCIES}) AS series")
-    start = "greatest(date_start, date_add(last_date, 1))"
+def held_dates(spark: SparkSession, tables: str) -> DataFrame:
+    """The ``feed_kind``, ``series`` and ``date`` of every row of both final tables."""
     return stack(
-        with_last_date(dated.where("feed_kind = 'weather'").join(cities, "contract_id"), "weather_facts", "city"),
-        with_last_date(currencies, "fx_facts", "currency"),
-    ).selectExpr(
-        "contract_id",
-        "series",
-        "due_date",
-        "last_date",
-        "if(last_date > due_date, 0, datediff(due_date, last_date)) AS lag_days",
-        f"CASE WHEN {start} <= due_date THEN {start} END AS next_start",
+        read_table(spark, tables, "weather_facts").selectExpr("'weather' AS feed_kind", "city AS series", "date"),
+        read_table(spark, tables, "fx_facts").selectExpr("'fx' AS feed_kind", "currency AS series", "date"),
+    )
+
+
+def lag_days(last_date: str) -> str:
+    return f"if({last_date} > due_date, 0, datediff(due_date, {last_date})) AS lag_days"
+
+
+def feed_freshness(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Show for each contract's cities or currencies how many days the final table is behind what is due.
+
+    ``next_start`` is where an incremental load should begin, and null if there is nothing to fetch.
+    """
+    last_dates = held_dates(spark, data_dir).groupBy("feed_kind", "series").agg(F.expr("max(date) AS last_date"))
+    start = "greatest(date_start, date_add(last_date, 1))"
+    return (
+        contracted_series(Registry.read(spark, data_dir), run_time)
+        .join(as_lookup(last_dates), ["feed_kind", "series"], "left")
+        .selectExpr(
+            "contract_id",
+            "series",
+            "due_date",
+            "last_date",
+            lag_days("last_date"),
+            f"CASE WHEN {start} <= due_date THEN {start} END AS next_start",
+        )
     )
 
 

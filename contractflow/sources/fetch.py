@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
-from typing import Any
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -15,7 +14,7 @@ from pyspark.sql.types import StructType
 from contractflow.functions.text import listed
 from contractflow.runtime import as_struct
 from contractflow.sources import transport as task_code
-from contractflow.sources.transport import Answer, Caller, FetchPolicy, Transport
+from contractflow.sources.transport import Caller, FetchPolicy, RecordedTransport, Transport
 
 # Sending this one module along with the tasks means that executors don't need the package installed.
 cloudpickle.register_pickle_by_value(task_code)
@@ -34,28 +33,20 @@ def fetch(requests: DataFrame, transport: Transport, policy: FetchPolicy, drop:
     return requests.mapInArrow(partial(Caller(transport, policy).answer_all, to_arrow_schema(schema)), schema)
 
 
-def replay(recorded: DataFrame, request: Sequence[str], max_calls: int = 3) -> DataFrame:
-    """Run the fetch against recorded answers, to see what a retry policy would have landed.
-
-    The answers recorded for a request, each held once, serve its successive calls. Only those that the policy can
-    reach travel with the request, however often it was tried.
-    """
-
-    def play_back(row: Mapping[str, Any], calls_made: int) -> Answer | None:
-        return Answer(**row["tape"][calls_made]) if calls_made < len(row["tape"]) else None
-
-    turn = f"row_number() OVER (PARTITION BY {listed(request)} ORDER BY fetched_at, response_id) AS turn"
-    requests = (
+def tapes(recorded: DataFrame, request: Sequence[str], order: Sequence[str], max_calls: int) -> DataFrame:
+    """Each request's ``tape``: its recorded answers in ``order``, but only those that ``max_calls`` can reach."""
+    turn = f"row_number() OVER (PARTITION BY {listed(request)} ORDER BY {listed(order)}) AS turn"
+    return (
         recorded.selectExpr("*", turn)
         .where(f"turn <= {max_calls}")
         .groupBy(*request)
-        .agg(F.expr("sort_array(collect_list(struct(turn, response_id, http_status, body))) AS turns"))
-        .selectExpr(
-            *request,
-            "turns.response_id AS response_ids",
-            "transform(turns, t -> named_struct('status', t.http_status, 'body', t.body)) AS tape",
-        )
+        .agg(F.expr(f"sort_array(collect_list(struct({listed(order)}, delay_ms, http_status, body))) AS tape"))
     )
+
+
+def replay(responses: DataFrame, request: Sequence[str], max_calls: int = 3) -> DataFrame:
+    """Run the fetch against landed answers, each held once, to see what a retry policy would have made of them."""
+    requests = tapes(responses.withColumn("delay_ms", F.lit(0)), request, ["fetched_at", "response_id"], max_calls)
     policy = FetchPolicy(max_calls=max_calls, backoff_seconds=0, connections=None)
-    answers = fetch(requests, play_back, policy, drop=["tape"])
+    answers = fetch(requests.selectExpr("*", "tape.response_id AS response_ids"), RecordedTransport(), policy, ["tape"])
     return answers.selectExpr("* EXCEPT (response_ids, fetched_at)", "response_ids[calls - 1] AS response_id")

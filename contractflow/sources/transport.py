@@ -16,6 +16,8 @@ from typing import Any
 
 import pyarrow as pa
 
+TIMEOUT_SECONDS = 30.0
+
 # A task hands its answers back to Spark whenever their bodies reach this many characters.
 _BATCH_CHARACTERS = 16 * 1024 * 1024
 
@@ -62,7 +64,7 @@ class FetchPolicy:
 class HttpTransport:
     """HTTP GET of a request's ``url``."""
 
-    timeout_seconds: float = 30.0
+    timeout_seconds: float = TIMEOUT_SECONDS
     headers: tuple[tuple[str, str], ...] = (("Accept", "application/json"),)
 
     def __call__(self, request: Mapping[str, Any], calls_made: int) -> Answer | None:
@@ -83,6 +85,20 @@ class HttpTransport:
             return error_response
 
 
+@dataclass(frozen=True)
+class RecordedTransport:
+    """Answers a request's successive calls from the ``tape`` that it carries. A slow answer times out again."""
+
+    timeout_seconds: float = TIMEOUT_SECONDS
+
+    def __call__(self, request: Mapping[str, Any], calls_made: int) -> Answer | None:
+        if calls_made >= len(request["tape"] or ()):
+            return None
+        recorded = request["tape"][calls_made]
+        in_time = (recorded["delay_ms"] or 0) <= 1000 * self.timeout_seconds
+        return Answer(recorded["http_status"], recorded["body"]) if in_time else Answer(None)
+
+
 class Caller:
     """One connection's way of calling: paced, and retrying with growing pauses."""
 

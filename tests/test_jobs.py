@@ -20,7 +20,7 @@ from contractflow.sinks.table import Table
 from contractflow.sources.registry import Registry
 from contractflow.sources.tables import read_table
 from tests.compare import assert_matches_statement, assert_same_rows, run_sql
-from tests.feeds import LATER
+from tests.feeds import LATER, registered
 from tests.tables import rows_of, write_tables
 
 
@@ -80,7 +80,7 @@ def test_quarantine_holds_untouched_bodies(spark, warehouse, awkward_dir):
 def test_a_stopped_merge_leaves_the_final_table_and_a_restart_completes_it(spark, warehouse, awkward_dir, monkeypatch):
     deliveries = read_table(spark, awkward_dir, "weather_raw")
     runs = restart.SuccessiveRuns(warehouse, restart.WEATHER_BY_RUN, deliveries, restart.RUN_BOUNDARIES)
-    runs.final.create(adopt=f"{awkward_dir}/weather_facts.parquet")
+    runs.adopt(f"{awkward_dir}/weather_facts.parquet")
     with pytest.raises(RuntimeError, match="not been staged"):
         runs.merge_next(RUN_TIME)
     runs.stage_next()
@@ -99,7 +99,7 @@ def test_a_stopped_merge_leaves_the_final_table_and_a_restart_completes_it(spark
 
 def test_a_restarted_night_delivers_no_contract_twice(spark, warehouse, awkward_dir, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        stop_before_commit(patch, "exports/fx_feeds.csv")
+        stop_before_commit(patch, "exports/fx_feeds/index")
         nightly.nightly_contract_run(spark, awkward_dir, root=warehouse.root)
     for _ in range(2):
         report = nightly.nightly_contract_run(spark, awkward_dir, root=warehouse.root)
@@ -107,7 +107,7 @@ def test_a_restarted_night_delivers_no_contract_twice(spark, warehouse, awkward_
 
     delivered = []
     for kind in ("weather", "fx"):
-        export = warehouse.read_export(f"exports/{kind}_feeds.csv")
+        export = nightly.KINDS[kind].exports(warehouse).read()
         for rows in (export, warehouse.read(f"stg/{kind}_feeds"), warehouse.read(f"quarantine/{kind}_feeds_rows")):
             delivered += rows_of(rows, "contract_id")
     fetched = rows_of(report, "contract_id", "rows_fetched")
@@ -151,7 +151,8 @@ def test_compaction_loses_no_row_and_compacting_again_removes_none(spark, wareho
     maintenance.fact_compaction(spark, awkward_dir, warehouse.root)
     kept, removed = warehouse.read("dbo/weather_facts"), warehouse.read("removed/weather_facts")
     assert_same_rows(kept.union(removed).toArrow(), read_table(spark, awkward_dir, "weather_facts").toArrow())
-    assert warehouse.final(WEATHER).read([202402]).count() == kept.where("last_day(date) = '2024-02-29'").count()
+    february = warehouse.final(WEATHER).read(range(4 * 202402, 4 * 202403))
+    assert february.count() == kept.where("last_day(date) = '2024-02-29'").count() > 0
     assert maintenance.fact_compaction(spark, awkward_dir, warehouse.root).where("rows_removed > 0").isEmpty()
 
 
@@ -191,7 +192,7 @@ def test_feeds_are_onboarded_by_their_own_columns_and_keys(spark, warehouse, tmp
     def load(run_time, **daily):
         data_dir = write_tables(
             tmp_path / str(run_time.day),
-            feed_contracts=[dict(contract_id=feed, feed_kind="weather", table_name=f"t{feed}") for feed in layouts],
+            feed_contracts=[registered(feed) for feed in layouts],
             contract_columns=[
                 dict(contract_id=feed, ordinal=n, column_name=name, column_role=role, data_type=kind, is_nullable=True)
                 for feed, columns in layouts.items()
@@ -212,13 +213,14 @@ def test_feeds_are_onboarded_by_their_own_columns_and_keys(spark, warehouse, tmp
         (3, "no_business_key", "", 1, 0, 0, 0, 0),
     ]
     (first,) = rows_of(onboarding.read_feed(warehouse, 1))
-    assert first[1:] == (7, "A", 2.0, RUN_TIME)
+    assert first[1:] == (7, "A", 2.0, RUN_TIME, 1)
     assert rows_of(onboarding.read_feed(warehouse, 2), "date", "ID", "depth")[-1] == (date(2025, 2, 1), None, "deep")
 
     layouts[2][2] = ("depth", "measure", "float")
     report = load(LATER, time=days[:2], station=[7, 8], depth=[None, 5])
     assert [row[1] for row in report] == ["loaded", "drifted", "no_business_key"]
-    assert rows_of(onboarding.read_feed(warehouse, 1)) == [(first[0], 7, "A", None, LATER), (5, 8, "A", 5.0, LATER)]
+    merged = rows_of(onboarding.read_feed(warehouse, 1))
+    assert merged == [(first[0], 7, "A", None, LATER, 1), (5, 8, "A", 5.0, LATER, 1)]
     assert rows_of(onboarding.read_feed(warehouse, 2), "load_dts") == [(RUN_TIME,)] * 3
 
 
@@ -228,7 +230,7 @@ def test_an_onboarded_feed_equals_the_same_feed_loaded_alone(spark, warehouse, s
     contract = replace(Registry.read(spark, small_dir).contract(feed), medium="DB")
     responses = read_table(spark, small_dir, "weather_responses").where(f"contract_id = {feed}")
     alone = weather.run_weather(warehouse, contract, responses, RUN_TIME).drop("id", "source_id")
-    assert_same_rows(onboarding.read_feed(warehouse, feed).drop("id").toArrow(), alone.toArrow())
+    assert_same_rows(onboarding.read_feed(warehouse, feed).drop("id", "source_id").toArrow(), alone.toArrow())
 
 
 def test_all_jobs_can_share_one_warehouse(spark, warehouse, empty_dir):
