@@ -13,12 +13,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contractflow.contract import WEATHER
 from contractflow.functions.text import literal
 from contractflow.operators.daily import by_date
 from contractflow.reports.facts import daily_weather
 from contractflow.runtime import checkpoint, checkpoint_and_measure
-from contractflow.sources.tables import read_table
 
 DAYS_PER_YEAR = 365.25
 # Days of the month divisible by this are held out to test the weather-code model.

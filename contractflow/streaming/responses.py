@@ -168,5 +168,6 @@ def stream_fetch_outages(
     """
     warehouse = Warehouse(spark, root)
     responses = replay_table(warehouse, data_dir, "weather_responses", "fetch_outages", increments)
-    track_outages(warehouse, responses, read_table(spark, data_dir, "feed_contracts")).awaitTermination()
+    contracts = read_table(spark, data_dir, "feed_contracts")
+    track_outages(warehouse, responses, contracts, days_per_partition=REPLAY_DAYS_PER_PARTITION).awaitTermination()
     return outages(warehouse)

@@ -18,7 +18,8 @@ def run(spark, tmp_path):
     """Run a job by name on the given tables."""
 
     def run_job(name, root=None, **tables):
-        return entry_points()[name](spark, write_tables(tmp_path / "data", **tables), **({"root": root} if root else {}))
+        settings = {"root": root} if root else {}
+        return entry_points()[name](spark, write_tables(tmp_path / "data", **tables), **settings)
 
     return run_job
 
@@ -86,7 +87,8 @@ def test_merge_preview(run):
 
 
 def test_layout_of_missing_tables(run):
-    declared = [("rain", "measure", "FLOAT(53)", True), ("ok", "business_key", "bit", False), ("x", "dbo_only", "", True)]
+    declared = [("rain", "measure", "FLOAT(53)", True), ("ok", "business_key", "bit", False)]
+    declared.append(("unused", "dbo_only", "int", True))
     columns = [
         dict(contract_id=feed, ordinal=n, column_name=name, column_role=role, data_type=kind, is_nullable=optional)
         for feed in (1, 2)
@@ -207,7 +209,8 @@ def test_refused_locations(run):
 def test_stale_calendar_attributes(run):
     names = {1: "Wednesday", 2: "?", 3: None}
     days = [{"date_id": january(day), "day_name": name, "year": 2025} for day, name in names.items()]
-    result = run("calendar_staleness", calendar_days=days, weather_facts=[fact(1, 1), fact(2, 2)], fx_facts=[fact(1, 3)])
+    facts = {"weather_facts": [fact(1, 1), fact(2, 2)], "fx_facts": [fact(1, 3)]}
+    result = run("calendar_staleness", calendar_days=days, **facts)
     stale = {row[0]: row[1:] for row in rows_of(result)}
     assert [stale[name] for name in ("day_name", "year", "week")] == [
         (1, 1, january(2), 2),

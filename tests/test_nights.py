@@ -6,8 +6,6 @@ from datetime import date, timedelta
 from itertools import pairwise
 from pathlib import Path
 
-import pytest
-
 from contractflow import WEATHER
 from contractflow.functions.text import form_encoded, plain_decimal
 from contractflow.jobs import freshness, logged, nightly, onboarding
