@@ -164,9 +164,9 @@ def _parse_once(feeds: DataFrame, responses: DataFrame, kind: str) -> DataFrame:
     ready = feeds.where(f"status = 'loaded' AND feed_kind = '{kind}'")
     settings = ready.select("contract_id", "fields", "base_currency", "currencies", *_LINEAGE)
     answers = responses.join(settings, "contract_id")
+    has_text = "exists(fields, f -> f.base_type = 'string' AND f.name NOT IN ('city', 'currency', 'base_currency'))"
     if kind == "fx":
-        return checkpoint(without_usable_bodies(fx.parse(answers)))
-    has_text = "exists(fields, f -> f.base_type = 'string' AND f.name != 'city')"
+        return checkpoint(without_usable_bodies(fx.with_numbers_as_written(fx.parse(answers), has_text)))
     return checkpoint(without_usable_bodies(weather.with_verbatim(weather.parse(answers), has_text)))
 
 

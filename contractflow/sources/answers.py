@@ -18,6 +18,15 @@ _STRICT = (
 _SEAL = f"seal{secrets.token_hex(8)}"
 _ENVELOPE = f"""concat('{{"{_SEAL}":[', body, ',{{"{_SEAL}":""}}]}}')"""
 
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Everything up to the next number outside a JSON string, and that number.
+_UP_TO_NUMBER = rf'\G((?:{JSON_STRING}|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def numbers_quoted(text: str, mark: str = "") -> str:
+    """JSON text with each number as a string, after ``mark``. The parser would otherwise turn ``1.50`` into ``1.5``."""
+    return f"""regexp_replace({text}, r'{_UP_TO_NUMBER}', '$1"{mark}$2"')"""
+
 
 def from_json(text: str, schema: str) -> str:
     return f"from_json({text}, {literal(schema)}, {_STRICT})"

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from contractflow.functions.text import first_that_applies
-from contractflow.sources.answers import COMMON_FAULTS, from_json, strict_body, usable, with_parsed
+from contractflow.sources.answers import COMMON_FAULTS, from_json, numbers_quoted, strict_body, usable, with_parsed
 from contractflow.sources.registry import LISTED_CURRENCIES
 
 # The service's names for an observation's currency, day and rate.
@@ -32,6 +33,13 @@ def parse(responses: DataFrame) -> DataFrame:
     return parsed.selectExpr("*", f"CASE WHEN observations IS NULL THEN {reason} END AS reason")
 
 
+def with_numbers_as_written(parsed: DataFrame, needed: str) -> DataFrame:
+    """Where it is ``needed``, read the observations of a usable answer again so that numbers keep their spelling."""
+    texts = f"{from_json(numbers_quoted('body'), 'data struct<observations: array<string>>')}.data.observations"
+    spelled = f"transform({texts}, text -> {from_json('text', _OBSERVATION)})"
+    return parsed.withColumn("observations", F.expr(f"if(reason IS NULL AND {needed}, {spelled}, observations)"))
+
+
 def flatten(parsed: DataFrame) -> DataFrame:
     """One row per observation: ``obs_index``, and ``date``, ``currency`` and ``exchange_rate`` as text."""
     return (

@@ -10,7 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from contractflow.functions.text import first_that_applies, literal, quoted
-from contractflow.sources.answers import COMMON_FAULTS, from_json, strict_body, usable, with_parsed
+from contractflow.sources.answers import (
+    COMMON_FAULTS,
+    JSON_STRING,
+    from_json,
+    numbers_quoted,
+    strict_body,
+    usable,
+    with_parsed,
+)
 
 # The columns that make two landed answers attempts at the same request.
 REQUEST_COLUMNS = ("contract_id", "city", "start_date", "end_date")
@@ -25,10 +33,8 @@ _FAULTS = {
     "no_daily": f"{from_json('body', 'daily map<string, string>')}.daily IS NULL",
     "no_time": f"{from_json('body', 'daily struct<time: array<string>>')}.daily.time IS NULL",
 }
-# Everything up to the next number, or the next bracket, outside a JSON string, and that number or bracket.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_UP_TO_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
-_UP_TO_BRACKET = rf'\G(?:{_STRING}|[^"\[\]{{}}]++)*+[\[\]{{}}]'
+# Everything up to the next bracket outside a JSON string, and that bracket.
+_UP_TO_BRACKET = rf'\G(?:{JSON_STRING}|[^"\[\]{{}}]++)*+[\[\]{{}}]'
 # Cells lie within this many brackets: those of the body, of daily and of their array.
 _CELL_DEPTH = 3
 
@@ -65,10 +71,10 @@ def verbatim_daily() -> str:
     escaped = r"""regexp_replace(part, r'["\\]', r'\\$0')"""
     for letter in "nrt":
         escaped = rf"replace({escaped}, '\{letter}', r'\{letter}')"
-    numbers_quoted = f"""regexp_replace(left(part, length(part) - 1), r'{_UP_TO_NUMBER}', '$1"#$2"')"""
+    marked = numbers_quoted("left(part, length(part) - 1)", "#")
     opens = "right(part, 1) IN ('[', '{')"
     within_cell = f"""concat({escaped}, if(walk.depth = {_CELL_DEPTH + 1} AND NOT {opens}, '"', ''))"""
-    outside = f"""concat({numbers_quoted}, if(walk.depth = {_CELL_DEPTH} AND {opens}, '"#', ''), right(part, 1))"""
+    outside = f"""concat({marked}, if(walk.depth = {_CELL_DEPTH} AND {opens}, '"#', ''), right(part, 1))"""
     step = (
         f"named_struct('depth', walk.depth + if({opens}, 1, -1), "
         f"'text', concat(walk.text, if(walk.depth > {_CELL_DEPTH}, {within_cell}, {outside})))"
@@ -85,7 +91,7 @@ def with_verbatim(parsed: DataFrame, needed: str = "true") -> DataFrame:
 
 def cells_as_written(name: str) -> str:
     """Like ``cells``, but all that are no strings keep their spelling. Needs ``with_verbatim``."""
-    spelled = "(cell, text) -> if(cell = text, cell, substr(text, 2))"
+    spelled = "(cell, text) -> if(cell != text, substr(text, 2), cell)"
     return f"zip_with({cells(name)}, coalesce(verbatim[{name}], array()), {spelled})"
 
 

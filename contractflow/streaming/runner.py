@@ -47,13 +47,15 @@ def replay_table(
     if Files(spark, inbox).exists(inbox):
         fresh, share = _not_yet_landed(stored, spark.read.schema(SCHEMAS[name]).parquet(inbox), key)
     if share:
-        files = increments * math.ceil((estimated_bytes(stored) * share + 1) / increments / _FILE_BYTES)
+        full_files = math.ceil(estimated_bytes(stored) * share / increments / _FILE_BYTES)
+        files = increments * max(full_files, spark.sparkContext.defaultParallelism)
         in_order = fresh.withColumn("_copy", F.monotonically_increasing_id()).repartitionByRange(files, key, "_copy")
         in_order.drop("_copy").write.mode("append").parquet(inbox)
 
-    landed = len(spark.read.schema(SCHEMAS[name]).parquet(inbox).inputFiles())
-    files_per_increment = min(math.ceil(landed / increments), math.ceil(INCREMENT_BYTES / _FILE_BYTES))
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_increment or 1).parquet(inbox)
+    landed = spark.read.schema(SCHEMAS[name]).parquet(inbox)
+    portions = max(increments, estimated_bytes(landed) / INCREMENT_BYTES)
+    files_per_increment = math.ceil(len(landed.inputFiles()) / portions) or 1
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_increment).parquet(inbox)
 
 
 def _not_yet_landed(stored: DataFrame, landed: DataFrame, key: str) -> tuple[DataFrame, float]:

@@ -60,3 +60,8 @@ def test_a_misshapen_observation_costs_only_itself(spark):
     observations = fx.flatten(fx.parse(answers(spark, body).selectExpr("*", "array('USD', NULL, 'USD') currencies")))
     assert observations.count() == 4
     assert rows_of(fx.allowed(observations)) == [(200, 2, "2025-01-02", "USD", "1.03")]
+
+
+def test_rates_can_keep_their_spelling(spark):
+    parsed = fx.parse(answers(spark, '{"data": {"observations": [{"obsValue": 1.50}, 7]}}', '{"data": 01}'))
+    assert rows_of(fx.flatten(fx.with_numbers_as_written(parsed, "true")), "exchange_rate") == [(None,), ("1.50",)]

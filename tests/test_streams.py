@@ -117,12 +117,12 @@ def test_every_stream_takes_each_row_of_a_growing_table_once(spark, awkward_dir,
 
 
 def test_increments_are_bounded_by_bytes(spark, warehouse, awkward_dir, monkeypatch):
-    fifth = Path(awkward_dir, "run_logs.parquet").stat().st_size // 5
-    monkeypatch.setattr(runner, "_FILE_BYTES", fifth)
-    monkeypatch.setattr(runner, "INCREMENT_BYTES", fifth)
+    monkeypatch.setattr(runner, "_FILE_BYTES", 2000)
+    monkeypatch.setattr(runner, "INCREMENT_BYTES", 10_000)
     result = logs.stream_log_windows(spark, awkward_dir, warehouse.root)
     assert_matches_statement("stream_log_windows", result.toArrow(), awkward_dir)
-    assert len(list(Path(warehouse.root).glob("streams/*/commits/[0-9]"))) == 6
+    landed = sum(file.stat().st_size for file in Path(warehouse.root).glob("landing/inbox/*/*.parquet"))
+    assert len(list(Path(warehouse.root).glob("streams/*/commits/[0-9]*"))) >= max(3, landed / 15_000)
     assert not list(Path(warehouse.root).glob("streams/*/state"))
 
 
