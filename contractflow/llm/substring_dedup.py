@@ -69,7 +69,8 @@ def _remainder(join: Callable[[list[bytes]], bytes | str], result_type: str) ->
         return pa.array(found, result_type)
 
     affected = F.when(F.col("spans").isNotNull(), F.col("text").cast("binary"))
-    return F.arrow_udf(remainders, result_type)(affected, F.expr("flatten(transform(spans, s -> array(s.start, s.end)))"))
+    cuts = F.expr("flatten(transform(spans, span -> array(span.start, span.end)))")
+    return F.arrow_udf(remainders, result_type)(affected, cuts)
 
 
 def _spans(docs: DataFrame, length: int, reduce: bool) -> DataFrame:
@@ -88,8 +89,8 @@ def _spans(docs: DataFrame, length: int, reduce: bool) -> DataFrame:
             chosen = texts.where(f"octet_length(text) >= {length}").selectExpr("*", whole)
             repeats = _sorted_repeats(chosen, length, scratch)
 
-        # No window is in two runs, so the runs' ends ascend with their starts.
-        ends = f"transform(runs, run -> run.start + run.windows + {length - 1}) AS ends"
+        # With starts and ends each in order, there is a gap wherever a start lies beyond the end before it.
+        ends = f"sort_array(transform(runs, run -> run.start + run.windows + {length - 1})) AS ends"
         covered = _per_document(repeats).selectExpr("doc", "runs.start AS starts", ends)
         merged = scratch.save(covered).selectExpr(
             "doc",
@@ -135,8 +136,8 @@ def _passages(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
             owners.append(row)
             starts.append(start)
             passages.append(texts[row][start : min(start + STRING_BYTES, first + windows) + length - 1])
-    docs = block["doc"].take(pa.array(owners, pa.int64()))
-    return pa.record_batch({"doc": docs, "start": pa.array(starts, pa.int32()), "bytes": pa.array(passages, pa.binary())})
+    origins = {"doc": block["doc"].take(pa.array(owners, pa.int64())), "start": pa.array(starts, pa.int32())}
+    return pa.record_batch(origins | {"bytes": pa.array(passages, pa.binary())})
 
 
 def _string(number: int, passages: pa.RecordBatch, length: int) -> pa.RecordBatch:

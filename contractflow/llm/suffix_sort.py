@@ -71,7 +71,8 @@ def sort_suffixes(
     with Scratch() as levels:
         text = _level(strings, 1, levels)
         ranked, rank_width = _with_sample_ranks(text, depth, levels)
-        return scratch.save(sample_sort(ranked.strings, _TextSuffixes(depth, rank_width), text.n_wanted, finish, schema))
+        order = _TextSuffixes(depth, rank_width)
+        return scratch.save(sample_sort(ranked.strings, order, text.n_wanted, finish, schema))
 
 
 def repeated_prefixes(strings: DataFrame, depth: int, scratch: Scratch) -> DataFrame:

@@ -51,7 +51,8 @@ def test_each_piece_takes_the_tightest_compatible_bin(seed):
 
 def test_bins_are_full_obey_the_rules_and_do_not_depend_on_the_input_order(spark):
     draw, rules = random.Random(0), PackingRules(200, 2, [("a", "b"), ("c", "absent")], lot_size=1500)
-    sized = [(n, draw.choice([*"aaabcd", None]), draw.randint(1, 260), draw.choice([0, None, n, n])) for n in range(4000)]
+    sources = [*"aaabcd", None]
+    sized = [(n, draw.choice(sources), draw.randint(1, 260), draw.choice([0, None, n, n])) for n in range(4000)]
     docs = local_frame(spark, sized, SIZED)
     rows = packed(docs, rules).collect()
     assert assert_valid_bins(rows, rules) > 0.97

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from contractflow.runtime import store
-from tests.llm.corpora import edited, frame, odd_docs, prose, stored_docs, tally
+from tests.llm.corpora import edited, frame, odd_docs, stored_docs, tally
 
 
 def stage_results(spark, docs, data_dir, first=0):

@@ -32,7 +32,8 @@ def test_the_gradient_equals_finite_differences():
     def loss(values):
         return -np.log(np.abs(1 - labels - FactorizationMachine(values).probabilities(ROWS))).mean()
 
-    slopes = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in 1e-6 * np.eye(15).reshape(-1, 3, 5)]
+    steps = 1e-6 * np.eye(15).reshape(-1, 3, 5)
+    slopes = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in steps]
     assert FactorizationMachine(parameters).gradient(ROWS, labels).ravel() == pytest.approx(slopes, abs=1e-6)
 
 

@@ -85,7 +85,8 @@ def test_suffixes_are_sorted_and_a_hot_prefix_is_spread(spark, tiny_blocks):
 
 @pytest.mark.parametrize("reduce", [True, False])
 def test_spans_equal_brute_force(spark, tiny_blocks, reduce):
-    assert found(spark, tangled_docs(), 100, reduce) == brute_force(tangled_docs(), 100)
+    docs = tangled_docs() + tangled_docs()[::2] * 2
+    assert found(spark, docs, 100, reduce) == brute_force(docs, 100)
 
 
 @pytest.mark.parametrize("length", [1, 6, 13])
