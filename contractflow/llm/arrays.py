@@ -6,9 +6,14 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
+
+# By their number: the mask for the first bytes of a little-endian 64-bit value.
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+# The white space beyond ASCII, in UTF-8. All of it lies below U+3001.
+_WIDE_SPACES = [chr(code).encode() for code in range(128, 0x3001) if chr(code).isspace()]
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -38,8 +43,8 @@ def text_blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Re
 
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in the order of their first appearance, and each value's place among them."""
-    coded = pa.array(values).dictionary_encode()
-    return coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    codes, distinct = pd.factorize(values)
+    return distinct, codes
 
 
 def frequencies(values: np.ndarray) -> np.ndarray:
@@ -71,13 +76,13 @@ def mix(values: np.ndarray) -> np.ndarray:
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position as one number, first byte lowest, with zeros past the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    return np.ndarray(len(data), "<u8", padded, strides=(1,)).copy()
+    return np.ndarray(len(data), "<u8", padded, strides=(1,))
 
 
 def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every ``width`` consecutive bytes, built by doubling. ``data`` must hold one window."""
     covered = min(width, 8)
-    hashes = eight_bytes(data)[: len(data) - covered + 1] & np.uint64(256**covered - 1)
+    hashes = eight_bytes(data)[: len(data) - covered + 1] & _FIRST_BYTES[covered]
     while covered < width:
         step = min(covered, width - covered)
         hashes = mix(hashes[:-step]) + hashes[step:]
@@ -85,14 +90,32 @@ def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
     return mix(hashes)
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, which white space separates, and the number of the text that each belongs to."""
-    pieces = pc.utf8_split_whitespace(texts)
-    words, owners = pieces.flatten(), pieces.value_parent_indices()
-    real = pc.not_equal(words, "")
-    if real.false_count:
-        words, owners = words.filter(real), owners.filter(real)
-    return words, owners.to_numpy()
+def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the words in UTF-8 texts. White space and the ``bounds`` of the texts separate them."""
+    solid = np.zeros(len(data) + 2, bool)
+    solid[1:-1] = (data > 32) | (data < 9) | ((data > 13) & (data < 28))
+    leads = np.flatnonzero(data >= 0xC2)
+    following = eight_bytes(data)[leads]
+    for width in (2, 3):
+        spaces = np.array([int.from_bytes(space, "little") for space in _WIDE_SPACES if len(space) == width], np.uint64)
+        solid[leads[np.isin(following & _FIRST_BYTES[width], spaces)][:, None] + np.arange(1, width + 1)] = False
+    apart = solid[1:] != solid[:-1]
+    apart[bounds] = True
+    return np.flatnonzero(apart & solid[1:]), np.flatnonzero(apart & solid[:-1])
+
+
+def _span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span: the sum of a hash of its length and of each eight bytes with their place."""
+    windows, lengths = eight_bytes(data), ends - starts
+    hashes = mix(windows[starts] & _FIRST_BYTES.take(lengths, mode="clip")) + lengths.view(np.uint64)
+    long = np.flatnonzero(lengths > 8)
+    more = (lengths[long] - 1) // 8
+    firsts = np.cumsum(more) - more
+    places = 8 * (np.arange(1, more.sum() + 1) - np.repeat(firsts, more))
+    rows = np.repeat(long, more)
+    chunks = windows[starts[rows] + places] & _FIRST_BYTES.take(lengths[rows] - places, mode="clip")
+    hashes[long] += np.add.reduceat(mix(mix(chunks) + places.view(np.uint64)), firsts)
+    return hashes
 
 
 @dataclass(frozen=True)
@@ -107,13 +130,11 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
         """Per word its hash, its text's number and its place in that text; per text the number of its words."""
-        words, owners = split_words(texts)
-        coded = words.dictionary_encode()
-        spellings = pc.utf8_lower(coded.dictionary).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        vocabulary = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        counts = np.bincount(owners, minlength=len(texts))
-        places = np.arange(len(owners)) - np.repeat(np.cumsum(counts) - counts, counts)
-        return cls(vocabulary[coded.indices.to_numpy()], owners, places, counts)
+        data, bounds = bytes_of(pc.utf8_lower(texts))
+        starts, ends = word_spans(data, bounds)
+        firsts = np.searchsorted(starts, bounds)
+        owners = np.repeat(np.arange(len(texts)), np.diff(firsts))
+        return cls(_span_hashes(data, starts, ends), owners, np.arange(len(starts)) - firsts[owners], np.diff(firsts))
 
     def grams(self, n: int) -> np.ndarray:
         """The hash of the ``n`` words that end at each word, or of as many as its text has up to there."""

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contractflow.llm.arrays import Words, factorize, frequencies, split_words, text_blocks
+from contractflow.llm.arrays import Words, bytes_of, factorize, frequencies, text_blocks, word_spans
 from contractflow.llm.corpus import READABLE_TEXT
 from contractflow.llm.parcels import as_binary, pack, parcel_schema, posting_order, record_counts, unpack
 from contractflow.llm.scratch import Scratch, group_count, save, save_and_sum
@@ -96,7 +96,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, block.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
                 stream.write_batch(block)
-            size, content = len(split_words(block["text"])[0]), sink.getvalue().to_pybytes()
+            size, content = len(word_spans(*bytes_of(block["text"]))[0]), sink.getvalue().to_pybytes()
             yield pa.record_batch({"block": [number], "n_words": [size], "content": [content]})
 
     texts = docs.selectExpr("CAST(doc_id AS long)", f"{READABLE_TEXT} AS text")

@@ -87,7 +87,7 @@ def _bucket_counts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     texts = len(bounds) - 1
     counts = np.zeros((texts + 1) * BUCKETS, np.int64)
     for start in range(0, len(data), _BLOCK_BYTES):
-        windows = eight_bytes(data[start : start + _BLOCK_BYTES + WINDOW - 1])[:_BLOCK_BYTES]
+        windows = eight_bytes(data[start : start + _BLOCK_BYTES + WINDOW - 1])[:_BLOCK_BYTES].copy()
         here = np.diff(np.clip(bounds - start, 0, len(windows)))
         rows = np.repeat(np.arange(texts) * BUCKETS, here)
         crossing = (bounds[1:, None] - start - np.arange(1, WINDOW)).ravel()
