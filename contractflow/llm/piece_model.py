@@ -67,8 +67,10 @@ class PieceModel:
         """Whether no piece reaches from one word into the next, so that each word can be encoded by itself."""
         return not any(MARKER in piece.text.lstrip(MARKER) for piece in self.pieces)
 
-    def ids_of(self, kind: int) -> list[int]:
-        return [number for number, piece in enumerate(self.pieces) if piece.kind == kind]
+    @property
+    def prefix(self) -> str:
+        """What decoding takes off the start of a text."""
+        return " " if self.dummy_prefix or self.squeeze_spaces else ""
 
     def normalizer(self) -> normalizers.Normalizer:
         """What happens to a whole text before it is cut into pieces."""
@@ -88,13 +90,22 @@ class PieceModel:
         whole = [_spelling(piece) for piece in self.pieces if piece.kind == USER_DEFINED]
         tokenizer.add_tokens([AddedToken(text, normalized=False) for text in whole])
         undo = [decoders.ByteFallback(), decoders.Fuse(), decoders.Replace(MARKER, " ")]
-        prefixed = self.dummy_prefix or self.squeeze_spaces
-        tokenizer.decoder = decoders.Sequence([*undo, decoders.Strip(" ", 1, 0)] if prefixed else undo)
+        tokenizer.decoder = decoders.Sequence([*undo, decoders.Strip(" ", len(self.prefix), 0)])
         return tokenizer
 
+    def surfaces(self, decoder: decoders.Decoder) -> list[bytes]:
+        """The bytes that each id stands for in the middle of a text."""
+
+        def surface(piece: Piece) -> bytes:
+            if piece.kind == BYTE:
+                return bytes.fromhex(piece.text[3:-1])
+            return b"" if piece.kind == CONTROL else decoder.decode([self.prefix, _spelling(piece)]).encode()
+
+        return list(map(surface, self.pieces))
+
     def _unigram(self) -> models.Unigram:
         scored = [(_spelling(piece), piece.score) for piece in self.pieces]
-        return models.Unigram(scored, self.ids_of(UNKNOWN)[0], self.byte_fallback)
+        return models.Unigram(scored, [piece.kind for piece in self.pieces].index(UNKNOWN), self.byte_fallback)
 
     def _bpe(self) -> models.BPE:
         """The file has no merges: any two pieces that spell a third merge, in the order of the third's score.

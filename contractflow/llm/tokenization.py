@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,14 +18,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers
 
 from contractflow.llm.arrays import block_slices, bytes_of
-from contractflow.llm.piece_model import CONTROL, MARKER, PieceModel
+from contractflow.llm.piece_model import MARKER, PieceModel
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_BLOCK_BYTES = 1 << 21
+_BLOCK_BYTES = 1 << 22
 _REMEMBERED_WORDS = 1 << 18
-_WORDS_PER_CALL = 1 << 14
-_IDS_PER_CALL = 1 << 17
+_WORDS_PER_CALL, _WORDS_PER_LINE = 2048, 64
+_ILL_FORMED_BYTE = re.compile("[\udc80-\udcff]")
 
 # Texts that exercise each rebuilt part: normaliser, marker, scores, reserved spellings and byte fallback.
 _PROBES = (
@@ -50,7 +52,8 @@ class PieceCodec:
     model_file: bytes
     normalizer: normalizers.Normalizer
     tokenizer_json: str
-    control_ids: tuple[int, ...]
+    surfaces: pa.Array
+    prefix: str
     words_are_independent: bool
     threads: int
 
@@ -68,8 +71,8 @@ class PieceCodec:
         for probe in _PROBES:
             if tokenizer.encode(normalizer.normalize_str(probe)).ids != original.encode(probe):
                 raise ValueError(f"the rebuilt model encodes {probe!r} differently")
-        controls = tuple(model.ids_of(CONTROL))
-        return cls(data, normalizer, tokenizer.to_str(), controls, model.words_are_independent, threads)
+        surfaces = pa.array(model.surfaces(tokenizer.decoder), pa.large_binary())
+        return cls(data, normalizer, tokenizer.to_str(), surfaces, model.prefix, model.words_are_independent, threads)
 
     def encode(self, text: Column) -> Column:
         """The ids of a text's pieces."""
@@ -88,10 +91,13 @@ class PieceCodec:
         return self._on_texts(_Worker.verify, "struct<ids: array<int>, parity: boolean, round_trip: boolean>", text)
 
     def decode(self, ids: Column) -> Column:
-        """The text of a list of ids. A null list is empty. Null, control and foreign ids stand for nothing."""
+        """The text of a list of ids. A null list is empty, and null, control and foreign ids stand for nothing.
 
-        def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return map(_Worker(self).decode, batches)
+        Each byte piece that is no part of a character becomes the replacement character.
+        """
+
+        def decoded(lists: pa.Array) -> pa.Array:
+            return _decode(lists, self.surfaces, self.prefix)
 
         return F.arrow_udf(decoded, "string")(ids.cast("array<long>"))
 
@@ -134,19 +140,9 @@ class _Worker:
         expected = pa.array(map(self._original.normalize, texts.to_pylist()), pa.large_string())
         alike = pc.equal(pc.replace_substring(normalized, " ", MARKER), expected)
         parity = pc.and_(alike, _sums(self._disputed[words], bounds) == 0)
-        round_trip = pc.equal(self.decode(ids), texts)
+        round_trip = pc.equal(_decode(ids, self._codec.surfaces, self._codec.prefix), texts)
         return pa.StructArray.from_arrays([ids, parity, round_trip], ["ids", "parity", "round_trip"])
 
-    def decode(self, lists: pa.Array) -> pa.Array:
-        texts, size = [], self._tokenizer.get_vocab_size(with_added_tokens=False)
-        for rows in block_slices(lists.value_lengths(), _IDS_PER_CALL):
-            ids = lists[rows].flatten().fill_null(-1).to_numpy()
-            spoken = (ids >= 0) & (ids < size) & ~np.isin(ids, self._codec.control_ids)
-            ends = np.cumsum(lists[rows].value_lengths().fill_null(0).to_numpy())
-            each = np.split(ids[spoken], np.append(0, np.cumsum(spoken))[ends[:-1]])
-            texts += self._tokenizer.decode_batch([one.tolist() for one in each], skip_special_tokens=False)
-        return pa.array(texts, pa.string())
-
     def _normalized(self, texts: pa.Array) -> pa.Array:
         return pa.array(map(self._codec.normalizer.normalize_str, texts.to_pylist()), pa.large_string())
 
@@ -154,20 +150,43 @@ class _Worker:
         """Each word's place among the known words, and the bounds of each text in that sequence."""
         words, bounds = _words(texts) if self._codec.words_are_independent else (texts, np.arange(len(texts) + 1))
         known = min(len(self._words), _REMEMBERED_WORDS)
-        if self._words[:known].nbytes > 4 * _BLOCK_BYTES:
+        if self._words[:known].nbytes > 2 * _BLOCK_BYTES:
             known = 0
         coded = pa.concat_arrays([self._words[:known], words]).dictionary_encode()
         ids, disputed = [self._ids[:known]], [self._disputed[:known]]
         for start in range(known, len(coded.dictionary), _WORDS_PER_CALL):
-            fresh = coded.dictionary[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            found = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
-            ids.append(pa.array(found, self._ids.type))
+            fresh = coded.dictionary[start : start + _WORDS_PER_CALL]
+            ids.append(self._encode_words(fresh))
             if self._verifying:
-                expected = self._bare.encode(fresh, num_threads=1)
-                disputed.append(np.array([ours != theirs for ours, theirs in zip(found, expected, strict=True)]))
+                disputed.append(self._disagreements(fresh, ids[-1]))
         self._words, self._ids, self._disputed = coded.dictionary, pa.concat_arrays(ids), np.concatenate(disputed)
         return coded.indices.to_numpy()[known:], bounds
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """An input costs more than a word does, so words are first tried end to end, in lines.
+
+        If the pieces spell the lines and every word ends where a piece does, each word got the pieces it gets alone.
+        """
+        if self._codec.words_are_independent:
+            data, bounds = bytes_of(words)
+            cuts = [*bounds[:-1:_WORDS_PER_LINE], len(data)]
+            ids = self._encode_batch([data[start:end].tobytes().decode() for start, end in pairwise(cuts)]).flatten()
+            spelled, piece_bounds = bytes_of(self._codec.surfaces.take(ids))
+            firsts = np.searchsorted(piece_bounds, bounds)
+            if np.array_equal(spelled, data) and np.array_equal(piece_bounds[firsts], bounds):
+                return pa.ListArray.from_arrays(firsts, ids)
+        return self._encode_batch(words.to_pylist())
+
+    def _encode_batch(self, inputs: list[str]) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(inputs, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
+
+    def _disagreements(self, words: pa.Array, ids: pa.Array) -> np.ndarray:
+        expected = self._bare.encode(words.to_numpy(zero_copy_only=False).tolist(), num_threads=1)
+        if ids.equals(pa.array(expected, ids.type)):
+            return np.zeros(len(words), bool)
+        return np.array([ours != theirs for ours, theirs in zip(ids.to_pylist(), expected, strict=True)])
+
     def _assemble(self, words: np.ndarray, bounds: np.ndarray) -> pa.Array:
         by_word = self._ids.take(words)
         return pa.ListArray.from_arrays(by_word.offsets.take(bounds), by_word.values)
@@ -184,5 +203,23 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(cuts, bounds)
 
 
+def _decode(lists: pa.Array, surfaces: pa.Array, prefix: str) -> pa.Array:
+    """Each piece was decoded once, when the model was loaded. A text is the surfaces of its ids, end to end."""
+    texts = []
+    for rows in block_slices(lists.value_lengths(), _BLOCK_BYTES // 8):
+        ids = lists[rows].flatten().fill_null(-1).to_numpy()
+        data, bounds = bytes_of(surfaces.take(pa.array(ids, mask=(ids < 0) | (ids >= len(surfaces)))).fill_null(b""))
+        cuts = bounds[np.append(0, np.cumsum(lists[rows].value_lengths().fill_null(0)))]
+        texts += [_readable(data[start:end].tobytes()).removeprefix(prefix) for start, end in pairwise(cuts)]
+    return pa.array(texts, pa.string())
+
+
+def _readable(data: bytes) -> str:
+    try:
+        return data.decode()
+    except UnicodeDecodeError:
+        return _ILL_FORMED_BYTE.sub("\ufffd", data.decode(errors="surrogateescape"))
+
+
 def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[bounds])

@@ -90,9 +90,9 @@ def test_parity_fails_for_a_model_that_was_rebuilt_wrongly(spark, tmp_path):
 
 
 def test_ids_that_stand_for_nothing(spark):
-    lists = [([1, 22557, None, -3, 99_999, 2],), (None,), ([],), ([0],)]
+    lists = [([1, 22557, None, -3, 99_999, 2],), (None,), ([],), ([0],), ([3 + byte for byte in b"\xe4\xb8!"],)]
     decoded = local_frame(spark, lists, "ids array<int>").coalesce(1).select(PieceCodec.load().decode(F.col("ids")))
-    assert [text for (text,) in decoded.collect()] == ["Hello", "", "", "⁇ "]
+    assert [text for (text,) in decoded.collect()] == ["Hello", "", "", "⁇ ", "\ufffd\ufffd!"]
 
 
 def test_unusable_files_are_refused():
