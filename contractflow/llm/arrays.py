@@ -25,11 +25,11 @@ def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def block_slices(sizes: pa.Array, limit: int) -> Iterator[slice]:
-    """Consecutive runs of rows whose ``sizes`` add up to ``limit`` at most. A larger row is a run by itself."""
+    """Consecutive runs of rows. Each ends with the row by which its ``sizes`` reach ``limit``."""
     ends = np.cumsum(sizes.fill_null(0).to_numpy() + 1, dtype=np.int64)
     start = 0
     while start < len(ends):
-        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + limit, "right")))
+        stop = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + limit)) + 1
         yield slice(start, stop)
         start = stop
 

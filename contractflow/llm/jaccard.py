@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from contractflow.llm.arrays import Words, factorize, text_blocks
 from contractflow.llm.corpus import DOC, DOC_ARROW_TYPE, DOC_BYTES, DOC_TYPE, READABLE_TEXT, apply_verdicts, shown_id
 from contractflow.llm.minhash import Banding, shingles
-from contractflow.llm.scratch import lookup, save
+from contractflow.llm.scratch import lookup, save, with_small_batches
 from contractflow.operators.graph import connected_components
 
 # One side of a tile holds about this many texts, or fewer if they have this many bytes.
@@ -69,7 +69,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    texts = docs.selectExpr(f"{DOC} AS doc", f"{READABLE_TEXT} AS text")
+    texts = with_small_batches(docs).selectExpr(f"{DOC} AS doc", f"{READABLE_TEXT} AS text")
     signed = save(_signatures(texts, similarity))
     folded = signed.groupBy("words").agg(
         F.expr("min(doc) AS doc"),

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contractflow.llm.scratch import save
+from contractflow.llm.scratch import save, with_small_batches
 from contractflow.operators.numbering import number_rows
 
 _PIECE = "doc_id long, source string, cluster long, start long, length long"
@@ -48,7 +48,7 @@ def pack(docs: DataFrame, length: Column, cluster: Column, rules: PackingRules =
     own, null ids are carried, and repeated rows are each packed. Ties are settled by a hash of the id, so the result
     does not depend on the input's order. Other columns are ignored, and an empty table gives no rows.
     """
-    sized = docs.select(
+    sized = with_small_batches(docs).select(
         F.col("doc_id").cast("long"),
         F.col("source").cast("string"),
         cluster.cast("long").alias("cluster"),

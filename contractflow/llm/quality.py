@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from contractflow.llm.arrays import Words, block_slices, bytes_of, frequencies, mix, text_blocks
 from contractflow.llm.corpus import READABLE_TEXT, TEXT
 from contractflow.llm.factorization import FactorizationMachine, SparseRows, Training
-from contractflow.llm.scratch import lookup
+from contractflow.llm.scratch import lookup, with_small_batches
 
 # Metadata that every document has: the binary order of magnitude of its size.
 SIZE_CLASS = f"floor(log2(1 + octet_length({TEXT})))"
@@ -86,7 +86,7 @@ def train(
     known = known.groupBy("doc_id").agg(F.avg(F.col("label").cast("double")).alias("label"))
     chosen = lookup(known.orderBy(F.xxhash64(F.lit(plan.seed), "doc_id"), "doc_id").limit(max_examples), 24)
     inputs = docs.select("doc_id", F.struct(F.expr(f"{READABLE_TEXT} AS text"), _metadata_buckets(metadata)).alias("x"))
-    examples = inputs.join(chosen, "doc_id").groupBy("doc_id", "label").agg(F.min("x").alias("x"))
+    examples = with_small_batches(inputs).join(chosen, "doc_id").groupBy("doc_id", "label").agg(F.min("x").alias("x"))
     examples = examples.selectExpr("CAST(doc_id AS long)", "label", "x.*")
     table = examples.mapInArrow(_example_rows, "doc_id long, label double, indices array<short>, values array<float>")
     table = table.toArrow().sort_by("doc_id")

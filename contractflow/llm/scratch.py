@@ -14,10 +14,21 @@ from contractflow.runtime import checkpoint
 BROADCAST_SETTING = "spark.contractflow.llm.broadcastBytes"
 BROADCAST_BYTES = 64 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _settings_lock = threading.Lock()
 
 
+def with_small_batches(docs: DataFrame) -> DataFrame:
+    """Have the session hand rows to Python a few megabytes at a time, unless it was told otherwise. Returns ``docs``.
+
+    A batch of Spark's default size is held several times over, outside the JVM's heap and in the Python worker.
+    """
+    if docs.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_SETTING, "4m")
+    return docs
+
+
 def save(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows``, and let Spark free their shuffle files at once, since nothing will read those again."""
     settings = rows.sparkSession.conf

@@ -24,7 +24,7 @@ from contractflow.llm.arrays import block_slices, bytes_of, changes
 from contractflow.llm.corpus import DOC_ARROW_TYPE, DOC_BYTES, DOC_TYPE, identified
 from contractflow.llm.parcels import unpack
 from contractflow.llm.phrases import COPY, OPEN, classify_windows
-from contractflow.llm.scratch import Scratch, lookup
+from contractflow.llm.scratch import Scratch, lookup, with_small_batches
 from contractflow.llm.suffix_sort import STRINGS, repeated_prefixes, string_row
 
 STRING_BYTES = 1 << 20
@@ -77,7 +77,7 @@ def _spans(docs: DataFrame, length: int, reduce: bool) -> DataFrame:
     """The ``spans`` of each ``doc`` that has any, ready to be joined to."""
     if length < 1:
         raise ValueError("the length of a repeat must be at least 1")
-    texts = identified(docs)
+    texts = identified(with_small_batches(docs))
     with Scratch() as scratch:
         if reduce:
             runs = scratch.save(classify_windows(texts, length))

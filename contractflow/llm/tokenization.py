@@ -108,6 +108,9 @@ class PieceCodec:
                 worker = worker or _Worker(self, verifying=step is _Worker.verify)
                 blocks = block_slices(pc.binary_length(texts), _BLOCK_BYTES)
                 yield from (step(worker, texts[rows]) for rows in blocks)
+            # The process lives on for other tasks, and Arrow would keep this one's memory.
+            del worker
+            pa.default_memory_pool().release_unused()
 
         return F.arrow_udf(results, result_type)(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
