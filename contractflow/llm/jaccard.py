@@ -4,25 +4,25 @@ Texts with the same words are folded into one. The others are shuffled on their
 shares one is verified once, on the full n-gram sets. Pairs never become rows: candidates meet in tiles of bounded
 size, and a tile returns for each text its number of links and one link that keeps its class connected.
 
-Near copies share most of their bands, and would meet again in each. So every text gets a home, the lowest text
-that it shares a band with. Pairs with the same home are verified there, and only the rest in their first band.
+Near copies share most of their bands, and would meet again in each. So every text gets a home: of the texts that
+it shares a band with, the one with the fullest buckets. Pairs with the same home are verified there, and only the
+rest in their first band. In a crowded home, most pairs are proved alike without meeting at all; see ``crowds``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from contractflow.llm import crowds
 from contractflow.llm.arrays import Words, factorize, text_blocks
 from contractflow.llm.corpus import DOC, DOC_ARROW_TYPE, DOC_BYTES, DOC_TYPE, READABLE_TEXT, apply_verdicts, shown_id
-from contractflow.llm.minhash import Banding, shingles
+from contractflow.llm.minhash import Banding, GramSets, Similarity, shingles
 from contractflow.llm.scratch import lookup, save, with_small_batches
 from contractflow.operators.graph import connected_components
 
@@ -35,40 +35,28 @@ _GRAMS_PER_PRODUCT = 4096
 _AT_HOME = -1
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """Texts are linked if their sets of ``n`` lower-cased words in a row have a Jaccard similarity of ``threshold``.
-
-    A pair right at the threshold is found with the chance ``recall``, and closer pairs more surely still.
-    """
-
-    n: int = 5
-    threshold: float = 0.8
-    recall: float = 0.99999
-    max_hashes: int = 256
-
-
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row its ``doc_id``, its ``class_id`` and ``n_links``, the number of other rows that it is linked to.
 
-    A class is all documents connected by links, and its id is their smallest. Counting the links within a class of
-    m different texts that are all alike takes m squared steps, which are spread over many tasks.
+    A class is all documents connected by links, and its id is their smallest. Light edits of one text take linear
+    time however many they are. Each heavier edit is compared with all its candidates, spread over many tasks.
 
     Texts of fewer than ``n`` words are linked only if they have the same words, so null, empty and blank ones form
     one class. Long texts are compared whole. Repeated rows are linked to each other, and a null id counts as the
     smallest. Other columns are ignored, and an empty table gives no rows.
     """
     ids = f"{shown_id('doc.id')} AS doc_id", f"{shown_id('root.id')} AS class_id"
-    return _classes(docs, similarity).selectExpr(*ids, "n_links")
+    return _classes(docs, similarity, crowds.all_linked).selectExpr(*ids, "n_links")
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each class, that of the smallest id, with all its columns."""
-    verdicts = _classes(docs, similarity).where("n_links > 0").selectExpr("doc", "doc = root AS kept")
-    return apply_verdicts(docs, verdicts)
+    """One row of each of the ``similarity_classes``, that of the smallest id, with all its columns."""
+    linked = _classes(docs, similarity, crowds.all_connected).where("n_links > 0")
+    return apply_verdicts(docs, linked.selectExpr("doc", "doc = root AS kept"))
 
 
-def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _classes(docs: DataFrame, similarity: Similarity, core_rule: crowds.CoreRule) -> DataFrame:
+    """Each row's ``doc``, ``root`` and ``n_links``. All members of a core count as linked to one another."""
     texts = with_small_batches(docs).selectExpr(f"{DOC} AS doc", f"{READABLE_TEXT} AS text")
     signed = save(_signatures(texts, similarity))
     folded = signed.groupBy("words").agg(
@@ -79,7 +67,11 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     folded = save(folded)
 
-    links = save(_verified(_tiles(_meetings(folded), folded, texts), similarity))
+    postings = _shared_postings(folded)
+    homes = _homes(postings)
+    cores = crowds.cores(homes, texts, similarity, core_rule, TILE_BYTES)
+    tiles = _tiles(_meetings(postings, homes, cores), folded, texts)
+    links = save(_verified(tiles, similarity).unionByName(_core_links(cores, folded)))
     roots = connected_components(links.select("doc", "partner")).withColumnRenamed("node", "doc")
     degrees = links.groupBy("doc").agg(F.expr("sum(links) AS links"))
     grouped = (
@@ -108,25 +100,41 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return sized.mapInArrow(sign, f"doc {DOC_TYPE}, size int, words binary, bands array<long>")
 
 
-def _meetings(folded: DataFrame) -> DataFrame:
+def _shared_postings(folded: DataFrame) -> DataFrame:
+    """Each text's ``band`` and ``key`` in the buckets that it is not alone in. ``reach`` adds up their sizes."""
+    postings = folded.selectExpr("doc", "weight", "posexplode(bands) AS (band, key)")
+    shared = postings.join(lookup(postings.groupBy("key").count().where("count > 1"), 24), "key")
+    return save(shared.withColumn("reach", F.sum("count").over(Window.partitionBy("doc"))).drop("count"))
+
+
+def _homes(postings: DataFrame) -> DataFrame:
+    """Each text's ``home`` with the ``reach`` of that. Going by reach keeps an outsider from splitting a crowd."""
+    hubs = lookup(postings.groupBy("key").agg(F.expr("max(struct(reach, doc)) AS hub")), DOC_BYTES + 24)
+    homes = postings.join(hubs, "key").groupBy("doc", "weight").agg(F.expr("max(hub) AS hub"))
+    return save(homes.selectExpr("doc", "weight", "hub.reach", "xxhash64(hub.doc) AS home"))
+
+
+def _core_links(cores: DataFrame, folded: DataFrame) -> DataFrame:
+    """What verifying all pairs of each core would give."""
+    members = cores.join(folded.select("doc", "copies"), "doc")
+    totals = members.groupBy("home").agg(F.expr("min(doc) AS partner"), F.expr("sum(copies) AS total"))
+    return members.join(lookup(totals, DOC_BYTES + 16), "home").selectExpr("doc", "partner", "total - copies AS links")
+
+
+def _meetings(postings: DataFrame, homes: DataFrame, cores: DataFrame) -> DataFrame:
     """The groups in which each text must be compared: its home, and its buckets that mix several homes.
 
-    A group is a ``band`` and a ``key``. In a bucket, the texts of one home are ``settled``: they need not be compared
-    with each other again.
+    A group is a ``band`` and a ``key``. The core of a home is ``settled``, and so are in a bucket the texts of one
+    home: they need not be compared with each other again.
     """
-    postings = folded.selectExpr("doc", "weight", "posexplode(bands) AS (band, key)")
-    shared = postings.groupBy("key").count().where("count > 1").select("key")
-    postings = save(postings.join(lookup(shared, 16), "key", "left_semi"))
-
-    lowest = lookup(postings.groupBy("key").agg(F.expr("min(doc) AS lowest")), DOC_BYTES)
-    homes = postings.join(lowest, "key").groupBy("doc", "weight").agg(F.expr("min(lowest) AS lowest"))
-    homes = lookup(homes.selectExpr("doc", "weight", "lowest.id AS seniority", "xxhash64(lowest) AS home"), 72)
-    housed = postings.drop("weight").join(homes, "doc")
+    housed = postings.drop("weight", "reach").join(lookup(homes, DOC_BYTES + 24), "doc")
     buckets = housed.groupBy("key").agg(
-        F.expr("min_by(home, seniority) AS host"), F.expr("min(home) != max(home) AS mixed")
+        F.expr("max_by(home, reach) AS host"), F.expr("min(home) != max(home) AS mixed")
     )
     away = housed.join(lookup(buckets.where("mixed").drop("mixed"), 24), "key")
-    at_home = homes.selectExpr("doc", "weight", "home", f"{_AT_HOME} AS band", "home AS key", "false AS settled")
+    at_home = homes.join(cores.selectExpr("doc", "true AS in_core"), "doc", "left").selectExpr(
+        "doc", "weight", "home", f"{_AT_HOME} AS band", "home AS key", "in_core IS NOT NULL AS settled"
+    )
     return save(at_home.union(away.selectExpr("doc", "weight", "home", "band", "key", "home = host AS settled")))
 
 
@@ -144,7 +152,7 @@ def _tiles(meetings: DataFrame, folded: DataFrame, texts: DataFrame) -> DataFram
         F.expr(f"{parts('NOT settled')} AS open_parts"),
         F.expr(f"{parts('settled')} AS settled_parts"),
     )
-    seats = meetings.join(lookup(groups.where("members > 1"), 48), ["band", "key"]).selectExpr(
+    seats = meetings.join(lookup(groups.where("members > 1 AND open_parts > 0"), 48), ["band", "key"]).selectExpr(
         "doc",
         "home",
         "band",
@@ -164,7 +172,7 @@ def _tiles(meetings: DataFrame, folded: DataFrame, texts: DataFrame) -> DataFram
 
 
 def _verified(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    threshold = Fraction(str(similarity.threshold)).limit_denominator(10**6)
+    threshold = similarity.exact_threshold
 
     def verify(tile: pa.Table) -> pa.Table:
         first, second = _due_pairs(tile)
@@ -199,13 +207,9 @@ def _due_pairs(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _overlaps(texts: pa.Array, first: np.ndarray, second: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The sizes of the intersection and the union of each pair's n-gram sets, from products of incidence matrices."""
-    grams, counts = shingles(Words.of(texts), n)
-    cells = factorize(grams)[1].astype(np.int64) * len(texts) + np.repeat(np.arange(len(texts)), counts)
-    columns, owners = np.divmod(np.sort(factorize(cells)[0]), len(texts))
-    sizes = np.bincount(owners, minlength=len(texts))
-
-    shared = np.bincount(columns) > 1
-    columns, owners = (np.cumsum(shared) - 1)[columns[shared[columns]]], owners[shared[columns]]
+    sets = GramSets.of(texts, n)
+    shared = np.bincount(sets.grams) > 1
+    columns, owners = (np.cumsum(shared) - 1)[sets.grams[shared[sets.grams]]], sets.owners[shared[sets.grams]]
     (left, in_left), (right, in_right) = factorize(first), factorize(second)
     common, width = np.zeros(len(first), np.int64), int(shared.sum())
     for start in range(0, width, _GRAMS_PER_PRODUCT):
@@ -213,7 +217,7 @@ def _overlaps(texts: pa.Array, first: np.ndarray, second: np.ndarray, n: int) ->
         has = np.zeros((len(texts), min(_GRAMS_PER_PRODUCT, width - start)), np.float32)
         has[owners[here], columns[here] - start] = 1
         common += (has[left] @ has[right].T)[in_left, in_right].astype(np.int64)
-    return common, sizes[first] + sizes[second] - common
+    return common, sets.sizes[first] + sets.sizes[second] - common
 
 
 def _lowest_connected(first: np.ndarray, second: np.ndarray, size: int) -> np.ndarray:

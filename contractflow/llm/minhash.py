@@ -4,10 +4,30 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 
-from contractflow.llm.arrays import Words, mix
+from contractflow.llm.arrays import Words, factorize, mix
+
+
+@dataclass(frozen=True)
+class Similarity:
+    """Texts are linked if their sets of ``n`` lower-cased words in a row have a Jaccard similarity of ``threshold``.
+
+    A pair right at the threshold is found with the chance ``recall``, and closer pairs more surely still.
+    """
+
+    n: int = 5
+    threshold: float = 0.8
+    recall: float = 0.99999
+    max_hashes: int = 256
+
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a ratio of integers, so that rounding never decides a pair right at it."""
+        return Fraction(str(self.threshold)).limit_denominator(10**6)
 
 
 @dataclass(frozen=True)
@@ -51,3 +71,27 @@ def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     whole = words.places >= np.minimum(words.counts, n)[words.owners] - 1
     counts = np.bincount(words.owners[whole], minlength=len(words.counts))
     return np.insert(words.grams(n)[whole], np.cumsum(counts)[counts == 0], 0), np.maximum(counts, 1)
+
+
+@dataclass(frozen=True)
+class GramSets:
+    """The n-gram sets of some texts. An entry is an n-gram's number and a text that has it, in the n-grams' order."""
+
+    grams: np.ndarray
+    owners: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, n: int) -> GramSets:
+        hashes, counts = shingles(Words.of(texts), n)
+        cells = factorize(hashes)[1].astype(np.int64) * len(texts) + np.repeat(np.arange(len(texts)), counts)
+        grams, owners = np.divmod(np.sort(factorize(cells)[0]), len(texts))
+        return cls(grams, owners, np.bincount(owners, minlength=len(texts)))
+
+    def holders(self, entries: np.ndarray) -> np.ndarray:
+        """For each n-gram, how many of the marked ``entries`` name it."""
+        return np.bincount(self.grams[entries], minlength=self.grams[-1] + 1)
+
+    def count_among(self, marked: np.ndarray) -> np.ndarray:
+        """For each text, how many of the ``marked`` n-grams it has."""
+        return np.bincount(self.owners[marked[self.grams]], minlength=len(self.sizes))

@@ -4,11 +4,12 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from contractflow.llm import jaccard, queries
+from contractflow.llm import crowds, jaccard, queries
 from contractflow.llm.jaccard import drop_near_copies, similarity_classes
-from contractflow.llm.minhash import Banding
+from contractflow.llm.minhash import Banding, GramSets, Similarity
 from tests.llm.corpora import edited, frame, id_order, odd_docs, prose, stored_docs, tally
 
 
@@ -82,6 +83,37 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
     assert tally(kept) == tally(frame(spark, list({leader for _, leader, _ in brute_force(docs)})))
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_a_core_holds_what_its_rule_promises_whoever_the_witnesses_are(seed):
+    texts = [edited(prose(seed, 220), 100 * seed + n, (n + seed) % 8) for n in range(60)]
+    texts[:seed] = [prose(50 + n, 40 * n) for n in range(seed)]
+    sets, threshold = GramSets.of(pa.array(texts), 5), Similarity().exact_threshold
+
+    def core(rule):
+        return brute_force([(row, texts[row]) for row in np.flatnonzero(rule(sets, crowds.WITNESSES, threshold))])
+
+    clique = core(crowds.all_linked)
+    assert all(links == len(clique) - 1 for _, _, links in clique)
+    assert len({leader for _, leader, _ in core(crowds.all_connected)}) == 1
+    assert seed or 20 < len(clique) < len(texts)
+
+
+def test_light_edits_of_one_text_meet_in_no_tile(spark, monkeypatch):
+    seated, verified = [], jaccard._verified
+    monkeypatch.setattr(jaccard, "_verified", lambda tiles, rule: seated.append(tiles.count()) or verified(tiles, rule))
+    docs = frame(spark, [(n, edited(prose(1, 300), n, 1)) for n in range(3000)])
+    assert tally(similarity_classes(docs)) == Counter((n, 0, 2999) for n in range(3000))
+    assert seated == [0]
+
+
+def test_crowds_with_a_fringe_keep_one_row_of_each_class(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_TEXTS", 8)
+    monkeypatch.setattr(crowds, "TEXTS_PER_SHARE", 2)
+    docs = tangled_docs() + tangled_docs()[:20] + odd_docs()
+    kept = drop_near_copies(frame(spark, docs))
+    assert tally(kept) == tally(frame(spark, list({leader for _, leader, _ in brute_force(docs)})))
+
+
 def test_empty_table(spark):
     assert not tally(similarity_classes(frame(spark, [])))
 
