@@ -52,9 +52,9 @@ def flatten(parsed: DataFrame, names: Sequence[str]) -> DataFrame:
     """
     variables = [name for name in names if name not in CONTEXT_COLUMNS]
     arrays = ", ".join(f"coalesce(daily[{literal(name)}], array())" for name in ["time", *variables])
-    day = ", ".join(f"{quoted(name)}: string" for name in ["date", *variables])
-    days = f"inline(CAST(arrays_zip(sequence(0, {DAY_COUNT} - 1), {arrays}) AS array<struct<day_index: int, {day}>>))"
-    return usable(parsed).where(f"{DAY_COUNT} > 0").selectExpr("* EXCEPT (body, daily)", days)
+    days = usable(parsed).selectExpr("* EXCEPT (body, daily)", f"posexplode(arrays_zip({arrays})) AS (day_index, _day)")
+    columns = (f"_day.`{place}` AS {quoted(name)}" for place, name in enumerate(["date", *variables]))
+    return days.selectExpr("* EXCEPT (_day)", *columns)
 
 
 def cells(name: str) -> str:
