@@ -10,6 +10,9 @@ from contractflow.contract import SPARK_TYPES
 from contractflow.functions.text import literal, literals
 
 _NUMBER = r"^ *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
+# Looks ahead for at most ten significant digits, which is all that 32 bits hold.
+_TEN_DIGITS = r"^(?=[ +-]*+[0.]*+(?:[0-9]\.?){0,10}+[0.]*+(?![1-9]))"
+_ZERO = r"^[^1-9]*(?:[eE]|\z)"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _DATE = rf"^ *{_DAY} *\z"
 _DATETIME = rf"^ *{_DAY}T[0-9]{{2}}:[0-9]{{2}}(?::[0-9]{{2}})? *\z"
@@ -35,14 +38,22 @@ def as_float(text: str) -> str:
 
 
 def as_int(text: str) -> str:
-    """A whole-valued number within 32 bits: ``3.0`` and ``1e3`` fit, ``2.5`` doesn't."""
+    """A whole-valued number within 32 bits: ``3.0`` and ``1e3`` fit, ``2.5`` doesn't.
+
+    Neither do ``2.0000000000000000001`` and ``1e-400``, which a double would round to whole numbers.
+    """
     number = f"try_cast({text} AS double)"
-    return f"CASE WHEN {text} RLIKE r'{_NUMBER}' AND {number} % 1 = 0 THEN try_cast({number} AS int) END"
+    unrounded = f"{text} RLIKE r'{_TEN_DIGITS}{_NUMBER}' AND ({number} != 0 OR {text} RLIKE r'{_ZERO}')"
+    return f"CASE WHEN {unrounded} AND {number} % 1 = 0 THEN try_cast({number} AS int) END"
 
 
 def has_fraction(text: str) -> str:
-    """True for a number that an integer column could hold only by losing digits."""
-    return f"coalesce({as_float(text)} % 1 != 0, false)"
+    """True for a finite number of any length that has more than zeros behind its point, once the exponent moved it."""
+    last_digit = f"length(replace(regexp_extract({text}, '^[ +-]*([0-9.]*[1-9])'), '.'))"
+    point = f"length(regexp_extract({text}, '^[ +-]*([0-9]*)'))"
+    exponent = f"try_cast(concat(regexp_extract({text}, '[eE]([^ ]+)'), '.0') AS double)"
+    beyond_point = f"{last_digit} > greatest({point} + {exponent}, 0)"
+    return f"({text} RLIKE '[.eE]' AND {as_float(text)} IS NOT NULL AND {beyond_point})"
 
 
 def as_date(text: str) -> str:

@@ -3,13 +3,14 @@ from __future__ import annotations
 import math
 import re
 from datetime import date, datetime
+from fractions import Fraction
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from contractflow import FX, Contract, Field
-from contractflow.functions.casts import as_type
+from contractflow.functions.casts import as_type, has_fraction
 from contractflow.functions.text import literal
 from contractflow.operators.conform import align_export, align_staging, backfill_source, conform, project, stack
 from contractflow.operators.validate import split_valid
@@ -66,6 +67,20 @@ def test_float_cast_agrees_with_python(spark, texts):
     assert cast_all(spark, texts, "float") == [expected(text) for text in texts]
 
 
+def test_wholeness_is_judged_before_any_rounding(spark):
+    mantissas = ["0", "0.0", ".5", "7.", "0012.50", "1200", "2." + "0" * 18 + "1", "2." + "9" * 20, "9" * 17 + ".5"]
+    exponents = ["", "e0", "e1", "E+19", "e-2", "e-3", "e-400"]
+    texts = [f"{sign}{mantissa}{power}" for sign in ("", " -") for mantissa in mantissas for power in exponents]
+
+    def expected(text):
+        number = Fraction(text)
+        return text, int(number) if number.denominator == 1 and abs(number) < 2**31 else None, number.denominator != 1
+
+    cells = local_frame(spark, zip([*texts, "x", "1e", "1.5e999"]), "text string")
+    judged = rows_of(cells.selectExpr("text", as_type("text", "int"), has_fraction("text")))
+    assert judged == sorted([*map(expected, texts), *((text, None, False) for text in ("x", "1e", "1.5e999"))])
+
+
 def test_dates_and_times_can_declare_their_own_pattern(spark):
     fields = [Field("day", "date", pattern="dd.MM.yyyy"), Field("at", "datetime", pattern="M/d/yyyy H:mm")]
     rows = local_frame(spark, [(" 30.03.2025", "3/30/2025 2:30"), ("30.02.2025", "noon")], "day string, at string")
