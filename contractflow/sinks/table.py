@@ -28,6 +28,10 @@ _PART = "table_part"
 # Rows to be written may have this column. Within a partition, those that differ in it go to different tasks.
 SPREAD = "_spread"
 
+# A stream's writes of fewer rows than this are small, and are joined into one when there are this many of them.
+SMALL_WRITE_ROWS = 1_000_000
+MAX_SMALL_WRITES = 32
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed to the table first."""
@@ -86,6 +90,7 @@ class _Folder:
     name: str
     partition: int | None
     label: str | None
+    small: bool = False
 
 
 @dataclass(frozen=True)
@@ -210,10 +215,24 @@ class Table:
         no rows adds no folder, unless the table would have none.
         """
         written, count = self._write(rows, label)
-        kept = [folder for folder in self._commit.folders if label is None or folder.label != label]
+        kept = self._others(label)
         self._publish(replace(self._commit, folders=kept + written if count or not kept else kept), properties)
         return count
 
+    def append_increment(self, rows: DataFrame, label: str | None = None) -> int:
+        """``append`` for a stream, whose table should grow by its rows and not by the number of its increments.
+
+        Now and then the earlier small writes are first joined into one, which takes bounded work. They lose their
+        labels by that, but a stream only ever repeats its latest increment.
+        """
+        small = {folder for folder in self._others(label) if folder.small}
+        if len({folder.name.partition("/")[0] for folder in small}) >= MAX_SMALL_WRITES:
+            earlier = self._scan([f"{self.path}/{folder.name}" for folder in small])
+            joined, _ = self._write(earlier.hint("rebalance"), None)
+            kept = [folder for folder in self._commit.folders if folder not in small]
+            self._publish(replace(self._commit, folders=kept + joined))
+        return self.append(rows, label)
+
     def overwrite(
         self, rows: DataFrame, partitions: Collection[int] | None = None, label: str | None = None, **properties: Any
     ) -> int:
@@ -228,6 +247,10 @@ class Table:
         self._publish(commit, properties)
         return count
 
+    def _others(self, label: str | None) -> list[_Folder]:
+        """The folders that a write with this label doesn't supersede."""
+        return [folder for folder in self._commit.folders if label is None or folder.label != label]
+
     def _scan(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
@@ -270,10 +293,11 @@ class Table:
         count, incomplete = seen.get.values()
         if incomplete:
             raise ContractError(f"{incomplete} rows have a null in a not-null column of {self.path}")
+        small = count < SMALL_WRITE_ROWS
         if not self.partitioning:
-            return [_Folder(name, None, label)], count
+            return [_Folder(name, None, label, small)], count
         parts = self._files.subfolders(f"{self.path}/{name}")
-        return [_Folder(f"{name}/{part}", int(part.removeprefix(f"{_PART}=")), label) for part in parts], count
+        return [_Folder(f"{name}/{part}", int(part.removeprefix(f"{_PART}=")), label, small) for part in parts], count
 
     def _commit_file(self, version: int) -> str:
         return f"{self.path}/_commits/{version:010d}.json"

@@ -77,8 +77,8 @@ def sort_deliveries(
         rejected = judged.where("reason IS NOT NULL").selectExpr("delivered.*", "reason", "lost_cells")
         side_by_side(
             warehouse.spark,
-            lambda: tables["staging"].append(judged.where("reason IS NULL"), label),
-            lambda: tables["quarantine"].append(rejected.hint("rebalance"), label),
+            lambda: tables["staging"].append_increment(judged.where("reason IS NULL"), label),
+            lambda: tables["quarantine"].append_increment(rejected.hint("rebalance"), label),
         )
 
     return start(warehouse, "weather_conform", deliveries, sort, every)

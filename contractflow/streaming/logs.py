@@ -28,13 +28,13 @@ def _window_parts(warehouse: Warehouse) -> Table:
 
 
 def count_windows(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append what each increment adds to the sliding windows. It keeps no state and reads nothing that is older."""
+    """Append what each increment adds to the sliding windows. It keeps no state and needs nothing that is older."""
     parts = _window_parts(warehouse)
 
     def add(rows: DataFrame, label: str) -> None:
         windows = rows.groupBy(F.window("execution_date", WINDOW_LENGTH, WINDOW_STEP), "source_system")
         totals = windows.agg(*map(F.expr, LINE_TOTALS)).selectExpr("window.start AS window_start", "* EXCEPT (window)")
-        parts.append(totals.fillna(0, ["rows_staged"]), label)
+        parts.append_increment(totals.fillna(0, ["rows_staged"]), label)
 
     return start(warehouse, "log_windows", lines.selectExpr("execution_date", "source_system", *LINE_FACTS), add, every)
 
@@ -87,7 +87,7 @@ def watch_runs(
             .groupBy(F.expr("contract_name AS ended"), F.expr(f"{end_slot} AS slot"))
             .agg(F.expr("min(execution_date) AS first_end"), F.expr("max(execution_date) AS last_end"))
         )
-        ends.append(slots, label)
+        ends.append_increment(slots, label)
         started = rows.where("step = 'JOB START'").selectExpr(
             "log_id",
             "contract_name",

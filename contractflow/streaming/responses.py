@@ -50,10 +50,11 @@ def ingest_rates(
         known = without_copies(rows, "response_id").join(feeds, "contract_id")
         parsed, bounds = checkpoint_and_measure(without_usable_bodies(fx.parse(known)), *_ID_BOUNDS)
         rates = fx.allowed(fx.flatten(not_yet_in(observations, parsed, "response_id", *bounds)))
+        typed = conform(rates, FX.core, ["response_id", "obs_index"], ["fetched_at"])
         side_by_side(
             warehouse.spark,
-            lambda: observations.append(conform(rates, FX.core, ["response_id", "obs_index"], ["fetched_at"])),
-            lambda: quarantine.append(not_yet_in(quarantine, unusable(parsed), "response_id", *bounds)),
+            lambda: observations.append_increment(typed),
+            lambda: quarantine.append_increment(not_yet_in(quarantine, unusable(parsed), "response_id", *bounds)),
         )
 
     return start(warehouse, "fx_ingest", responses, append, every)
@@ -100,7 +101,8 @@ def track_outages(
     def update(rows: DataFrame, label: str) -> None:
         if not failures.has(label):
             known = rows.distinct().join(contracts.select("contract_id", "source_system"), "contract_id")
-            failures.append(known.join(failures.read(failures.partitions_of(rows)), "response_id", "left_anti"), label)
+            fresh = known.join(failures.read(failures.partitions_of(rows)), "response_id", "left_anti")
+            failures.append_increment(fresh, label)
         if not pieces.has(label):
             bursts = _bursts(failures.read(label=label))
             days = pieces.partitions_of(bursts)

@@ -35,6 +35,23 @@ def test_append_overwrite_and_labels(spark, warehouse):
     assert len(table.superseded_folders()) == 3 and not set(table.superseded_folders()) & set(table.folders())
 
 
+@pytest.mark.parametrize("partitioning", [None, Partitioning("int(id % 2)")])
+def test_small_increments_are_joined_and_large_ones_left_alone(spark, warehouse, monkeypatch, partitioning):
+    monkeypatch.setattr("contractflow.sinks.table.MAX_SMALL_WRITES", 3)
+    monkeypatch.setattr("contractflow.sinks.table.SMALL_WRITE_ROWS", 20)
+    table = warehouse.table("t", "id bigint", partitioning)
+    table.append_increment(spark.range(20), "large")
+    large = table.folders()
+    for number in (20, 21, 22, 22, 23, 24, 25, 25):
+        table = warehouse.table("t", "id bigint", partitioning)
+        table.append_increment(spark.range(number, number + 1), f"increment {number}")
+        assert len(table.folders()) <= len(large) + 4
+    assert ids(warehouse.read("t")) == list(range(26))
+    assert ids(table.read(label="increment 25")) == [25] and not table.has("increment 20")
+    assert table.folders(label="large") == large
+    assert not partitioning or ids(table.read([1])) == list(range(1, 26, 2))
+
+
 @pytest.mark.parametrize(
     ("value", "message"),
     [("if(id = 7, raise_error('broken input'), id)", "broken input"), ("nullif(id, 7)", "not-null"), ("'x'", "takes")],

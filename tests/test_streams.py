@@ -116,6 +116,25 @@ def test_every_stream_takes_each_row_of_a_growing_table_once(spark, awkward_dir,
         list(pool.map(grow_and_resume, STREAMED_TABLES, STREAMED_TABLES.values()))
 
 
+def test_joining_earlier_increments_changes_no_result(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("contractflow.sinks.table.MAX_SMALL_WRITES", 2)
+    appended = {
+        deliveries.stream_conform_quarantine: "quarantine/weather_stream",
+        responses.stream_fx_ingest: "stg/fx_observations",
+        responses.stream_fetch_outages: "monitor/failed_calls",
+        logs.stream_log_windows: "monitor/log_windows",
+        logs.stream_run_timeouts: "monitor/run_ends",
+    }
+
+    def writes_left(stream, name):
+        result = stream(spark, awkward_dir, str(tmp_path), increments=4)
+        assert_matches_statement(stream.__name__, result.toArrow(), awkward_dir)
+        return len({folder.partition("/table_part")[0] for folder in Table.open(spark, f"{tmp_path}/{name}").folders()})
+
+    with ThreadPoolExecutor(len(appended)) as pool:
+        assert max(pool.map(writes_left, appended, appended.values())) == 2
+
+
 def test_increments_are_bounded_by_bytes(spark, warehouse, awkward_dir, monkeypatch):
     monkeypatch.setattr(runner, "_FILE_BYTES", 2000)
     monkeypatch.setattr(runner, "INCREMENT_BYTES", 10_000)
