@@ -10,8 +10,10 @@ import pytest
 
 from contractflow import ContractError, Field
 from contractflow.jobs.load import load_table
+from contractflow.operators.dedupe import current
 from contractflow.operators.numbering import number_rows, number_where
 from contractflow.runtime import RUN_TIME, local_frame
+from contractflow.sinks import table
 from tests.feeds import LATER, SALES
 from tests.tables import rows_of, session_settings
 
@@ -86,6 +88,43 @@ def test_a_key_with_a_third_of_the_stored_rows_is_spread_over_the_tasks(spark, w
     assert warehouse.final(SALES).read().where("`net amount` = 5").count() == (8000 if delivered == "hot" else 1)
 
 
+def test_a_merge_shuffles_the_stored_rows_once(spark, warehouse, monkeypatch, capsys):
+    load(warehouse, [("a", "2025-01-01", "1"), ("b", "2025-01-01", "2")])
+    save = table.Table._save
+
+    def explain_and_save(self, rows, *arguments):
+        if self.path.endswith("dbo/sales"):
+            rows.explain()
+        save(self, rows, *arguments)
+
+    monkeypatch.setattr(table.Table, "_save", explain_and_save)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        final = load(warehouse, [("b", "2025-01-01", None), ("c", "2025-01-01", "3")], run_time=LATER)
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert [final[shop]["net amount"] for shop in "abc"] == [1.0, None, 3.0]
+
+
+def test_a_large_partition_is_merged_in_slices(warehouse, monkeypatch):
+    monkeypatch.setattr(table, "MAX_SLICE_ROWS", 100)
+    contract = replace(SALES, buckets_per_month=1)
+    first = load(warehouse, [(str(shop), "2025-01-01", "1") for shop in range(1000)], contract)
+    second = load(warehouse, [(str(shop), "2025-01-01", "2") for shop in range(900, 1100)], contract, LATER)
+    assert [second[str(shop)]["net amount"] for shop in range(1100)] == [1.0] * 900 + [2.0] * 200
+    assert all(second[shop].id == row.id for shop, row in first.items())
+    (folder,) = warehouse.final(contract).folders()
+    sizes = [pq.read_metadata(file).num_rows for file in Path(folder).glob("*.parquet")]
+    assert sum(sizes) == 1100 and max(sizes) < 500
+
+
+def test_only_repeated_keys_are_compared_for_the_current_rows(spark, capsys):
+    records = [(1, "a", 1), (4, "a", None), (2, "b", 2), (3, None, 3), (5, None, 5)]
+    rows = current(local_frame(spark, records, "id bigint, shop string, amount int"), ["shop"])
+    rows.explain()
+    unshuffled, _, shuffled = capsys.readouterr().out.partition("Exchange hashpartitioning")
+    assert "LeftAnti" in unshuffled and "LeftSemi" in shuffled
+    assert rows_of(rows) == [(2, "b", 2), (4, "a", None), (5, None, 5)]
+
+
 def test_staging_can_pile_up_and_a_key_needs_no_date(warehouse):
     contract = replace(SALES, truncate_before_load=False, fields=(SALES.fields[0], SALES.fields[2]))
     load(warehouse, [("a", None, "1")], contract)
