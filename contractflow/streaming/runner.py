@@ -39,7 +39,8 @@ def replay_table(
     """A stored table as a stream that gives the stream job ``reader`` each of its rows once, over all its runs.
 
     A table's files may be rewritten or split between runs, which a file stream would miss or read twice. So the rows
-    that are new are first added to the reader's inbox, in files of bounded size, and the inbox is streamed.
+    that are new are first added to the reader's inbox, in files of bounded size, and the inbox is streamed. They keep
+    the order in which they are stored, which takes no shuffle.
     """
     spark, inbox = warehouse.spark, warehouse.path(f"landing/inbox/{reader}")
     stored = read_table(spark, data_dir, name)
@@ -49,8 +50,7 @@ def replay_table(
     if share:
         full_files = math.ceil(estimated_bytes(stored) * share / increments / _FILE_BYTES)
         files = increments * max(full_files, spark.sparkContext.defaultParallelism)
-        in_order = fresh.withColumn("_copy", F.monotonically_increasing_id()).repartitionByRange(files, key, "_copy")
-        in_order.drop("_copy").write.mode("append").parquet(inbox)
+        fresh.write.option("maxRecordsPerFile", math.ceil(fresh.count() / files)).mode("append").parquet(inbox)
 
     landed = spark.read.schema(SCHEMAS[name]).parquet(inbox)
     portions = max(increments, estimated_bytes(landed) / INCREMENT_BYTES)

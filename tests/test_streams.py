@@ -196,3 +196,12 @@ def test_the_outage_monitor_touches_only_its_days_and_a_very_late_failure_counts
     assert land(705, 725, 14_400) == ({0, 1, 10}, [1, 1, 1])
     assert land(14_410, 14_400) == ({10}, [1, 1, 2])
     assert land(715) == ({0}, [3, 2])
+
+
+def test_a_replay_cuts_a_table_into_files_without_shuffling_its_rows(warehouse, tmp_path):
+    ids = [number * 37 % 1000 for number in range(1000)]
+    write_file(tmp_path / "weather_raw.parquet", "weather_raw", [{"row_id": row_id} for row_id in ids])
+    runner.replay_table(warehouse, str(tmp_path), "weather_raw", "reader")
+    files = sorted(Path(warehouse.path("landing/inbox/reader")).glob("*.parquet"))
+    assert len(files) >= runner.INCREMENTS
+    assert [row_id for file in files for row_id in pq.read_table(file)["row_id"].to_pylist()] == ids
