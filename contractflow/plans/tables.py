@@ -30,6 +30,11 @@ def _targets(contracts: DataFrame) -> DataFrame:
     return targets.where("table_schema IS NOT NULL AND table_name IS NOT NULL")
 
 
+def _never_broadcast(listing: DataFrame) -> DataFrame:
+    """Lists of tables and columns compress so well that Spark takes millions of their rows for a small table."""
+    return listing.hint("merge")
+
+
 def _core_columns(columns: DataFrame) -> DataFrame:
     declared = base_type("data_type")
     return columns.where(f"column_role IN ({literals(CORE_ROLES)})").selectExpr(
@@ -44,7 +49,8 @@ def _core_columns(columns: DataFrame) -> DataFrame:
 
 def missing_tables(registry: Registry, catalog: DataFrame) -> DataFrame:
     """The columns, in order, of every target table that the catalog lacks."""
-    targets = _targets(registry.contracts).join(catalog.select(*_TABLE).distinct(), _TABLE, "left_anti")
+    tables = catalog.select(*_TABLE).distinct()
+    targets = _targets(registry.contracts).join(_never_broadcast(tables), _TABLE, "left_anti")
     additions = ", ".join(
         f"'{schema}', {place}, {ordinal}, '{name}', '{sql_type}'"
         for ordinal, (schema, place, name, sql_type) in enumerate(_ADDED_COLUMNS)
@@ -59,7 +65,7 @@ def missing_tables(registry: Registry, catalog: DataFrame) -> DataFrame:
         .drop("added_in")
     )
     return (
-        targets.join(_core_columns(registry.columns), "contract_id")
+        targets.join(_never_broadcast(_core_columns(registry.columns)), "contract_id")
         .unionByName(added)
         .selectExpr(
             "contract_id",
@@ -87,11 +93,11 @@ def drift(registry: Registry, catalog: DataFrame) -> DataFrame:
     )
     return (
         _targets(registry.contracts)
-        .join(tables, _TABLE, "left")
-        .join(_core_columns(registry.columns), "contract_id")
+        .join(_never_broadcast(tables), _TABLE, "left")
+        .join(_never_broadcast(_core_columns(registry.columns)), "contract_id")
         .where(f"lower(column_name) != 'id' OR table_schema = '{FINAL_SCHEMA}'")
         .withColumn("expected_type", F.expr("lower(substring_index(sql_type, '(', 1))"))
-        .join(found, [*_TABLE, "column_name"], "left")
+        .join(_never_broadcast(found), [*_TABLE, "column_name"], "left")
         .selectExpr("contract_id", "target", "ordinal", "column_name", finding, "expected_type", "found_type")
         .where("finding IS NOT NULL")
     )

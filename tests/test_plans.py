@@ -112,3 +112,8 @@ def test_a_lookup_that_is_too_large_has_its_hot_key_split(spark, plan):
         joined = rows.join(as_lookup(counts), "key")
         assert joined.toArrow().num_rows == 300_000
         assert "skew=true" in plan(joined)
+
+
+@pytest.mark.parametrize("name", ["schema_drift", "table_provision_plan"])
+def test_column_lists_are_not_broadcast_however_small_their_files(spark, small_dir, plan, name):
+    assert "Broadcast" not in plan(READ_ONLY[name](spark, small_dir))
