@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType, StructType, TimestampNTZType
 
 from contractflow.functions.text import quoted
 from contractflow.operators.merge import upsert
-from contractflow.runtime import local_frame
+from contractflow.runtime import default_setting, local_frame
 from contractflow.sinks.table import Table
 
 # RFC 4180 quoting. Outer spaces are data; null and empty text are both an empty field.
@@ -23,6 +23,7 @@ _DIALECT = {
 }
 # A file with line breaks inside values can't be split among readers, so no file may grow large.
 _ROWS_PER_FILE = 1_000_000
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def _read_csv(spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
@@ -77,6 +78,8 @@ class FeedExports:
         (editions,) = index.selectExpr("collect_set(edition)").first()
         if not editions:
             return local_frame(self.spark, [], self.schema)
-        rows = _read_csv(self.spark, [f"{self.path}/{edition}" for edition in editions], self.schema)
+        # Spark would list each feed's folder in a task of its own, which takes far longer to start than to run.
+        with default_setting(self.spark, _LISTING_TASKS, 4 * self.spark.sparkContext.defaultParallelism):
+            rows = _read_csv(self.spark, [f"{self.path}/{edition}" for edition in editions], self.schema)
         rows = rows.selectExpr("*", "split_part(_metadata.file_path, '/', -3) AS edition")
         return rows.join(index, ["contract_id", "edition"], "left_semi").select(*map(quoted, self.schema.names))

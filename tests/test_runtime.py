@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from contractflow.runtime import checkpoint_and_measure, scratch_folder, shared_folder, side_by_side
+from contractflow.runtime import checkpoint_and_measure, default_setting, scratch_folder, shared_folder, side_by_side
 from contractflow.sinks.database import Database
 
 
@@ -46,3 +46,15 @@ def test_parallel_actions_inherit_the_job_description_and_all_end_before_an_erro
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: 1 / 0, lambda: ended.wait(0.2) or ended.set())
     assert ended.is_set()
+
+
+def test_a_default_setting_ends_with_its_block_and_yields_to_the_session(spark):
+    session, name = spark.newSession(), "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with pytest.raises(ValueError), default_setting(session, name, 3):
+        assert session.conf.get(name) == "3"
+        raise ValueError("no luck")
+    assert session.conf.get(name, None) is None
+    session.conf.set(name, 5)
+    with default_setting(session, name, 3):
+        assert session.conf.get(name) == "5"
+    assert session.conf.get(name) == "5"

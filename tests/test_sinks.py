@@ -131,3 +131,20 @@ def test_a_failed_run_is_logged_and_logs_only_grow(warehouse):
         ("weather", 2, "INFO", "JOB END"),
     ]
     assert ("STAGING LOADED", 3, "weather") in rows_of(warehouse.logs.short_steps(), "step", "row_count", "contract")
+
+
+def test_the_exports_of_many_feeds_are_found_without_a_task_for_each(spark, warehouse):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    count = 40 + 10 * context.defaultParallelism
+    feeds = spark.range(count).selectExpr("id AS contract_id", "concat('out/', id, '.csv') AS data_csv_file")
+    rows = feeds.select("contract_id")
+    exports = warehouse.feed_exports("exports/many", rows.schema)
+    exports.replace(feeds, rows)
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        exported = exports.read()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert ids(exported) == list(range(count))
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert 1 < max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) < count / 2
